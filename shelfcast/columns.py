@@ -9,6 +9,8 @@ SERIES = ("store", "item")
 DAY = ("store", "item", "date")
 REQUEST = ("row_seq", "id", "store", "item", "date")
 CALENDAR = ("year", "month", "day", "weekday")
+# Of two reports on the same day, the one that is higher in these columns counts.
+REPORT_ORDER = ("reported_at", "report_id")
 PLAN_FIGURES = (
     "predicted_sales",
     "safety_stock",

@@ -16,12 +16,11 @@ def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
     """The day that `text` names, or null unless it is a real day in exactly that format.
 
     The format is a Spark datetime pattern made of fixed-width numbers; a time of day is dropped.
-    The shape is checked first because Spark raises, even in `try_` functions, on text that only
-    its legacy parser would accept.
+    Checking the shape first keeps other text away from the parser, whose failures are slow.
     """
-    shape = re.sub("[yMdHms]", "[0-9]", re.escape(date_format.replace("'", "")))
-    parsed = F.try_to_timestamp(text, F.lit(date_format)).cast("date")
-    return F.when(text.rlike(rf"\A{shape}\z"), parsed)
+    pattern = re.escape(date_format.replace("'", "")).replace("yyyy", "(?!0000)yyyy")
+    shape = re.sub("[yMdHms]", "[0-9]", pattern)
+    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, date_format))
 
 
 def calendar_parts(date: Column) -> dict[str, Column]:
@@ -34,6 +33,11 @@ def calendar_parts(date: Column) -> dict[str, Column]:
     }
 
 
+def week_start(date: Column) -> Column:
+    """The Monday on or before the date."""
+    return F.date_sub(date, F.weekday(date))
+
+
 def utc_hour(instant: Column) -> Column:
     """The first instant of the UTC hour, whatever the session's time zone."""
     micros = F.unix_micros(instant)

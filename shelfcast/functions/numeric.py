@@ -23,6 +23,11 @@ def all_present(names: Iterable[str]) -> Column:
     return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(operator.or_, conditions)
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of some columns, from left to right."""
     return reduce(operator.add, terms)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import LAGS, SERIES
 from shelfcast.functions.accuracy import error_measures, lag_mean
-from shelfcast.operators.joins import attach
 from shelfcast.operators.quantiles import medians
 
 MEASURES = ("rmse", "mae")
@@ -25,6 +24,11 @@ def score_with_lag_mean(examples: DataFrame, lags: Sequence[int] = LAGS) -> Data
     return examples.withColumns({"y_true": F.col("sales"), "y_pred": lag_mean(lags)})
 
 
+def lag_mean_errors(examples: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
+    """Add `error`, that of the baseline forecast."""
+    return score_with_lag_mean(examples, lags).withColumn("error", forecast_error())
+
+
 def pooled_errors(scored: DataFrame) -> DataFrame:
     """One row: `n_rows`, `rmse` and `mae` over all scored rows together."""
     return scored.agg(*error_measures(forecast_error()))
@@ -51,12 +55,19 @@ def fallback_errors(stats: DataFrame) -> dict[str, float | None]:
     return medians(stats, MEASURES)
 
 
+def fallback_columns(stats: DataFrame) -> dict[str, Column]:
+    """`fallback_errors` as the constant columns `fallback_rmse` and `fallback_mae`."""
+    errors = fallback_errors(stats)
+    return {f"fallback_{name}": F.lit(errors[name]).cast("double") for name in MEASURES}
+
+
 def attach_error_stats(rows: DataFrame, stats: DataFrame) -> DataFrame:
-    """Give each row its series' `rmse` and `mae`, null if it has none."""
-    return attach(rows, stats.select(*SERIES, *MEASURES), SERIES)
+    """Give each row its series' `n_errors`, `rmse` and `mae`, null if it has none."""
+    errors = stats.select(*SERIES, F.col("n_rows").alias("n_errors"), *MEASURES)
+    return rows.join(errors, list(SERIES), "left")
 
 
 def fill_error_stats(rows: DataFrame, fallback: Mapping[str, float | None]) -> DataFrame:
-    """Put the fallback in place of missing errors; `own_errors` tells where none was needed."""
+    """Put the fallback in place of missing errors. Those rows get `n_errors` 0."""
     filled = {name: F.coalesce(name, F.lit(fallback[name])) for name in MEASURES}
-    return rows.withColumns({**filled, "own_errors": F.col("rmse").isNotNull()})
+    return rows.withColumns({**filled, "n_errors": F.coalesce("n_errors", F.lit(0))})

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import LAGS, SERIES, feature_names, lag_names
+from shelfcast.columns import DAY, LAGS, SERIES, feature_names, lag_name, lag_names
 from shelfcast.functions.calendar import calendar_parts
 from shelfcast.functions.numeric import add_up, all_present
-from shelfcast.operators.joins import attach
-from shelfcast.operators.series import series_lags
+from shelfcast.operators.joins import as_of, keep_latest
+from shelfcast.operators.quantiles import global_median
+from shelfcast.operators.series import history_tail, series_lags
+from shelfcast.sources.scratch import materialize
 
 
 def calendar_features(rows: DataFrame, date: str = "date") -> DataFrame:
@@ -41,16 +43,38 @@ def feature_matrix(rows: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     return rows.select(*feature_names(lags), *target)
 
 
-def fill_missing_lags(rows: DataFrame, median: Column, lags: Sequence[int] = LAGS) -> DataFrame:
+def fill_missing_lags(
+    rows: DataFrame, median: float | None, lags: Sequence[int] = LAGS
+) -> DataFrame:
     """Put the median in place of each missing lag, and count those in `n_filled`."""
     names = lag_names(lags)
     n_filled = add_up(F.col(name).isNull().cast("int") for name in names)
-    filled = {name: F.coalesce(name, median) for name in names}
+    filled = {name: F.coalesce(name, F.lit(median)) for name in names}
     return rows.withColumns({**filled, "n_filled": n_filled})
 
 
+def lags_as_of(requests: DataFrame, history: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
+    """Give each request the lags that were known before its date, and `n_seen`, their rows."""
+    own_lags = [F.col(lag_name(lag - 1)).alias(lag_name(lag)) for lag in lags]
+    after_each_row = series_lags(history.where(F.col("date").isNotNull()), [k - 1 for k in lags])
+    known = after_each_row.select(*DAY, F.col("series_row").alias("n_seen"), *own_lags)
+    seen = as_of(requests, keep_latest(known, DAY, ["n_seen"]), same_day=False)
+    return seen.withColumn("n_seen", F.coalesce("n_seen", F.lit(0)))
+
+
 def attach_history_lags(
-    requests: DataFrame, tails: DataFrame, median: Column, lags: Sequence[int] = LAGS
+    requests: DataFrame, tails: DataFrame, median: float | None, lags: Sequence[int] = LAGS
+) -> DataFrame:
+    """Give each request the lags at the end of its series, whatever its own date.
+
+    `tails` should be a stored table, for the reasons given at `joins.attach`.
+    """
+    return fill_missing_lags(requests.join(tails, list(SERIES), "left"), median, lags)
+
+
+def with_latest_lags(
+    requests: DataFrame, history: DataFrame, lags: Sequence[int] = LAGS
 ) -> DataFrame:
-    """Give each request the lags at the end of its series, whatever its own date."""
-    return fill_missing_lags(attach(requests, tails, SERIES), median, lags)
+    """`attach_history_lags`, straight from the history."""
+    tails = materialize(history_tail(history, lags))
+    return attach_history_lags(requests, tails, global_median(history), lags)

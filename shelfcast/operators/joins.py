@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,3 +64,9 @@ def as_of(rows: DataFrame, facts: DataFrame, same_day: bool = True) -> DataFrame
         .select(*DAY, "_latest.*")
     )
     return attach(rows, answers, DAY)
+
+
+def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The rows of all parts, with a first column that names the part. Absent columns are null."""
+    named = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.sources.scratch import materialize
@@ -27,7 +27,7 @@ class Numbered(NamedTuple):
 
     rows: DataFrame
     n_numbered: int
-    n_skipped: int
+    n_skipped: int = 0
 
 
 def ascending(names: Sequence[str]) -> list[Column]:
@@ -57,9 +57,8 @@ def number_ranges(ranged: DataFrame, order: Sequence[str], skip: Column | None =
         .collect()
     )
     sizes = {number: size for number, size, _ in ranges}
-    starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0))
-    start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.col("_range")]
-    rows = placed.withColumn("row_pos", F.when(~F.col("_skipped"), start + F.col("_index")))
+    position = _range_start(sizes) + F.col("_index")
+    rows = placed.withColumn("row_pos", F.when(~F.col("_skipped"), position))
     return Numbered(
         rows.drop("_range", "_index", "_skipped"),
         n_numbered=sum(sizes.values()),
@@ -72,6 +71,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], skip: Column | None = Non
     return number_ranges(rows.repartitionByRange(*ascending(order)), order, skip)
 
 
+def number_runs(runs: DataFrame, order: Sequence[str], size: str) -> Numbered:
+    """Lay runs of rows end to end in `order`, and give each the `row_pos` of its first row."""
+    placed = _place_in_ranges(runs, order)
+    sizes = dict(placed.groupBy("_range").agg(F.sum(size)).collect())
+    ahead = F.sum(size).over(_so_far(["_range"], order)) - F.col(size)
+    rows = placed.withColumn("row_pos", _range_start(sizes) + ahead)
+    return Numbered(rows.drop("_range"), n_numbered=sum(sizes.values()))
+
+
 def row_position(rows: DataFrame, order: Sequence[str] = ("row_seq",)) -> DataFrame:
     """Add `row_pos`, the row's place in `order`; by default its place in its source file."""
     return number_rows(rows, order).rows
@@ -82,6 +90,13 @@ def first_rows(numbered: DataFrame, count: int) -> DataFrame:
     return numbered.where(F.col("row_pos") < count)
 
 
+def rank_few(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Rank from 1 a fixed handful of rows, such as one per model. Not for tables that grow."""
+    entries = F.sort_array(F.collect_list(F.struct(F.struct(*order), F.struct("*").alias("row"))))
+    placed = rows.agg(entries.alias("entries")).select(F.posexplode("entries"))
+    return placed.select("col.row.*", (F.col("pos") + 1).alias(name))
+
+
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], terms: Mapping[str, Column]
 ) -> DataFrame:
@@ -91,11 +106,7 @@ def running_totals(
     and `total_<name>`, the sum over its whole group. Terms and group keys must not be null. Rows
     that tie in `order` stay in one task, so `order` should be close to unique.
     """
-    placed = materialize(
-        rows.repartitionByRange(*ascending([*group, *order])).withColumn(
-            "_range", F.spark_partition_id()
-        )
-    )
+    placed = _place_in_ranges(rows, [*group, *order])
     part = [*group, "_range"]
     whole_group = Window.partitionBy(*group)
     earlier_parts = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -108,14 +119,27 @@ def running_totals(
             *[F.sum(f"_{name}").over(whole_group).alias(f"total_{name}") for name in terms],
         )
     )
-    so_far = (
-        Window.partitionBy(*part)
-        .orderBy(*ascending(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = _so_far(part, order)
     running = {
         f"running_{name}": F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(term).over(so_far)
         for name, term in terms.items()
     }
     helpers = ["_range", *[f"_before_{name}" for name in terms]]
     return placed.join(carried, part).withColumns(running).drop(*helpers)
+
+
+def _place_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    ranged = rows.repartitionByRange(*ascending(order))
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
+
+
+def _range_start(sizes: Mapping[int, int]) -> Column:
+    """How much the ranges before a row's own hold, given the size of each."""
+    starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0))
+    # Spark folds this into one array constant, however many ranges there are.
+    return F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.col("_range")]
+
+
+def _so_far(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    in_order = Window.partitionBy(*group).orderBy(*ascending(order))
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -36,16 +36,18 @@ def medians(
     rows: DataFrame, names: Sequence[str], small_histogram: int = SMALL_HISTOGRAM
 ) -> dict[str, float | None]:
     """The exact median of each named column: nulls skipped, the middle pair averaged."""
-    values = rows.unpivot([], list(names), "name", "value")
-    histogram = value_counts(values, ["name"], "value").persist()
-    try:
-        if histogram.count() <= small_histogram:
-            found = histogram.groupBy("name").agg(F.percentile("value", 0.5, F.col("n")))
-        else:
-            found = _middle_values(histogram).groupBy("name").agg(F.avg("value"))
-        return dict.fromkeys(names) | dict(found.collect())
-    finally:
-        histogram.unpersist()
+    histogram = value_counts(rows.unpivot([], list(names), "name", "value"), ["name"], "value")
+    # The limit only guards the attempt: if it was reached, the attempt is discarded.
+    found = (
+        histogram.limit(small_histogram + 1)
+        .groupBy("name")
+        .agg(F.percentile("value", 0.5, F.col("n")).alias("median"), F.count("*").alias("size"))
+        .collect()
+    )
+    if sum(row.size for row in found) > small_histogram:
+        middle = _middle_values(histogram)
+        found = middle.groupBy("name").agg(F.avg("value").alias("median")).collect()
+    return dict.fromkeys(names) | {row.name: row.median for row in found}
 
 
 def _middle_values(histogram: DataFrame) -> DataFrame:
@@ -56,6 +58,6 @@ def _middle_values(histogram: DataFrame) -> DataFrame:
     return ranked.where(2 * F.greatest(below, above) <= F.col("total_n"))
 
 
-def global_median(rows: DataFrame, name: str = "sales") -> Column:
-    """The exact median of one column, as a literal; null if it has no values."""
-    return F.lit(medians(rows, [name])[name]).cast("double")
+def global_median(rows: DataFrame, name: str = "sales") -> float | None:
+    """The exact median of one column, or None if it has no values."""
+    return medians(rows, [name])[name]

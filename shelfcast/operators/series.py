@@ -34,16 +34,21 @@ class _Pieces(NamedTuple):
     rows_before: Column
 
 
+def long_series(history: DataFrame, panel: Panel = SALES, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """The keys of the series that have too many rows to be worked on in one piece."""
+    return series_sizes(history, panel).where(F.col("n_rows") > piece_rows).select(*panel.keys)
+
+
 def _cut_long_series(history: DataFrame, overlap: int, panel: Panel, piece_rows: int) -> _Pieces:
     """Cut overlong series into pieces that each start with `overlap` rows of the piece before."""
     keys = list(panel.keys)
     piece_rows = max(piece_rows, overlap)
     rows = history.where(all_present(keys))
-    long_series = rows.groupBy(*keys).count().where(F.col("count") > piece_rows)
-    if long_series.isEmpty():
+    too_long = long_series(history, panel, piece_rows)
+    if too_long.isEmpty():
         return _Pieces(rows, keys, is_own=F.lit(True), rows_before=F.lit(0))
 
-    marked = attach(rows, long_series.select(*keys, F.lit(True).alias("_long")), keys)
+    marked = attach(rows, too_long.withColumn("_long", F.lit(True)), keys)
     short_rows = marked.where(F.col("_long").isNull())
     long_rows = row_position(
         marked.where("_long").select(*panel.full_order, F.struct(*rows.columns).alias("_row")),

@@ -24,3 +24,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SPARK_SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give work that is heavy for its size, which Spark would under-split."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    # Under dynamic allocation the cores counted now may be a fraction of those to be had.
+    return cores if spark.sparkContext.master.startswith("local") else max(cores, shuffle_partitions)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -40,6 +43,24 @@ def numbers_in(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return sorted(int(number) for head, _, number in parts if head == prefix and number.isdigit())
 
 
+def next_numbered(spark: SparkSession, folder: str, prefix: str) -> str:
+    """The path of the subfolder that follows the highest-numbered one."""
+    return numbered(folder, prefix, max(numbers_in(spark, folder, prefix), default=0) + 1)
+
+
+def described_subfolders(
+    spark: SparkSession, folder: str, prefix: str, file_name: str
+) -> Iterator[tuple[str, dict]]:
+    """The numbered subfolders that hold a whole JSON file of this name, newest first, with it."""
+    for number in reversed(numbers_in(spark, folder, prefix)):
+        path = numbered(folder, prefix, number)
+        if exists(spark, join(path, file_name)):
+            try:
+                yield path, json.loads(read_text(spark, join(path, file_name)))
+            except json.JSONDecodeError:
+                continue
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = resolve(spark, path)
     stream = file_system.open(hadoop_path)

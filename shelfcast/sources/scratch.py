@@ -29,6 +29,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folders.join(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make an empty `new_folder` that is removed when the application ends."""
+    path = new_folder(spark, purpose)
+    file_system, hadoop_path = folders.resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return path
+
+
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job's named output goes: into the caller's folder, or else into a new one."""
+    return folders.join(output_dir, name) if output_dir else new_folder(spark, name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
@@ -36,8 +50,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size to plan with. The table is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    file_system, hadoop_path = folders.resolve(spark, path)
-    file_system.deleteOnExit(hadoop_path)
+    path = temporary_folder(spark, "step")
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -25,10 +25,18 @@ class Table:
     schema: str
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        path = folders.join(data_dir, f"{self.name}.parquet")
-        return missing_as_null(spark.read.schema(self.schema).parquet(path))
+        return missing_as_null(spark.read.schema(self.schema).parquet(self.path(data_dir)))
 
-    def stream(self, spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
+    def read_all_columns(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like `read`, but with any columns that the table has beyond the declared ones."""
+        return missing_as_null(spark.read.parquet(self.path(data_dir)))
+
+    def path(self, data_dir: str) -> str:
+        return folders.join(data_dir, f"{self.name}.parquet")
+
+    def stream(
+        self, spark: SparkSession, landing_dir: str, files_per_batch: int = 10_000
+    ) -> DataFrame:
         """The rows of the Parquet files that land in a folder, as a stream."""
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         return missing_as_null(reader.parquet(landing_dir))
@@ -53,3 +61,4 @@ ITEM_POLICIES = Table(
     "item bigint, service_level double, lead_time_days int, holding_rate double,"
     " stockout_rate double",
 )
+UPLOADS = Table("csv_uploads", "upload_id bigint, kind string, file_name string, content string")
