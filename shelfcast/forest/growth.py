@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.forest.blocks import Profile, each_block, pack, packed_schema, unpack
-from shelfcast.forest.routing import descend, lay_out, node_key
+from shelfcast.forest.routing import cut_runs, descend, lay_out, node_key
 from shelfcast.forest.splits import (
     Ranges,
     Sums,
@@ -148,7 +148,7 @@ def _finish_subtrees(
 ) -> DataFrame:
     """Shuffle the rows of the small nodes into bundles and grow each bundle in its task."""
     shared = _share_routes(blocks, crown, small)
-    bundle_starts = _bundle_starts(small["n_rows"], small_node)
+    bundle_starts = cut_runs(small["n_rows"], small_node)
 
     def address_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_block(batches, profile.dtypes):
@@ -166,15 +166,6 @@ def _finish_subtrees(
     return parcels.groupBy("bundle").applyInArrow(grow_bundle, _NODE_SCHEMA)
 
 
-def _bundle_starts(sizes: np.ndarray, most_rows: int) -> np.ndarray:
-    """Where to cut a list of nodes so that no stretch has more than `most_rows` rows."""
-    ends, starts = np.cumsum(sizes), [0]
-    while starts[-1] < len(sizes):
-        first = starts[-1]
-        starts.append(np.searchsorted(ends, ends[first] - sizes[first] + most_rows, side="right"))
-    return np.array(starts)
-
-
 def _share_routes(blocks: DataFrame, others: np.ndarray, wanted: np.ndarray) -> Broadcast:
     """Broadcast the way to the wanted nodes. A node's slot is its place among the wanted.
 

@@ -152,18 +152,12 @@ def load_forest(
 
 def _fits(spark: SparkSession, model_dir: str) -> list[Fit]:
     """The fits that got as far as their manifest, newest first."""
-    fits = []
-    for number in reversed(folders.numbers_in(spark, model_dir, "fit")):
-        path = folders.numbered(model_dir, "fit", number)
-        manifest = folders.join(path, _MANIFEST)
-        if folders.exists(spark, manifest) and (text := folders.read_text(spark, manifest)):
-            fits.append(Fit(spark, path, json.loads(text)))
-    return fits
+    started = folders.described_subfolders(spark, model_dir, "fit", _MANIFEST)
+    return [Fit(spark, path, manifest) for path, manifest in started]
 
 
 def _start_fit(spark: SparkSession, model_dir: str, manifest: dict) -> Fit:
-    number = max(folders.numbers_in(spark, model_dir, "fit"), default=0) + 1
-    path = folders.numbered(model_dir, "fit", number)
+    path = folders.next_numbered(spark, model_dir, "fit")
     folders.write_text(spark, folders.join(path, _MANIFEST), json.dumps(manifest, indent=2))
     return Fit(spark, path, manifest)
 

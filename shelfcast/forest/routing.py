@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -10,6 +10,10 @@ from shelfcast.forest.splits import LEAF
 
 Routes = dict[str, np.ndarray]
 
+# So many walks, rows times trees, are taken together: enough to pay for a call into NumPy, and
+# few enough to stay in the processor's cache.
+_WALKS = 1 << 14
+
 
 def node_key(nodes: Mapping[str, np.ndarray]) -> np.ndarray:
     """One number per node that sorts by tree, then by node."""
@@ -25,8 +29,11 @@ def lay_out(nodes: Mapping[str, np.ndarray]) -> Routes:
     is_split = nodes["feature"] != LEAF
     left = np.arange(len(is_split), dtype=np.int32)
     left[is_split] = np.flatnonzero(nodes["node"] % 2 == 0)
+    roots = np.flatnonzero(nodes["node"] == 1)
     return {
-        "roots": np.flatnonzero(nodes["node"] == 1),
+        "roots": roots,
+        "numbers": nodes["tree"][roots],
+        "depth": np.array(int(nodes["node"].max()).bit_length() - 1),
         "feature": np.where(is_split, nodes["feature"], 0).astype(np.int16),
         "threshold": np.where(is_split, nodes["threshold"], np.inf),
         "left": left,
@@ -45,3 +52,20 @@ def descend(routes: Routes, start: np.ndarray, matrix: np.ndarray, steps: int) -
         goes_right = value > routes["threshold"].take(at)
         np.add(routes["left"].take(at), goes_right.view(np.uint8), out=at)
     return at
+
+
+def reach_leaves(routes: Routes, matrix: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree in turn, the index of the leaf that every row of the matrix ends in."""
+    together = max(1, _WALKS // max(1, len(matrix)))
+    for first in range(0, len(routes["roots"]), together):
+        roots = routes["roots"][first : first + together, None]
+        yield from descend(routes, roots, matrix, routes["depth"])
+
+
+def cut_runs(sizes: np.ndarray, most: int) -> np.ndarray:
+    """Where to cut a list so that a run of several entries never adds up to more than `most`."""
+    ends, starts = np.cumsum(sizes), [0]
+    while (first := starts[-1]) < len(sizes):
+        fitting = np.searchsorted(ends, ends[first] - sizes[first] + most, side="right")
+        starts.append(max(first + 1, fitting))
+    return np.array(starts)
