@@ -1,24 +1,27 @@
-"""Training rows packed into blocks: Spark rows that hold many values per column, as raw bytes.
+"""Training rows packed into blocks: Spark rows that each hold a matrix of coded values.
 
 A fit reads its rows dozens of times. Packed, they are cached, shuffled and handed to Python as a
-few byte arrays, in the narrowest number type that loses nothing.
+few byte arrays instead of row by row.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import TrainingError
+from shelfcast.forest.codes import Coding
+from shelfcast.session import task_count
+
+BLOCK_ROWS = 1 << 17
 
-BLOCK_ROWS = 1 << 16
-_PARTITION_ROWS = 1 << 20
 _FEWEST_PARTITIONS = 4
 
 
@@ -30,99 +33,68 @@ class Profile:
     checksum: int
     low: tuple[float, ...]
     high: tuple[float, ...]
-    dtypes: tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """The training rows as a column `packed`, with the distinct values of their `Coding`."""
+
+    packed: DataFrame
+    distinct: Broadcast[list[np.ndarray]]
+    profile: Profile
 
 
 def profile_rows(matrix: DataFrame) -> Profile:
     """Describe a table of doubles, and refuse one that is empty or not finite throughout."""
-    summaries = [
-        F.struct(
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            F.count_if(F.abs(value) < math.inf).alias("n_finite"),
-            F.bool_and(value == F.rint(value)).alias("whole"),
-            F.bool_and(value == value.cast("float")).alias("single"),
-        )
-        for value in map(F.col, matrix.columns)
-    ]
-    checksum = F.sum(F.xxhash64(*matrix.columns).cast("decimal(28, 0)"))
-    n_rows, checksum, *columns = matrix.agg(F.count("*"), checksum, *summaries).first()
+    names = matrix.columns
+    checksum = F.sum(F.xxhash64(*names).cast("decimal(28, 0)"))
+    per_column = [F.array(*map(measure, names)) for measure in (F.count, F.min, F.max)]
+    n_rows, checksum, counts, low, high = matrix.agg(F.count("*"), checksum, *per_column).first()
     if n_rows == 0:
         raise TrainingError("nothing is left to train on: too few rows have sales and all lags")
-    broken = [name for name, column in zip(matrix.columns, columns) if column.n_finite < n_rows]
+    broken = [
+        name
+        for name, count, *ends in zip(names, counts, low, high)
+        if count < n_rows or not all(map(math.isfinite, ends))
+    ]
     if broken:
         raise TrainingError(f"missing or infinite training values in: {', '.join(broken)}")
-    return Profile(
-        n_rows=n_rows,
-        checksum=int(checksum),
-        low=tuple(column.low for column in columns),
-        high=tuple(column.high for column in columns),
-        dtypes=tuple(map(_narrowest_type, columns)),
-    )
-
-
-def _narrowest_type(column: Row) -> str:
-    if column.whole and column.low >= 0 and column.high < 2**32:
-        return np.min_scalar_type(int(column.high)).name
-    return "float32" if column.single else "float64"
-
-
-def packed_schema(n_columns: int) -> str:
-    return ", ".join(f"packed_{number} binary" for number in range(n_columns))
-
+    return Profile(n_rows, int(checksum), tuple(low), tuple(high))
 
-def pack(columns: Sequence[np.ndarray], sizes: Sequence[int]) -> dict[str, pa.Array]:
-    """Turn consecutive runs of rows into one binary value per run and column."""
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    packed = {}
-    for number, column in enumerate(columns):
-        offsets = (bounds * column.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(column)]
-        packed[f"packed_{number}"] = pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
-    return packed
 
-
-def unpack(packed: pa.Table | pa.RecordBatch, dtypes: Sequence[str]) -> list[np.ndarray]:
-    """The columns of some packed runs, one run after the other."""
-    return [
-        np.frombuffer(b"".join(packed[f"packed_{number}"].to_pylist()), dtype)
-        for number, dtype in enumerate(dtypes)
-    ]
-
-
-def each_block(
-    batches: Iterable[pa.RecordBatch], dtypes: Sequence[str]
-) -> Iterator[list[np.ndarray]]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            yield unpack(batch.slice(row, 1), dtypes)
-
-
-def pack_blocks(matrix: DataFrame, profile: Profile) -> DataFrame:
+def pack_blocks(matrix: DataFrame, profile: Profile, most_codes: int) -> Blocks:
     """Deal the rows out evenly and pack each partition into blocks.
 
     Every task reports once on each node that it sees, so a few long tasks per core send far less
     than many short ones would.
     """
     spark = matrix.sparkSession
-    cores = max(spark.sparkContext.defaultParallelism, _FEWEST_PARTITIONS)
-    most = max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    n_partitions = min(max(cores, profile.n_rows // _PARTITION_ROWS), most)
-
-    def to_block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(batches)
-        columns = [c.to_numpy().astype(dtype) for c, dtype in zip(table.columns, profile.dtypes)]
-        return pa.record_batch(pack(columns, [table.num_rows]))
+    distinct = spark.sparkContext.broadcast(_distinct_values(matrix, most_codes))
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
+        coding, waiting = Coding(distinct.value), []
         for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= BLOCK_ROWS:
-                yield to_block(waiting)
+            waiting.append(coding.encode(np.array([c.to_numpy() for c in batch.columns])))
+            if sum(part.shape[1] for part in waiting) >= BLOCK_ROWS:
+                yield pa.record_batch({"packed": [np.hstack(waiting).tobytes()]})
                 waiting = []
         if waiting:
-            yield to_block(waiting)
+            yield pa.record_batch({"packed": [np.hstack(waiting).tobytes()]})
+
+    dealt = matrix.repartition(max(task_count(spark), _FEWEST_PARTITIONS))
+    return Blocks(dealt.mapInArrow(to_blocks, "packed binary"), distinct, profile)
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray, coding: Coding, width: int) -> list[np.ndarray]:
+    """The matrices in a column of packed values, each with `width` columns of the table."""
+    return [np.frombuffer(value.as_buffer(), coding.dtype).reshape(width, -1) for value in packed]
+
 
-    schema = packed_schema(len(profile.dtypes))
-    return matrix.repartition(n_partitions).mapInArrow(to_blocks, schema)
+def _distinct_values(matrix: DataFrame, most_codes: int) -> list[np.ndarray]:
+    """The sorted values of each column, or nothing if together they are too many to broadcast."""
+    cells = matrix.select(F.posexplode(F.array(*matrix.columns)).alias("column", "value"))
+    found = cells.distinct().limit(most_codes + 1).toArrow()
+    if found.num_rows > most_codes:
+        return []
+    column, value = found["column"].to_numpy(), found["value"].to_numpy()
+    return [np.unique(value[column == number]) for number in range(len(matrix.columns))]

@@ -1,9 +1,9 @@
 """Growing trees over rows that stay spread across the cluster.
 
 Large nodes are split level by level: every partition measures its own rows, Spark adds the
-figures up, and only one row per node is collected. Once a node is small, its rows are shuffled to
-one task, which finishes its subtree. This follows Panda et al., "PLANET", VLDB 2009. No task ever
-holds the whole training set, and neither what is collected nor what is shuffled keeps growing
+figures up, and only the totals per node are collected. Once a node is small, its rows are shuffled
+to one task, which finishes its subtree. This follows Panda et al., "PLANET", VLDB 2009. No task
+ever holds the whole training set, and neither what is collected nor what is shuffled keeps growing
 with it, because a tree of bounded depth has a bounded number of nodes.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.forest.blocks import Profile, each_block, pack, packed_schema, unpack
-from shelfcast.forest.routing import cut_runs, descend, lay_out, node_key
+from shelfcast.forest.blocks import Blocks, unpack
+from shelfcast.forest.codes import Coding
+from shelfcast.forest.routing import Routes, cut_runs, lay_out, node_key, route_block
 from shelfcast.forest.splits import (
     Ranges,
     Sums,
     grow_subtrees,
-    may_split,
     measure_ranges,
     redraw_misses,
     root_nodes,
@@ -45,12 +46,14 @@ class Budget:
     """How much work one place may hold. It changes the speed of a fit, never its trees.
 
     `task_rows` limits the rows of the nodes that one task finishes. `open_nodes` limits the nodes
-    measured in one pass, and `batch_trees` the trees that are grown and stored together.
+    measured in one pass, `batch_trees` the trees that are grown and stored together, and
+    `coded_values` the distinct values that are broadcast to code the rows.
     """
 
-    task_rows: int = 1 << 18
+    task_rows: int = 1 << 20
     open_nodes: int = 1 << 18
     batch_trees: int = 150
+    coded_values: int = 1 << 22
 
     def small_node(self, n_rows: int) -> int:
         """The most rows that go to one task: never more than half of the training set."""
@@ -61,141 +64,141 @@ class Budget:
         return max(1, min(self.batch_trees, self.open_nodes // widest_level))
 
 
+class _Frontier(NamedTuple):
+    """Some open nodes and the way to them. A node's slot is its place among `nodes`."""
+
+    nodes: np.ndarray
+    routes: Routes
+    slot_of: np.ndarray
+
+
 def grow_trees(
-    blocks: DataFrame,
-    profile: Profile,
-    trees: Sequence[int],
-    settings: ForestSettings,
-    budget: Budget,
+    blocks: Blocks, trees: Sequence[int], settings: ForestSettings, budget: Budget
 ) -> DataFrame:
     """The nodes of the numbered trees, with `feature` as a column number."""
-    small_node = budget.small_node(profile.n_rows)
-    crown, small = _grow_crown(blocks, profile, trees, settings, small_node)
-    nodes = blocks.sparkSession.createDataFrame(_node_table(crown), _NODE_SCHEMA).coalesce(1)
+    small_node = budget.small_node(blocks.profile.n_rows)
+    crown, small = _grow_crown(blocks, trees, settings, small_node)
+    nodes = blocks.packed.sparkSession.createDataFrame(_node_table(crown), _NODE_SCHEMA).coalesce(1)
     if len(small):
-        nodes = nodes.union(_finish_subtrees(blocks, profile, crown, small, settings, small_node))
+        nodes = _finish_subtrees(blocks, crown, small, settings, small_node).union(nodes)
     return nodes
 
 
 def _grow_crown(
-    blocks: DataFrame,
-    profile: Profile,
-    trees: Sequence[int],
-    settings: ForestSettings,
-    small_node: int,
+    blocks: Blocks, trees: Sequence[int], settings: ForestSettings, small_node: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Split until no large node is left. Returns the settled nodes and the small open ones."""
-    box = Ranges(np.array(profile.low[:-1]), np.array(profile.high[:-1]))
+    profile = blocks.profile
+    box = Ranges(*np.array([profile.low, profile.high])[:, :-1, None])
     large = root_nodes(trees, profile.n_rows, box, settings.seed)
     crown = small = large[:0]
     while len(large):
         log.debug("measuring %d nodes with %d rows", len(large), large["n_rows"].sum())
         large = large[np.argsort(node_key(large))]
-        ranges, sums = _measure(blocks, profile, np.concatenate([crown, small]), large)
+        ranges, sums = _measure(blocks, np.concatenate([crown, small]), large)
         again = redraw_misses(large, ranges, settings.seed)
         ready = large[~again]
-        children = split_nodes(
+        children, is_open = split_nodes(
             ready,
-            Ranges(*(part[~again] for part in ranges)),
-            Sums(*(part[~again] for part in sums)),
-            settings.seed,
+            Ranges(*(part[:, ~again] for part in ranges)),
+            Sums(*(part[:, ~again] for part in sums)),
+            settings,
         )
-        is_open, is_small = may_split(children, settings), children["n_rows"] <= small_node
+        is_small = children["n_rows"] <= small_node
         crown = np.concatenate([crown, ready, children[~is_open]])
         small = np.concatenate([small, children[is_open & is_small]])
         large = np.concatenate([large[again], children[is_open & ~is_small]])
     return crown, small[np.argsort(node_key(small))]
 
 
-def _measure(
-    blocks: DataFrame, profile: Profile, others: np.ndarray, wanted: np.ndarray
-) -> tuple[Ranges, Sums]:
+def _measure(blocks: Blocks, others: np.ndarray, wanted: np.ndarray) -> tuple[Ranges, Sums]:
     """One pass over all rows: the ranges of the wanted nodes and the sums for their draws."""
-    n_columns = len(profile.dtypes)
-    merges = ["min"] * n_columns + ["max"] * n_columns + ["sum"] * (2 * n_columns - 1)
-    names = [f"figure_{number}" for number in range(len(merges))]
-    shared = _share_routes(blocks, others, wanted)
-
-    def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_block(batches, profile.dtypes):
-            found = []
-            for slots, sizes, columns in _rows_by_node(block, *shared.value):
-                _, sums = try_draws(columns, sizes, shared.value[-1]["draws"][slots])
-                found.append(np.column_stack([slots, *measure_ranges(columns, sizes), *sums]))
-            if found:
-                yield pa.record_batch(list(np.concatenate(found).T), ["slot", *names])
-
+    shared, distinct = _share_frontier(blocks, others, wanted), blocks.distinct
+    shape = len(blocks.profile.low), len(wanted)
+    merges = {"low": F.min, "high": F.max, "rows": F.sum, "target": F.sum}
+    names = list(merges)
+
+    def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frontier, coding = _Frontier(*shared.value), Coding(distinct.value)
+        limits = coding.encode(frontier.nodes["draws"].T)
+        low, high, sums = np.full(shape, np.inf), np.full(shape, -np.inf), np.zeros((2, *shape))
+        for slots, sizes, rows in _rows_by_node(batches, frontier, coding):
+            ranges = measure_ranges(rows, sizes, coding)
+            low[:, slots] = np.minimum(low[:, slots], ranges.low)
+            high[:, slots] = np.maximum(high[:, slots], ranges.high)
+            sums[:, :, slots] += try_draws(rows, sizes, limits[:, slots], coding)
+        cells = np.flatnonzero(low <= high)
+        figures = [figure.take(cells) for figure in (low, high, *sums)]
+        yield pa.record_batch([cells, *figures], ["cell", *names])
+
+    schema = ", ".join(["cell bigint", *[f"{name} double" for name in names]])
     merged = (
-        blocks.mapInArrow(measure_blocks, ", ".join(f"{n} double" for n in ["slot", *names]))
-        .groupBy("slot")
-        .agg(dict(zip(names, merges)))
+        blocks.packed.mapInArrow(measure_partition, schema)
+        .groupBy("cell")
+        .agg(*[merge(name).alias(name) for name, merge in merges.items()])
         .toArrow()
-        .sort_by("slot")
+        .sort_by("cell")
     )
     shared.destroy()
-    figures = np.column_stack([merged[f"{merge}({name})"] for name, merge in zip(names, merges)])
-    parts = np.split(figures, np.cumsum([n_columns, n_columns, n_columns - 1, n_columns - 1]), 1)
-    return Ranges(*parts[:2]), Sums(*parts[2:])
+    low, high, rows, target = (merged[name].to_numpy().reshape(shape) for name in names)
+    return Ranges(low, high), Sums(rows, target)
 
 
 def _finish_subtrees(
-    blocks: DataFrame,
-    profile: Profile,
-    crown: np.ndarray,
-    small: np.ndarray,
-    settings: ForestSettings,
-    small_node: int,
+    blocks: Blocks, crown: np.ndarray, small: np.ndarray, settings: ForestSettings, small_node: int
 ) -> DataFrame:
     """Shuffle the rows of the small nodes into bundles and grow each bundle in its task."""
-    shared = _share_routes(blocks, crown, small)
-    bundle_starts = cut_runs(small["n_rows"], small_node)
+    shared, distinct = _share_frontier(blocks, crown, small), blocks.distinct
+    bundle_starts, width = cut_runs(small["n_rows"], small_node), len(blocks.profile.low)
 
     def address_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_block(batches, profile.dtypes):
-            for slots, sizes, columns in _rows_by_node(block, *shared.value):
-                bundles = np.searchsorted(bundle_starts, slots, side="right")
-                yield pa.record_batch({"bundle": bundles, "slot": slots, **pack(columns, sizes)})
+        frontier, coding = _Frontier(*shared.value), Coding(distinct.value)
+        for slots, sizes, rows in _rows_by_node(batches, frontier, coding):
+            parcels = [part.tobytes() for part in np.hsplit(rows, np.cumsum(sizes[:-1]))]
+            bundles = bundle_starts.searchsorted(slots, "right")
+            yield pa.record_batch({"bundle": bundles, "slot": slots, "packed": parcels})
 
     def grow_bundle(parcels: pa.Table) -> pa.Table:
-        parcels = parcels.sort_by("slot")
-        nodes = shared.value[-1][np.unique(parcels["slot"])]
-        return _node_table(grow_subtrees(nodes, unpack(parcels, profile.dtypes), settings))
+        frontier, coding = _Frontier(*shared.value), Coding(distinct.value)
+        slots, parts = parcels["slot"].to_numpy(), unpack(parcels["packed"], coding, width)
+        rows = np.hstack([parts[number] for number in np.argsort(slots)])
+        nodes = frontier.nodes[np.unique(slots)]
+        return _node_table(grow_subtrees(nodes, rows, coding, settings))
 
-    schema = f"bundle bigint, slot bigint, {packed_schema(len(profile.dtypes))}"
-    parcels = blocks.mapInArrow(address_rows, schema)
+    parcels = blocks.packed.mapInArrow(address_rows, "bundle bigint, slot bigint, packed binary")
     return parcels.groupBy("bundle").applyInArrow(grow_bundle, _NODE_SCHEMA)
 
 
-def _share_routes(blocks: DataFrame, others: np.ndarray, wanted: np.ndarray) -> Broadcast:
-    """Broadcast the way to the wanted nodes. A node's slot is its place among the wanted.
+def _share_frontier(blocks: Blocks, others: np.ndarray, wanted: np.ndarray) -> Broadcast[tuple]:
+    """Broadcast the fields of a `_Frontier`, with its thresholds coded like the rows.
 
     `Budget.trees_at_once` bounds the size: all nodes here are large ones or their children.
     """
     nodes = np.concatenate([wanted, others])
     order = np.argsort(node_key(nodes))
-    slot_of = np.where(order < len(wanted), order, -1).astype(np.int32)
-    return blocks.sparkSession.sparkContext.broadcast((lay_out(nodes[order]), slot_of, wanted))
+    nodes = nodes[order]
+    limits = Coding(blocks.distinct.value).encode(nodes["draws"].T)
+    nodes["threshold"] = limits[nodes["feature"], np.arange(len(nodes))]
+    slot_of = np.where(order < len(wanted), order, -1)
+    return blocks.packed.sparkSession.sparkContext.broadcast((wanted, lay_out(nodes), slot_of))
 
 
 def _rows_by_node(
-    block: Sequence[np.ndarray], routes: dict, slot_of: np.ndarray, wanted: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """For each tree: the wanted slots that the block reaches, their sizes and their rows."""
-    matrix = np.stack(block[:-1], axis=1, dtype=float)
-    for root, end in zip(routes["roots"], [*routes["roots"][1:], len(slot_of)]):
-        slots = slot_of[root:end][slot_of[root:end] >= 0]
-        if not len(slots):
-            continue
-        depth = int(wanted["node"][slots[-1]]).bit_length() - 1
-        reached = slot_of.take(descend(routes, np.array([[root]]), matrix, depth)[0])
-        rows = np.flatnonzero(reached >= 0)
-        if not len(rows):
-            continue
-        place = (reached.take(rows) - slots[0]).astype(np.min_scalar_type(len(slots)))
-        rows = rows.take(np.argsort(place, kind="stable"))
-        sizes = np.bincount(place)
-        present = np.flatnonzero(sizes)
-        yield present + slots[0], sizes[present], [column.take(rows) for column in block]
+    batches: Iterator[pa.RecordBatch], frontier: _Frontier, coding: Coding
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each block and tree: the slots that the block reaches, their sizes and their rows."""
+    roots, width = frontier.routes["roots"], frontier.nodes["draws"].shape[1] + 1
+    trees = map(range, roots, [*roots[1:], len(frontier.slot_of)])
+    trees = [tree for tree in trees if frontier.slot_of[tree.start : tree.stop].max() >= 0]
+    for block in (block for batch in batches for block in unpack(batch["packed"], coding, width)):
+        for tree, reached in zip(trees, route_block(frontier.routes, trees, block[:-1])):
+            slots = frontier.slot_of[tree.start : tree.stop]
+            order = np.argsort(reached, kind="stable")
+            every_node = np.arange(len(tree) + 1, dtype=reached.dtype)
+            sizes = np.diff(reached.take(order).searchsorted(every_node))
+            found = (slots >= 0) & (sizes > 0)
+            if found.any():
+                yield slots[found], sizes[found], block.take(order[found.repeat(sizes)], axis=1)
 
 
 def _node_table(nodes: np.ndarray) -> pa.Table:

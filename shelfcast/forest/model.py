@@ -123,15 +123,17 @@ def advance_fit(
         batch_trees = budget.trees_at_once(profile.n_rows, settings.max_depth)
         fit = _start_fit(spark, model_dir, {**identity, "batch_trees": batch_trees})
 
-    blocks = pack_blocks(matrix, profile).persist()
+    blocks = pack_blocks(matrix, profile, budget.coded_values)
+    blocks.packed.persist()
     try:
         for path in fit.missing_batches()[:max_batches]:
             trees = fit.batches[path]
-            nodes = grow_trees(blocks, profile, trees, settings, budget)
+            nodes = grow_trees(blocks, trees, settings, budget)
             _name_features(nodes, features).write.mode("overwrite").parquet(path)
             log.info("stored trees %d to %d in %s", trees[0], trees[-1], path)
     finally:
-        blocks.unpersist()
+        blocks.packed.unpersist()
+        blocks.distinct.destroy()
     return fit
 
 

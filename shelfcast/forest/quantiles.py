@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.forest.model import Forest, fit_extra_trees
 from shelfcast.forest.routing import Routes, reach_leaves
 from shelfcast.forest.scoring import Scorer, as_matrix
+from shelfcast.session import spread_out
 from shelfcast.settings import ForestSettings
 from shelfcast.sources.scratch import materialize
 
@@ -37,7 +38,7 @@ def fit_quantile_forest(
 ) -> Forest:
     """A forest whose leaves have a further column for each named quantile level."""
     forest = fit_extra_trees(train, settings, target=target)
-    rows = train.select(*forest.features, F.col(target).cast("double")).hint("rebalance")
+    rows = spread_out(train.select(*forest.features, F.col(target).cast("double")))
     groups = Scorer(forest, carry=("tree", "node")).groups
     reached = reduce(DataFrame.union, (_leaf_targets(rows, trees) for trees in groups))
     found = F.percentile_approx("target", list(levels.values()), _SKETCH_ACCURACY)

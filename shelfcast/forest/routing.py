@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
 
 import numpy as np
 
@@ -62,6 +63,28 @@ def reach_leaves(routes: Routes, matrix: np.ndarray) -> Iterator[np.ndarray]:
         yield from descend(routes, roots, matrix, routes["depth"])
 
 
+def route_block(routes: Routes, trees: Iterable[range], features: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree, given as its stretch of the routes, where in it every row of a block ends.
+
+    A young tree has so few splits that trying each on a whole column beats walking row by row.
+    """
+    by_row = cache(lambda: np.ascontiguousarray(features.T))
+    for tree in trees:
+        place = np.zeros(features.shape[1], np.min_scalar_type(len(tree)))
+        if place.itemsize > 1:
+            for start in range(0, len(place), _WALKS):
+                rows = slice(start, start + _WALKS)
+                ends = descend(routes, np.array([[tree.start]]), by_row()[rows], routes["depth"])
+                place[rows] = ends[0] - tree.start
+        else:
+            for node in tree:
+                if jump := int(routes["left"][node]) - node:
+                    limit = features.dtype.type(routes["threshold"][node])
+                    goes_right = (features[routes["feature"][node]] > limit).view(np.uint8)
+                    place += (place == node - tree.start).view(np.uint8) * (goes_right + jump)
+        yield place
+
+
 def cut_runs(sizes: np.ndarray, most: int) -> np.ndarray:
     """Where to cut a list so that a run of several entries never adds up to more than `most`."""
     ends, starts = np.cumsum(sizes), [0]

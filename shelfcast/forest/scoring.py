@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.forest.model import Forest
 from shelfcast.forest.routing import Routes, cut_runs, lay_out, node_key, reach_leaves
 from shelfcast.functions.numeric import all_present
+from shelfcast.session import spread_out
 from shelfcast.sources.scratch import materialize
 
 # The most nodes that are broadcast together, at about 22 bytes each. A forest with the default
@@ -51,7 +52,7 @@ class Scorer:
     def fold(self, rows: DataFrame, names: Sequence[str], update: Update) -> DataFrame:
         """Add figures that start at 0 and are updated by every group of trees in turn."""
         # Walking the trees costs far more than moving a row, so even out the tasks first.
-        rows = rows.hint("rebalance").withColumns(dict.fromkeys(names, F.lit(0.0)))
+        rows = spread_out(rows).withColumns(dict.fromkeys(names, F.lit(0.0)))
         for number, trees in enumerate(self.groups):
             rows = materialize(rows) if number else rows
             rows = rows.withColumn("_new", _updated(trees, update, names, self.features))

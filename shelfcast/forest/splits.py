@@ -9,7 +9,8 @@ thresholds, they are first drawn over the parent's range, and drawn again only i
 node's own. Either way they are uniform over the latter.
 
 Nodes are records in a NumPy array; the root is node 1 and the children of n are 2n and 2n + 1.
-Rows come as one array per column, the target last, grouped by node in runs of length `sizes`.
+Matrices have one row per column of the table, the target last. Training rows are coded, and are
+grouped by node in runs of length `sizes`.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from shelfcast.forest.codes import Coding
+from shelfcast.forest.tiles import cut_tiles
 from shelfcast.settings import ForestSettings
 
 LEAF = -1
@@ -28,18 +31,17 @@ _TIE = 1e-9
 
 
 class Ranges(NamedTuple):
-    """Lowest and highest value per node and column."""
+    """Lowest and highest value per column and node."""
 
     low: np.ndarray
     high: np.ndarray
 
 
 class Sums(NamedTuple):
-    """Per node and feature, the rows at or below the draw and their target sum; then all rows'."""
+    """Per feature and node, the rows at or below the draw and their target sum; last, all rows'."""
 
-    left_rows: np.ndarray
-    left_sum: np.ndarray
-    total: np.ndarray
+    rows: np.ndarray
+    target: np.ndarray
 
 
 def root_nodes(trees: Sequence[int], n_rows: int, box: Ranges, seed: int) -> np.ndarray:
@@ -51,129 +53,125 @@ def root_nodes(trees: Sequence[int], n_rows: int, box: Ranges, seed: int) -> np.
         ("threshold", "f8"),
         ("n_rows", "i8"),
         ("value", "f8"),
-        ("draws", "f8", box.low.shape),
+        ("draws", "f8", (len(box.low),)),
     ]
     roots = np.zeros(len(trees), np.dtype(fields, align=True))
     roots["tree"], roots["node"], roots["feature"], roots["n_rows"] = trees, 1, LEAF, n_rows
-    roots["draws"] = _draw(roots, box, seed, attempt=0)
+    roots["draws"] = _draw(roots, box, seed, attempt=0).T
     return roots
 
 
-def may_split(nodes: np.ndarray, settings: ForestSettings) -> np.ndarray:
-    """Whether depth and size allow a split."""
-    shallow = nodes["node"] < (1 << settings.max_depth)
-    return shallow & (nodes["n_rows"] >= settings.min_samples_split)
-
-
-def measure_ranges(columns: Sequence[np.ndarray], sizes: np.ndarray) -> Ranges:
+def measure_ranges(rows: np.ndarray, sizes: np.ndarray, coding: Coding) -> Ranges:
     starts = np.cumsum(sizes) - sizes
     return Ranges(
-        np.array([np.minimum.reduceat(column, starts) for column in columns], float).T,
-        np.array([np.maximum.reduceat(column, starts) for column in columns], float).T,
+        coding.decode(np.minimum.reduceat(rows, starts, axis=1)),
+        coding.decode(np.maximum.reduceat(rows, starts, axis=1)),
     )
 
 
 def redraw_misses(nodes: np.ndarray, ranges: Ranges, seed: int) -> np.ndarray:
     """Replace the draws that would leave one side empty, and tell which nodes had any."""
-    box = Ranges(ranges.low[:, :-1], ranges.high[:, :-1])
-    draws = nodes["draws"]
+    box, draws = Ranges(ranges.low[:-1], ranges.high[:-1]), nodes["draws"].T
     missed = (box.low < box.high) & ((draws < box.low) | (draws >= box.high))
-    nodes["draws"] = np.where(missed, _draw(nodes, box, seed, attempt=1), draws)
-    return missed.any(axis=1)
+    np.copyto(draws, _draw(nodes, box, seed, attempt=1), where=missed)
+    return missed.any(axis=0)
 
 
-def try_draws(
-    columns: Sequence[np.ndarray], sizes: np.ndarray, draws: np.ndarray
-) -> tuple[np.ndarray, Sums]:
-    """Which rows each feature's draw sends left, and the sums that judge it."""
-    starts = np.cumsum(sizes) - sizes
-    target = columns[-1].astype(float)
-    goes_left = np.empty((len(columns) - 1, len(target)), bool)
-    for left, column, draw in zip(goes_left, columns, draws.T):
-        np.less_equal(column, np.repeat(round_down(draw, column.dtype), sizes), out=left)
-    flags = goes_left.view(np.uint8)
-    return goes_left, Sums(
-        np.array([np.add.reduceat(left, starts, dtype=np.int32) for left in flags], float).T,
-        np.array([np.add.reduceat(left * target, starts) for left in flags]).T,
-        np.add.reduceat(target, starts)[:, None],
-    )
+def try_draws(rows: np.ndarray, sizes: np.ndarray, limits: np.ndarray, coding: Coding) -> Sums:
+    """The sums that judge each node's draws, which are given as coded `limits`."""
+    sums = Sums(*np.zeros((2, len(rows), len(sizes))))
+    sums.rows[-1] = sizes
+    for tile in cut_tiles(sizes):
+        target = coding.target(rows[:, tile.rows])
+        goes_left = rows[:-1, tile.rows] <= tile.per_row(limits)
+        sums.rows[:-1, tile.runs] += tile.count(goes_left)
+        sums.target[:, tile.runs] += tile.sum_where(goes_left, target)
+    return sums
 
 
-def split_nodes(nodes: np.ndarray, ranges: Ranges, sums: Sums, seed: int) -> np.ndarray:
-    """Settle each node as a leaf or a split, and return the children: all left, then all right."""
+def split_nodes(
+    nodes: np.ndarray, ranges: Ranges, sums: Sums, settings: ForestSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """Settle each node as a leaf or a split.
+
+    Returns the children, all left ones first, and which of them depth and size leave open.
+    """
     low, high = ranges
-    mean = sums.total[:, 0] / nodes["n_rows"]
-    nodes["value"] = np.clip(mean, low[:, -1], high[:, -1])
+    nodes["value"] = np.clip(sums.target[-1] / sums.rows[-1], low[-1], high[-1])
     varies = low < high
-    at = np.flatnonzero(varies[:, -1] & varies[:, :-1].any(axis=1))
-    best = _best_feature(nodes["n_rows"][:, None], ranges, sums)[at]
-    threshold = nodes["draws"][at, best]
-    nodes["feature"][at], nodes["threshold"][at] = best, threshold
-
-    both = np.tile(at, 2)
-    left_rows, left_sum = sums.left_rows[at, best], sums.left_sum[at, best]
-    children = np.zeros(len(both), nodes.dtype)
-    children["tree"], children["feature"] = nodes["tree"][both], LEAF
-    children["node"] = 2 * nodes["node"][both] + np.repeat([0, 1], len(at))
-    children["n_rows"] = np.concatenate([left_rows, nodes["n_rows"][at] - left_rows])
-    means = np.concatenate([left_sum, sums.total[at, 0] - left_sum]) / children["n_rows"]
-    children["value"] = np.clip(means, low[both, -1], high[both, -1])
-    box = Ranges(low[both, :-1], high[both, :-1])
-    box.high[np.arange(len(at)), best] = threshold
-    box.low[np.arange(len(at)) + len(at), best] = threshold
-    children["draws"] = _draw(children, box, seed, attempt=0)
-    return children
+    at = np.flatnonzero(varies[-1] & varies[:-1].any(axis=0))
+    best = _best_feature(sums, spread=high[-1] - low[-1])[at]
+    nodes["feature"][at], nodes["threshold"][at] = best, nodes["draws"][at, best]
+
+    parent, side = np.tile(at, 2), np.repeat([0, 1], len(at))
+    n_rows, total = (np.concatenate([s[best, at], s[-1, at] - s[best, at]]) for s in sums)
+    children = np.zeros(len(parent), nodes.dtype)
+    children["tree"], children["node"] = nodes["tree"][parent], 2 * nodes["node"][parent] + side
+    children["feature"], children["n_rows"] = LEAF, n_rows
+    children["value"] = np.clip(total / n_rows, low[-1, parent], high[-1, parent])
+    is_open = (children["node"] < 1 << settings.max_depth) & (n_rows >= settings.min_samples_split)
+
+    parent, side = parent[is_open], side[is_open]
+    box = np.stack([low[:-1], high[:-1]]).take(parent, axis=2)
+    box[1 - side, nodes["feature"][parent], np.arange(len(parent))] = nodes["threshold"][parent]
+    draws = _draw(children.compress(is_open), Ranges(*box), settings.seed, attempt=0)
+    children["draws"][is_open] = draws.T
+    return children, is_open
 
 
 def grow_subtrees(
-    nodes: np.ndarray, columns: Sequence[np.ndarray], settings: ForestSettings
+    nodes: np.ndarray, rows: np.ndarray, coding: Coding, settings: ForestSettings
 ) -> np.ndarray:
     """These nodes and everything below them, given all of their rows."""
     grown = []
     while len(nodes):
         sizes = nodes["n_rows"].copy()
-        ranges = measure_ranges(columns, sizes)
+        ranges = measure_ranges(rows, sizes, coding)
         redraw_misses(nodes, ranges, settings.seed)
-        goes_left, sums = try_draws(columns, sizes, nodes["draws"])
-        children = split_nodes(nodes, ranges, sums, settings.seed)
-        is_open = may_split(children, settings)
-        grown += [nodes, children[~is_open]]
-
-        # Regroup the rows by child, leaving out those that have reached a leaf.
-        winner = np.repeat(nodes["feature"].astype(np.int16), sizes)
-        left = (goes_left & (winner == np.arange(len(goes_left), dtype=np.int16)[:, None])).any(0)
-        goes_on = np.zeros((2, len(nodes)), bool)
-        goes_on[:, nodes["feature"] != LEAF] = is_open.reshape(2, -1)
-        sides = zip((left, ~left), goes_on)
-        order = np.concatenate([np.flatnonzero(side & np.repeat(on, sizes)) for side, on in sides])
-        nodes, columns = children[is_open], [column.take(order) for column in columns]
+        limits = coding.encode(nodes["draws"].T)
+        sums = try_draws(rows, sizes, limits, coding)
+        children, is_open = split_nodes(nodes, ranges, sums, settings)
+        grown += [nodes, children.compress(~is_open)]
+        rows = _regroup(rows, nodes, limits, is_open)
+        nodes = children.compress(is_open)
     return np.concatenate(grown)
 
 
-def round_down(thresholds: np.ndarray, dtype: np.dtype) -> np.ndarray:
-    """Thresholds in a column's own narrow type, such that they divide its values the same way."""
-    narrow = thresholds.astype(dtype)
-    if dtype == np.float32:
-        return np.where(narrow > thresholds, np.nextafter(narrow, np.float32("-inf")), narrow)
-    return narrow
-
-
-def _best_feature(n_rows: np.ndarray, ranges: Ranges, sums: Sums) -> np.ndarray:
+def _regroup(
+    rows: np.ndarray, nodes: np.ndarray, limits: np.ndarray, is_open: np.ndarray
+) -> np.ndarray:
+    """Group the rows of settled nodes by open child, leaving out those that have reached a leaf."""
+    goes_on = np.zeros((2, len(nodes)), bool)
+    goes_on[:, nodes["feature"] != LEAF] = is_open.reshape(2, -1)
+    sides = [rows[:, :0]], []
+    for tile in cut_tiles(nodes["n_rows"]) if is_open.any() else ():
+        winners = nodes["feature"][tile.runs]
+        left = np.zeros(tile.lengths.sum(), bool)
+        for feature in set(winners.tolist()) - {LEAF}:
+            below = rows[feature, tile.rows] <= tile.per_row(limits[feature])
+            left |= below & np.repeat(winners == feature, tile.lengths)
+        for side, chosen, wanted in zip(sides, (left, ~left), goes_on[:, tile.runs]):
+            moving = np.flatnonzero(chosen & np.repeat(wanted, tile.lengths))
+            side.append(rows.take(moving + tile.rows.start, axis=1))
+    return np.hstack(sides[0] + sides[1])
+
+
+def _best_feature(sums: Sums, spread: np.ndarray) -> np.ndarray:
     """The feature whose draw removes most squared error; the first one among equals."""
-    balance = sums.left_rows * (n_rows - sums.left_rows) / n_rows
-    offset = sums.left_sum - sums.left_rows * (sums.total / n_rows)
-    gain = np.divide(offset * offset, balance, out=np.full_like(balance, -np.inf), where=balance > 0)
-    top = np.maximum(gain.max(axis=1, keepdims=True), 0)
-    spread = ranges.high[:, -1:] - ranges.low[:, -1:]
-    return np.argmax(gain >= top * (1 - _TIE) - (_TIE * spread) ** 2, axis=1)
+    left_rows, n_rows = sums.rows[:-1], sums.rows[-1]
+    balance = left_rows * (n_rows - left_rows) / n_rows
+    offset = sums.target[:-1] - left_rows * (sums.target[-1] / n_rows)
+    gain = np.divide(offset**2, balance, out=np.full_like(balance, -np.inf), where=balance > 0)
+    top = np.maximum(gain.max(axis=0), 0)
+    return np.argmax(gain >= top * (1 - _TIE) - (_TIE * spread) ** 2, axis=0)
 
 
 def _draw(nodes: np.ndarray, box: Ranges, seed: int, attempt: int) -> np.ndarray:
-    """One threshold per node and feature, uniform from `box.low` up to, not at, `box.high`."""
+    """One threshold per feature and node, uniform from `box.low` up to, not at, `box.high`."""
     identity = (nodes["tree"].astype(np.uint64) << 32) | nodes["node"].astype(np.uint64)
     stream = _scramble(_scramble(identity) + np.uint64(seed % 2**64))
-    turn = 2 * np.arange(box.low.shape[-1], dtype=np.uint64) + attempt
-    share = (_scramble(stream[:, None] + _scramble(turn)) >> 11) * 2.0**-53
+    turn = 2 * np.arange(len(box.low), dtype=np.uint64)[:, None] + attempt
+    share = (_scramble(stream + _scramble(turn)) >> 11) * 2.0**-53
     draws = box.low + share * (box.high - box.low)
     return np.where(draws < box.high, draws, box.low)
 

@@ -1,0 +1,62 @@
+"""Working through runs of rows in tiles, whose intermediate results stay in the processor's cache."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+# The largest tile in which every count still fits in 16 bits.
+_TILE_ROWS = (1 << 16) - 1
+_LONG_RUN = 1 << 13
+
+
+class Tile(NamedTuple):
+    """Consecutive rows, the runs that they belong to, and how many of them each run has."""
+
+    rows: slice
+    runs: slice
+    lengths: np.ndarray
+
+    def per_row(self, per_run: np.ndarray) -> np.ndarray:
+        """Spread values along the last axis from all runs to the tile's rows."""
+        own = per_run[..., self.runs]
+        return own if len(self.lengths) == 1 else own.repeat(self.lengths, axis=-1)
+
+    def count(self, flags: np.ndarray) -> np.ndarray:
+        """For each line of flags and each run, the number of flagged rows."""
+        return np.add.reduceat(flags.view(np.uint8), self._starts(), axis=1, dtype=np.uint16)
+
+    def sum_where(self, flags: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """For each line of flags and each run, the sum of the flagged values; last, that of all.
+
+        Where runs are long, it is cheaper to sum once per pattern of flags and combine those sums.
+        """
+        flags, n_patterns, n_runs = flags.view(np.uint8), 1 << len(flags), len(self.lengths)
+        if n_patterns * n_runs > 2 * len(values):
+            starts = self._starts()
+            return np.array([np.add.reduceat(line * values, starts) for line in (*flags, 1)])
+        bits = 1 << np.arange(len(flags), dtype=np.min_scalar_type(n_patterns))
+        cell = np.einsum("f,fr->r", bits, flags)
+        if n_runs > 1:
+            cell = np.repeat(n_patterns * np.arange(n_runs), self.lengths) + cell
+        by_pattern = np.bincount(cell, values, n_patterns * n_runs).reshape(n_runs, n_patterns)
+        needed = np.append(bits, 0)[:, None]
+        return (np.arange(n_patterns) & needed == needed) @ by_pattern.T
+
+    def _starts(self) -> np.ndarray:
+        return np.cumsum(self.lengths) - self.lengths
+
+
+def cut_tiles(sizes: np.ndarray) -> Iterator[Tile]:
+    """Cover runs of these sizes. A long run gets tiles to itself, where nothing need be spread."""
+    ends = np.cumsum(sizes)
+    starts, is_long = ends - sizes, sizes >= _LONG_RUN
+    edges = np.unique(np.concatenate([[0, ends[-1]], starts[is_long], ends[is_long]])).tolist()
+    for edge, next_edge in zip(edges, edges[1:]):
+        for start in range(edge, next_edge, _TILE_ROWS):
+            stop = min(start + _TILE_ROWS, next_edge)
+            runs = slice(ends.searchsorted(start, "right"), ends.searchsorted(stop) + 1)
+            lengths = np.minimum(ends[runs], stop) - np.maximum(starts[runs], start)
+            yield Tile(slice(start, stop), runs, lengths)

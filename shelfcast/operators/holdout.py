@@ -54,6 +54,11 @@ class PositionalSplit:
         return self.lagged.where(F.col("row_pos").isNotNull()).withColumn("split", side)
 
 
+def training_size(n_examples: int, train_fraction: float) -> int:
+    """The share of the examples, rounded down, with the fraction taken as the decimal it reads."""
+    return int(n_examples * Fraction(str(train_fraction)))
+
+
 def positional_split(
     history: DataFrame, train_fraction: float = DEFAULTS.train_fraction, lags: Sequence[int] = LAGS
 ) -> PositionalSplit:
@@ -66,7 +71,7 @@ def positional_split(
     rows, n_examples, n_set_aside = number_ranges(
         drop_incomplete_lags(lagged, lags), SALES.full_order, skip=unfit_for_training()
     )
-    n_train = int(n_examples * Fraction(str(train_fraction)))
+    n_train = training_size(n_examples, train_fraction)
     split = PositionalSplit(calendar_features(rows), n_train, n_examples - n_train, n_set_aside)
     log.info(
         "%d rows to train on, %d held out, %d set aside for want of a date or sales",

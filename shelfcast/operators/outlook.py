@@ -7,8 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shelfcast.columns import LAGS
-from shelfcast.operators.accuracy import attach_error_stats, fallback_errors, fill_error_stats
+from shelfcast.columns import LAGS, SERIES, lag_names
+from shelfcast.operators.accuracy import (
+    MEASURES,
+    attach_error_stats,
+    fallback_errors,
+    fill_error_stats,
+)
 from shelfcast.operators.features import attach_history_lags
 from shelfcast.operators.quantiles import global_median
 from shelfcast.operators.series import history_tail
@@ -35,5 +40,10 @@ class Outlook:
 
 def build_outlook(history: DataFrame, stats: DataFrame, lags: Sequence[int] = LAGS) -> Outlook:
     """Combine the end of the history with the `series_error_stats` of some forecast."""
-    series = materialize(attach_error_stats(history_tail(history, lags), stats))
+    return outlook_of(attach_error_stats(history_tail(history, lags), stats), history, lags)
+
+
+def outlook_of(series: DataFrame, history: DataFrame, lags: Sequence[int] = LAGS) -> Outlook:
+    """Store a table that has each series' lags and errors, and work out their stand-ins."""
+    series = materialize(series.select(*SERIES, *lag_names(lags), "n_errors", *MEASURES))
     return Outlook(series, global_median(history), fallback_errors(series), lags)

@@ -10,16 +10,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import DAY, feature_names
+from shelfcast.columns import DAY, SERIES, feature_names
 from shelfcast.errors import ModelError, TrainingError
 from shelfcast.forest.model import fit_extra_trees, load_forest
 from shelfcast.forest.scoring import Scorer
 from shelfcast.functions.accuracy import lag_mean
-from shelfcast.operators.accuracy import MEASURES, score_with_lag_mean, series_error_stats
+from shelfcast.operators.accuracy import MEASURES, series_error_stats
+from shelfcast.operators.baseline import summarise_series
 from shelfcast.operators.features import calendar_features, feature_matrix
 from shelfcast.operators.holdout import PositionalSplit, positional_split, time_split
 from shelfcast.operators.inventory import plan_stock, with_policy
-from shelfcast.operators.outlook import Outlook, build_outlook
+from shelfcast.operators.outlook import Outlook, build_outlook, outlook_of
 from shelfcast.settings import DEFAULTS, RunSettings, StockPolicy
 from shelfcast.sources import folders
 from shelfcast.sources.scratch import materialize
@@ -71,14 +72,15 @@ def forecast_sales(scorer: Scorer, requests: DataFrame, spread: str | None = Non
 
 def baseline_stats(history: DataFrame, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The lag mean's errors for each series in the positional holdout."""
-    split = positional_split(history, settings.train_fraction, settings.lags)
-    return series_error_stats(score_with_lag_mean(split.validation, settings.lags))
+    summary = summarise_series(history, settings.train_fraction, settings.lags)
+    n_rows = F.col("n_errors")
+    return summary.where(n_rows > 0).select(*SERIES, n_rows.alias("n_rows"), *MEASURES)
 
 
 def baseline_planner(history: DataFrame, settings: RunSettings = DEFAULTS) -> Planner:
     """A planner that needs no training."""
-    outlook = build_outlook(history, baseline_stats(history, settings), settings.lags)
-    return Planner(outlook, settings.policy)
+    summary = summarise_series(history, settings.train_fraction, settings.lags)
+    return Planner(outlook_of(summary, history, settings.lags), settings.policy)
 
 
 def train_planner(

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SERIES
-from shelfcast.operators.holdout import positional_split
+from shelfcast.operators.baseline import summarise_series
 from shelfcast.operators.joins import stack
 from shelfcast.operators.ordering import row_position
 from shelfcast.operators.quality import (
@@ -40,17 +39,19 @@ def template_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows at each stage of a run, to show how much history reaches the model."""
-    history = HISTORY.read(spark, data_dir)
-    split = positional_split(history)
-    stages = {
-        "history": history,
-        "requests": REQUESTS.read(spark, data_dir),
-        "template": TEMPLATE.read(spark, data_dir),
-        "lagged": split.lagged,
-        "set_aside": split.set_aside,
-        "train": split.train,
-        "validation": split.validation,
-        "validated_series": split.validation.select(*SERIES).distinct(),
+    inputs = {"history": HISTORY, "requests": REQUESTS, "template": TEMPLATE}
+    n_rows = F.count("*").alias("n_rows")
+    sizes = {stage: table.read(spark, data_dir).agg(n_rows) for stage, table in inputs.items()}
+
+    lagged, examples, held_out = map(F.col, ["n_lagged", "n_examples", "n_errors"])
+    per_series = {
+        "lagged": lagged,
+        "set_aside": lagged - examples,
+        "train": examples - held_out,
+        "validation": held_out,
+        "validated_series": (held_out > 0).cast("int"),
     }
-    counts = {name: rows.agg(F.count("*").alias("n_rows")) for name, rows in stages.items()}
-    return stack(counts, "stage")
+    totals = summarise_series(HISTORY.read(spark, data_dir)).agg(
+        *[F.coalesce(F.sum(count), F.lit(0)).alias(stage) for stage, count in per_series.items()]
+    )
+    return stack(sizes, "stage").union(totals.unpivot([], list(per_series), "stage", "n_rows"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SPARK_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -12,6 +12,10 @@ SPARK_SETTINGS = {
     # Split hot join keys even where an aggregation on the same keys follows the join.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet packs these tables so tightly that even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Recording the Python call site of every column expression takes longer than planning it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -32,3 +36,8 @@ def task_count(spark: SparkSession) -> int:
     cores = spark.sparkContext.defaultParallelism
     # Under dynamic allocation the cores counted now may be a fraction of those to be had.
     return cores if spark.sparkContext.master.startswith("local") else max(cores, shuffle_partitions)
+
+
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly over `task_count` partitions."""
+    return rows.repartition(task_count(rows.sparkSession))
