@@ -99,7 +99,8 @@ def split_nodes(
     low, high = ranges
     nodes["value"] = np.clip(sums.target[-1] / sums.rows[-1], low[-1], high[-1])
     varies = low < high
-    at = np.flatnonzero(varies[-1] & varies[:-1].any(axis=0))
+    large_enough = nodes["n_rows"] >= settings.min_samples_split
+    at = np.flatnonzero(large_enough & varies[-1] & varies[:-1].any(axis=0))
     best = _best_feature(sums, spread=high[-1] - low[-1])[at]
     nodes["feature"][at], nodes["threshold"][at] = best, nodes["draws"][at, best]
 

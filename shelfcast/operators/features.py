@@ -13,6 +13,7 @@ from shelfcast.functions.numeric import add_up, all_present
 from shelfcast.operators.joins import as_of, keep_latest
 from shelfcast.operators.quantiles import global_median
 from shelfcast.operators.series import history_tail, series_lags
+from shelfcast.session import side_by_side
 from shelfcast.sources.scratch import materialize
 
 
@@ -76,5 +77,9 @@ def with_latest_lags(
     requests: DataFrame, history: DataFrame, lags: Sequence[int] = LAGS
 ) -> DataFrame:
     """`attach_history_lags`, straight from the history."""
-    tails = materialize(history_tail(history, lags))
-    return attach_history_lags(requests, tails, global_median(history), lags)
+    tails, median = side_by_side(
+        history.sparkSession,
+        lambda: materialize(history_tail(history, lags)),
+        lambda: global_median(history),
+    )
+    return attach_history_lags(requests, tails, median, lags)

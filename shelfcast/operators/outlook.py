@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,9 +14,11 @@ from shelfcast.operators.accuracy import (
     fallback_errors,
     fill_error_stats,
 )
+from shelfcast.operators.baseline import summarise_series
 from shelfcast.operators.features import attach_history_lags
 from shelfcast.operators.quantiles import global_median
 from shelfcast.operators.series import history_tail
+from shelfcast.session import side_by_side
 from shelfcast.sources.scratch import materialize
 
 
@@ -40,10 +42,18 @@ class Outlook:
 
 def build_outlook(history: DataFrame, stats: DataFrame, lags: Sequence[int] = LAGS) -> Outlook:
     """Combine the end of the history with the `series_error_stats` of some forecast."""
-    return outlook_of(attach_error_stats(history_tail(history, lags), stats), history, lags)
+    return _outlook(lambda: attach_error_stats(history_tail(history, lags), stats), history, lags)
 
 
-def outlook_of(series: DataFrame, history: DataFrame, lags: Sequence[int] = LAGS) -> Outlook:
-    """Store a table that has each series' lags and errors, and work out their stand-ins."""
-    series = materialize(series.select(*SERIES, *lag_names(lags), "n_errors", *MEASURES))
-    return Outlook(series, global_median(history), fallback_errors(series), lags)
+def baseline_outlook(history: DataFrame, train_fraction: float, lags: Sequence[int]) -> Outlook:
+    """The outlook of the lag mean, whose errors come out of the same pass as the lags."""
+    return _outlook(lambda: summarise_series(history, train_fraction, lags), history, lags)
+
+
+def _outlook(per_series: Callable[[], DataFrame], history: DataFrame, lags: Sequence[int]) -> Outlook:
+    series, median = side_by_side(
+        history.sparkSession,
+        lambda: materialize(per_series().select(*SERIES, *lag_names(lags), "n_errors", *MEASURES)),
+        lambda: global_median(history),
+    )
+    return Outlook(series, median, fallback_errors(series), lags)

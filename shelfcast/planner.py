@@ -20,7 +20,8 @@ from shelfcast.operators.baseline import summarise_series
 from shelfcast.operators.features import calendar_features, feature_matrix
 from shelfcast.operators.holdout import PositionalSplit, positional_split, time_split
 from shelfcast.operators.inventory import plan_stock, with_policy
-from shelfcast.operators.outlook import Outlook, build_outlook, outlook_of
+from shelfcast.operators.outlook import Outlook, baseline_outlook, build_outlook
+from shelfcast.session import side_by_side
 from shelfcast.settings import DEFAULTS, RunSettings, StockPolicy
 from shelfcast.sources import folders
 from shelfcast.sources.scratch import materialize
@@ -79,8 +80,8 @@ def baseline_stats(history: DataFrame, settings: RunSettings = DEFAULTS) -> Data
 
 def baseline_planner(history: DataFrame, settings: RunSettings = DEFAULTS) -> Planner:
     """A planner that needs no training."""
-    summary = summarise_series(history, settings.train_fraction, settings.lags)
-    return Planner(outlook_of(summary, history, settings.lags), settings.policy)
+    outlook = baseline_outlook(history, settings.train_fraction, settings.lags)
+    return Planner(outlook, settings.policy)
 
 
 def train_planner(
@@ -104,10 +105,16 @@ def refit_planner(history: DataFrame, settings: RunSettings = DEFAULTS) -> tuple
     earlier, held_out = examples.where(~F.col("held_out")), examples.where("held_out")
     if held_out.isEmpty():
         raise TrainingError("nothing is left to validate on: the last days have no usable rows")
-    trial = Scorer(fit_extra_trees(feature_matrix(earlier, settings.lags), settings.forest))
-    scored = materialize(score_validation(trial, held_out).select("row_seq", *DAY, "y_true", "y_pred"))
-    final = Scorer(fit_extra_trees(feature_matrix(examples, settings.lags), settings.forest))
-    outlook = build_outlook(history, series_error_stats(scored), settings.lags)
+
+    def fit(rows: DataFrame) -> Scorer:
+        return Scorer(fit_extra_trees(feature_matrix(rows, settings.lags), settings.forest))
+
+    def measure() -> tuple[DataFrame, Outlook]:
+        scored = score_validation(fit(earlier), held_out)
+        scored = materialize(scored.select("row_seq", *DAY, "y_true", "y_pred"))
+        return scored, build_outlook(history, series_error_stats(scored), settings.lags)
+
+    (scored, outlook), final = side_by_side(history.sparkSession, measure, lambda: fit(examples))
     return Planner(outlook, settings.policy, final), scored
 
 

@@ -11,6 +11,7 @@ from shelfcast.operators.inventory import check_template_length, label_template,
 from shelfcast.operators.joins import stack
 from shelfcast.operators.ordering import number_rows
 from shelfcast.planner import baseline_planner, baseline_stats
+from shelfcast.session import side_by_side
 from shelfcast.sources import csv_files
 from shelfcast.sources.scratch import materialize, new_folder
 from shelfcast.sources.tables import HISTORY, REQUESTS, TEMPLATE
@@ -48,16 +49,23 @@ def baseline_submissions(
 ) -> DataFrame:
     """Write the forecast and the stock submission; returns the lines of both as read back."""
     output_dir = output_dir or new_folder(spark, "output")
-    requests = number_rows(REQUESTS.read(spark, data_dir), ["row_seq"])
-    template = number_rows(TEMPLATE.read(spark, data_dir), ["row_seq"])
+    requests, template, planner = side_by_side(
+        spark,
+        lambda: number_rows(REQUESTS.read(spark, data_dir), ["row_seq"]),
+        lambda: number_rows(TEMPLATE.read(spark, data_dir), ["row_seq"]),
+        lambda: baseline_planner(HISTORY.read(spark, data_dir)),
+    )
     check_template_length(template.n_numbered, requests.n_numbered)
-
-    plan = baseline_planner(HISTORY.read(spark, data_dir)).plan(requests.rows)
+    plan = planner.plan(requests.rows)
     labelled = label_template(template.rows.drop("row_seq"), plan)
-    paths = {
-        csv_files.SUBMISSION: csv_files.write_submission(labelled, output_dir),
-        csv_files.STOCK_SUBMISSION: csv_files.write_stock_submission(plan, output_dir),
-    }
-    types = {"id": "bigint", "label": "double"}
-    written = {name: csv_files.scan_typed(spark, path, types).rows for name, path in paths.items()}
-    return stack(written, "output").select("output", "row_pos", *types)
+
+    def read_back(path: str) -> DataFrame:
+        lines = csv_files.scan_typed(spark, path, {"id": "bigint", "label": "double"}).rows
+        return lines.select("row_pos", "id", "label")
+
+    forecasts, stock = side_by_side(
+        spark,
+        lambda: read_back(csv_files.write_submission(labelled, output_dir)),
+        lambda: read_back(csv_files.write_stock_submission(plan, output_dir)),
+    )
+    return stack({csv_files.SUBMISSION: forecasts, csv_files.STOCK_SUBMISSION: stock}, "output")

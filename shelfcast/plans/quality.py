@@ -14,6 +14,7 @@ from shelfcast.operators.quality import (
     request_faults,
     template_faults,
 )
+from shelfcast.session import side_by_side
 from shelfcast.sources.tables import HISTORY, REQUESTS, TEMPLATE
 
 
@@ -30,9 +31,10 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def template_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines on which filling the template by position puts a forecast beside a wrong id."""
-    requests, template = (
-        row_position(table.read(spark, data_dir).select("row_seq", "id"))
-        for table in (REQUESTS, TEMPLATE)
+    requests, template = side_by_side(
+        spark,
+        lambda: row_position(REQUESTS.read(spark, data_dir).select("row_seq", "id")),
+        lambda: row_position(TEMPLATE.read(spark, data_dir).select("row_seq", "id")),
     )
     return misaligned_lines(requests, template)
 

@@ -6,6 +6,8 @@ order, because a stored day remembers which report its figure came from.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from shelfcast.functions.accuracy import lag_mean
 from shelfcast.functions.numeric import NOISE, any_of
 from shelfcast.operators.daily import (
     as_unreported,
-    daily_sales,
     daily_series,
     is_usable,
     lags_by_row,
@@ -24,6 +25,7 @@ from shelfcast.operators.daily import (
 )
 from shelfcast.operators.features import attach_history_lags
 from shelfcast.operators.quantiles import global_median
+from shelfcast.session import side_by_side
 from shelfcast.sources import folders
 from shelfcast.sources.scratch import materialize, output_path
 from shelfcast.sources.stored import KeyedTable
@@ -46,12 +48,18 @@ class DailyHistory:
 
     def create(self, history: DataFrame) -> None:
         """Start from the raw history, unless that was done before."""
-        self.set_aside.create(history.where(~is_usable()))
-        self.days.create(as_unreported(daily_sales(history)))
+        side_by_side(
+            history.sparkSession,
+            lambda: self.days.create(as_unreported(daily_series(history))),
+            lambda: self.set_aside.create(history.where(~is_usable())),
+        )
 
     def merge(self, reports: DataFrame, version: int | None = None) -> None:
-        self.quarantine.merge(reports.where(~is_usable()).distinct(), version)
-        self.days.merge(latest_reports(reports), version)
+        side_by_side(
+            reports.sparkSession,
+            lambda: self.days.merge(latest_reports(reports), version),
+            lambda: self.quarantine.merge(reports.where(~is_usable()).distinct(), version),
+        )
 
 
 def lag_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -67,7 +75,7 @@ def refresh_lags(table: KeyedTable, reports: DataFrame) -> DataFrame:
     """
     news = latest_reports(reports).select(*DAY, F.struct(*REPORT_ORDER, "sales").alias("_report"))
     figures = ["sales", *lag_names()]
-    stored = table.read().join(news, list(SERIES), "left_semi")
+    stored = table.read().join(news.select(*SERIES).distinct(), list(SERIES), "left_semi")
     stored = stored.select(
         *DAY, F.struct(*REPORT_ORDER, "sales").alias("_held"), F.struct(*figures).alias("_before")
     )
@@ -96,8 +104,11 @@ def forecast_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def forecast_from_days(requests: DataFrame, days: DataFrame) -> DataFrame:
     """Add `forecast`, the lag mean at the end of each request's series of daily sales."""
-    tails = materialize(recent_days(days, max(LAGS)).withColumns(recent_lags()).drop("recent"))
-    lagged = attach_history_lags(requests, tails, global_median(days))
+    tails = recent_days(days, max(LAGS)).withColumns(recent_lags()).drop("recent")
+    tails, median = side_by_side(
+        days.sparkSession, partial(materialize, tails), partial(global_median, days)
+    )
+    lagged = attach_history_lags(requests, tails, median)
     return lagged.select(*requests.columns, lag_mean().alias("forecast"))
 
 

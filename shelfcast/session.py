@@ -1,9 +1,12 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and ways to keep it busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SPARK_SETTINGS = {
@@ -12,8 +15,12 @@ SPARK_SETTINGS = {
     # Split hot join keys even where an aggregation on the same keys follows the join.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Parquet packs these tables so tightly that even a few megabytes are worth several tasks.
+    # Parquet packs these tables so tightly that a few megabytes are worth several tasks, and
+    # that their size on disk would wave far too much through as small enough to broadcast.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.fileCompressionFactor": "4",
+    # A run compiles more than the default 100 stages, and streams repeat theirs in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -41,3 +48,13 @@ def task_count(spark: SparkSession) -> int:
 def spread_out(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly over `task_count` partitions."""
     return rows.repartition(task_count(rows.sparkSession))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once and return their results, or raise the first one's error.
+
+    Each step's small stages and last tasks would otherwise leave most of the cluster idle.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

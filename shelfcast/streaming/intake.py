@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.session import side_by_side
 from shelfcast.sources import folders, uploads
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.stored import AppendTable
@@ -35,9 +36,12 @@ def take_in_sales_files(
 
     def apply_batch(text: DataFrame, version: int) -> None:
         judged = materialize(uploads.bind_layout(uploads.split_lines(text), uploads.HISTORY_LAYOUT))
-        accepted.append(uploads.accepted_rows(judged), version)
-        quarantine.append(uploads.rejected_lines(judged), version)
-        ledger.append(_ledger_rows(text.select("upload_id").distinct(), judged), version)
+        side_by_side(
+            spark,
+            lambda: accepted.append(uploads.accepted_rows(judged), version),
+            lambda: quarantine.append(uploads.rejected_lines(judged), version),
+            lambda: ledger.append(_ledger_rows(text.select("upload_id").distinct(), judged), version),
+        )
 
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return StreamJob(uploads.read_text(reader, upload_dir), apply_batch, job_dir, ledger)

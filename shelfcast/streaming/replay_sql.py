@@ -3,9 +3,9 @@
 from shelfcast.plans.common_sql import WITH_COMMON
 from shelfcast.plans.loading_sql import WITH_UPLOADS
 
-CURRENT_HISTORY = f"{WITH_COMMON} SELECT * EXCLUDE previous_sales FROM merged_days"
+STREAM_HISTORY_UPSERT = f"{WITH_COMMON} SELECT * EXCLUDE previous_sales FROM merged_days"
 
-SERIES_FORECASTS = f"""{WITH_COMMON}
+STREAM_SERIES_FORECASTS = f"""{WITH_COMMON}
 SELECT store, item, last_date, s[1] AS lag_1, s[7] AS lag_7, s[30] AS lag_30,
     (lag_1 + lag_7 + lag_30) / 3 AS forecast
 FROM (
@@ -13,11 +13,11 @@ FROM (
     FROM merged_days GROUP BY ALL)
 """
 
-STORE_DAILY_SALES = f"""{WITH_COMMON}
+STREAM_STORE_DAILY_SALES = f"""{WITH_COMMON}
 SELECT store, date, count(*) AS n_items, sum(sales) AS total_sales FROM kept_reports GROUP BY ALL
 """
 
-WEEKLY_FORECAST_ERRORS = f"""{WITH_COMMON}
+STREAM_FORECAST_ERRORS = f"""{WITH_COMMON}
 SELECT store, date_trunc('week', date)::DATE AS week_start, count(*) AS n_rows,
     sqrt(avg((sales - predicted_sales) ** 2)) AS rmse, avg(abs(sales - predicted_sales)) AS mae,
     count(*) FILTER (sales > recommended_inventory) AS n_short
@@ -25,13 +25,13 @@ FROM kept_reports JOIN planned_days USING (store, item, date)
 WHERE predicted_sales IS NOT NULL GROUP BY ALL
 """
 
-SHORTAGE_ALERTS = f"""{WITH_COMMON}
+STREAM_SHORTAGE_ALERTS = f"""{WITH_COMMON}
 SELECT store, item, date, sales, on_hand, sales - on_hand AS short_units,
     2 * short_units AS stockout_cost
 FROM kept_reports JOIN kept_counts USING (store, item, date) WHERE sales > on_hand
 """
 
-REPORT_DELAYS = """
+STREAM_REPORT_DELAYS = """
 WITH delays AS (
     SELECT DISTINCT report_id, timezone('UTC', reported_at) AS issued,
         CASE WHEN store IS NOT NULL AND item IS NOT NULL AND NOT isnan(sales)
@@ -44,7 +44,7 @@ SELECT date_trunc('hour', issued) AS hour_start, count(*) AS n_reports,
 FROM delays GROUP BY ALL
 """
 
-INTAKE_LEDGER = f"""{WITH_UPLOADS}
+STREAM_CSV_INTAKE = f"""{WITH_UPLOADS}
 SELECT upload_id, count(line_no) FILTER (problem IS NULL) AS n_accepted,
     count(*) FILTER (problem = 'header') AS n_header, count(*) FILTER (problem = 'shape') AS n_shape,
     count(*) FILTER (problem = 'value') AS n_value, min(date) AS first_date, max(date) AS last_date,

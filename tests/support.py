@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -63,6 +64,22 @@ def csv_lines(folder: Path) -> tuple[set[str], list[str]]:
     return {lines[0] for lines in files}, [line for lines in files for line in lines[1:]]
 
 
+def write_upload(folder: Path, upload_id: int, text: str) -> None:
+    path = folder / f"upload_id={upload_id}" / "as sent (copy).csv"
+    path.parent.mkdir(parents=True)
+    path.write_bytes(text.encode())
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def sql_result(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with the folder's Parquet files as views."""
     with duckdb.connect() as connection:
