@@ -6,6 +6,7 @@ the same on all days of a series then needs one row per series, and scenarios mu
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import SERIES
 from shelfcast.functions import stock
 from shelfcast.functions.numeric import excess
+from shelfcast.session import spread_out
 from shelfcast.settings import DEFAULTS, StockPolicy
 
 _TOTALLED = ("predicted_sales", "safety_stock", "recommended_inventory", "total_expected_cost")
@@ -88,12 +90,13 @@ def affordable_safety_factor(
 
     All factors are priced in one pass and summed before the shuffle, so no search is needed.
     """
-    hundredths = F.transform(F.sequence(F.lit(0), F.lit(int(policy.z * 100))), lambda k: k / 100)
-    factors = F.explode(F.array_union(hundredths, F.array(F.lit(policy.z))))
+    hundredths = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(policy.z * 100))))
     safety = stock.safety_stock(F.col("rmse"), F.col("z"), policy.lead_time_days)
     inventory = _over_days(stock.recommended_inventory(F.col("predicted_sales"), safety))
     costs = (
-        plan.select("store", "n_days", "predicted_sales", "rmse", factors.alias("z"))
+        spread_out(plan.select("store", "n_days", "predicted_sales", "rmse"))
+        .withColumn("z", hundredths)
+        .withColumn("z", F.least(F.col("z") / 100, F.lit(policy.z)))
         .groupBy("store", "z")
         .agg(stock.holding_cost(inventory, policy.holding_rate).alias("cost"))
     )

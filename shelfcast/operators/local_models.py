@@ -1,17 +1,19 @@
-"""Small forecasting models with their own parameters for every series, as column expressions."""
+"""Small forecasting models with their own parameters for every series."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LAGS, SERIES, lag_name
 from shelfcast.functions.accuracy import rmse
 from shelfcast.functions.numeric import NOISE, add_up, snap_to_zero
-from shelfcast.operators.joins import attach, keep_latest
+from shelfcast.operators.batches import Results, SeriesBatch, map_series
+from shelfcast.operators.joins import attach
 
 ALPHAS = tuple(tenths / 10 for tenths in range(1, 10))
 
@@ -21,35 +23,27 @@ def fit_smoothing(days: DataFrame, alphas: Sequence[float] = ALPHAS) -> DataFram
 
     Of alphas that are equally good the smallest wins. Gaps in the calendar are ignored.
     """
-
-    def step(state: Column, sales: Column) -> Column:
-        error = sales - state["level"]
-        return F.struct(
-            (state["level"] + F.col("alpha") * error).alias("level"),
-            (state["squares"] + error * error).alias("squares"),
-        )
-
-    in_order = F.sort_array(F.collect_list(F.struct("date", "sales"))).getField("sales")
-    n_errors = F.col("n_days") - 1
-    start = F.struct(F.col("_sales")[0].alias("level"), F.lit(0.0).alias("squares"))
-    trials = (
-        days.groupBy(*SERIES)
-        .agg(F.count("*").alias("n_days"), in_order.alias("_sales"))
-        .where(n_errors > 0)
-        .withColumn("alpha", F.explode(F.lit(list(alphas))))
-        .withColumn("_end", F.aggregate(F.slice("_sales", 2, n_errors.cast("int")), start, step))
-        .select(
-            *SERIES,
-            "n_days",
-            "alpha",
-            F.sqrt(F.col("_end.squares") / n_errors).alias("rmse"),
-            F.col("_end.level").alias("forecast"),
-        )
-    )
-    lowest = F.min("rmse").over(Window.partitionBy(*SERIES))
-    preference = F.when(F.col("rmse") <= lowest + NOISE, -F.col("alpha"))
-    best = keep_latest(trials.withColumn("_preference", preference), SERIES, ["_preference"])
-    return best.drop("_preference")
+    rising = np.sort(alphas)
+
+    def fit(batch: SeriesBatch) -> Results:
+        n_days = np.diff(batch.starts, append=len(batch.sales))
+        # With the longest first, the series that are still running are always the leading ones.
+        fitted = np.argsort(-n_days)[: np.count_nonzero(n_days > 1)]
+        n_days, starts = n_days[fitted], batch.starts[fitted]
+        level = np.repeat(batch.sales[starts, None], len(rising), axis=1)
+        squares = np.zeros_like(level)
+        for step in range(1, n_days.max(initial=0)):
+            running = slice(np.count_nonzero(n_days > step))
+            error = batch.sales[starts[running] + step, None] - level[running]
+            level[running] += rising * error
+            squares[running] += error * error
+        errors = np.sqrt(squares / (n_days[:, None] - 1))
+        best = np.argmax(errors <= errors.min(axis=1, keepdims=True) + NOISE, axis=1)
+        chosen = np.arange(len(fitted)), best
+        figures = {"alpha": rising[best], "rmse": errors[chosen], "forecast": level[chosen]}
+        return fitted, {"n_days": n_days, **figures}
+
+    return map_series(days, fit, "n_days bigint, alpha double, rmse double, forecast double")
 
 
 def fit_lag_regression(

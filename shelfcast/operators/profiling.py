@@ -5,11 +5,13 @@ All of these take one row per store, item and day, as `daily.daily_sales` gives.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY, SERIES
 from shelfcast.functions.numeric import snap_to_zero
+from shelfcast.operators.batches import Results, SeriesBatch, map_series
 from shelfcast.operators.daily import days_skipped
 from shelfcast.operators.features import calendar_features
 
@@ -78,31 +80,43 @@ def season_indices(days: DataFrame) -> DataFrame:
 def autocorrelations(days: DataFrame, max_lag: int = 30) -> DataFrame:
     """The correlation of each series with itself 1 to `max_lag` calendar days earlier.
 
-    A series becomes one array with nulls for absent days, so pairs are found by position and are
-    aggregated in the task that forms them. A gap is padded only as far as any lag can reach.
+    It is null for too few pairs or a constant side. Pairs are found by position in a calendar and
+    never become rows, which would multiply the history by the number of lags.
     """
-    padding = F.array_repeat(F.lit(None).cast("double"), F.least("_skipped", F.lit(max_lag)))
-    entry = F.struct("date", F.array_append(padding, F.col("sales")).alias("slots"))
-    calendars = (
-        days.withColumn("_skipped", days_skipped())
-        .groupBy(*SERIES)
-        .agg(F.flatten(F.sort_array(F.collect_list(entry)).getField("slots")).alias("_calendar"))
-    )
-    pairs = (
-        calendars.withColumn("lag_days", F.explode(F.sequence(F.lit(1), F.lit(max_lag))))
-        .select("*", F.posexplode("_calendar").alias("_day", "now"))
-        .withColumn("then", F.get("_calendar", F.col("_day") - F.col("lag_days")))
-        .where(F.col("now").isNotNull() & F.col("then").isNotNull())
-    )
-    # Spark's `corr` raises on a constant side. The running variance of one is exactly 0.
-    spread = F.stddev_pop("now") * F.stddev_pop("then")
-    moments = pairs.groupBy(*SERIES, "lag_days").agg(
-        F.count("*").alias("n_pairs"),
-        F.try_divide(F.covar_pop("now", "then"), spread).alias("correlation"),
-    )
-    raw = F.col("correlation")
-    tidy = F.when(F.abs(raw) > 1, F.signum(raw)).otherwise(snap_to_zero(raw))
-    return moments.withColumn("correlation", F.when(F.col("n_pairs") >= _FEWEST_PAIRS, tidy))
+
+    def correlate(batch: SeriesBatch) -> Results:
+        # Gaps, and the borders between series, are padded only as far as any lag can reach.
+        steps = np.minimum(np.diff(batch.day_number, prepend=0), max_lag + 1)
+        steps[batch.starts] = max_lag + 1
+        places = np.cumsum(steps)
+        calendar = np.full(places[-1] + 1, np.nan)
+        calendar[places] = batch.sales
+        n_pairs = np.zeros((len(batch.starts), max_lag + 1), np.int64)
+        correlation = np.zeros(n_pairs.shape)
+        for lag in range(1, max_lag + 1):
+            earlier = calendar.take(places - lag)
+            paired = ~np.isnan(earlier)
+            sizes = n_pairs[:, lag] = np.add.reduceat(paired, batch.starts)
+            sides = np.array([batch.sales[paired], earlier[paired]])
+            correlation[sizes > 0, lag] = _pearson(sides, sizes[sizes > 0])
+        owners, lags = found = np.nonzero(n_pairs)
+        figures = {"n_pairs": n_pairs[found], "correlation": correlation[found]}
+        return owners, {"lag_days": lags.astype(np.int32), **figures}
+
+    found = map_series(days, correlate, "lag_days int, n_pairs bigint, correlation double")
+    enough = F.col("n_pairs") >= _FEWEST_PAIRS
+    return found.withColumn("correlation", F.when(enough, snap_to_zero(F.col("correlation"))))
+
+
+def _pearson(sides: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The correlation of two sides within each run of pairs; NaN where a side is constant."""
+    starts = np.cumsum(sizes) - sizes
+    # Measured from its first value, a constant side is exactly 0, whatever its mean rounds to.
+    sides = sides - sides[:, starts].repeat(sizes, axis=1)
+    sides -= (np.add.reduceat(sides, starts, axis=1) / sizes).repeat(sizes, axis=1)
+    spread = np.sqrt(np.add.reduceat(sides * sides, starts, axis=1)).prod(axis=0)
+    together = np.add.reduceat(sides[0] * sides[1], starts)
+    return (together / np.where(spread > 0, spread, np.nan)).clip(-1, 1)
 
 
 def outlying_days(days: DataFrame, deviations: float = 6.0) -> DataFrame:

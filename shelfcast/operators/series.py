@@ -17,8 +17,8 @@ from shelfcast.functions.numeric import all_present
 from shelfcast.operators.joins import attach
 from shelfcast.operators.ordering import ascending, row_position
 
-# Series with more rows are cut into pieces of this size. Over fifty years of daily figures fit.
-PIECE_ROWS = 20_000
+# Series with more rows are cut into pieces of this size. Thirteen years of daily figures fit.
+PIECE_ROWS = 5_000
 
 
 class _Pieces(NamedTuple):

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches: one scan, and only the sketches are shuffled."""
+"""Estimates from mergeable sketches, for which only the sketches are shuffled, never the rows."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY, SERIES
 from shelfcast.functions.numeric import all_present
+from shelfcast.operators.joins import stack
 
 # 2**14 registers keep the standard error of a distinct count under 1%.
 _REGISTER_BITS = 14
@@ -28,20 +29,16 @@ def sales_quantiles(
     history: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99), rank_error: float = 0.001
 ) -> DataFrame:
     """Quantiles of the sales of each store and of the chain, which includes unnamed stores."""
-    sales = F.col("sales")
-    level = F.when(F.grouping("store") == 0, "store").otherwise("chain")
-    return (
-        history.where(sales.isNotNull())
-        .rollup("store")
-        .agg(
-            level.alias("level"),
-            F.count("*").alias("n_values"),
-            percent_table(sales, "sales", percents, rank_error).alias("_table"),
-        )
-        .where(F.col("store").isNotNull() | (F.col("level") == "chain"))
-        .select("*", F.inline("_table"))
-        .select("level", "store", "percent", "n_values", "sales")
-    )
+    known = history.where(F.col("sales").isNotNull())
+    table = percent_table(F.col("sales"), "sales", percents, rank_error).alias("_table")
+    figures = F.count("*").alias("n_values"), table
+    # Two scans cost less than a rollup, which would sort every row twice.
+    levels = {
+        "store": known.where(F.col("store").isNotNull()).groupBy("store").agg(*figures),
+        "chain": known.agg(*figures),
+    }
+    listed = stack(levels, "level").select("*", F.inline("_table"))
+    return listed.select("level", "store", "percent", "n_values", "sales")
 
 
 def error_quantiles(

@@ -31,14 +31,24 @@ FROM request_lags
 """
 
 REQUEST_LAGS_AS_OF = f"""{WITH_COMMON},
+numbered AS (
+    SELECT store, item, date, sales,
+        row_number() OVER (PARTITION BY store, item ORDER BY age DESC) AS n
+    FROM series_rows WHERE date IS NOT NULL
+),
 seen AS (
-    SELECT r.row_seq, count(*) AS n_seen, list(h.sales ORDER BY h.age) AS newest_first
-    FROM requests r JOIN series_rows h ON (h.store, h.item) = (r.store, r.item) AND h.date < r.date
-    GROUP BY ALL
+    SELECT r.*, coalesce(n, 0) AS n_seen
+    FROM requests r
+    ASOF LEFT JOIN (SELECT store, item, date, max(n) AS n FROM numbered GROUP BY ALL) h
+        ON h.store = r.store AND h.item = r.item AND h.date < r.date
 )
-SELECT row_seq, id, store, item, date, coalesce(n_seen, 0) AS n_seen,
-    newest_first[1] AS lag_1, newest_first[7] AS lag_7, newest_first[30] AS lag_30
-FROM requests LEFT JOIN seen USING (row_seq)
+SELECT row_seq, id, store, item, date, n_seen, lag_1, lag_7, lag_30 FROM seen
+LEFT JOIN (SELECT store, item, n AS n_seen, sales AS lag_1 FROM numbered)
+    USING (store, item, n_seen)
+LEFT JOIN (SELECT store, item, n + 6 AS n_seen, sales AS lag_7 FROM numbered)
+    USING (store, item, n_seen)
+LEFT JOIN (SELECT store, item, n + 29 AS n_seen, sales AS lag_30 FROM numbered)
+    USING (store, item, n_seen)
 """
 
 CALENDAR_DAY_LAGS = f"""{WITH_COMMON}

@@ -15,15 +15,19 @@ FROM forecasts LEFT JOIN own_policies USING (item) LEFT JOIN normal_quantiles ON
 
 RISK_STOCKOUT_COST = f"""{WITH_COMMON},
 demands AS (
-    SELECT p.row_seq, store, item, predicted_sales, recommended_inventory,
-        round(predicted_sales + error, 6) - recommended_inventory AS above
-    FROM baseline_plan p LEFT JOIN (FROM examples WHERE is_recent) USING (store, item)
+    SELECT store, item, round(predicted_sales + error, 6) - recommended_inventory AS above
+    FROM (SELECT DISTINCT store, item, predicted_sales, recommended_inventory FROM baseline_plan)
+    JOIN examples USING (store, item) WHERE is_recent
+),
+risks AS (
+    SELECT store, item, count(*) AS n, avg((above > 0)::INT) AS stockout_chance,
+        2 * avg(greatest(above, 0)) AS risk_cost
+    FROM demands GROUP BY ALL
 )
-SELECT row_seq, store, item, predicted_sales, recommended_inventory, count(above) AS n_errors,
-    avg((above > 0)::INT) AS stockout_chance,
-    2 * avg(if(above < 0, 0, above)) AS expected_stockout_cost,
-    expected_stockout_cost + 0.5 * recommended_inventory AS total_expected_cost
-FROM demands GROUP BY row_seq, store, item, predicted_sales, recommended_inventory
+SELECT row_seq, store, item, predicted_sales, recommended_inventory, coalesce(n, 0) AS n_errors,
+    stockout_chance, risk_cost AS expected_stockout_cost,
+    risk_cost + 0.5 * recommended_inventory AS total_expected_cost
+FROM baseline_plan LEFT JOIN risks USING (store, item)
 """
 
 COST_MINIMISING_STOCK = f"""{WITH_COMMON},

@@ -18,6 +18,13 @@ def resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a path, or None if it lies in HDFS or an object store."""
+    file_system, hadoop_path = resolve(spark, path)
+    address = file_system.makeQualified(hadoop_path).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)

@@ -91,14 +91,16 @@ class KeyedTable:
         stored = _read(self.spark, self.schema, snapshot.values())
         if not changes:
             return stored
-        keys = list(self.keys)
-        rivals = changed = _read(self.spark, self._change_schema, changes.values())
+        changed = _read(self.spark, self._change_schema, changes.values())
         if self.newest_by:
-            challenged = stored.join(changed, keys, "left_semi")
-            rivals = changed.unionByName(challenged, allowMissingColumns=True)
-        winners = keep_latest(rivals, keys, [*self.newest_by, "_version"])
-        standing = winners.where(~F.col("_withdrawn").eqNullSafe(True)).select(*stored.columns)
-        return standing.unionByName(stored.join(changed, keys, "left_anti"))
+            return self._settle(changed.unionByName(stored, allowMissingColumns=True))
+        return self._settle(changed).unionByName(stored.join(changed, list(self.keys), "left_anti"))
+
+    def _settle(self, versions: DataFrame) -> DataFrame:
+        # A key has at most one row per merge, so there is nothing to combine before the shuffle.
+        by_key = versions.repartition(*self.keys)
+        winners = keep_latest(by_key, self.keys, [*self.newest_by, "_version"])
+        return winners.where(~F.col("_withdrawn").eqNullSafe(True)).drop("_version", "_withdrawn")
 
     @property
     def _change_schema(self) -> str:
