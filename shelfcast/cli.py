@@ -130,7 +130,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_settings(command: argparse.ArgumentParser, defaults: dict[str, float]) -> None:
     for name, value in defaults.items():
-        command.add_argument(f"--{name.replace('_', '-')}", type=type(value), help=f"default {value}")
+        flag = f"--{name.replace('_', '-')}"
+        command.add_argument(flag, type=type(value), help=f"default {value}")
 
 
 def _settings(options: argparse.Namespace) -> RunSettings:

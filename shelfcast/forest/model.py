@@ -20,7 +20,7 @@ from shelfcast.forest.growth import Budget, grow_trees
 from shelfcast.forest.splits import LEAF
 from shelfcast.settings import ForestSettings
 from shelfcast.sources import folders
-from shelfcast.sources.scratch import new_folder
+from shelfcast.sources.scratch import temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -109,7 +109,7 @@ def advance_fit(
     same settings, features and training rows.
     """
     spark = train.sparkSession
-    model_dir = model_dir or new_folder(spark, "model")
+    model_dir = model_dir or temporary_folder(spark, "model")
     features = [name for name in train.columns if name != target]
     matrix = train.select([F.col(name).cast("double") for name in [*features, target]])
     profile = profile_rows(matrix)

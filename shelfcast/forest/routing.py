@@ -63,7 +63,9 @@ def reach_leaves(routes: Routes, matrix: np.ndarray) -> Iterator[np.ndarray]:
         yield from descend(routes, roots, matrix, routes["depth"])
 
 
-def route_block(routes: Routes, trees: Iterable[range], features: np.ndarray) -> Iterator[np.ndarray]:
+def route_block(
+    routes: Routes, trees: Iterable[range], features: np.ndarray
+) -> Iterator[np.ndarray]:
     """For each tree, given as its stretch of the routes, where in it every row of a block ends.
 
     A young tree has so few splits that trying each on a whole column beats walking row by row.

@@ -10,8 +10,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.errors import ModelError
 from shelfcast.forest.model import Forest
 from shelfcast.forest.routing import Routes, cut_runs, lay_out, node_key, reach_leaves
+from shelfcast.forest.splits import LEAF
 from shelfcast.functions.numeric import all_present
 from shelfcast.session import spread_out
 from shelfcast.sources.scratch import materialize
@@ -110,6 +112,8 @@ def _broadcast(forest: Forest, trees: range, carry: Sequence[str]) -> Broadcast:
         .toArrow()
     )
     nodes = _in_order({name: table[name].to_numpy() for name in table.column_names})
+    if table.num_rows != len(trees) + 2 * np.count_nonzero(nodes["feature"] != LEAF):
+        raise ModelError(f"the model is incomplete: trees {trees[0]} to {trees[-1]} lack nodes")
     routes = lay_out(nodes) | {name: nodes[name] for name in carry}
     return forest.nodes.sparkSession.sparkContext.broadcast(routes)
 

@@ -78,7 +78,7 @@ def redraw_misses(nodes: np.ndarray, ranges: Ranges, seed: int) -> np.ndarray:
 
 
 def try_draws(rows: np.ndarray, sizes: np.ndarray, limits: np.ndarray, coding: Coding) -> Sums:
-    """The sums that judge each node's draws, which are given as coded `limits`."""
+    """The sums that rate each node's draws, which are given as coded `limits`."""
     sums = Sums(*np.zeros((2, len(rows), len(sizes))))
     sums.rows[-1] = sizes
     for tile in cut_tiles(sizes):

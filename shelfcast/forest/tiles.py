@@ -1,4 +1,4 @@
-"""Working through runs of rows in tiles, whose intermediate results stay in the processor's cache."""
+"""Working through runs of rows in tiles, so that intermediate results stay in the CPU cache."""
 
 from __future__ import annotations
 

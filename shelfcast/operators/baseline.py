@@ -68,7 +68,8 @@ def _held_out_sums(rows: DataFrame, runs: DataFrame, train_fraction: float) -> D
     placed, n_examples, _ = number_runs(runs.select(*_RUN, "n_examples"), _RUN, "n_examples")
     n_train = training_size(n_examples, train_fraction)
     overhang = (F.col("row_pos") + F.col("n_examples") - n_train).alias("overhang")
-    cut = placed.where((F.col("row_pos") <= n_train) & (overhang > 0)).select(*_RUN, overhang).first()
+    holds_the_cut = (F.col("row_pos") <= n_train) & (overhang > 0)
+    cut = placed.where(holds_the_cut).select(*_RUN, overhang).first()
     if cut is None:
         return runs.select(*SERIES, *_SUMS).limit(0)
 

@@ -32,7 +32,8 @@ def map_series(days: DataFrame, work: Callable[[SeriesBatch], Results], schema:
     """
 
     def results_for(rows: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
-        owners, columns = work(SeriesBatch(rows["day"].to_numpy(), rows["sales"].to_numpy(), starts))
+        batch = SeriesBatch(rows["day"].to_numpy(), rows["sales"].to_numpy(), starts)
+        owners, columns = work(batch)
         keys = {name: rows[name].take(starts[owners]) for name in SERIES}
         figures = {name: pa.array(values, from_pandas=True) for name, values in columns.items()}
         return pa.record_batch(keys | figures)

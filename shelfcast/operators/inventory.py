@@ -75,7 +75,8 @@ def label_template(template: DataFrame, forecasts: DataFrame) -> DataFrame:
     Ids are never matched. All other columns pass through, and `label` is added if it is absent.
     """
     labels = forecasts.select("row_pos", F.col("predicted_sales").alias("_label"))
-    return template.join(labels, "row_pos", "left").withColumn("label", F.col("_label")).drop("_label")
+    paired = template.join(labels, "row_pos", "left")
+    return paired.withColumn("label", F.col("_label")).drop("_label")
 
 
 def check_template_length(n_template: int, n_requests: int) -> None:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LAGS, SERIES, lag_name
@@ -46,6 +46,32 @@ def fit_smoothing(days: DataFrame, alphas: Sequence[float] = ALPHAS) -> DataFram
     return map_series(days, fit, "n_days bigint, alpha double, rmse double, forecast double")
 
 
+def fit_intermittent_demand(days: DataFrame, alpha: float = 0.1) -> DataFrame:
+    """Croston's method with the bias correction of Syntetos and Boylan, for series that ever sold.
+
+    The size of a sale and the known days since the one before are smoothed apart, on selling days
+    only. With a fixed `alpha`, the last smoothed value is just a weighted sum.
+    """
+    in_order = Window.partitionBy(*SERIES).orderBy("date")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    turn = F.row_number().over(in_order)
+    turns_left = F.count("*").over(whole) - turn
+    weight = F.when(turn == 1, 1.0).otherwise(alpha) * (1 - alpha) ** turns_left
+    wait = F.col("_day") - F.lag("_day", 1, 0).over(in_order)
+    return (
+        days.withColumn("_day", turn)
+        .where(F.col("sales") > 0)
+        .withColumns({"_weight": weight, "_wait": wait})
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("selling_days"),
+            F.sum(F.col("_weight") * F.col("sales")).alias("sale_size"),
+            F.sum(F.col("_weight") * F.col("_wait")).alias("sale_interval"),
+        )
+        .withColumn("forecast", (1 - alpha / 2) * F.col("sale_size") / F.col("sale_interval"))
+    )
+
+
 def fit_lag_regression(
     examples: DataFrame, lags: Sequence[int] = LAGS, penalty: float = 1.0
 ) -> DataFrame:

@@ -50,7 +50,9 @@ def baseline_outlook(history: DataFrame, train_fraction: float, lags: Sequence[i
     return _outlook(lambda: summarise_series(history, train_fraction, lags), history, lags)
 
 
-def _outlook(per_series: Callable[[], DataFrame], history: DataFrame, lags: Sequence[int]) -> Outlook:
+def _outlook(
+    per_series: Callable[[], DataFrame], history: DataFrame, lags: Sequence[int]
+) -> Outlook:
     series, median = side_by_side(
         history.sparkSession,
         lambda: materialize(per_series().select(*SERIES, *lag_names(lags), "n_errors", *MEASURES)),

@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY, SERIES
-from shelfcast.functions.numeric import snap_to_zero
+from shelfcast.functions.numeric import NOISE, snap_to_zero
 from shelfcast.operators.batches import Results, SeriesBatch, map_series
 from shelfcast.operators.daily import days_skipped
 from shelfcast.operators.features import calendar_features
 
 _FEWEST_PAIRS = 3
 
+# The cut-offs for the mean interval between sales and for the squared coefficient of variation of
+# their size, from Syntetos, Boylan and Croston, "On the categorization of demand patterns", 2005.
+_RARE_INTERVAL = 1.32
+_UNEVEN_SIZE = 0.49
+
 
 def profile_series(days: DataFrame) -> DataFrame:
     """One row per series: its span, gaps, days without sales, level and spread."""
@@ -38,6 +43,27 @@ def profile_series(days: DataFrame) -> DataFrame:
     )
 
 
+def classify_demand(days: DataFrame) -> DataFrame:
+    """Each series' `pattern`, by how rarely it sells and how much the amounts vary when it does."""
+    size = F.when(F.col("sales") > 0, F.col("sales"))
+    measured = days.groupBy(*SERIES).agg(
+        F.count("*").alias("n_days"),
+        F.count(size).alias("selling_days"),
+        F.try_divide(F.count("*"), F.count(size)).alias("mean_interval"),
+        F.try_divide(F.var_pop(size), F.avg(size) ** 2).alias("size_variation"),
+    )
+    rare = F.col("mean_interval") > _RARE_INTERVAL
+    uneven = F.col("size_variation") > _UNEVEN_SIZE + NOISE
+    pattern = (
+        F.when(F.col("selling_days") == 0, "dormant")
+        .when(rare & uneven, "lumpy")
+        .when(rare, "intermittent")
+        .when(uneven, "erratic")
+        .otherwise("smooth")
+    )
+    return measured.withColumn("pattern", pattern)
+
+
 def monthly_totals(days: DataFrame) -> DataFrame:
     """Sales per month for each store, each item and the chain, beside those of a year before."""
     level = (
@@ -48,7 +74,9 @@ def monthly_totals(days: DataFrame) -> DataFrame:
     totals = (
         days.withColumn("month", F.trunc("date", "month"))
         .groupingSets([["store", "month"], ["item", "month"], ["month"]], *SERIES, "month")
-        .agg(level.alias("level"), F.count("*").alias("n_rows"), F.sum("sales").alias("total_sales"))
+        .agg(
+            level.alias("level"), F.count("*").alias("n_rows"), F.sum("sales").alias("total_sales")
+        )
     )
     month_number = 12 * F.year("month") + F.month("month")
     year_before = Window.partitionBy(*SERIES).orderBy(month_number).rangeBetween(-12, -12)

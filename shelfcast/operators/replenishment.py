@@ -15,6 +15,8 @@ from shelfcast.functions import stock
 from shelfcast.functions.normal import normal_density, normal_quantile, normal_tail
 from shelfcast.functions.numeric import NOISE, excess, round_units, round_up
 from shelfcast.operators.joins import as_of, keep_latest
+from shelfcast.operators.ordering import running_totals
+from shelfcast.sources.scratch import materialize
 
 
 def cost_held_stock(plan: DataFrame, counts: DataFrame) -> DataFrame:
@@ -43,6 +45,44 @@ def propose_orders(series_plan: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def match_transfers(orders: DataFrame) -> DataFrame:
+    """Fill the orders of `propose_orders` from other stores' stock above their reorder point.
+
+    Per item, spare and wanted units are each lined up, largest first, and a transfer is a stretch
+    on which one giver and one taker overlap. Every such stretch ends where one of them does, so
+    counting the ends passed on both sides names the two, and stores are never paired up.
+    """
+    spare = F.floor(F.col("on_hand") - excess(F.col("reorder_point")))
+    units = F.greatest(spare, F.col("order_units").cast("bigint"))
+    parties = orders.select(*SERIES, (spare > 0).alias("gives"), units.alias("units"))
+    lined_up = materialize(
+        running_totals(
+            parties.where(F.col("units") > 0).withColumn("_falling", -F.col("units")),
+            group=["item", "gives"],
+            order=["_falling", "store"],
+            terms={"units": F.col("units"), "place": F.lit(1)},
+        )
+    )
+    roles = {"from": F.col("gives"), "to": ~F.col("gives")}
+    is_end_of = {role: has_role.cast("int") for role, has_role in roles.items()}
+    ends = lined_up.select("item", "gives", "running_units")
+    stretches = running_totals(ends, ["item"], ["running_units", "gives"], is_end_of).select(
+        "item", *[(F.col(f"running_{role}") - is_end_of[role] + 1).alias(role) for role in roles]
+    )
+    for role, has_role in roles.items():
+        party = lined_up.where(has_role).select(
+            "item",
+            F.col("running_place").alias(role),
+            F.col("store").alias(f"{role}_store"),
+            (F.col("running_units") - F.col("units")).alias(f"{role}_start"),
+            F.col("running_units").alias(f"{role}_end"),
+        )
+        stretches = stretches.join(party, ["item", role])
+    overlap = F.least("from_end", "to_end") - F.greatest("from_start", "to_start")
+    transfers = stretches.select("item", "from_store", "to_store", overlap.alias("units"))
+    return transfers.where(F.col("units") > 0)
+
+
 def schedule_deliveries(plan: DataFrame, counts: DataFrame) -> DataFrame:
     """The deliveries that bring each day's opening stock up to its recommended inventory."""
     needed = F.max(F.col("recommended_inventory") + F.col("_used_before")).over(_days_so_far())
@@ -65,11 +105,12 @@ def optimise_deliveries(plan: DataFrame, counts: DataFrame) -> DataFrame:
     """
     holding_rate, stockout_rate = F.col("holding_rate"), F.col("stockout_rate")
     balance = stockout_rate / (stockout_rate + holding_rate)
+    balance = F.least(F.greatest(balance, F.lit(NOISE)), F.lit(1 - NOISE))
     days = _carry_demand(plan, counts).withColumns(
         {
             "_spread": F.sqrt(F.sum(F.col("rmse") * F.col("rmse")).over(_days_so_far())),
             "_service_z": normal_quantile(F.col("service_level")),
-            "_balance_z": normal_quantile(F.least(F.greatest(balance, F.lit(NOISE)), F.lit(1 - NOISE))),
+            "_balance_z": normal_quantile(balance),
         }
     )
 
@@ -156,7 +197,7 @@ def _deliver(days: DataFrame, supply: Column) -> DataFrame:
 
 
 def _expect_shortage(days: DataFrame, supply: Column) -> DataFrame:
-    """Add `_risk`, the chance that demand so far exceeds `supply`, and `_short`, the mean excess."""
+    """Add `_risk`, the chance that demand so far exceeds `supply`, and the mean `_short`."""
     margin, spread, z = F.col("_margin"), F.col("_spread"), F.col("_z")
     is_certain = spread < NOISE
     risk = F.when(is_certain, (margin < -NOISE).cast("double")).otherwise(normal_tail(z))

@@ -34,7 +34,9 @@ class _Pieces(NamedTuple):
     rows_before: Column
 
 
-def long_series(history: DataFrame, panel: Panel = SALES, piece_rows: int = PIECE_ROWS) -> DataFrame:
+def long_series(
+    history: DataFrame, panel: Panel = SALES, piece_rows: int = PIECE_ROWS
+) -> DataFrame:
     """The keys of the series that have too many rows to be worked on in one piece."""
     return series_sizes(history, panel).where(F.col("n_rows") > piece_rows).select(*panel.keys)
 

@@ -96,7 +96,9 @@ def train_planner(
     return Trained(Planner(outlook, settings.policy, scorer), split, stats)
 
 
-def refit_planner(history: DataFrame, settings: RunSettings = DEFAULTS) -> tuple[Planner, DataFrame]:
+def refit_planner(
+    history: DataFrame, settings: RunSettings = DEFAULTS
+) -> tuple[Planner, DataFrame]:
     """Measure a forest on the history's last days, then fit the one to plan with on all rows.
 
     Every active series gets its own error this way. Also returns the scored held-out rows.

@@ -19,10 +19,11 @@ from shelfcast.sources.tables import HISTORY
 def time_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' error over the last 90 days, which unlike the positional holdout covers all."""
     recent = F.col("held_out")
+    measures = error_measures(F.when(recent, F.col("error")))
     return (
         lag_mean_errors(time_split(HISTORY.read(spark, data_dir)))
         .groupBy(*SERIES)
-        .agg(F.count_if(~recent).alias("n_earlier"), *error_measures(F.when(recent, F.col("error"))))
+        .agg(F.count_if(~recent).alias("n_earlier"), *measures)
         .where(F.col("n_rows") > 0)
     )
 

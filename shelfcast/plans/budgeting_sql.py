@@ -14,7 +14,8 @@ GROUP BY CUBE (store, month) HAVING n_rows > 0
 TOP_COST_ITEMS = f"""{WITH_COMMON}
 SELECT store,
     row_number() OVER (
-        PARTITION BY store ORDER BY sum(total_expected_cost) DESC NULLS LAST, item)::INT AS cost_rank,
+        PARTITION BY store ORDER BY sum(total_expected_cost) DESC NULLS LAST, item
+    )::INT AS cost_rank,
     item, count(*) AS n_days, sum(total_expected_cost) AS total_cost,
     0.5 * sum(safety_stock) AS safety_cost
 FROM planned_days GROUP BY store, item QUALIFY cost_rank <= 10

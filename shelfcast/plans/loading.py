@@ -43,7 +43,9 @@ def load_unknown_files(spark: SparkSession, upload_dir: str, table_dir: str) ->
     return replace_table(load_cells(_lines(spark, upload_dir)), folders.join(table_dir, "cells"))
 
 
-def load_history_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_history_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the uploaded sales files, binding columns by header name."""
     table_dir = output_path(spark, output_dir, "uploaded_history")
     return load_history_files(spark, _unpack(spark, data_dir, "history"), table_dir)

@@ -54,7 +54,8 @@ FROM judged_lines WHERE kind = 'history'
 LOAD_REQUESTS_CSV = f"""{WITH_UPLOADS}
 SELECT upload_id, line_no,
     CASE WHEN problem IS NULL
-        THEN row_number() OVER (PARTITION BY problem ORDER BY upload_id, line_no) - 1 END AS row_pos,
+        THEN row_number() OVER (PARTITION BY problem ORDER BY upload_id, line_no) - 1
+    END AS row_pos,
     id, date, store, item, problem
 FROM judged_lines WHERE kind = 'requests'
 """

@@ -14,6 +14,11 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_series(daily_series(HISTORY.read(spark, data_dir)))
 
 
+def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which series sell too rarely or unevenly for a safety stock built on normal errors."""
+    return profiling.classify_demand(daily_sales(HISTORY.read(spark, data_dir)))
+
+
 def monthly_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales of each store, each item and the chain, beside the year before."""
     return profiling.monthly_totals(daily_sales(HISTORY.read(spark, data_dir)))

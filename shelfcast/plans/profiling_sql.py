@@ -13,6 +13,16 @@ FROM (
 GROUP BY store, item
 """
 
+DEMAND_PATTERNS = f"""{WITH_COMMON}
+SELECT store, item, count(*) AS n_days, count(*) FILTER (sales > 0) AS selling_days,
+    n_days / nullif(selling_days, 0) AS mean_interval,
+    var_pop(sales) FILTER (sales > 0) / (avg(sales) FILTER (sales > 0)) ** 2 AS size_variation,
+    CASE WHEN selling_days = 0 THEN 'dormant'
+        WHEN size_variation > 0.49 + 1e-9 THEN if(mean_interval > 1.32, 'lumpy', 'erratic')
+        ELSE if(mean_interval > 1.32, 'intermittent', 'smooth') END AS pattern
+FROM kept_days GROUP BY store, item
+"""
+
 MONTHLY_SALES_ROLLUP = f"""{WITH_COMMON},
 totals AS (
     SELECT CASE WHEN store IS NOT NULL THEN 'store' WHEN item IS NOT NULL THEN 'item'

@@ -148,7 +148,9 @@ def lag_feature_refresh(
     return refresh_lags(table, REPORTS.read(spark, data_dir))
 
 
-def forecast_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Update the stored forecasts of all requests after the reports; returns those that moved."""
     stored = DailyHistory(spark, output_path(spark, output_dir, "daily_history"))
     stored.create(HISTORY.read(spark, data_dir))

@@ -14,6 +14,7 @@ from shelfcast.operators.holdout import history_end, time_split
 from shelfcast.operators.inventory import with_item_policies
 from shelfcast.operators.outlook import build_outlook
 from shelfcast.planner import Planner, baseline_planner
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import HISTORY, ITEM_POLICIES, REQUESTS, STOCK_COUNTS
 
 
@@ -37,8 +38,13 @@ def reorder_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.select(*SERIES, *figures, "count_date", "on_hand", "order_units")
 
 
+def stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units to move between stores before anything is ordered from outside."""
+    return replenishment.match_transfers(materialize(reorder_proposals(spark, data_dir)))
+
+
 def delivery_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries, and their order dates, that keep the plan's inventory as stock carries over."""
+    """The deliveries and order dates that keep the plan's inventory as stock carries over."""
     history = HISTORY.read(spark, data_dir)
     plan = baseline_planner(history).plan(_days_ahead(spark, data_dir, history))
     counts = latest_counts(STOCK_COUNTS.read(spark, data_dir))
@@ -53,7 +59,8 @@ def multi_day_cost_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history = HISTORY.read(spark, data_dir)
     stats = series_error_stats(score_with_lag_mean(time_split(history).where("held_out")))
-    forecasts = Planner(build_outlook(history, stats)).forecast(_days_ahead(spark, data_dir, history))
+    planner = Planner(build_outlook(history, stats))
+    forecasts = planner.forecast(_days_ahead(spark, data_dir, history))
     return replenishment.optimise_deliveries(
         with_item_policies(forecasts, ITEM_POLICIES.read(spark, data_dir)),
         latest_counts(STOCK_COUNTS.read(spark, data_dir)),

@@ -24,6 +24,23 @@ FROM baseline_plan LEFT JOIN last_counts USING (store, item)
 WHERE store IS NOT NULL AND item IS NOT NULL
 """
 
+# Every single spare unit is numbered and goes to the wanted unit with the same number.
+STOCK_TRANSFERS = f"""
+WITH orders AS ({REORDER_PROPOSALS}),
+amounts AS (
+    SELECT item, store, true AS gives, floor(on_hand - greatest(reorder_point, 0))::BIGINT AS amount
+    FROM orders WHERE reorder_point IS NOT NULL
+    UNION ALL SELECT item, store, false, order_units::BIGINT FROM orders
+),
+single_units AS (
+    SELECT *, row_number() OVER (PARTITION BY item, gives ORDER BY amount DESC, store) AS number
+    FROM (SELECT *, unnest(range(amount)) FROM amounts)
+)
+SELECT item, a.store AS from_store, b.store AS to_store, count(*) AS units
+FROM single_units a JOIN single_units b USING (item, number)
+WHERE a.gives AND NOT b.gives GROUP BY ALL
+"""
+
 DELIVERY_SCHEDULE = f"""{WITH_COMMON},
 ahead AS MATERIALIZED (
     SELECT store, item, date, recommended_inventory AS wanted, greatest(predicted_sales, 0) AS used,

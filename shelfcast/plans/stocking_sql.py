@@ -9,7 +9,8 @@ SELECT row_seq, store, item, coalesce(own_level, 0.95) AS service_level,
     coalesce(z, 1.65) * rmse * sqrt(lead_time_days) AS safety_stock,
     ceil(predicted_sales + safety_stock) AS recommended_inventory,
     holding_rate * recommended_inventory
-        + stockout_rate * greatest(predicted_sales - recommended_inventory, 0) AS total_expected_cost
+        + stockout_rate * greatest(predicted_sales - recommended_inventory, 0)
+        AS total_expected_cost
 FROM forecasts LEFT JOIN own_policies USING (item) LEFT JOIN normal_quantiles ON chance = own_level
 """
 

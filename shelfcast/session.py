@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -39,10 +40,11 @@ def build_session(
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work that is heavy for its size, which Spark would under-split."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
-    # Under dynamic allocation the cores counted now may be a fraction of those to be had.
-    return cores if spark.sparkContext.master.startswith("local") else max(cores, shuffle_partitions)
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    # On a cluster the cores counted now may be a fraction of those to be had.
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread_out(rows: DataFrame) -> DataFrame:
@@ -55,6 +57,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
 
     Each step's small stages and last tasks would otherwise leave most of the cluster idle.
     """
+    # One wrapper per step, because each holds a copy of Spark's mutable per-thread properties.
+    wrapped = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in wrapped]
     return [step.result() for step in running]

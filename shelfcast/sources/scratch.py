@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import ShelfcastError
 from shelfcast.sources import folders
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -30,14 +35,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
-    """Make an empty `new_folder` that is removed when the application ends."""
+    """Make an empty `new_folder` that lasts until the `scratch_scope` or the application ends."""
     path = new_folder(spark, purpose)
     file_system, hadoop_path = folders.resolve(spark, path)
     file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
+    if scope := _SCOPE.get():
+        scope.callback(file_system.delete, hadoop_path, True)
+    else:
+        file_system.deleteOnExit(hadoop_path)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the temporary folders made within, so that a long-lived application stays lean."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job's named output goes: into the caller's folder, or else into a new one."""
     return folders.join(output_dir, name) if output_dir else new_folder(spark, name)
@@ -47,7 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     This cuts the lineage, fixes values that depend on the partitioning, and gives later joins a
-    true size to plan with. The table is removed when the application ends.
+    true size to plan with. The table lies in a `temporary_folder`.
     """
     spark = rows.sparkSession
     path = temporary_folder(spark, "step")

@@ -40,18 +40,18 @@ def take_in_sales_files(
             spark,
             lambda: accepted.append(uploads.accepted_rows(judged), version),
             lambda: quarantine.append(uploads.rejected_lines(judged), version),
-            lambda: ledger.append(_ledger_rows(text.select("upload_id").distinct(), judged), version),
+            lambda: ledger.append(_ledger_rows(text, judged), version),
         )
 
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return StreamJob(uploads.read_text(reader, upload_dir), apply_batch, job_dir, ledger)
 
 
-def _ledger_rows(files: DataFrame, judged: DataFrame) -> DataFrame:
+def _ledger_rows(text: DataFrame, judged: DataFrame) -> DataFrame:
     """One row per file, also for those without a data line."""
     problems = ("header", "shape", "value")
     return (
-        judged.unionByName(files, allowMissingColumns=True)
+        judged.unionByName(text.select("upload_id"), allowMissingColumns=True)
         .groupBy("upload_id")
         .agg(
             F.count_if(F.col("line_no").isNotNull() & uploads.is_accepted()).alias("n_accepted"),

@@ -46,7 +46,8 @@ FROM delays GROUP BY ALL
 
 STREAM_CSV_INTAKE = f"""{WITH_UPLOADS}
 SELECT upload_id, count(line_no) FILTER (problem IS NULL) AS n_accepted,
-    count(*) FILTER (problem = 'header') AS n_header, count(*) FILTER (problem = 'shape') AS n_shape,
+    count(*) FILTER (problem = 'header') AS n_header,
+    count(*) FILTER (problem = 'shape') AS n_shape,
     count(*) FILTER (problem = 'value') AS n_value, min(date) AS first_date, max(date) AS last_date,
     sum(sales) AS total_sales
 FROM files LEFT JOIN judged_lines USING (upload_id, kind) WHERE kind = 'history' GROUP BY upload_id

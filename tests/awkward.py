@@ -24,7 +24,8 @@ UPLOADS = [
     ("history", 'date,store,item,sales\n2024-01-01,1,2\n2024-01-01,1,2,3,4\n"2024-01-01,1,2,3\n'),
     ("history", 'date,store,item,sales\n2024-01-01,1,2"x,3\n2024-01-01, "1",2,3\n"a"b,1,2,3\n \n'),
     ("history", "date,store,item,sales\n2024-1-5,1,2,3\n2024-01-05,1.0,2,3\n2024-01-05,1,2,1e3\n"),
-    ("history", f"date,store,item,sales\n0000-01-01,1,2,3\n,{'9' * 19},2,3\n,{'9' * 18},٢,3\n,,,.5"),
+    ("history", f"date,store,item,sales\n0000-01-01,1,2,3\n,{'9' * 19},2,3\n"),
+    ("history", f"date,store,item,sales\n,{'9' * 18},2,3\n,1,٢,3\n,,,.5"),
     ("history", "date,store,item,sales,sales\n2024-01-01,1,2,3,x\n2024-01-01,1,2,\t3,4\n,,,,\n"),
     ("history", "Date,store,item,sales\n2024-01-01,1,2,3\n"),
     ("history", "date, store,item,sales\n2024-01-01,1,2,3\n"),
@@ -38,7 +39,7 @@ UPLOADS = [
     ("history", None),
     ("History", "date,store,item,sales\n2024-01-01,1,2,3\n"),
     ("requests", "id,date,store,item\n9,2025-01-01,1,1\n-1,2025-01-01,1,1\n9,2025-01-01,1,1\n"),
-    ("requests", "item,store,date,id\n\n1,2,01/02/2025,3\n,,,\nitem,store,date,id\n1,2,2025-02-01,3"),
+    ("requests", "item,store,date,id\n\n1,2,01/02/2025,3\n,,,\nitem,store,date,id\n1,2,,3"),
     ("requests", "date,store,item\n2025-01-01,1,1\n"),
     ("template", 'id,label\n1,0\n2\n"3", NA \n\n,\n'),
     ("template", '﻿id,Label,"x,y"\r\n1,0,"棚 ""卸"" 📦"\r\n'),
@@ -70,7 +71,9 @@ def all_rows(seed: int = 1) -> dict[tables.Table, list[tuple]]:
         tables.REPORTS: _reports(dice),
         tables.STOCK_COUNTS: filed(_lines(dice, 300, N_DAYS - 20, N_DAYS + 20)),
         tables.ITEM_POLICIES: POLICIES,
-        tables.UPLOADS: [(7 * n - 9, kind, "a/b.csv", text) for n, (kind, text) in enumerate(UPLOADS)],
+        tables.UPLOADS: [
+            (7 * n - 9, kind, "a/b.csv", text) for n, (kind, text) in enumerate(UPLOADS)
+        ],
     }
 
 

@@ -93,7 +93,8 @@ def test_types_and_date_formats_are_guessed_per_file(spark, tmp_path):
     for number, text in enumerate(files):
         write_upload(tmp_path / "in", number, text)
     cells = loading.load_unknown_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    assert tuples(cells.where("line_no = 2"), "upload_id", "column_no", "column_type", "date_format") == [
+    first_lines = cells.where("line_no = 2")
+    assert tuples(first_lines, "upload_id", "column_no", "column_type", "date_format") == [
         (0, 1, "date", "dd/MM/yyyy"),
         (0, 2, "double", None),
         (0, 3, "string", None),

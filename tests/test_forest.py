@@ -176,6 +176,11 @@ def test_predictions_are_the_mean_of_the_leaves_reached(train, forest, most_node
             assert (row.guess, row.spread) == pytest.approx((np.mean(values), np.std(values)))
 
 
+def test_a_forest_that_has_lost_nodes_is_refused(forest):
+    with pytest.raises(ModelError, match="incomplete"):
+        Scorer(replace(forest, nodes=forest.nodes.where("tree != 2")))
+
+
 def test_a_pruned_forest_equals_one_grown_with_those_limits(train, forest):
     pruned = predict_pruned(train, forest, depths=[2, 4], split_sizes=[8, 60])
     nodes = by_number(fit_extra_trees(train, ForestSettings(4, 4, 60)).nodes)
@@ -220,7 +225,8 @@ def test_quantiles_are_those_of_the_rows_that_share_a_leaf(train, rows):
     levels = {"low": 0.25, "high": 0.75}
     fitted = fit_quantile_forest(train, levels, ForestSettings(3, 3, 40))
     nodes = by_number(fitted.nodes)
-    reached = [[leaf.node for leaf in leaves_reached(nodes, row)] for row in rows.to_dict("records")]
+    records = rows.to_dict("records")
+    reached = [[leaf.node for leaf in leaves_reached(nodes, row)] for row in records]
     found = predict_quantiles(train, fitted, list(levels)).toPandas().set_index("level")
     for name, level in levels.items():
         per_tree = [

@@ -208,7 +208,8 @@ def test_recursive_forecasts_feed_on_themselves(spark, awkward_dir, nodes):
     assert len(made) == len(steps) == 13 * 90
     for row in steps:
         assert row.date == day(N_DAYS - 1 + row.step)
-        calendar = dict(zip(("year", "month", "day"), row.date.timetuple()), weekday=row.date.weekday())
+        calendar = dict(zip(("year", "month", "day"), row.date.timetuple()))
+        calendar["weekday"] = row.date.weekday()
         assert row.forecast == pytest.approx(prediction(nodes, row.asDict() | calendar))
         for lag in (1, 7, 30):
             if row.step > lag:

@@ -22,8 +22,9 @@ def test_positions_follow_the_order_with_nulls_last(spark, keys):
     rows = table(spark, "line int, key int", enumerate(keys))
     numbered = number_rows(rows, ["key", "line"], skip=F.col("key").eqNullSafe(0))
     kept = sorted((key is None, key, line) for line, key in enumerate(keys) if key != 0)
-    expected = {line: position for position, (_, _, line) in enumerate(kept)}
-    assert tuples(numbered.rows, "line", "row_pos") == [(n, expected.get(n)) for n in range(len(keys))]
+    positions = {line: position for position, (_, _, line) in enumerate(kept)}
+    expected = [(line, positions.get(line)) for line in range(len(keys))]
+    assert tuples(numbered.rows, "line", "row_pos") == expected
     assert (numbered.n_numbered, numbered.n_skipped) == (len(kept), keys.count(0))
 
 

@@ -148,7 +148,8 @@ def test_no_other_deliveries_cost_less_over_the_horizon(spark, policy, on_hand):
     )
     days = [(1, 1, day(n), forecast, rmse) for n, forecast in enumerate(forecasts)]
     plan = with_policy(table(spark, f"{DAYS}, predicted_sales double, rmse double", days), policy)
-    counts = table(spark, f"{DAYS}, on_hand double", [(1, 1, day(0), on_hand), (1, 1, day(2), 50.0)])
+    counted = [(1, 1, day(0), on_hand), (1, 1, day(2), 50.0)]
+    counts = table(spark, f"{DAYS}, on_hand double", counted)
     found = optimise_deliveries(plan, counts).collect()
     assert sum(row.total_expected_cost for row in found) == pytest.approx(lowest, abs=1e-4)
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from shelfcast.columns import DAY
 from shelfcast.operators.daily import as_unreported, daily_sales, lags_by_row
 from shelfcast.plans import refresh, refresh_sql
+from shelfcast.session import side_by_side
+from shelfcast.sources.folders import exists
+from shelfcast.sources.scratch import scratch_scope, temporary_folder
 from shelfcast.sources.stored import AppendTable, KeyedTable
 from shelfcast.sources.tables import HISTORY, REPORTS, REQUESTS, STOCK_COUNTS
 from shelfcast.streaming import replay_sql, reports
@@ -82,6 +85,14 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert tuples(log.read(), "key") == [(1,), (2,)]
 
 
+def test_scratch_tables_go_with_their_scope(spark):
+    lasting = temporary_folder(spark, "test")
+    with scratch_scope():
+        (passing,) = side_by_side(spark, lambda: temporary_folder(spark, "test"))
+        assert exists(spark, passing)
+    assert exists(spark, lasting) and not exists(spark, passing)
+
+
 def test_reports_merged_newest_first_and_twice_equal_a_rebuild(spark, awkward_dir, tmp_path):
     history, feed = HISTORY.read(spark, awkward_dir), REPORTS.read(spark, awkward_dir)
     stored = refresh.DailyHistory(spark, str(tmp_path / "history"))
