@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,14 @@ from shelfcast.session import side_by_side
 from shelfcast.sources.scratch import materialize
 
 
+class SeriesEnds(NamedTuple):
+    """The lags at the end of each series, and the median that stands in for missing ones."""
+
+    tails: DataFrame
+    median: float | None
+    lags: Sequence[int]
+
+
 def calendar_features(rows: DataFrame, date: str = "date") -> DataFrame:
     """Add year, month, day of the month and weekday (Monday 0)."""
     return rows.withColumns(calendar_parts(F.col(date)))
@@ -73,13 +82,18 @@ def attach_history_lags(
     return fill_missing_lags(requests.join(tails, list(SERIES), "left"), median, lags)
 
 
-def with_latest_lags(
-    requests: DataFrame, history: DataFrame, lags: Sequence[int] = LAGS
-) -> DataFrame:
-    """`attach_history_lags`, straight from the history."""
+def series_ends(history: DataFrame, lags: Sequence[int] = LAGS) -> SeriesEnds:
+    """What `attach_history_lags` needs of a history."""
     tails, median = side_by_side(
         history.sparkSession,
         lambda: materialize(history_tail(history, lags)),
         lambda: global_median(history),
     )
-    return attach_history_lags(requests, tails, median, lags)
+    return SeriesEnds(tails, median, lags)
+
+
+def with_latest_lags(
+    requests: DataFrame, history: DataFrame, lags: Sequence[int] = LAGS
+) -> DataFrame:
+    """`attach_history_lags`, straight from the history."""
+    return attach_history_lags(requests, *series_ends(history, lags))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,8 @@ from shelfcast.operators.accuracy import (
     fill_error_stats,
 )
 from shelfcast.operators.baseline import summarise_series
-from shelfcast.operators.features import attach_history_lags
+from shelfcast.operators.features import SeriesEnds, attach_history_lags
 from shelfcast.operators.quantiles import global_median
-from shelfcast.operators.series import history_tail
 from shelfcast.session import side_by_side
 from shelfcast.sources.scratch import materialize
 
@@ -40,22 +39,18 @@ class Outlook:
         return fill_error_stats(known, self.fallback)
 
 
-def build_outlook(history: DataFrame, stats: DataFrame, lags: Sequence[int] = LAGS) -> Outlook:
+def build_outlook(ends: SeriesEnds, stats: DataFrame) -> Outlook:
     """Combine the end of the history with the `series_error_stats` of some forecast."""
-    return _outlook(lambda: attach_error_stats(history_tail(history, lags), stats), history, lags)
+    series = materialize(attach_error_stats(ends.tails, stats))
+    return Outlook(series, ends.median, fallback_errors(series), ends.lags)
 
 
 def baseline_outlook(history: DataFrame, train_fraction: float, lags: Sequence[int]) -> Outlook:
     """The outlook of the lag mean, whose errors come out of the same pass as the lags."""
-    return _outlook(lambda: summarise_series(history, train_fraction, lags), history, lags)
-
-
-def _outlook(
-    per_series: Callable[[], DataFrame], history: DataFrame, lags: Sequence[int]
-) -> Outlook:
+    columns = [*SERIES, *lag_names(lags), "n_errors", *MEASURES]
     series, median = side_by_side(
         history.sparkSession,
-        lambda: materialize(per_series().select(*SERIES, *lag_names(lags), "n_errors", *MEASURES)),
+        lambda: materialize(summarise_series(history, train_fraction, lags).select(columns)),
         lambda: global_median(history),
     )
     return Outlook(series, median, fallback_errors(series), lags)

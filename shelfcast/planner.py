@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY, SERIES, feature_names
 from shelfcast.errors import ModelError, TrainingError
-from shelfcast.forest.model import fit_extra_trees, load_forest
+from shelfcast.forest.model import Forest, fit_extra_trees, load_forest
 from shelfcast.forest.scoring import Scorer
 from shelfcast.functions.accuracy import lag_mean
 from shelfcast.operators.accuracy import MEASURES, series_error_stats
 from shelfcast.operators.baseline import summarise_series
-from shelfcast.operators.features import calendar_features, feature_matrix
+from shelfcast.operators.features import calendar_features, feature_matrix, series_ends
 from shelfcast.operators.holdout import PositionalSplit, positional_split, time_split
 from shelfcast.operators.inventory import plan_stock, with_policy
 from shelfcast.operators.outlook import Outlook, baseline_outlook, build_outlook
@@ -84,16 +84,32 @@ def baseline_planner(history: DataFrame, settings: RunSettings = DEFAULTS) -> Pl
     return Planner(outlook, settings.policy)
 
 
+def fit_forest(
+    examples: DataFrame, settings: RunSettings = DEFAULTS, model_dir: str | None = None
+) -> Forest:
+    """Fit a forest on the features and sales of some examples."""
+    return fit_extra_trees(feature_matrix(examples, settings.lags), settings.forest, model_dir)
+
+
+def train_scorer(
+    history: DataFrame, settings: RunSettings = DEFAULTS, model_dir: str | None = None
+) -> tuple[Scorer, PositionalSplit]:
+    """Cut the history by position and fit a forest on the training side."""
+    split = positional_split(history, settings.train_fraction, settings.lags)
+    return Scorer(fit_forest(split.train, settings, model_dir)), split
+
+
 def train_planner(
     history: DataFrame, settings: RunSettings = DEFAULTS, model_dir: str | None = None
 ) -> Trained:
     """Fit a forest on the positional training split and measure it on the rest, with no refit."""
-    split = positional_split(history, settings.train_fraction, settings.lags)
-    train = feature_matrix(split.train, settings.lags)
-    scorer = Scorer(fit_extra_trees(train, settings.forest, model_dir))
+    (scorer, split), ends = side_by_side(
+        history.sparkSession,
+        lambda: train_scorer(history, settings, model_dir),
+        lambda: series_ends(history, settings.lags),
+    )
     stats = materialize(series_error_stats(score_validation(scorer, split.validation)))
-    outlook = build_outlook(history, stats, settings.lags)
-    return Trained(Planner(outlook, settings.policy, scorer), split, stats)
+    return Trained(Planner(build_outlook(ends, stats), settings.policy, scorer), split, stats)
 
 
 def refit_planner(
@@ -105,19 +121,21 @@ def refit_planner(
     """
     examples = materialize(time_split(history, lags=settings.lags))
     earlier, held_out = examples.where(~F.col("held_out")), examples.where("held_out")
-    if held_out.isEmpty():
-        raise TrainingError("nothing is left to validate on: the last days have no usable rows")
-
-    def fit(rows: DataFrame) -> Scorer:
-        return Scorer(fit_extra_trees(feature_matrix(rows, settings.lags), settings.forest))
-
-    def measure() -> tuple[DataFrame, Outlook]:
-        scored = score_validation(fit(earlier), held_out)
-        scored = materialize(scored.select("row_seq", *DAY, "y_true", "y_pred"))
-        return scored, build_outlook(history, series_error_stats(scored), settings.lags)
-
-    (scored, outlook), final = side_by_side(history.sparkSession, measure, lambda: fit(examples))
-    return Planner(outlook, settings.policy, final), scored
+    for purpose, side in {"train": earlier, "validate": held_out}.items():
+        if side.isEmpty():
+            raise TrainingError(f"the split by time leaves nothing to {purpose} on")
+
+    def measure() -> DataFrame:
+        scored = score_validation(Scorer(fit_forest(earlier, settings)), held_out)
+        return materialize(scored.select("row_seq", *DAY, "y_true", "y_pred"))
+
+    scored, final, ends = side_by_side(
+        history.sparkSession,
+        measure,
+        lambda: Scorer(fit_forest(examples, settings)),
+        lambda: series_ends(history, settings.lags),
+    )
+    return Planner(build_outlook(ends, series_error_stats(scored)), settings.policy, final), scored
 
 
 def prepare_planner(history: DataFrame, folder: str, settings: RunSettings = DEFAULTS) -> None:

@@ -10,10 +10,12 @@ from shelfcast.functions.numeric import all_present
 from shelfcast.operators import replenishment
 from shelfcast.operators.accuracy import score_with_lag_mean, series_error_stats
 from shelfcast.operators.daily import latest_counts, requested_days
+from shelfcast.operators.features import series_ends
 from shelfcast.operators.holdout import history_end, time_split
 from shelfcast.operators.inventory import with_item_policies
 from shelfcast.operators.outlook import build_outlook
 from shelfcast.planner import Planner, baseline_planner
+from shelfcast.session import side_by_side
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import HISTORY, ITEM_POLICIES, REQUESTS, STOCK_COUNTS
 
@@ -59,7 +61,8 @@ def multi_day_cost_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history = HISTORY.read(spark, data_dir)
     stats = series_error_stats(score_with_lag_mean(time_split(history).where("held_out")))
-    planner = Planner(build_outlook(history, stats))
+    ends, stored = side_by_side(spark, lambda: series_ends(history), lambda: materialize(stats))
+    planner = Planner(build_outlook(ends, stored))
     forecasts = planner.forecast(_days_ahead(spark, data_dir, history))
     return replenishment.optimise_deliveries(
         with_item_policies(forecasts, ITEM_POLICIES.read(spark, data_dir)),
