@@ -34,8 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command is None:
-        for name, job in jobs().items():
-            print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
+        print("\n".join(f"{name:<30}{purpose}" for name, purpose in purposes.items()))
         return 0
     try:
         settings = _settings(options)
@@ -45,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     try:
-        options.command(build_session(options.master), options, settings)
+        options.command(build_session(options.master, dict(options.conf)), options, settings)
     except ShelfcastError as error:
         print(f"shelfcast: {error}", file=sys.stderr)
         return 1
@@ -93,7 +93,15 @@ def _job(spark: SparkSession, options: argparse.Namespace, _: RunSettings) -> No
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
-    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--master", help="Spark master, if not the one in spark-defaults.conf")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=lambda text: text.partition("=")[::2],
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be repeated",
+    )
     commands = parser.add_subparsers(required=True)
 
     def csv_command(name: str, handler: Callable, purpose: str, *paths: str):
@@ -101,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(command=handler)
         for path in paths:
             command.add_argument(f"--{path}", required=True, metavar="PATH")
-        command.add_argument("--date-format", help="such as dd/MM/yyyy; ISO dates by default")
+        command.add_argument("--date-format", help="such as dd/MM/yyyy; guessed by default")
         command.add_argument("--lags", type=int, nargs="+", help=f"default {DEFAULTS.lags}")
         return command
 

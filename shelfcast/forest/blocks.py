@@ -20,7 +20,7 @@ from shelfcast.errors import TrainingError
 from shelfcast.forest.codes import Coding
 from shelfcast.session import task_count
 
-BLOCK_ROWS = 1 << 17
+BLOCK_ROWS = 1 << 18
 
 _FEWEST_PARTITIONS = 4
 

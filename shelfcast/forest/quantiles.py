@@ -1,7 +1,7 @@
 """Quantiles of the target given the features, read from the leaves of a forest.
 
-Every leaf keeps the quantiles of its own training rows, and a prediction averages those over the
-trees. This is a variant of Meinshausen, "Quantile regression forests", JMLR 7, 2006, whose size
+Every leaf keeps the exact quantiles of its own training rows, and a prediction averages those over
+the trees. This is a variant of Meinshausen, "Quantile regression forests", JMLR 7, 2006, whose size
 does not grow with the training set.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.forest.model import Forest, fit_extra_trees
 from shelfcast.forest.routing import Routes, reach_leaves
 from shelfcast.forest.scoring import Scorer, as_matrix
+from shelfcast.operators.quantiles import lowest_covering, ranked_values
 from shelfcast.session import spread_out
 from shelfcast.settings import ForestSettings
 from shelfcast.sources.scratch import materialize
@@ -27,8 +28,6 @@ from shelfcast.sources.scratch import materialize
 # Leaves must be large to show their tails, and large leaves need fewer trees to settle.
 QUANTILE_FOREST = ForestSettings(n_trees=16, min_samples_split=200)
 
-_SKETCH_ACCURACY = 1000
-
 
 def fit_quantile_forest(
     train: DataFrame,
@@ -41,10 +40,8 @@ def fit_quantile_forest(
     rows = spread_out(train.select(*forest.features, F.col(target).cast("double")))
     groups = Scorer(forest, carry=("tree", "node")).groups
     reached = reduce(DataFrame.union, (_leaf_targets(rows, trees) for trees in groups))
-    found = F.percentile_approx("target", list(levels.values()), _SKETCH_ACCURACY)
-    leaves = reached.groupBy("tree", "node").agg(
-        *[found[number].alias(name) for number, name in enumerate(levels)]
-    )
+    found = [lowest_covering("target", level).alias(name) for name, level in levels.items()]
+    leaves = ranked_values(reached, ["tree", "node"], "target").groupBy("tree", "node").agg(*found)
     return replace(forest, nodes=materialize(forest.nodes.join(leaves, ["tree", "node"], "left")))
 
 

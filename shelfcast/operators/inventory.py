@@ -82,9 +82,9 @@ def label_template(template: DataFrame, forecasts: DataFrame) -> DataFrame:
 def check_template_length(n_template: int, n_requests: int) -> None:
     """Warn of a template that cannot pair off with the requests."""
     if n_template != n_requests:
-        outcome = "stay empty" if n_template > n_requests else "are left out"
+        outcome = "lines stay empty" if n_template > n_requests else "forecasts are left out"
         log.warning(
-            "the template has %d lines for %d requests; the last %d forecasts %s",
+            "the template has %d lines for %d requests; the last %d %s",
             n_template,
             n_requests,
             abs(n_template - n_requests),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY, SERIES
@@ -25,6 +25,16 @@ def attach(
     return rows.join(materialize(lookup), list(keys), how)
 
 
+def aggregate_joined(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Aggregate rows by the keys that they were just joined on.
+
+    A plain `groupBy` would count on the join's partitions, and Spark would then leave a hot key in
+    one task to keep them. Grouping by a struct lets it split the key and shuffle partial results.
+    """
+    grouped = rows.groupBy(F.struct(*keys).alias("_keys")).agg(*figures)
+    return grouped.select("_keys.*", *grouped.columns[1:])
+
+
 def keep_latest(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
     """One row per key: the highest in `newest_by`, where null is lowest.
 

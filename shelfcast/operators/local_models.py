@@ -13,10 +13,14 @@ from shelfcast.columns import LAGS, SERIES, lag_name
 from shelfcast.functions.accuracy import rmse
 from shelfcast.functions.numeric import NOISE, add_up, snap_to_zero
 from shelfcast.operators.batches import Results, SeriesBatch, map_series
-from shelfcast.operators.joins import attach
+from shelfcast.operators.joins import aggregate_joined
+from shelfcast.sources.scratch import materialize
 
 ALPHAS = tuple(tenths / 10 for tenths in range(1, 10))
 
+# A fit is close if it leaves less than this share of the variance of sales unexplained.
+_CLOSE_FIT = 1e-3
+
 
 def fit_smoothing(days: DataFrame, alphas: Sequence[float] = ALPHAS) -> DataFrame:
     """Simple exponential smoothing of daily sales, with each series' best `alpha`.
@@ -78,33 +82,44 @@ def fit_lag_regression(
     """Ridge regression of sales on the lags for each series, with an unpenalised intercept.
 
     The fit needs only means and covariances, which add up across tasks for a series of any length.
-    `rmse` takes a second pass: derived from those moments, a close fit would drown in rounding.
+    They also give `rmse`, except for a fit so close that its error drowns in their rounding. Only
+    such series are read a second time.
     """
     inputs = [lag_name(lag) for lag in lags]
     weights = [f"weight_{lag}" for lag in lags]
     columns = [*inputs, "sales"]
+    products = {
+        (i, j): F.regr_sxy(columns[i], columns[j])
+        for i, j in combinations_with_replacement(range(len(columns)), 2)
+    }
     moments = examples.groupBy(*SERIES).agg(
+        F.count("*").alias("n_rows"),
         *[F.avg(name).alias(f"_mean_{name}") for name in columns],
-        *[
-            (F.regr_sxy(columns[i], columns[j]) + (penalty if i == j else 0)).alias(_cell(i, j))
-            for i, j in combinations_with_replacement(range(len(columns)), 2)
-        ],
-    )
-    at_mean = add_up(F.col(w) * F.col(f"_mean_{name}") for w, name in zip(weights, inputs))
-    models = _solve(moments, weights).select(
-        *SERIES, (F.col("_mean_sales") - at_mean).alias("intercept"), *weights
+        *[products[i, len(lags)].alias(f"_sales_by_{name}") for i, name in enumerate(columns)],
+        *[(total + penalty * (i == j)).alias(_cell(i, j)) for (i, j), total in products.items()],
     )
 
-    fitted = F.col("intercept") + add_up(F.col(w) * F.col(name) for w, name in zip(weights, inputs))
-    return (
-        attach(examples, models, SERIES)
-        .groupBy(*SERIES)
-        .agg(
-            F.count("*").alias("n_rows"),
-            *[snap_to_zero(F.first(name)).alias(name) for name in ["intercept", *weights]],
-            snap_to_zero(rmse(F.col("sales") - fitted)).alias("rmse"),
-        )
+    def weighted(names: Sequence[str], prefix: str = "") -> Column:
+        return add_up(F.col(weight) * F.col(prefix + name) for weight, name in zip(weights, names))
+
+    spread = F.col("_sales_by_sales")
+    unexplained = spread - weighted(inputs, "_sales_by_") - penalty * weighted(weights)
+    error = F.when(unexplained >= _CLOSE_FIT * spread, F.sqrt(unexplained / F.col("n_rows")))
+    intercept = F.col("_mean_sales") - weighted(inputs, "_mean_")
+    figures = ["intercept", *weights, "rmse"]
+    solved = _solve(moments, weights).withColumns({"intercept": intercept, "rmse": error})
+    models = materialize(solved.select(*SERIES, "n_rows", *figures))
+
+    close = models.where(F.col("rmse").isNull())
+    remeasured = aggregate_joined(
+        # Spark moves the semi join, unlike the other, ahead of the lags' shuffle.
+        examples.join(close, list(SERIES), "left_semi").join(close, list(SERIES)),
+        SERIES,
+        *[F.first(name).alias(name) for name in ["n_rows", "intercept", *weights]],
+        rmse(F.col("sales") - F.col("intercept") - weighted(inputs)).alias("rmse"),
     )
+    measured = models.where(F.col("rmse").isNotNull()).unionByName(remeasured)
+    return measured.withColumns({name: snap_to_zero(F.col(name)) for name in figures})
 
 
 def _cell(row: int, column: int) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -38,6 +38,10 @@ class Outlook:
         known = attach_history_lags(requests, self.series, self.median_sales, self.lags)
         return fill_error_stats(known, self.fallback)
 
+    def extended(self, per_series: DataFrame) -> Outlook:
+        """This outlook with further columns, which `describe` then adds in the same join."""
+        return replace(self, series=materialize(self.series.join(per_series, list(SERIES), "left")))
+
 
 def build_outlook(ends: SeriesEnds, stats: DataFrame) -> Outlook:
     """Combine the end of the history with the `series_error_stats` of some forecast."""

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.ordering import number_rows
 from shelfcast.sources import folders, uploads
-from shelfcast.sources.guessing import load_cells
 from shelfcast.sources.scratch import materialize, output_path, temporary_folder
 from shelfcast.sources.stored import replace_table
 from shelfcast.sources.tables import UPLOADS
@@ -40,7 +39,8 @@ def load_template_files(spark: SparkSession, upload_dir: str, table_dir: str) ->
 
 def load_unknown_files(spark: SparkSession, upload_dir: str, table_dir: str) -> DataFrame:
     """Load files of any layout field by field, guessing each column's type and date format."""
-    return replace_table(load_cells(_lines(spark, upload_dir)), folders.join(table_dir, "cells"))
+    cells = uploads.load_cells(_lines(spark, upload_dir))
+    return replace_table(cells, folders.join(table_dir, "cells"))
 
 
 def load_history_csv(

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 SPARK_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split hot join keys even where an aggregation on the same keys follows the join.
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split hot join keys even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parquet packs these tables so tightly that a few megabytes are worth several tasks, and
     # that their size on disk would wave far too much through as small enough to broadcast.

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.functions.calendar import parse_date
-from shelfcast.functions.numeric import any_of
+from shelfcast.functions.numeric import all_present, any_of
 from shelfcast.functions.text import csv_fields, parse_id, parse_quantity, value_text
 from shelfcast.operators.joins import attach
 from shelfcast.operators.ordering import number_rows
 from shelfcast.session import spread_out
 from shelfcast.sources import folders
 from shelfcast.sources.csv_files import file_split
+from shelfcast.sources.guessing import guess_readings, typed_values
 from shelfcast.sources.scratch import materialize
 
 LINE = ("upload_id", "line_no")
@@ -147,3 +148,41 @@ def bind_template(lines: DataFrame) -> DataFrame:
         "problem",
         "line",
     )
+
+
+def load_cells(lines: DataFrame) -> DataFrame:
+    """One row per field of `split_lines`, read by its column's guessed type.
+
+    Files differ in their columns, so the result is long: the value stands in the column for its
+    type, beside the `text` it came from. A field that does not fit has the `problem` 'value'. A
+    line that cannot be split is kept whole, as column 0.
+    """
+    pieces = F.posexplode_outer(F.when(is_accepted(), F.col("fields")).otherwise(F.array("line")))
+    column_no = F.when(is_accepted(), F.col("pos") + 1).otherwise(0)
+    cells = materialize(
+        lines.withColumn("problem", form_problem())
+        .select(*LINE, "names", "problem", pieces)
+        .select(
+            *LINE,
+            column_no.alias("column_no"),
+            F.get("names", column_no - 1).alias("column_name"),
+            F.col("col").alias("text"),
+            F.when(is_accepted(), value_text(F.col("col"))).alias("value"),
+            "problem",
+        )
+    )
+    column = ["upload_id", "column_no"]
+    options = typed_values(F.col("value"), F.col("reading"))
+    typed = attach(cells, guess_readings(cells, column), column).withColumns(options)
+    is_read = any_of(F.col(name).isNotNull() for name in options)
+    misfit = all_present(["reading", "value"]) & ~is_read
+    return typed.select(
+        *LINE,
+        "column_no",
+        "column_name",
+        F.coalesce("column_type", F.lit("string")).alias("column_type"),
+        "date_format",
+        "text",
+        *options,
+        F.coalesce("problem", F.when(misfit, "value")).alias("problem"),
+    )

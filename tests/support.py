@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime
+import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -58,6 +59,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action on `rows`, the one that was really run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def csv_lines(folder: Path) -> tuple[set[str], list[str]]:
     """The distinct headers of a folder's CSV files, and their data lines in name order."""
     files = [path.read_text().splitlines() for path in sorted(folder.glob("*.csv"))]

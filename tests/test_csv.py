@@ -7,10 +7,19 @@ import pytest
 
 from shelfcast.cli import jobs, main
 from shelfcast.errors import InputError
-from shelfcast.plans import loading
+from shelfcast.plans import loading, loading_sql
+from shelfcast.sources import folders
 from shelfcast.sources.csv_files import scan_history, scan_requests, scan_template, write_csv
 from shelfcast.sources.tables import HISTORY
-from tests.support import csv_lines, day, setting, tuples, write_upload
+from tests.support import (
+    assert_same_rows,
+    csv_lines,
+    day,
+    setting,
+    sql_result,
+    tuples,
+    write_upload,
+)
 
 HISTORY_COLUMNS = ("row_pos", "date", "store", "item", "sales")
 
@@ -21,14 +30,15 @@ def write(path, text):
 
 
 def test_columns_are_bound_by_name(spark, tmp_path):
-    text = "﻿item,note,sales,date,store\n2,x,1e3,2024-01-02,1\n\n-3,,NA,2024-01-01 08:30:00,\n"
+    text = "﻿item,note,sales,date,store\n2,x,1e3,2024-01-02,1.0\n\n-3,,NA,2024-01-01 08:30:00,\n"
     rows = scan_history(spark, write(tmp_path / "sales.csv", text)).rows
     assert tuples(rows, *HISTORY_COLUMNS) == [(0, day(1), 1, 2, 1000), (1, day(0), None, -3, None)]
 
 
-def test_dates_in_a_given_format(spark, tmp_path):
-    path = write(tmp_path / "days.csv", "id,date,store,item\n1,03/02/2024,1,1\n")
-    assert tuples(scan_requests(spark, path, "dd/MM/yyyy").rows, "date") == [(day(33),)]
+def test_dates_in_a_given_or_guessed_format(spark, tmp_path):
+    path = write(tmp_path / "days.csv", "id,date,store,item\n1,01/02/2024,1,1\n2,01/03/2024,1,1\n")
+    assert tuples(scan_requests(spark, path, "dd/MM/yyyy").rows, "date") == [(day(31),), (day(60),)]
+    assert tuples(scan_requests(spark, path).rows, "date") == [(day(1),), (day(2),)]
 
 
 @pytest.mark.parametrize(
@@ -84,6 +94,12 @@ def test_a_large_upload_keeps_its_line_numbers_across_tasks(spark, tmp_path):
     assert tuples(quarantine) == [(4, 1000, "shape", "cut,")]
 
 
+def test_uploads_unpack_alike_where_no_disk_is_mounted(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(folders, "mounted_path", lambda spark, path: None)
+    expected = sql_result(loading_sql.LOAD_HISTORY_CSV, awkward_dir)
+    assert_same_rows(loading.load_history_csv(spark, awkward_dir), expected)
+
+
 def test_types_and_date_formats_are_guessed_per_file(spark, tmp_path):
     files = [
         "on,units,note,open\n01/03/2024,1,a,true\n02/03/2024,2.5,7,FALSE\n03/03/2024,NA,b,\nx\n",
