@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -13,6 +13,7 @@ from shelfcast.columns import LAGS, SERIES, lag_name
 from shelfcast.functions.accuracy import rmse
 from shelfcast.functions.numeric import NOISE, add_up, snap_to_zero
 from shelfcast.operators.batches import Results, SeriesBatch, map_series
+from shelfcast.operators.features import examples
 from shelfcast.operators.joins import aggregate_joined
 from shelfcast.sources.scratch import materialize
 
@@ -77,7 +78,7 @@ def fit_intermittent_demand(days: DataFrame, alpha: float = 0.1) -> DataFrame:
 
 
 def fit_lag_regression(
-    examples: DataFrame, lags: Sequence[int] = LAGS, penalty: float = 1.0
+    history: DataFrame, lags: Sequence[int] = LAGS, penalty: float = 1.0
 ) -> DataFrame:
     """Ridge regression of sales on the lags for each series, with an unpenalised intercept.
 
@@ -85,41 +86,48 @@ def fit_lag_regression(
     They also give `rmse`, except for a fit so close that its error drowns in their rounding. Only
     such series are read a second time.
     """
-    inputs = [lag_name(lag) for lag in lags]
-    weights = [f"weight_{lag}" for lag in lags]
-    columns = [*inputs, "sales"]
+    weights = {f"weight_{lag}": lag_name(lag) for lag in lags}
+    models = materialize(_fit_from_moments(examples(history, lags), weights, penalty))
+    close = models.where(F.col("rmse").isNull())
+    if not close.isEmpty():
+        their_examples = examples(history.join(close, list(SERIES), "left_semi"), lags)
+        error = F.col("sales") - F.col("intercept") - _weighted(weights, weights.values())
+        remeasured = aggregate_joined(
+            their_examples.join(close, list(SERIES)),
+            SERIES,
+            *[F.first(name).alias(name) for name in ["n_rows", "intercept", *weights]],
+            rmse(error).alias("rmse"),
+        )
+        models = models.where(F.col("rmse").isNotNull()).unionByName(remeasured)
+    figures = ["intercept", *weights, "rmse"]
+    return models.withColumns({name: snap_to_zero(F.col(name)) for name in figures})
+
+
+def _fit_from_moments(rows: DataFrame, weights: Mapping[str, str], penalty: float) -> DataFrame:
+    """The models, with a null `rmse` for close fits. `weights` names each weight's input."""
+    columns = [*weights.values(), "sales"]
     products = {
         (i, j): F.regr_sxy(columns[i], columns[j])
         for i, j in combinations_with_replacement(range(len(columns)), 2)
     }
-    moments = examples.groupBy(*SERIES).agg(
+    means, with_sales = ([f"_{kind}_{name}" for name in columns] for kind in ("mean", "with_sales"))
+    moments = rows.groupBy(*SERIES).agg(
         F.count("*").alias("n_rows"),
-        *[F.avg(name).alias(f"_mean_{name}") for name in columns],
-        *[products[i, len(lags)].alias(f"_sales_by_{name}") for i, name in enumerate(columns)],
+        *[F.avg(column).alias(name) for column, name in zip(columns, means)],
+        *[products[i, len(weights)].alias(name) for i, name in enumerate(with_sales)],
         *[(total + penalty * (i == j)).alias(_cell(i, j)) for (i, j), total in products.items()],
     )
-
-    def weighted(names: Sequence[str], prefix: str = "") -> Column:
-        return add_up(F.col(weight) * F.col(prefix + name) for weight, name in zip(weights, names))
-
-    spread = F.col("_sales_by_sales")
-    unexplained = spread - weighted(inputs, "_sales_by_") - penalty * weighted(weights)
+    spread = F.col(with_sales[-1])
+    unexplained = spread - _weighted(weights, with_sales) - penalty * _weighted(weights, weights)
     error = F.when(unexplained >= _CLOSE_FIT * spread, F.sqrt(unexplained / F.col("n_rows")))
-    intercept = F.col("_mean_sales") - weighted(inputs, "_mean_")
-    figures = ["intercept", *weights, "rmse"]
-    solved = _solve(moments, weights).withColumns({"intercept": intercept, "rmse": error})
-    models = materialize(solved.select(*SERIES, "n_rows", *figures))
-
-    close = models.where(F.col("rmse").isNull())
-    remeasured = aggregate_joined(
-        # Spark moves the semi join, unlike the other, ahead of the lags' shuffle.
-        examples.join(close, list(SERIES), "left_semi").join(close, list(SERIES)),
-        SERIES,
-        *[F.first(name).alias(name) for name in ["n_rows", "intercept", *weights]],
-        rmse(F.col("sales") - F.col("intercept") - weighted(inputs)).alias("rmse"),
+    intercept = F.col(means[-1]) - _weighted(weights, means)
+    return _solve(moments, list(weights)).select(
+        *SERIES, "n_rows", intercept.alias("intercept"), *weights, error.alias("rmse")
     )
-    measured = models.where(F.col("rmse").isNotNull()).unionByName(remeasured)
-    return measured.withColumns({name: snap_to_zero(F.col(name)) for name in figures})
+
+
+def _weighted(weights: Iterable[str], names: Iterable[str]) -> Column:
+    return add_up(F.col(weight) * F.col(name) for weight, name in zip(weights, names))
 
 
 def _cell(row: int, column: int) -> str:

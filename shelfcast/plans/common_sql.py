@@ -87,7 +87,8 @@ merged_days AS (
 ),
 own_policies AS (
     SELECT item,
-        CASE WHEN service_level > 0 AND service_level < 1 THEN service_level END AS own_level,
+        CASE WHEN service_level > 0 AND service_level < 1 AND NOT isnan(service_level)
+            THEN service_level END AS own_level,
         CASE WHEN lead_time_days > 0 THEN lead_time_days END AS own_lead_time,
         CASE WHEN holding_rate > 0 AND NOT isnan(holding_rate) THEN holding_rate END AS own_holding,
         CASE WHEN stockout_rate > 0 AND NOT isnan(stockout_rate) THEN stockout_rate END
