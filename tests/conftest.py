@@ -16,10 +16,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
         # Even a few rows must be spread over several partitions, or their borders go untested.
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    session = build_session("local[4]", overrides)
+    session = build_session("local[*]", overrides)
     session.sparkContext.setLogLevel("OFF")
     return session
 

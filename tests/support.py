@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import datetime
-import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -61,9 +60,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action on `rows`, the one that was really run."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def csv_lines(folder: Path) -> tuple[set[str], list[str]]:
