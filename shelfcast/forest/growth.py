@@ -10,6 +10,7 @@ with it, because a tree of bounded depth has a bounded number of nodes.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -26,13 +27,13 @@ from shelfcast.forest.routing import Routes, cut_runs, lay_out, node_key, route_
 from shelfcast.forest.splits import (
     Ranges,
     Sums,
-    grow_subtrees,
     measure_ranges,
     redraw_misses,
     root_nodes,
     split_nodes,
     try_draws,
 )
+from shelfcast.forest.subtrees import grow_subtrees
 from shelfcast.settings import ForestSettings
 
 log = logging.getLogger(__name__)
@@ -160,10 +161,11 @@ def _finish_subtrees(
 
     def grow_bundle(parcels: pa.Table) -> pa.Table:
         frontier, coding = _Frontier(*shared.value), Coding(distinct.value)
-        slots, parts = parcels["slot"].to_numpy(), unpack(parcels["packed"], coding, width)
-        rows = np.hstack([parts[number] for number in np.argsort(slots)])
-        nodes = frontier.nodes[np.unique(slots)]
-        return _node_table(grow_subtrees(nodes, rows, coding, settings))
+        by_slot = defaultdict(list)
+        for slot, rows in zip(parcels["slot"].to_numpy(), unpack(parcels["packed"], coding, width)):
+            by_slot[slot].append(rows)
+        nodes, parts = frontier.nodes[list(by_slot)], list(map(np.hstack, by_slot.values()))
+        return _node_table(grow_subtrees(nodes, parts, coding, settings))
 
     parcels = blocks.packed.mapInArrow(address_rows, "bundle bigint, slot bigint, packed binary")
     return parcels.groupBy("bundle").applyInArrow(grow_bundle, _NODE_SCHEMA)

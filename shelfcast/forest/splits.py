@@ -21,7 +21,6 @@ from typing import NamedTuple
 import numpy as np
 
 from shelfcast.forest.codes import Coding
-from shelfcast.forest.tiles import cut_tiles
 from shelfcast.settings import ForestSettings
 
 LEAF = -1
@@ -79,14 +78,14 @@ def redraw_misses(nodes: np.ndarray, ranges: Ranges, seed: int) -> np.ndarray:
 
 def try_draws(rows: np.ndarray, sizes: np.ndarray, limits: np.ndarray, coding: Coding) -> Sums:
     """The sums that rate each node's draws, which are given as coded `limits`."""
-    sums = Sums(*np.zeros((2, len(rows), len(sizes))))
-    sums.rows[-1] = sizes
-    for tile in cut_tiles(sizes):
-        target = coding.target(rows[:, tile.rows])
-        goes_left = rows[:-1, tile.rows] <= tile.per_row(limits)
-        sums.rows[:-1, tile.runs] += tile.count(goes_left)
-        sums.target[:, tile.runs] += tile.sum_where(goes_left, target)
-    return sums
+    limit = limits if len(sizes) == 1 else limits.repeat(sizes, axis=1)
+    goes_left, target = (rows[:-1] <= limit).view(np.uint8), coding.target(rows)
+    if len(sizes) << len(limits) <= 2 * len(target):
+        return _sum_by_pattern(goes_left, target, sizes)
+    starts = np.cumsum(sizes) - sizes
+    counts = np.add.reduceat(goes_left, starts, axis=1, dtype=np.uint32)
+    totals = [np.add.reduceat(flags * target, starts) for flags in (*goes_left, 1)]
+    return Sums(np.vstack([counts, sizes], dtype=float), np.array(totals))
 
 
 def split_nodes(
@@ -120,41 +119,25 @@ def split_nodes(
     return children, is_open
 
 
-def grow_subtrees(
-    nodes: np.ndarray, rows: np.ndarray, coding: Coding, settings: ForestSettings
-) -> np.ndarray:
-    """These nodes and everything below them, given all of their rows."""
-    grown = []
-    while len(nodes):
-        sizes = nodes["n_rows"].copy()
-        ranges = measure_ranges(rows, sizes, coding)
-        redraw_misses(nodes, ranges, settings.seed)
-        limits = coding.encode(nodes["draws"].T)
-        sums = try_draws(rows, sizes, limits, coding)
-        children, is_open = split_nodes(nodes, ranges, sums, settings)
-        grown += [nodes, children.compress(~is_open)]
-        rows = _regroup(rows, nodes, limits, is_open)
-        nodes = children.compress(is_open)
-    return np.concatenate(grown)
-
-
-def _regroup(
-    rows: np.ndarray, nodes: np.ndarray, limits: np.ndarray, is_open: np.ndarray
-) -> np.ndarray:
-    """Group the rows of settled nodes by open child, leaving out those that have reached a leaf."""
-    goes_on = np.zeros((2, len(nodes)), bool)
-    goes_on[:, nodes["feature"] != LEAF] = is_open.reshape(2, -1)
-    sides = [rows[:, :0]], []
-    for tile in cut_tiles(nodes["n_rows"]) if is_open.any() else ():
-        winners = nodes["feature"][tile.runs]
-        left = np.zeros(tile.lengths.sum(), bool)
-        for feature in set(winners.tolist()) - {LEAF}:
-            below = rows[feature, tile.rows] <= tile.per_row(limits[feature])
-            left |= below & np.repeat(winners == feature, tile.lengths)
-        for side, chosen, wanted in zip(sides, (left, ~left), goes_on[:, tile.runs]):
-            moving = np.flatnonzero(chosen & np.repeat(wanted, tile.lengths))
-            side.append(rows.take(moving + tile.rows.start, axis=1))
-    return np.hstack(sides[0] + sides[1])
+def _sum_by_pattern(goes_left: np.ndarray, target: np.ndarray, sizes: np.ndarray) -> Sums:
+    """Sum once per pattern of sides that a row takes under all draws, and combine those sums.
+
+    This beats a sum per feature as long as the nodes have about as many rows as patterns.
+    """
+    bits, includes = _patterns(len(goes_left))
+    n_patterns = includes.shape[1]
+    cell = np.einsum("f,fr->r", bits, goes_left).astype(np.intp)
+    if len(sizes) > 1:
+        cell += np.repeat(n_patterns * np.arange(len(sizes)), sizes)
+    found = (np.bincount(cell, weights, n_patterns * len(sizes)) for weights in (None, target))
+    return Sums(*(includes @ sums.reshape(-1, n_patterns).T for sums in found))
+
+
+def _patterns(n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's bit, and the patterns in which it is set; last, all patterns."""
+    bits = 1 << np.arange(n_features + 1, dtype=np.min_scalar_type(1 << n_features))
+    patterns = np.arange(1 << n_features, 2 << n_features, dtype=bits.dtype)
+    return bits[:-1], (patterns & bits[:, None] > 0).astype(float)
 
 
 def _best_feature(sums: Sums, spread: np.ndarray) -> np.ndarray:

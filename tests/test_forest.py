@@ -17,7 +17,8 @@ from shelfcast.forest.model import advance_fit, fit_extra_trees, load_forest
 from shelfcast.forest.quantiles import fit_quantile_forest, predict_quantiles
 from shelfcast.forest.routing import lay_out, node_key, reach_leaves, route_block
 from shelfcast.forest.scoring import Scorer
-from shelfcast.forest.splits import LEAF, Ranges, grow_subtrees, root_nodes
+from shelfcast.forest.splits import LEAF, Ranges, root_nodes
+from shelfcast.forest.subtrees import grow_subtrees
 from shelfcast.settings import ForestSettings
 from tests.forests import by_number, leaves_reached, prediction
 from tests.support import assert_same_rows, table, tuples
@@ -44,7 +45,7 @@ def grow_in_memory(rows: pd.DataFrame, settings: ForestSettings) -> np.ndarray:
     coding = Coding([np.unique(column) for column in matrix])
     box = Ranges(matrix[:-1].min(axis=1, keepdims=True), matrix[:-1].max(axis=1, keepdims=True))
     roots = root_nodes(range(settings.n_trees), len(rows), box, settings.seed)
-    nodes = grow_subtrees(roots, np.tile(coding.encode(matrix), settings.n_trees), coding, settings)
+    nodes = grow_subtrees(roots, [coding.encode(matrix) for _ in roots], coding, settings)
     return nodes[np.argsort(node_key(nodes))]
 
 
