@@ -34,6 +34,7 @@ from shelfcast.forest.splits import (
     try_draws,
 )
 from shelfcast.forest.subtrees import grow_subtrees
+from shelfcast.session import task_count
 from shelfcast.settings import ForestSettings
 
 log = logging.getLogger(__name__)
@@ -156,7 +157,7 @@ def _finish_subtrees(
         frontier, coding = _Frontier(*shared.value), Coding(distinct.value)
         for slots, sizes, rows in _rows_by_node(batches, frontier, coding):
             parcels = [part.tobytes() for part in np.hsplit(rows, np.cumsum(sizes[:-1]))]
-            bundles = bundle_starts.searchsorted(slots, "right")
+            bundles = bundle_starts.searchsorted(slots, "right").astype(np.int32)
             yield pa.record_batch({"bundle": bundles, "slot": slots, "packed": parcels})
 
     def grow_bundle(parcels: pa.Table) -> pa.Table:
@@ -167,8 +168,10 @@ def _finish_subtrees(
         nodes, parts = frontier.nodes[list(by_slot)], list(map(np.hstack, by_slot.values()))
         return _node_table(grow_subtrees(nodes, parts, coding, settings))
 
-    parcels = blocks.packed.mapInArrow(address_rows, "bundle bigint, slot bigint, packed binary")
-    return parcels.groupBy("bundle").applyInArrow(grow_bundle, _NODE_SCHEMA)
+    parcels = blocks.packed.mapInArrow(address_rows, "bundle int, slot bigint, packed binary")
+    # Bundles are about equal in work, so dealing them out in turn is more even than hashing them.
+    dealt = parcels.repartitionById(task_count(parcels.sparkSession), "bundle")
+    return dealt.groupBy("bundle").applyInArrow(grow_bundle, _NODE_SCHEMA)
 
 
 def _share_frontier(blocks: Blocks, others: np.ndarray, wanted: np.ndarray) -> Broadcast[tuple]:

@@ -21,6 +21,7 @@ from shelfcast.forest.splits import LEAF
 from shelfcast.settings import ForestSettings
 from shelfcast.sources import folders
 from shelfcast.sources.scratch import temporary_folder
+from shelfcast.sources.stored import write_once
 
 log = logging.getLogger(__name__)
 
@@ -129,7 +130,7 @@ def advance_fit(
         for path in fit.missing_batches()[:max_batches]:
             trees = fit.batches[path]
             nodes = grow_trees(blocks, trees, settings, budget)
-            _name_features(nodes, features).write.mode("overwrite").parquet(path)
+            write_once(_name_features(nodes, features), path)
             log.info("stored trees %d to %d in %s", trees[0], trees[-1], path)
     finally:
         blocks.packed.unpersist()

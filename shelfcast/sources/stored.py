@@ -30,7 +30,7 @@ class AppendTable:
     schema: str
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        _write_once(_conform(rows, self.schema), folders.numbered(self.path, _BATCH, batch))
+        write_once(_conform(rows, self.schema), folders.numbered(self.path, _BATCH, batch))
 
     def read(self) -> DataFrame:
         return _read(self.spark, self.schema, _complete(self.spark, self.path, _BATCH).values())
@@ -59,7 +59,7 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Store the first rows, one per key. A table that has them already is left as it is."""
         if not self.exists():
-            _write_once(_conform(rows, self.schema), folders.numbered(self.path, _SNAPSHOT, 0))
+            write_once(_conform(rows, self.schema), folders.numbered(self.path, _SNAPSHOT, 0))
 
     def next_version(self) -> int:
         """The number that the next merge gets. That of a stopped merge is used again."""
@@ -76,14 +76,14 @@ class KeyedTable:
         version = version or self.next_version()
         path = folders.numbered(self.path, _CHANGES, version)
         marks = {"_version": F.lit(version), "_withdrawn": F.lit(withdraw)}
-        _write_once(_conform(rows.withColumns(marks), self._change_schema), path)
+        write_once(_conform(rows.withColumns(marks), self._change_schema), path)
         if len(self._current()[1]) >= self.most_changes:
             self.compact()
         return _read(self.spark, self.schema, [path])
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot."""
-        _write_once(self.read(), folders.numbered(self.path, _SNAPSHOT, self.next_version() - 1))
+        write_once(self.read(), folders.numbered(self.path, _SNAPSHOT, self.next_version() - 1))
 
     def read(self, version: float = math.inf) -> DataFrame:
         """The table as it is now, or was after a merge. Later merges do not alter the result."""
@@ -120,6 +120,14 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write a Parquet folder with its completion mark, unless it has that mark already."""
+    if not folders.is_complete(rows.sparkSession, path):
+        # Some clusters turn the mark off by default.
+        marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marking.mode("overwrite").parquet(path)
+
+
 def _complete(
     spark: SparkSession, folder: str, prefix: str, first: int = 0, last: float = math.inf
 ) -> dict[int, str]:
@@ -128,11 +136,6 @@ def _complete(
     return {number: path for number, path in paths.items() if folders.is_complete(spark, path)}
 
 
-def _write_once(rows: DataFrame, path: str) -> None:
-    if not folders.is_complete(rows.sparkSession, path):
-        rows.write.mode("overwrite").parquet(path)
-
-
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select([F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)])
 

@@ -77,12 +77,14 @@ def write_upload(folder: Path, upload_id: int, text: str) -> None:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        spark.conf.unset(name)
+        if before is not None:
+            spark.conf.set(name, before)
 
 
 def sql_result(sql: str, data_dir: str | Path) -> pa.Table:

@@ -8,6 +8,7 @@ import pytest
 from shelfcast.cli import jobs, main
 from shelfcast.errors import InputError
 from shelfcast.plans import loading, loading_sql
+from shelfcast.plans.features import sorted_history_export
 from shelfcast.sources import folders
 from shelfcast.sources.csv_files import scan_history, scan_requests, scan_template, write_csv
 from shelfcast.sources.tables import HISTORY
@@ -73,6 +74,13 @@ def test_a_history_survives_the_trip_through_many_split_files(spark, awkward_dir
     assert read == [(number, *row[1:]) for number, row in enumerate(tuples(history))]
 
 
+def test_the_sorted_export_lists_its_rows_in_name_order(spark, awkward_dir, tmp_path):
+    n_rows = sorted_history_export(spark, awkward_dir, str(tmp_path)).count()
+    headers, lines = csv_lines(tmp_path / "sorted_history")
+    assert headers == {"row_pos,file_pos,row_seq,store,item,date,sales"}
+    assert [int(line.split(",")[0]) for line in lines] == list(range(n_rows))
+
+
 def test_template_text_passes_through_and_replaces_earlier_output(spark, tmp_path):
     lines = ['007, spare ,"a, ""b"""', ",NA,é", "1,,"]
     template = scan_template(spark, write(tmp_path / "form.csv", "\n".join(["id,a.b,c d", *lines])))
@@ -129,6 +137,16 @@ def test_types_and_date_formats_are_guessed_per_file(spark, tmp_path):
     ]
 
 
+def test_guessed_values_agree_with_those_read_by_a_declared_layout(spark, sample_dir):
+    cells = loading.load_csv_guessed_formats(spark, sample_dir).collect()
+    guessed = {(c.upload_id, c.line_no, c.column_name): c for c in cells}
+    declared = sql_result(loading_sql.LOAD_HISTORY_CSV, sample_dir).drop_columns("problem")
+    for line in declared.drop_null().to_pylist():
+        for name in ("date", "store", "item", "sales"):
+            cell = guessed[line["upload_id"], line["line_no"], name]
+            assert cell[f"{cell.column_type}_value"] == line[name]
+
+
 @pytest.fixture
 def inputs(spark, tmp_path):
     """Ten stores whose sales follow the weekday, and a week to forecast."""

@@ -99,6 +99,19 @@ def test_the_forest_sees_the_training_split_only(nodes, examples):
     assert (nodes[0, 1].n_rows, nodes[0, 1].value) == (len(sales), pytest.approx(fmean(sales)))
 
 
+def test_a_fit_in_two_sittings_gives_the_same_trees(spark, awkward_dir, nodes, tmp_path):
+    trees = training.forest_fit_resume(spark, awkward_dir, str(tmp_path), SETTINGS)
+    assert tuples(trees, "tree", "run") == [(0, 1), (1, 1), (2, 2)]
+    resumed = tuples(load_forest(spark, str(tmp_path)).nodes)
+    assert resumed == [pytest.approx(tuple(nodes[key])) for key in sorted(nodes)]
+
+
+def test_the_lags_matter_most(spark, larger_sample_dir):
+    shares = training.forest_feature_importance(spark, larger_sample_dir, SETTINGS).collect()
+    assert sorted(row.feature for row in shares) == sorted(feature_names())
+    assert sum(row.importance for row in shares if row.feature.startswith("lag")) > 0.5
+
+
 def test_inventory_plan(spark, awkward_dir, plan, tmp_path):
     assert tuples(forecasting.inventory_plan(spark, awkward_dir, str(tmp_path), SETTINGS)) == plan
     (header,), lines = csv_lines(tmp_path / "inventory_plan")

@@ -3,15 +3,18 @@
 import numpy as np
 import pytest
 
-from shelfcast.operators.sketches import active_counts, error_quantiles, sales_quantiles
+from shelfcast.operators.sketches import error_quantiles
 from shelfcast.plans.backtests import approx_error_quantiles
 from shelfcast.plans.features_sql import TRAINING_MATRIX
+from shelfcast.plans.profiling import approx_active_series, approx_sales_quantiles
+from shelfcast.sources.tables import HISTORY
 from tests.support import sql_result
 
 
 @pytest.fixture(scope="module")
 def history(spark):
     return spark.range(0, 150_000, 1, 4).selectExpr(
+        "id AS row_seq",
         "CASE WHEN id % 97 > 0 THEN date_add(DATE '2023-11-20', CAST(id % 89 AS int)) END AS date",
         "CASE WHEN id = 5 THEN 99 WHEN id % 3 = 0 THEN 7 ELSE nullif(id % 5, 0) END AS store",
         "nullif(id % 20011, 3) AS item",
@@ -19,15 +22,22 @@ def history(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def data_dir(history, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("sketched"))
+    history.write.parquet(HISTORY.path(folder))
+    return folder
+
+
 def assert_near_in_rank(values, estimate, percent, rank_error):
     assert np.isclose(values, estimate, rtol=0, atol=1e-9).any()
     assert (values < estimate - 1e-9).mean() <= percent / 100 + rank_error
     assert (values <= estimate + 1e-9).mean() >= percent / 100 - rank_error
 
 
-def test_sales_quantiles_keep_their_rank_error(history):
+def test_sales_quantiles_keep_their_rank_error(spark, history, data_dir):
     rows = history.toPandas().dropna(subset="sales")
-    estimates = sales_quantiles(history).collect()
+    estimates = approx_sales_quantiles(spark, data_dir).collect()
     assert len(estimates) == 6 * (rows.store.nunique() + 1)
     for row in estimates:
         values = rows.sales if row.level == "chain" else rows.sales[rows.store == row.store]
@@ -52,10 +62,10 @@ def test_error_quantiles_pool_all_examples_of_an_item(spark, awkward_dir):
         assert_near_in_rank(errors[rows["item"] == row.item], row.error, row.percent, 0.005)
 
 
-def test_active_counts_are_within_five_percent(history):
+def test_active_counts_are_within_five_percent(spark, history, data_dir):
     rows = history.toPandas().dropna().query("sales > 0")
     dates = rows.date.astype(str)
-    estimates = active_counts(history).collect()
+    estimates = approx_active_series(spark, data_dir).collect()
     assert sorted(row.level for row in estimates) == ["all"] + 4 * ["month"] + 2 * ["year"]
     for row in estimates:
         period = str(row.period_start)[: {"all": 0, "year": 4, "month": 7}[row.level]]

@@ -22,6 +22,7 @@ from tests.support import (
     history_of,
     hour,
     series,
+    setting,
     sql_result,
     table,
     tuples,
@@ -78,10 +79,11 @@ def test_a_stopped_merge_is_invisible_and_can_be_done_again(spark, tmp_path):
     assert tuples(stored.read()) == [(1, 2, "redone")]
 
 
-def test_a_batch_is_appended_once(spark, tmp_path):
+def test_a_batch_is_appended_once_even_where_marks_are_off(spark, tmp_path):
     log = AppendTable(spark, str(tmp_path), SCHEMA)
-    for batch in (1, 2, 2):
-        log.append(table(spark, SCHEMA, [(batch, 0, "x")]), batch)
+    with setting(spark, "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"):
+        for batch in (1, 2, 2):
+            log.append(table(spark, SCHEMA, [(batch, 0, "x")]), batch)
     assert tuples(log.read(), "key") == [(1,), (2,)]
 
 
