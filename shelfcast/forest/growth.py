@@ -3,13 +3,14 @@
 Large nodes are split level by level: every partition measures its own rows, Spark adds the
 figures up, and only the totals per node are collected. Once a node is small, its rows are shuffled
 to one task, which finishes its subtree. This follows Panda et al., "PLANET", VLDB 2009. No task
-ever holds the whole training set, and neither what is collected nor what is shuffled keeps growing
-with it, because a tree of bounded depth has a bounded number of nodes.
+ever holds the whole training set. What is collected is bounded by the depth of the trees. A row is
+shuffled at most once per tree, and only if it reaches a small node, which few do in a large set.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -41,6 +42,7 @@ log = logging.getLogger(__name__)
 
 _NODE_FIELDS = ("tree", "node", "feature", "threshold", "n_rows", "value")
 _NODE_SCHEMA = "tree int, node int, feature int, threshold double, n_rows bigint, value double"
+_NODES_PER_FILE = 50_000
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,8 @@ def grow_trees(
     """The nodes of the numbered trees, with `feature` as a column number."""
     small_node = budget.small_node(blocks.profile.n_rows)
     crown, small = _grow_crown(blocks, trees, settings, small_node)
-    nodes = blocks.packed.sparkSession.createDataFrame(_node_table(crown), _NODE_SCHEMA).coalesce(1)
+    nodes = blocks.packed.sparkSession.createDataFrame(_node_table(crown), _NODE_SCHEMA)
+    nodes = nodes.coalesce(math.ceil(len(crown) / _NODES_PER_FILE))
     if len(small):
         nodes = _finish_subtrees(blocks, crown, small, settings, small_node).union(nodes)
     return nodes
