@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,3 +70,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = temporary_folder(spark, "step")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def releasing_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job write its result down and remove the scratch tables that led to it."""
+
+    @functools.wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(materialize, job(*args, **kwargs))
+
+    return run
