@@ -12,6 +12,9 @@ from shelfcast.columns import DAY, SERIES
 from shelfcast.functions.numeric import all_present
 from shelfcast.sources.scratch import materialize
 
+# The size of the filter in `sift`: 2^20 words of 64 bits.
+_FILTER_BITS = 26
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -25,6 +28,21 @@ def attach(
     return rows.join(materialize(lookup), list(keys), how)
 
 
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part rows, with no shuffle, into those whose keys may be among `wanted` and those surely not.
+
+    The wanted keys are broadcast as a Bloom filter of a fixed size. It lets one row in a hundred
+    through by mistake for 700,000 keys, and gradually more beyond that.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(*keys), 64 - _FILTER_BITS)
+    word = F.shiftright(place, 6).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    words = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    maybe = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(maybe).drop("_word", "_bits"), marked.where(~maybe).drop("_word", "_bits")
+
+
 def aggregate_joined(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     """Aggregate rows by the keys that they were just joined on.
 

@@ -9,14 +9,14 @@ anything is derived from them.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import fix_partitions, materialize
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = (1 << 33) - 1
@@ -35,13 +35,18 @@ def ascending(names: Sequence[str]) -> list[Column]:
     return [F.col(name).asc_nulls_last() for name in names]
 
 
-def number_ranges(ranged: DataFrame, order: Sequence[str], skip: Column | None = None) -> Numbered:
+def number_ranges(
+    ranged: DataFrame,
+    order: Sequence[str],
+    skip: Column | None = None,
+    write_down: Callable[[DataFrame], DataFrame] = materialize,
+) -> Numbered:
     """Number rows whose partitions already follow each other in `order`, with no further shuffle.
 
     Rows that match `skip` are kept, with a null position.
     """
     skip = F.lit(False) if skip is None else skip
-    placed = materialize(
+    placed = write_down(
         ranged.sortWithinPartitions(skip, *ascending(order)).withColumns(
             {
                 "_range": F.spark_partition_id(),
@@ -85,6 +90,25 @@ def row_position(rows: DataFrame, order: Sequence[str] = ("row_seq",)) -> DataFr
     return number_rows(rows, order).rows
 
 
+def sort_and_number(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Like `row_position`, but the result lies in that order too and can be written as it is."""
+    ranged = rows.repartitionByRange(*ascending(order))
+    return number_ranges(ranged, order, write_down=fix_partitions).rows
+
+
+def leading_rows(rows: DataFrame, count: int, order: str = "row_seq") -> DataFrame:
+    """The first `count` rows by a unique number, with their `row_pos`.
+
+    A quantile sketch gives a cut that surely lies behind them, so few other rows are shuffled.
+    """
+    error = 1e-4
+    share = (count + 1) / max(rows.count(), 1) + 2 * error
+    if share < 1:
+        (cut,) = rows.approxQuantile(order, [share], error)
+        rows = rows.where(F.col(order) <= cut)
+    return first_rows(row_position(rows, [order]), count)
+
+
 def first_rows(numbered: DataFrame, count: int) -> DataFrame:
     """The first `count` rows by `row_pos`, or all if there are fewer."""
     return numbered.where(F.col("row_pos") < count)

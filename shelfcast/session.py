@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import deque
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
@@ -24,6 +25,7 @@ SPARK_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -62,3 +64,16 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, step) for step in wrapped]
     return [step.result() for step in running]
+
+
+def overlapping(spark: SparkSession, step: Callable[[Any], None], items: Iterable) -> None:
+    """Run a step on each item in turn, two at a time, and start no further one after an error."""
+    running = deque()
+    with ThreadPoolExecutor(2) as pool:
+        for item in items:
+            if len(running) == 2:
+                running.popleft().result()
+            wrapped = inheritable_thread_target(spark)(step)
+            running.append(pool.submit(copy_context().run, wrapped, item))
+        for last in running:
+            last.result()

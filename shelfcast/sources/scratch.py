@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import functools
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -18,14 +20,19 @@ _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset.
+
+    It then gets a temporary folder, which goes when the program ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise ShelfcastError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
+    own_folder = tempfile.mkdtemp(prefix="shelfcast-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -67,11 +74,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size to plan with. The table lies in a `temporary_folder`.
     """
     spark = rows.sparkSession
+    if len({name.lower() for name in rows.columns}) < len(rows.columns):
+        # Spark stores no two columns whose names differ only in case.
+        return materialize(by_place(rows)).toDF(*rows.columns)
     path = temporary_folder(spark, "step")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def by_place(rows: DataFrame) -> DataFrame:
+    """The same columns under the names `_0`, `_1` and so on."""
+    return rows.toDF(*[f"_{place}" for place in range(len(rows.columns))])
+
+
+def fix_partitions(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a checkpoint, which keeps the partitions and their order."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def releasing_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a job write its result down and remove the scratch tables that led to it."""
 

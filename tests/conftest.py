@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from shelfcast.session import build_session
 from tests import awkward
+from tests.support import recording_plans
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +40,11 @@ def larger_sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.all_rows())
+
+
+@pytest.fixture
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all that the test writes down, scratch tables included."""
+    plans = []
+    with recording_plans(plans.append):
+        yield plans

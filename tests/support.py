@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,6 +65,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recording_plans(record: Callable[[str], None]) -> Iterator[None]:
+    """Report the plan of every DataFrame that is written or checkpointed, in any thread."""
+    write, checkpoint = ClassicDataFrame.write.fget, ClassicDataFrame.checkpoint
+
+    def recorded(action: Callable) -> Callable:
+        return lambda rows: record(plan_of(rows)) or action(rows)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(ClassicDataFrame, "write", property(recorded(write)))
+        patched.setattr(ClassicDataFrame, "checkpoint", recorded(checkpoint))
+        yield
+
+
 def csv_lines(folder: Path) -> tuple[set[str], list[str]]:
     """The distinct headers of a folder's CSV files, and their data lines in name order."""
     files = [path.read_text().splitlines() for path in sorted(folder.glob("*.csv"))]

@@ -7,7 +7,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfcast.operators.ordering import number_rows, number_runs, running_totals
+from shelfcast.operators.ordering import leading_rows, number_rows, number_runs, running_totals
 from shelfcast.operators.quantiles import medians
 from tests.support import table, tuples
 
@@ -55,3 +55,10 @@ def test_medians_are_exact_for_small_and_large_histograms(spark, numbers):
     expected = {"x": statistics.median(known) if known else None}
     assert medians(rows, ["x"]) == expected
     assert medians(rows, ["x"], small_histogram=0) == expected
+
+
+def test_leading_rows_are_exactly_the_first_ones(spark):
+    rows = spark.range(3000).select((2**60 - 7 * F.col("id")).alias("row_seq"))
+    for count in (40, 5000):
+        expected = [(row_seq, n) for n, (row_seq,) in enumerate(tuples(rows)[:count])]
+        assert tuples(leading_rows(rows, count)) == expected
