@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import TrainingError
@@ -23,6 +23,7 @@ from shelfcast.session import task_count
 BLOCK_ROWS = 1 << 18
 
 _FEWEST_PARTITIONS = 4
+_PARTITION_ROWS = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,12 @@ class Blocks:
     packed: DataFrame
     distinct: Broadcast[list[np.ndarray]]
     profile: Profile
+    n_partitions: int
+
+
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough partitions to keep all cores busy, and to hold each to about 170 MB of coded rows."""
+    return max(task_count(spark), _FEWEST_PARTITIONS, math.ceil(n_rows / _PARTITION_ROWS))
 
 
 def profile_rows(matrix: DataFrame) -> Profile:
@@ -81,8 +88,9 @@ def pack_blocks(matrix: DataFrame, profile: Profile, most_codes: int) -> Blocks:
         if waiting:
             yield pa.record_batch({"packed": [np.hstack(waiting).tobytes()]})
 
-    dealt = matrix.repartition(max(task_count(spark), _FEWEST_PARTITIONS))
-    return Blocks(dealt.mapInArrow(to_blocks, "packed binary"), distinct, profile)
+    n_partitions = partitions_for(spark, profile.n_rows)
+    packed = matrix.repartition(n_partitions).mapInArrow(to_blocks, "packed binary")
+    return Blocks(packed, distinct, profile, n_partitions)
 
 
 def unpack(packed: pa.Array | pa.ChunkedArray, coding: Coding, width: int) -> list[np.ndarray]:

@@ -4,7 +4,8 @@ Large nodes are split level by level: every partition measures its own rows, Spa
 figures up, and only the totals per node are collected. Once a node is small, its rows are shuffled
 to one task, which finishes its subtree. This follows Panda et al., "PLANET", VLDB 2009. No task
 ever holds the whole training set. What is collected is bounded by the depth of the trees. A row is
-shuffled at most once per tree, and only if it reaches a small node, which few do in a large set.
+shuffled at most once per tree, and only if that moves fewer bytes than measuring the rest of its
+subtree would, which holds for ever fewer rows as the training set grows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.forest.blocks import Blocks, unpack
+from shelfcast.forest.blocks import Blocks, partitions_for, unpack
 from shelfcast.forest.codes import Coding
 from shelfcast.forest.routing import Routes, cut_runs, lay_out, node_key, route_block
 from shelfcast.forest.splits import (
@@ -35,7 +36,6 @@ from shelfcast.forest.splits import (
     try_draws,
 )
 from shelfcast.forest.subtrees import grow_subtrees
-from shelfcast.session import task_count
 from shelfcast.settings import ForestSettings
 
 log = logging.getLogger(__name__)
@@ -43,6 +43,8 @@ log = logging.getLogger(__name__)
 _NODE_FIELDS = ("tree", "node", "feature", "threshold", "n_rows", "value")
 _NODE_SCHEMA = "tree int, node int, feature int, threshold double, n_rows bigint, value double"
 _NODES_PER_FILE = 50_000
+# One task's figures on one node take as many bytes as this many coded rows.
+_ROWS_PER_REPORT = 20
 
 
 @dataclass(frozen=True)
@@ -56,16 +58,24 @@ class Budget:
 
     task_rows: int = 1 << 20
     open_nodes: int = 1 << 18
-    batch_trees: int = 150
+    batch_trees: int = 38
     coded_values: int = 1 << 22
 
-    def small_node(self, n_rows: int) -> int:
-        """The most rows that go to one task: never more than half of the training set."""
+    def bundle_rows(self, n_rows: int) -> int:
+        """The most rows that a task grows at once: never more than half of the training set."""
         return max(1, min(self.task_rows, n_rows // 2))
 
-    def trees_at_once(self, n_rows: int, max_depth: int) -> int:
-        widest_level = min(1 << (max_depth - 1), n_rows // self.small_node(n_rows))
-        return max(1, min(self.batch_trees, self.open_nodes // widest_level))
+    def small_nodes(self, n_rows: int, n_partitions: int, max_depth: int) -> np.ndarray:
+        """For each depth, the most rows at which a node is cheaper to move than to measure."""
+        splits_below = (1 << np.arange(max_depth, -1, -1)) - 1
+        return np.clip(_ROWS_PER_REPORT * n_partitions * splits_below, 1, self.bundle_rows(n_rows))
+
+    def trees_at_once(self, n_rows: int, n_partitions: int, settings: ForestSettings) -> int:
+        """The size of a batch: at most half of the trees, so that a stop never loses them all."""
+        small_nodes = self.small_nodes(n_rows, n_partitions, settings.max_depth)[:-1]
+        widest_level = np.minimum(1 << np.arange(settings.max_depth), n_rows // small_nodes).max()
+        fitting = self.open_nodes // int(widest_level)
+        return max(1, min(self.batch_trees, fitting, math.ceil(settings.n_trees / 2)))
 
 
 class _Frontier(NamedTuple):
@@ -80,17 +90,19 @@ def grow_trees(
     blocks: Blocks, trees: Sequence[int], settings: ForestSettings, budget: Budget
 ) -> DataFrame:
     """The nodes of the numbered trees, with `feature` as a column number."""
-    small_node = budget.small_node(blocks.profile.n_rows)
-    crown, small = _grow_crown(blocks, trees, settings, small_node)
+    n_rows = blocks.profile.n_rows
+    small_nodes = budget.small_nodes(n_rows, blocks.n_partitions, settings.max_depth)
+    crown, small = _grow_crown(blocks, trees, settings, small_nodes)
     nodes = blocks.packed.sparkSession.createDataFrame(_node_table(crown), _NODE_SCHEMA)
     nodes = nodes.coalesce(math.ceil(len(crown) / _NODES_PER_FILE))
     if len(small):
-        nodes = _finish_subtrees(blocks, crown, small, settings, small_node).union(nodes)
+        subtrees = _finish_subtrees(blocks, crown, small, settings, budget.bundle_rows(n_rows))
+        nodes = subtrees.union(nodes)
     return nodes
 
 
 def _grow_crown(
-    blocks: Blocks, trees: Sequence[int], settings: ForestSettings, small_node: int
+    blocks: Blocks, trees: Sequence[int], settings: ForestSettings, small_nodes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Split until no large node is left. Returns the settled nodes and the small open ones."""
     profile = blocks.profile
@@ -109,7 +121,7 @@ def _grow_crown(
             Sums(*(part[:, ~again] for part in sums)),
             settings,
         )
-        is_small = children["n_rows"] <= small_node
+        is_small = children["n_rows"] <= small_nodes[np.log2(children["node"]).astype(int)]
         crown = np.concatenate([crown, ready, children[~is_open]])
         small = np.concatenate([small, children[is_open & is_small]])
         large = np.concatenate([large[again], children[is_open & ~is_small]])
@@ -150,11 +162,11 @@ def _measure(blocks: Blocks, others: np.ndarray, wanted: np.ndarray) -> tuple[Ra
 
 
 def _finish_subtrees(
-    blocks: Blocks, crown: np.ndarray, small: np.ndarray, settings: ForestSettings, small_node: int
+    blocks: Blocks, crown: np.ndarray, small: np.ndarray, settings: ForestSettings, bundle_rows: int
 ) -> DataFrame:
     """Shuffle the rows of the small nodes into bundles and grow each bundle in its task."""
     shared, distinct = _share_frontier(blocks, crown, small), blocks.distinct
-    bundle_starts, width = cut_runs(small["n_rows"], small_node), len(blocks.profile.low)
+    bundle_starts, width = cut_runs(small["n_rows"], bundle_rows), len(blocks.profile.low)
 
     def address_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frontier, coding = _Frontier(*shared.value), Coding(distinct.value)
@@ -173,7 +185,8 @@ def _finish_subtrees(
 
     parcels = blocks.packed.mapInArrow(address_rows, "bundle int, slot bigint, packed binary")
     # Bundles are about equal in work, so dealing them out in turn is more even than hashing them.
-    dealt = parcels.repartitionById(task_count(parcels.sparkSession), "bundle")
+    n_tasks = partitions_for(parcels.sparkSession, int(small["n_rows"].sum()))
+    dealt = parcels.repartitionById(n_tasks, "bundle")
     return dealt.groupBy("bundle").applyInArrow(grow_bundle, _NODE_SCHEMA)
 
 

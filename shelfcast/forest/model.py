@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ModelError
-from shelfcast.forest.blocks import pack_blocks, profile_rows
+from shelfcast.forest.blocks import pack_blocks, partitions_for, profile_rows
 from shelfcast.forest.growth import Budget, grow_trees
 from shelfcast.forest.splits import LEAF
+from shelfcast.session import overlapping
 from shelfcast.settings import ForestSettings
 from shelfcast.sources import folders
 from shelfcast.sources.scratch import temporary_folder
@@ -121,17 +122,20 @@ def advance_fit(
     }
     fit = _fit_to_resume(spark, model_dir, identity) if resume else None
     if fit is None:
-        batch_trees = budget.trees_at_once(profile.n_rows, settings.max_depth)
+        n_partitions = partitions_for(spark, profile.n_rows)
+        batch_trees = budget.trees_at_once(profile.n_rows, n_partitions, settings)
         fit = _start_fit(spark, model_dir, {**identity, "batch_trees": batch_trees})
 
     blocks = pack_blocks(matrix, profile, budget.coded_values)
+
+    def store_batch(path: str) -> None:
+        trees = fit.batches[path]
+        write_once(_name_features(grow_trees(blocks, trees, settings, budget), features), path)
+        log.info("stored trees %d to %d in %s", trees[0], trees[-1], path)
+
     blocks.packed.persist()
     try:
-        for path in fit.missing_batches()[:max_batches]:
-            trees = fit.batches[path]
-            nodes = grow_trees(blocks, trees, settings, budget)
-            write_once(_name_features(nodes, features), path)
-            log.info("stored trees %d to %d in %s", trees[0], trees[-1], path)
+        overlapping(spark, store_batch, fit.missing_batches()[:max_batches])
     finally:
         blocks.packed.unpersist()
         blocks.distinct.destroy()

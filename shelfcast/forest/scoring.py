@@ -30,8 +30,8 @@ class Scorer:
     """A forest made ready on the executors, to be applied any number of times.
 
     A forest with more than `most_nodes` nodes is cut into groups of trees that are broadcast apart
-    and applied in a pass each. That changes no prediction. `carry` names the columns of the node
-    table that the tasks get to see.
+    and applied in a pass each, after which the executors let go of the group. That changes no
+    prediction. `carry` names the columns of the node table that the tasks get to see.
     """
 
     def __init__(
@@ -55,10 +55,12 @@ class Scorer:
         """Add figures that start at 0 and are updated by every group of trees in turn."""
         # Walking the trees costs far more than moving a row, so even out the tasks first.
         rows = spread_out(rows).withColumns(dict.fromkeys(names, F.lit(0.0)))
-        for number, trees in enumerate(self.groups):
-            rows = materialize(rows) if number else rows
+        for trees in self.groups:
             rows = rows.withColumn("_new", _updated(trees, update, names, self.features))
             rows = rows.withColumns({name: F.col("_new")[name] for name in names}).drop("_new")
+            if len(self.groups) > 1:
+                rows = materialize(rows)
+                trees.unpersist()
         complete = all_present(self.features)
         return rows.withColumns({name: F.when(complete, F.col(name)) for name in names})
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ModelError, TrainingError
+from shelfcast.forest.blocks import partitions_for
 from shelfcast.forest.codes import Coding
 from shelfcast.forest.growth import Budget
 from shelfcast.forest.inspection import describe_trees, feature_importance, predict_pruned
@@ -258,6 +259,13 @@ def test_a_stopped_fit_is_resumed_without_redoing_whole_trees(spark, train, fore
     assert all(path.stat().st_mtime_ns == written for path, written in kept.items())
 
 
+@pytest.mark.parametrize("n_rows", [50, 10**6, 10**9, 10**12])
+def test_a_default_fit_has_several_batches_at_any_size(spark, n_rows):
+    n_partitions = partitions_for(spark, n_rows)
+    assert n_rows / n_partitions < 10**7
+    assert 8 <= Budget().trees_at_once(n_rows, n_partitions, ForestSettings()) <= 150 / 3
+
+
 def test_a_new_model_replaces_the_old_one_only_when_whole(spark, train, tmp_path):
     folder, old, new = str(tmp_path), ForestSettings(1, 1), ForestSettings(2, 1)
     with pytest.raises(ModelError, match="no model"):

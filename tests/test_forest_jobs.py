@@ -252,8 +252,7 @@ def test_quantile_forecasts_cover_what_they_promise(spark, larger_sample_dir):
 
 
 def test_learned_models_beat_fixed_rules_on_held_out_rows(spark, larger_sample_dir):
-    settings = RunSettings(ForestSettings(n_trees=10))
-    found = model_comparison(spark, larger_sample_dir, settings).toPandas().set_index("model")
+    found = model_comparison(spark, larger_sample_dir).toPandas().set_index("model")
     rows = sql_result(features_sql.TRAINING_MATRIX, larger_sample_dir).to_pandas()
     train, held_out = rows[rows.split == "train"], rows[rows.split != "train"]
     inputs = (rows[feature_names()] - train[feature_names()].mean()).assign(one=1.0)
