@@ -24,6 +24,7 @@ from shelfcast.operators.daily import (
     recent_lags,
 )
 from shelfcast.operators.features import attach_history_lags
+from shelfcast.operators.joins import sift
 from shelfcast.operators.quantiles import global_median
 from shelfcast.session import side_by_side
 from shelfcast.sources import folders
@@ -36,11 +37,16 @@ DAY_SCHEMA = (
 )
 
 
+def day_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Stored daily figures, of which the one reported last counts."""
+    return KeyedTable(spark, path, DAY_SCHEMA, DAY, REPORT_ORDER, dated_by="date")
+
+
 class DailyHistory:
     """The stored history with one figure per day, and the reports that could not be used."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.days = KeyedTable(spark, folders.join(path, "days"), DAY_SCHEMA, DAY, REPORT_ORDER)
+        self.days = day_table(spark, folders.join(path, "days"))
         quarantine_path = folders.join(path, "quarantine")
         self.quarantine = KeyedTable(spark, quarantine_path, REPORTS.schema, ["report_id"])
         set_aside_path = folders.join(path, "unusable_history")
@@ -65,7 +71,7 @@ class DailyHistory:
 def lag_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored daily sales with their lags by row."""
     schema = ", ".join([DAY_SCHEMA, *[f"{name} double" for name in lag_names()]])
-    return KeyedTable(spark, path, schema, DAY)
+    return KeyedTable(spark, path, schema, DAY, dated_by="date")
 
 
 def refresh_lags(table: KeyedTable, reports: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def refresh_lags(table: KeyedTable, reports: DataFrame) -> DataFrame:
     """
     news = latest_reports(reports).select(*DAY, F.struct(*REPORT_ORDER, "sales").alias("_report"))
     figures = ["sales", *lag_names()]
-    stored = table.read().join(news.select(*SERIES).distinct(), list(SERIES), "left_semi")
+    stored, _ = sift(table.read(), reports, SERIES)
     stored = stored.select(
         *DAY, F.struct(*REPORT_ORDER, "sales").alias("_held"), F.struct(*figures).alias("_before")
     )
@@ -134,8 +140,15 @@ def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
         .when(previous == F.col("sales"), "confirmed")
         .otherwise("updated")
     )
+    # A day without a report is its own previous figure, so only reported days are looked up.
+    reported = materialize(stored.days.read().where(F.col("report_id").isNotNull()))
     original = stored.days.read(version=0).select(*DAY, F.col("sales").alias("previous_sales"))
-    merged = stored.days.read().join(original, list(DAY), "left")
+    perhaps_reported, unreported = sift(original, reported, DAY)
+    merged = (
+        perhaps_reported.join(reported, list(DAY), "full")
+        .unionByName(unreported, allowMissingColumns=True)
+        .withColumn("sales", F.coalesce("sales", previous))
+    )
     return merged.select(*DAY, "sales", previous, "report_id", change.alias("change"))
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+_PART_NAME = re.compile(r"part-(\d+)(-.+[-.]c)(\d+)(\..+)")
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -18,16 +21,15 @@ def resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """The operating system's name for a path, or None if it lies in HDFS or an object store."""
+def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = resolve(spark, path)
-    address = file_system.makeQualified(hadoop_path).toUri()
-    return address.getPath() if address.getScheme() == "file" else None
+    return file_system.exists(hadoop_path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def make(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there."""
     file_system, hadoop_path = resolve(spark, path)
-    return file_system.exists(hadoop_path)
+    file_system.mkdirs(hadoop_path)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -40,16 +42,36 @@ def numbered(folder: str, prefix: str, number: int) -> str:
     return join(folder, f"{prefix}-{number:06d}")
 
 
-def numbers_in(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """The numbers of a folder's `numbered` subfolders, rising."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders; none if it is absent."""
     file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(hadoop_path))
-    parts = (name.rpartition("-") for name in names)
+    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+
+
+def numbers_in(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers of a folder's `numbered` subfolders, rising."""
+    parts = (name.rpartition("-") for name in names_in(spark, folder))
     return sorted(int(number) for head, _, number in parts if head == prefix and number.isdigit())
 
 
+def pad_part_numbers(spark: SparkSession, folder: str) -> None:
+    """Make the files that Spark has just written sort by name, however many they are.
+
+    Spark pads task numbers to five digits and a task's file numbers to three, and then goes on.
+    """
+    parts = [part for part in map(_PART_NAME.fullmatch, names_in(spark, folder)) if part]
+    task_width, file_width = (max((len(part[n]) for part in parts), default=0) for n in (1, 3))
+    file_system, _ = resolve(spark, folder)
+    for part in parts:
+        padded = f"part-{part[1].zfill(task_width)}{part[2]}{part[3].zfill(file_width)}{part[4]}"
+        if padded != part[0]:
+            old, new = (resolve(spark, join(folder, name))[1] for name in (part[0], padded))
+            if not file_system.rename(old, new):
+                raise OSError(f"cannot rename {part[0]} in {folder}")
+
+
 def next_numbered(spark: SparkSession, folder: str, prefix: str) -> str:
     """The path of the subfolder that follows the highest-numbered one."""
     return numbered(folder, prefix, max(numbers_in(spark, folder, prefix), default=0) + 1)

@@ -8,17 +8,21 @@ table takes one writer at a time.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from shelfcast.operators.joins import keep_latest
+from shelfcast.functions.calendar import utc_date
+from shelfcast.operators.joins import keep_latest, sift
 from shelfcast.sources import folders
 
 _SNAPSHOT, _CHANGES, _BATCH = "snapshot", "changes", "batch"
+_PERIOD, _PERIOD_DAYS = "period", 28
 
 
 @dataclass(frozen=True)
@@ -36,13 +40,24 @@ class AppendTable:
         return _read(self.spark, self.schema, _complete(self.spark, self.path, _BATCH).values())
 
 
+class Merged(NamedTuple):
+    """A merge's rows as stored, which are cheap to use again, and the periods that they lie in."""
+
+    rows: DataFrame
+    periods: set[int]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key: a snapshot, and the changes merged in since.
+    """A table with one row per key: snapshots, and the changes merged in since.
 
     A merge writes only its own rows, however large the table is. Of two rows for one key, the
-    higher in `newest_by` wins and else the one merged later. After `most_changes` merges, they
-    are folded into a new snapshot. Folders below the newest snapshot's number are no longer read.
+    higher in `newest_by` wins and else the one merged later. A read shuffles only the changes and
+    the stored rows that they may replace.
+
+    `dated_by` names a key, a day or an instant, by which the rows are laid out in periods of four
+    whole weeks. A read can be confined to some periods. After `most_changes` merges, the periods
+    that they touched are folded into a new snapshot, and the others stay where they are.
     """
 
     spark: SparkSession
@@ -51,6 +66,7 @@ class KeyedTable:
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
     most_changes: int = 64
+    dated_by: str | None = None
 
     def exists(self) -> bool:
         """Whether the table has got its first rows."""
@@ -59,59 +75,97 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Store the first rows, one per key. A table that has them already is left as it is."""
         if not self.exists():
-            write_once(_conform(rows, self.schema), folders.numbered(self.path, _SNAPSHOT, 0))
+            self._write(_conform(rows, self.schema), _SNAPSHOT, 0)
 
     def next_version(self) -> int:
         """The number that the next merge gets. That of a stopped merge is used again."""
-        snapshot, changes = self._current()
-        return max([0, *snapshot, *changes]) + 1
+        snapshots, changes = self._current()
+        return max([0, *snapshots, *changes]) + 1
 
     def merge(
         self, rows: DataFrame, version: int | None = None, withdraw: Column | bool = False
-    ) -> DataFrame:
-        """Insert or update these rows, or delete those that match `withdraw`.
-
-        Returns the rows as stored, which are cheaper to use again than the ones passed in.
-        """
+    ) -> Merged:
+        """Insert or update these rows, or delete those that match `withdraw`."""
         version = version or self.next_version()
-        path = folders.numbered(self.path, _CHANGES, version)
         marks = {"_version": F.lit(version), "_withdrawn": F.lit(withdraw)}
-        write_once(_conform(rows.withColumns(marks), self._change_schema), path)
+        path = self._write(_conform(rows.withColumns(marks), self._full_schema), _CHANGES, version)
         if len(self._current()[1]) >= self.most_changes:
             self.compact()
-        return _read(self.spark, self.schema, [path])
+        written = self._periods(path)
+        return Merged(_read(self.spark, self.schema, written.values()), set(written))
 
     def compact(self) -> None:
-        """Fold all changes into a new snapshot."""
-        write_once(self.read(), folders.numbered(self.path, _SNAPSHOT, self.next_version() - 1))
-
-    def read(self, version: float = math.inf) -> DataFrame:
+        """Fold all changes into a new snapshot of the periods that they touch."""
+        _, changes = self._current()
+        if changes:
+            touched = {period for path in changes.values() for period in self._periods(path)}
+            # Withdrawals are written too, so that a period that lost all rows hides its old ones.
+            self._write(self._settle(math.inf, touched), _SNAPSHOT, max(changes))
+
+    def read(self, version: float = math.inf, periods: Collection[int] | None = None) -> DataFrame:
         """The table as it is now, or was after a merge. Later merges do not alter the result."""
-        snapshot, changes = self._current(version)
-        stored = _read(self.spark, self.schema, snapshot.values())
-        if not changes:
-            return stored
-        changed = _read(self.spark, self._change_schema, changes.values())
-        if self.newest_by:
-            return self._settle(changed.unionByName(stored, allowMissingColumns=True))
-        return self._settle(changed).unionByName(stored.join(changed, list(self.keys), "left_anti"))
+        return self._settle(version, periods).where(_is_live()).drop("_version", "_withdrawn")
+
+    def periods_of(self, rows: DataFrame) -> set[int]:
+        """The periods that some rows fall into. The calendar bounds their number."""
+        return {period for (period,) in rows.select(self._period()).distinct().dropna().collect()}
 
-    def _settle(self, versions: DataFrame) -> DataFrame:
+    def _settle(self, version: float, periods: Collection[int] | None) -> DataFrame:
+        """The row that counts for each key, be it a withdrawal."""
+
+        def located(paths: Mapping[int, str]) -> list[tuple[int, str]]:
+            found = [entry for path in paths.values() for entry in self._periods(path).items()]
+            return [entry for entry in found if periods is None or entry[0] in periods]
+
+        def rows_in(paths: Collection[str]) -> DataFrame:
+            return _read(self.spark, self._full_schema, paths)
+
+        snapshots, changes = map(located, self._current(version))
+        newest = dict(snapshots)
+        if not changes:
+            return rows_in(newest.values())
+        changed = rows_in([path for _, path in changes])
+        rivals, unaffected = changed, []
+        if touched := [newest.pop(period) for period in dict(changes) if period in newest]:
+            contested, others = sift(rows_in(touched).where(_is_live()), changed, self.keys)
+            rivals, unaffected = changed.unionByName(contested), [others]
+        if newest:
+            unaffected.append(rows_in(newest.values()))
         # A key has at most one row per merge, so there is nothing to combine before the shuffle.
-        by_key = versions.repartition(*self.keys)
-        winners = keep_latest(by_key, self.keys, [*self.newest_by, "_version"])
-        return winners.where(~F.col("_withdrawn").eqNullSafe(True)).drop("_version", "_withdrawn")
+        winners = keep_latest(rivals.repartition(*self.keys), self.keys, [*self.newest_by, "_version"])
+        return reduce(DataFrame.unionByName, unaffected, winners)
 
     @property
-    def _change_schema(self) -> str:
+    def _full_schema(self) -> str:
         return f"{self.schema}, _version bigint, _withdrawn boolean"
 
+    def _period(self) -> Column:
+        day = F.col(self.dated_by)
+        if StructType.fromDDL(self.schema)[self.dated_by].dataType == TimestampType():
+            day = utc_date(day)
+        # Days are counted from a Thursday, and periods start on Mondays.
+        return F.floor((F.unix_date(day) + 3) / _PERIOD_DAYS)
+
+    def _periods(self, path: str) -> dict[int, str]:
+        """The folders of one write by period. An undated table has just the period 0."""
+        if not self.dated_by:
+            return {0: path}
+        names = (name for name in folders.names_in(self.spark, path) if name.startswith(_PERIOD))
+        return {int(name.partition("=")[2]): folders.join(path, name) for name in names}
+
+    def _write(self, rows: DataFrame, kind: str, number: int) -> str:
+        path = folders.numbered(self.path, kind, number)
+        if self.dated_by:
+            write_once(rows.withColumn(_PERIOD, self._period()), path, [_PERIOD])
+        else:
+            write_once(rows, path)
+        return path
+
     def _current(self, version: float = math.inf) -> tuple[dict[int, str], dict[int, str]]:
-        """The newest snapshot, if any, and the changes after it, as paths by number."""
+        """All snapshots, and the changes after the newest, as paths by rising number."""
         snapshots = _complete(self.spark, self.path, _SNAPSHOT, last=version)
-        newest = max(snapshots, default=0)
-        changes = _complete(self.spark, self.path, _CHANGES, first=newest + 1, last=version)
-        return {newest: snapshots[newest]} if snapshots else {}, changes
+        first = max(snapshots, default=0) + 1
+        return snapshots, _complete(self.spark, self.path, _CHANGES, first, last=version)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -120,12 +174,13 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_once(rows: DataFrame, path: str) -> None:
+def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a Parquet folder with its completion mark, unless it has that mark already."""
     if not folders.is_complete(rows.sparkSession, path):
-        # Some clusters turn the mark off by default.
+        # Some clusters turn the mark off by default, or keep partitions that a write leaves out.
         marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marking.mode("overwrite").parquet(path)
+        marking = marking.option("partitionOverwriteMode", "static")
+        marking.mode("overwrite").parquet(path, partitionBy=list(partition_by) or None)
 
 
 def _complete(
@@ -136,6 +191,10 @@ def _complete(
     return {number: path for number, path in paths.items() if folders.is_complete(spark, path)}
 
 
+def _is_live() -> Column:
+    return ~F.col("_withdrawn").eqNullSafe(True)
+
+
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select([F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)])
 

@@ -7,11 +7,9 @@ every line is judged by itself.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Mapping
-from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -21,7 +19,6 @@ from shelfcast.functions.text import csv_fields, parse_id, parse_quantity, value
 from shelfcast.operators.joins import attach
 from shelfcast.operators.ordering import number_rows
 from shelfcast.session import spread_out
-from shelfcast.sources import folders
 from shelfcast.sources.csv_files import file_split
 from shelfcast.sources.guessing import guess_readings, typed_values
 from shelfcast.sources.scratch import materialize
@@ -35,34 +32,23 @@ REQUESTS_LAYOUT = {"id": parse_id, "date": parse_date, "store": parse_id, "item"
 
 
 def unpack_uploads(uploads: DataFrame, folder: str) -> None:
-    """Write uploads that are archived in a table out as files. Each gains a final line break.
+    """Write uploads that are archived in a table out as files. Each gains a final line break."""
+    writer = spread_out(uploads.select("upload_id", "content")).write
+    writer.mode("append").partitionBy("upload_id").text(folder)
 
-    On a mounted disk the tasks write the files themselves, since Spark's writer spends far longer
-    on committing a small file there than on filling it.
-    """
-    spark = uploads.sparkSession
-    spread = spread_out(uploads.select("upload_id", "content"))
-    mounted = folders.mounted_path(spark, folder)
-    if mounted is None:
-        spread.write.mode("append").partitionBy("upload_id").text(folder)
-        return
-
-    def write_file(upload: Row) -> None:
-        hidden = Path(mounted, f".{uuid.uuid4().hex}")
-        hidden.parent.mkdir(parents=True, exist_ok=True)
-        hidden.write_bytes(f"{upload.content or ''}\n".encode())
-        hidden.replace(hidden.with_name(f"upload_id={upload.upload_id}.csv"))
 
-    spread.foreach(write_file)
+def upload_id(path: Column) -> Column:
+    """The id that a file is named after. Any other file stops the job."""
+    ending = F.substring_index(path, "/upload_id=", -1)
+    number = F.regexp_extract(ending, "^(-?[0-9]+)[./]", 1).try_cast("bigint")
+    stray = F.raise_error(F.concat(path, F.lit(" is not named after an upload_id")))
+    return F.coalesce(number, stray).alias("upload_id")
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The raw lines of all uploads in a folder, as a table or a stream, for `split_lines`."""
     text = reader.text(folder, lineSep="\n", recursiveFileLookup=True).withColumns(file_split())
-    ending = F.substring_index("_file", "/upload_id=", -1)
-    number = F.regexp_extract(ending, "^(-?[0-9]+)[./]", 1).try_cast("bigint")
-    stray = F.raise_error(F.concat("_file", F.lit(" is not named after an upload_id")))
-    return text.select(F.coalesce(number, stray).alias("upload_id"), "_offset", "value")
+    return text.select(upload_id(F.col("_file")), "_offset", "value")
 
 
 def split_lines(text: DataFrame) -> DataFrame:

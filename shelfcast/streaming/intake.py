@@ -9,7 +9,7 @@ from shelfcast.session import side_by_side
 from shelfcast.sources import folders, uploads
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.stored import AppendTable
-from shelfcast.streaming.job import StreamJob
+from shelfcast.streaming.job import StreamJob, batch_files
 
 _LINE = "upload_id bigint, line_no bigint"
 _SCHEMAS = {
@@ -30,28 +30,29 @@ def take_in_sales_files(
 ) -> StreamJob:
     """Load each upload once, quarantine its bad lines and note in a ledger what it brought.
 
-    A file must appear in the folder whole, and needs at least one byte for Spark to see it.
+    A file must appear in the folder whole.
     """
     accepted, quarantine, ledger = (intake_table(spark, job_dir, name) for name in _SCHEMAS)
 
     def apply_batch(text: DataFrame, version: int) -> None:
         judged = materialize(uploads.bind_layout(uploads.split_lines(text), uploads.HISTORY_LAYOUT))
+        files = batch_files(spark, job_dir, version).select(uploads.upload_id(F.col("path")))
         side_by_side(
             spark,
             lambda: accepted.append(uploads.accepted_rows(judged), version),
             lambda: quarantine.append(uploads.rejected_lines(judged), version),
-            lambda: ledger.append(_ledger_rows(text, judged), version),
+            lambda: ledger.append(_ledger_rows(files, judged), version),
         )
 
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return StreamJob(uploads.read_text(reader, upload_dir), apply_batch, job_dir, ledger)
 
 
-def _ledger_rows(text: DataFrame, judged: DataFrame) -> DataFrame:
+def _ledger_rows(files: DataFrame, judged: DataFrame) -> DataFrame:
     """One row per file, also for those without a data line."""
     problems = ("header", "shape", "value")
     return (
-        judged.unionByName(text.select("upload_id"), allowMissingColumns=True)
+        judged.unionByName(files, allowMissingColumns=True)
         .groupBy("upload_id")
         .agg(
             F.count_if(F.col("line_no").isNotNull() & uploads.is_accepted()).alias("n_accepted"),

@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY
 from shelfcast.operators.daily import as_unreported, daily_sales, lags_by_row
+from shelfcast.operators.joins import sift
 from shelfcast.plans import refresh, refresh_sql
 from shelfcast.session import side_by_side
 from shelfcast.sources.folders import exists
-from shelfcast.sources.scratch import scratch_scope, temporary_folder
+from shelfcast.sources.scratch import (
+    materialize,
+    releasing_scratch,
+    scratch_scope,
+    temporary_folder,
+)
 from shelfcast.sources.stored import AppendTable, KeyedTable
 from shelfcast.sources.tables import HISTORY, REPORTS, REQUESTS, STOCK_COUNTS
-from shelfcast.streaming import replay_sql, reports
+from shelfcast.streaming import replay, replay_sql, reports
 from shelfcast.streaming.intake import intake_table, take_in_sales_files
 from tests.support import (
     assert_same_rows,
     day,
     history_of,
     hour,
+    plan_of,
     series,
     setting,
     sql_result,
@@ -69,6 +76,53 @@ def test_merges_insert_update_and_withdraw(spark, tmp_path, most_changes):
     assert tuples(stored.read(version=0)) == first
 
 
+def test_merges_leave_untouched_periods_alone(spark, tmp_path):
+    def periods(paths):
+        return {part for path in paths for part in str(path).split("/") if "period=" in part}
+
+    stored = refresh.day_table(spark, str(tmp_path))
+    stored.create(as_unreported(history_of(spark, series(1, 1, [1.0] * 300))))
+    news = [(1, hour(1), day(3), 1, 1, 7.0), (2, hour(1), day(300), 1, 1, 8.0)]
+    touched = stored.merge(table(spark, REPORTS.schema, news)).periods
+    expected = [(day(n), {3: 7, 300: 8}.get(n, 1)) for n in range(301)]
+
+    others = stored.read(periods=stored.periods_of(stored.read()) - touched)
+    assert len(periods(others.inputFiles())) > 8 and "Exchange" not in plan_of(others)
+    assert len(periods(stored.read(periods=touched).inputFiles())) == len(touched) == 2
+    assert tuples(stored.read(), "date", "sales") == expected
+    stored.compact()
+    assert len(periods((tmp_path / "snapshot-000001").iterdir())) == 2
+    assert tuples(stored.read(), "date", "sales") == expected
+
+
+def test_a_period_that_lost_all_rows_stays_empty_after_compaction(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "date date", ["date"], most_changes=1, dated_by="date")
+    stored.create(table(spark, "date date", [(day(0),), (day(99),)]))
+    stored.merge(table(spark, "date date", [(day(0),)]), withdraw=True)
+    assert tuples(stored.read()) == [(day(99),)]
+
+
+def test_sifting_keeps_every_wanted_row_and_few_others(spark):
+    maybe, surely_not = sift(spark.range(50_000), spark.range(0, 50_000, 100), ["id"])
+    assert surely_not.where("id % 100 = 0").isEmpty()
+    assert 500 <= maybe.count() == 50_000 - surely_not.count() < 510
+
+
+def test_a_batch_reads_only_the_periods_of_its_reports(spark, tmp_path):
+    feed = Landing(spark, tmp_path, REPORTS)
+    job = reports.keep_store_totals(feed.stream, str(tmp_path / "job"))
+    feed.drop(*[(n, hour(1), day(n), 1, 1, 1.0) for n in (0, 100, 200)])
+    job.catch_up()
+    # Corrupted on purpose, so that reading the period in between would fail.
+    _, between, _ = sorted((tmp_path / "job" / "days" / "changes-000001").glob("period=*"))
+    for path in between.glob("*.parquet"):
+        path.write_bytes(b"PAR1")
+    feed.drop((301, hour(2), day(0), 1, 1, 5.0), (302, hour(2), day(200), 1, 2, 2.0))
+    job.catch_up()
+    totals = tuples(job.table.read(), "date", "total_sales")
+    assert totals == [(day(0), 5), (day(100), 1), (day(200), 3)]
+
+
 def test_a_stopped_merge_is_invisible_and_can_be_done_again(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     stored.merge(table(spark, SCHEMA, [(1, 1, "whole")]))
@@ -95,6 +149,18 @@ def test_scratch_tables_go_with_their_scope(spark):
     assert exists(spark, lasting) and not exists(spark, passing)
 
 
+def test_a_job_can_release_all_scratch_but_its_result(spark):
+    steps = []
+
+    @releasing_scratch
+    def job():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert tuples(job()) == [(1,), (2,)]
+    assert not any(exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_reports_merged_newest_first_and_twice_equal_a_rebuild(spark, awkward_dir, tmp_path):
     history, feed = HISTORY.read(spark, awkward_dir), REPORTS.read(spark, awkward_dir)
     stored = refresh.DailyHistory(spark, str(tmp_path / "history"))
@@ -151,6 +217,18 @@ def test_alerts_follow_recounts_and_corrections_across_a_crash(spark, tmp_path):
     assert tuples(job.table.read(), "item", "short_units") == [(2, 3), (3, 0.5)]
 
 
+def test_alerts_keep_no_stream_state_and_withdraw_only_what_stands(spark, tmp_path):
+    sold, held = Landing(spark, tmp_path, REPORTS), Landing(spark, tmp_path, STOCK_COUNTS)
+    job = reports.keep_shortage_alerts(sold.stream, held.stream, str(tmp_path / "job"))
+    sold.drop((1, hour(1), day(0), 1, 1, 10.0), (2, hour(1), day(0), 1, 2, 3.0))
+    for count_id, on_hand in ((1, 5.0), (3, 20.0)):
+        held.drop((count_id, day(0), 1, 1, on_hand), (count_id + 1, day(0), 1, 2, on_hand))
+        job.catch_up()
+    written = spark.read.parquet(job.table.path, recursiveFileLookup=True)
+    assert tuples(written, "item", "_withdrawn") == [(1, False), (1, True)]
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
 def test_a_late_day_shifts_a_series_lags_across_a_crash(spark, tmp_path):
     feed = Landing(spark, tmp_path, REPORTS)
     ramp = [line for line in series(1, 1, map(float, range(40))) if line[-1] != 20]
@@ -176,3 +254,18 @@ def test_each_file_is_taken_in_once_across_a_crash(spark, tmp_path):
     for name, line_no in (("accepted", 2), ("quarantine", 3)):
         lines = intake_table(spark, job_dir, name).read()
         assert tuples(lines, "upload_id", "line_no") == [(1, line_no), (2, line_no)]
+
+
+def test_a_file_without_a_byte_is_in_the_ledger(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    with setting(spark, "spark.sql.streaming.fileSource.log.compactInterval", "2"):
+        job = take_in_sales_files(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
+        for upload_id in (1, 2):
+            write_upload(tmp_path / "inbox", upload_id, "")
+            job.catch_up()
+    assert tuples(job.table.read(), "upload_id", "n_accepted") == [(1, 0), (2, 0)]
+
+
+def test_a_replay_into_the_same_folder_takes_nothing_in_twice(spark, awkward_dir, tmp_path):
+    first, second = (tuples(replay.stream_csv_intake(spark, awkward_dir, str(tmp_path))) for _ in "12")
+    assert first and second == first
