@@ -23,8 +23,9 @@ from shelfcast.plans.forecasting import score_requests
 from shelfcast.plans.run import run
 from shelfcast.session import build_session
 from shelfcast.settings import DEFAULTS, ForestSettings, RunSettings, StockPolicy
-from shelfcast.sources.csv_files import scan_history, scan_requests
+from shelfcast.sources.csv_files import scan_history, scan_history_and_requests
 from shelfcast.sources.folders import join
+from shelfcast.sources.scratch import scratch_scope
 from shelfcast.sources.stored import replace_table
 from shelfcast.streaming import replay
 
@@ -45,7 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     try:
-        options.command(build_session(options.master, dict(options.conf)), options, settings)
+        with scratch_scope():
+            options.command(build_session(options.master, dict(options.conf)), options, settings)
     except ShelfcastError as error:
         print(f"shelfcast: {error}", file=sys.stderr)
         return 1
@@ -66,7 +68,8 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _run(spark: SparkSession, options: argparse.Namespace, settings: RunSettings) -> None:
     inputs = options.history, options.requests, options.template
-    report = run(spark, *inputs, options.output, settings, options.date_format)
+    reading = options.date_format, options.multiline_template
+    report = run(spark, *inputs, options.output, settings, *reading)
     print(json.dumps(asdict(report), indent=2))
 
 
@@ -78,17 +81,22 @@ def _fit(spark: SparkSession, options: argparse.Namespace, settings: RunSettings
 
 
 def _score(spark: SparkSession, options: argparse.Namespace, settings: RunSettings) -> None:
-    history = scan_history(spark, options.history, options.date_format).rows
-    requests = scan_requests(spark, options.requests, options.date_format).rows
-    forecasts = score_requests(requests, history, options.model, settings.lags)
+    paths = options.history, options.requests
+    history, requests = scan_history_and_requests(spark, *paths, options.date_format)
+    forecasts = score_requests(requests.rows, history.rows, options.model, settings.lags)
     replace_table(forecasts, join(options.output, "forecasts"))
 
 
 def _job(spark: SparkSession, options: argparse.Namespace, _: RunSettings) -> None:
-    result = jobs()[options.name](spark, options.data)
-    if options.output:
-        result = replace_table(result, join(options.output, options.name))
-    result.show()
+    job = jobs()[options.name]
+    if not options.output:
+        job(spark, options.data).show()
+        return
+    offered = {"output_dir": options.output, "model_dir": join(options.output, "model")}
+    own = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    # A job with outputs of its own may already use its name for one of them.
+    result_path = join(options.output, f"{options.name}_result" if own else options.name)
+    replace_table(job(spark, options.data, **own), result_path).show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -116,6 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     whole = csv_command(
         "run", _run, "train, forecast and plan", "history", "requests", "template", "output"
     )
+    whole.add_argument(
+        "--multiline-template", action="store_true", help="let its quoted fields span lines"
+    )
     run_values = {name: getattr(DEFAULTS, name) for name in ("train_fraction", "submission_rows")}
     _add_settings(whole, asdict(DEFAULTS.forest) | asdict(DEFAULTS.policy) | run_values)
 
@@ -131,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     job.set_defaults(command=_job)
     job.add_argument("name", choices=jobs(), metavar="NAME")
     job.add_argument("--data", required=True, metavar="PATH")
-    job.add_argument("--output", metavar="PATH", help="folder to write the result into")
+    job.add_argument("--output", metavar="PATH", help="folder for its files, tables and result")
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=None)
     return parser
 

@@ -10,19 +10,28 @@ from pyspark.sql import functions as F
 ISO_DATE = "yyyy-MM-dd"
 
 _HOUR_MICROS = 3_600_000_000
+_FIELD_SHAPES = {"yyyy": "(?!0000)[0-9]{4}", "MMM": "[A-Za-z]{3}", "MMMM": "[A-Za-z]{3,9}"}
 
 
 def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
     """The day that `text` names, or null unless it is a real day in exactly that format.
 
-    The format is a Spark datetime pattern made of fixed-width numbers; a time of day is dropped.
-    Checking the shape first keeps other text away from the parser, whose failures are slow.
+    The format is a Spark datetime pattern of numbers and English month names; a time of day is
+    dropped. Checking the shape first keeps other text away from the parser, whose failures are slow.
     """
-    pattern = re.escape(date_format.replace("'", "")).replace("yyyy", "(?!0000)yyyy")
-    shape = re.sub("[yMdHms]", "[0-9]", pattern)
+
+    def field_shape(field: re.Match) -> str:
+        return _FIELD_SHAPES.get(field[0], f"[0-9]{{{len(field[0])},{max(len(field[0]), 2)}}}")
+
+    shape = re.sub(r"([yMdHms])\1*", field_shape, re.escape(date_format.replace("'", "")))
     return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, date_format))
 
 
+def without_time(text: Column) -> Column:
+    """The text without a valid time of day at its end."""
+    return F.regexp_replace(text, r"[ T]([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?Z?\z", "")
+
+
 def calendar_parts(date: Column) -> dict[str, Column]:
     """Year, month, day of the month and weekday (Monday 0), by column name."""
     return {

@@ -14,6 +14,7 @@ from shelfcast.functions.normal import normal_quantile
 from shelfcast.operators.joins import attach
 from shelfcast.operators.ordering import first_rows
 from shelfcast.settings import DEFAULTS, StockPolicy
+from shelfcast.sources.scratch import by_place
 
 log = logging.getLogger(__name__)
 
@@ -72,11 +73,22 @@ def stock_labels(plan: DataFrame, n_rows: int = DEFAULTS.submission_rows) -> Dat
 def label_template(template: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Set each template line's `label` to the forecast with the same `row_pos`.
 
-    Ids are never matched. All other columns pass through, and `label` is added if it is absent.
+    Ids are never matched. All other columns pass through, even one named `Label`, and `label` is
+    added if it is absent.
     """
-    labels = forecasts.select("row_pos", F.col("predicted_sales").alias("_label"))
-    paired = template.join(labels, "row_pos", "left")
-    return paired.withColumn("label", F.col("_label")).drop("_label")
+    # Spark matches names whatever their case, so columns go by their place here.
+    sources = {name: f"_{place}" for place, name in enumerate(template.columns)}
+    labels = forecasts.select(F.col("row_pos").alias(sources["row_pos"]), "predicted_sales")
+    sources["label"] = "predicted_sales"
+    paired = by_place(template).join(labels, sources["row_pos"], "left")
+    names = sorted(sources, key=lambda name: name != "row_pos")
+    return paired.select([F.col(sources[name]).alias(name) for name in names])
+
+
+def submission_lines(labelled: DataFrame) -> DataFrame:
+    """Exactly `row_pos`, `id` and `label` of a labelled template."""
+    names = ("row_pos", "id", "label")
+    return by_place(labelled).select([f"_{labelled.columns.index(n)}" for n in names]).toDF(*names)
 
 
 def check_template_length(n_template: int, n_requests: int) -> None:

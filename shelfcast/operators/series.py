@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import LAGS, SALES, Panel, lag_name
 from shelfcast.functions.numeric import all_present
 from shelfcast.operators.joins import attach
-from shelfcast.operators.ordering import ascending, row_position
+from shelfcast.operators.ordering import ascending, row_position, sort_and_number
 
 # Series with more rows are cut into pieces of this size. Thirteen years of daily figures fit.
 PIECE_ROWS = 5_000
@@ -160,5 +160,5 @@ def series_history(
 
 
 def sort_series(history: DataFrame, panel: Panel = SALES) -> DataFrame:
-    """Add `row_pos`, the row's place by keys and date, with missing values last."""
-    return row_position(history, panel.full_order)
+    """The rows by keys and date, with missing values last, and with their place as `row_pos`."""
+    return sort_and_number(history, panel.full_order)

@@ -18,7 +18,7 @@ from shelfcast.operators.series import (
     series_sizes,
     sort_series,
 )
-from shelfcast.sources.csv_files import write_csv
+from shelfcast.sources.csv_files import write_partitions
 from shelfcast.sources.scratch import output_path
 from shelfcast.sources.tables import HISTORY, REQUESTS
 
@@ -83,5 +83,5 @@ def sorted_history_export(
     """Write the history as CSV by store, item and date, with each row's old and new position."""
     as_filed = row_position(HISTORY.read(spark, data_dir)).withColumnRenamed("row_pos", "file_pos")
     export = sort_series(as_filed).select("row_pos", "file_pos", "row_seq", *DAY, "sales")
-    write_csv(export, output_path(spark, output_dir, "sorted_history"), "row_pos", export.columns)
+    write_partitions(export, output_path(spark, output_dir, "sorted_history"))
     return export

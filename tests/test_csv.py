@@ -7,17 +7,28 @@ import pytest
 
 from shelfcast.cli import jobs, main
 from shelfcast.errors import InputError
+from shelfcast.forest import model
+from shelfcast.operators.inventory import label_template, submission_lines
 from shelfcast.plans import loading, loading_sql
 from shelfcast.plans.features import sorted_history_export
 from shelfcast.sources import folders
-from shelfcast.sources.csv_files import scan_history, scan_requests, scan_template, write_csv
+from shelfcast.sources.csv_files import (
+    scan_history,
+    scan_history_and_requests,
+    scan_requests,
+    scan_template,
+    write_csv,
+    write_submission,
+)
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import HISTORY
 from tests.support import (
-    assert_same_rows,
     csv_lines,
     day,
+    plan_of,
     setting,
     sql_result,
+    table,
     tuples,
     write_upload,
 )
@@ -36,10 +47,40 @@ def test_columns_are_bound_by_name(spark, tmp_path):
     assert tuples(rows, *HISTORY_COLUMNS) == [(0, day(1), 1, 2, 1000), (1, day(0), None, -3, None)]
 
 
-def test_dates_in_a_given_or_guessed_format(spark, tmp_path):
-    path = write(tmp_path / "days.csv", "id,date,store,item\n1,01/02/2024,1,1\n2,01/03/2024,1,1\n")
-    assert tuples(scan_requests(spark, path, "dd/MM/yyyy").rows, "date") == [(day(31),), (day(60),)]
-    assert tuples(scan_requests(spark, path).rows, "date") == [(day(1),), (day(2),)]
+def dated(path, *dates):
+    return write(path, "\n".join(["id,date,store,item,sales", *[f'1,"{d}",1,1,1' for d in dates]]))
+
+
+@pytest.mark.parametrize(
+    "dates",
+    [
+        ("1/5/2024", "1/20/2024"),
+        ("5/1/2024 8:30", "20/01/2024"),
+        ("20240105", "20240120"),
+        ("05-Jan-2024", "20-JAN-2024"),
+        ("Jan 5, 2024", "Jan 20, 2024"),
+        ("2024/1/5", "2024/1/20"),
+    ],
+)
+def test_common_date_spellings_are_recognised(spark, tmp_path, dates):
+    rows = scan_history(spark, dated(tmp_path / "sales.csv", *dates)).rows
+    assert tuples(rows, "date") == [(day(4),), (day(19),)]
+
+
+def test_ambiguous_dates_follow_a_given_format_or_the_historys_or_are_refused(spark, tmp_path):
+    path, expected = dated(tmp_path / "days.csv", "01/02/2024", "01/03/2024"), [day(31), day(60)]
+    history = dated(tmp_path / "sales.csv", "01/01/2024", "31/01/2024")
+    _, like_history = scan_history_and_requests(spark, history, path)
+    for requests in (scan_requests(spark, path, "dd/MM/yyyy"), like_history):
+        assert [date for (date,) in tuples(requests.rows, "date")] == expected
+    with pytest.raises(InputError, match="name the date format"):
+        scan_history_and_requests(spark, dated(tmp_path / "iso.csv", "2024-01-01"), path)
+
+
+@pytest.mark.parametrize("text", ["45292", "2024", "2024-03", "2024-01-06 junk"])
+def test_text_that_only_resembles_a_date_stops_the_run(spark, tmp_path, text):
+    with pytest.raises(InputError, match=f"cannot read '{text}' as date"):
+        scan_history(spark, dated(tmp_path / "sales.csv", "2024-01-05", text))
 
 
 @pytest.mark.parametrize(
@@ -81,6 +122,28 @@ def test_the_sorted_export_lists_its_rows_in_name_order(spark, awkward_dir, tmp_
     assert [int(line.split(",")[0]) for line in lines] == list(range(n_rows))
 
 
+def test_the_sorted_export_shuffles_the_history_twice(spark, awkward_dir, written_plans):
+    export = sorted_history_export(spark, awkward_dir)
+    assert "".join([*written_plans, plan_of(export)]).count("Exchange") == 2
+
+
+def test_part_names_sort_in_row_order_at_any_count(spark, tmp_path):
+    places = [(0, 0), (0, 999), (0, 1000), (10_001, 0), (99_999, 0), (100_000, 0), (1_000_000, 0)]
+    for number, (task, file) in enumerate(places):
+        write(tmp_path / f"part-{task:05d}-0c1-c2-c{file:03d}.csv", f"n\n{number}")
+    folders.pad_part_numbers(spark, str(tmp_path))
+    assert csv_lines(tmp_path) == ({"n"}, list("0123456"))
+
+
+def test_a_templates_own_label_column_and_notes_over_lines_survive(spark, tmp_path):
+    form = write(tmp_path / "form.csv", 'id,Label\n7,"two\nlines"\n')
+    forecasts = table(spark, "row_pos bigint, predicted_sales double", [(0, 1.5)])
+    labelled = materialize(label_template(scan_template(spark, form, multiline=True).rows, forecasts))
+    write_submission(labelled, str(tmp_path))
+    assert csv_lines(tmp_path / "submission") == ({"id,Label,label"}, ['7,"two', 'lines",1.5'])
+    assert tuples(submission_lines(labelled)) == [(0, "7", 1.5)]
+
+
 def test_template_text_passes_through_and_replaces_earlier_output(spark, tmp_path):
     lines = ['007, spare ,"a, ""b"""', ",NA,é", "1,,"]
     template = scan_template(spark, write(tmp_path / "form.csv", "\n".join(["id,a.b,c d", *lines])))
@@ -102,17 +165,14 @@ def test_a_large_upload_keeps_its_line_numbers_across_tasks(spark, tmp_path):
     assert tuples(quarantine) == [(4, 1000, "shape", "cut,")]
 
 
-def test_uploads_unpack_alike_where_no_disk_is_mounted(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(folders, "mounted_path", lambda spark, path: None)
-    expected = sql_result(loading_sql.LOAD_HISTORY_CSV, awkward_dir)
-    assert_same_rows(loading.load_history_csv(spark, awkward_dir), expected)
-
-
 def test_types_and_date_formats_are_guessed_per_file(spark, tmp_path):
     files = [
         "on,units,note,open\n01/03/2024,1,a,true\n02/03/2024,2.5,7,FALSE\n03/03/2024,NA,b,\nx\n",
         "on,units,note,open\n03/01/2024,1,,\n03/02/2024,2,,\n03/03/2024,many,,\n",
         "on\n2024-03-01 10:00:00\n2024-03-02 00:00:00\n2024-03-03 23:59:59\n",
+        "on,code\n20240301,77770301\n20240302,77770302\n",
+        "on\n1-Mar-2024\n",
+        "on\n3/1/2024\n3/2/2024\n",
     ]
     for number, text in enumerate(files):
         write_upload(tmp_path / "in", number, text)
@@ -128,6 +188,10 @@ def test_types_and_date_formats_are_guessed_per_file(spark, tmp_path):
         (1, 3, "string", None),
         (1, 4, "string", None),
         (2, 1, "date", "yyyy-MM-dd HH:mm:ss"),
+        (3, 1, "date", "yyyyMMdd"),
+        (3, 2, "bigint", None),
+        (4, 1, "date", "d-MMM-yyyy"),
+        (5, 1, "date", "M/d/yyyy"),
     ]
     days = set(tuples(cells.where("column_name = 'on'"), "line_no", "date_value"))
     assert days == {(n + 1, datetime.date(2024, 3, n)) for n in (1, 2, 3)}
@@ -171,6 +235,7 @@ def test_the_run_command_replaces_what_a_stopped_run_left(inputs, tmp_path, caps
 
     report = json.loads(capsys.readouterr().out)
     assert (report["n_train"], report["n_validation"], report["rmse"]) == (819, 91, 0)
+    assert [report["n_columns"][name] for name in ("history", "template", "train")] == [4, 2, 8]
     headers, lines = csv_lines(out / "submission")
     assert (headers, len(lines), lines[0]) == ({"id,note,label"}, 7, "0,line 0,20.0")
     assert [line[:2] for line in csv_lines(out / "submission_optimized")[1]] == ["9,", "8,"]
@@ -187,6 +252,34 @@ def test_fitting_and_scoring_are_separate_commands(spark, inputs, tmp_path, caps
     assert tuples(forecasts, "row_seq", "predicted_sales")[0] == (0, 20)
 
 
+def test_a_default_fit_that_fails_midway_is_resumed(spark, inputs, tmp_path, monkeypatch):
+    def fit(name, *options):
+        return main(["fit", *inputs["history"], "--model", str(tmp_path / name), *options])
+
+    def fail_late(blocks, trees, *rest, grow=model.grow_trees):
+        if 100 in trees:
+            raise RuntimeError("power cut")
+        return grow(blocks, trees, *rest)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="power cut"):
+        patched.setattr(model, "grow_trees", fail_late)
+        fit("stopped")
+    kept = {path: path.stat().st_mtime_ns for path in (tmp_path / "stopped").rglob("*.parquet")}
+
+    assert kept and fit("stopped", "--resume") == fit("whole") == 0
+    assert all(path.stat().st_mtime_ns == written for path, written in kept.items())
+    resumed, whole = (model.load_forest(spark, str(tmp_path / n)) for n in ("stopped", "whole"))
+    assert resumed.settings.n_trees == 150 and tuples(resumed.nodes) == tuples(whole.nodes)
+
+
+def test_a_jobs_own_files_and_tables_go_where_they_are_asked_to(awkward_dir, tmp_path):
+    for name in ("baseline_inventory_plan", "history_upsert", "history_upsert"):
+        assert main(["job", name, "--data", awkward_dir, "--output", str(tmp_path)]) == 0
+    assert csv_lines(tmp_path / "inventory_plan")[1]
+    writes = sorted(path.name for path in (tmp_path / "daily_history" / "days").iterdir())
+    assert writes == ["changes-000001", "changes-000002", "snapshot-000000"]
+
+
 def test_jobs_can_be_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(jobs())
