@@ -16,7 +16,7 @@ from shelfcast.functions.normal import normal_density, normal_quantile, normal_t
 from shelfcast.functions.numeric import NOISE, excess, round_units, round_up
 from shelfcast.operators.joins import as_of, keep_latest
 from shelfcast.operators.ordering import running_totals
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, releasing_scratch
 
 
 def cost_held_stock(plan: DataFrame, counts: DataFrame) -> DataFrame:
@@ -45,6 +45,7 @@ def propose_orders(series_plan: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+@releasing_scratch
 def match_transfers(orders: DataFrame) -> DataFrame:
     """Fill the orders of `propose_orders` from other stores' stock above their reorder point.
 
@@ -91,13 +92,17 @@ def schedule_deliveries(plan: DataFrame, counts: DataFrame) -> DataFrame:
     return days.select(*DAY, "opening_stock", "delivery", "closing_stock", "order_date")
 
 
-def optimise_deliveries(plan: DataFrame, counts: DataFrame) -> DataFrame:
+def optimise_deliveries(plan: DataFrame, counts: DataFrame, today: Column) -> DataFrame:
     """Fix all deliveries ahead, in whole units, for the lowest expected cost over the horizon.
 
     This is the static-uncertainty model of Bookbinder and Tan, Management Science 34(9), 1988,
     without a cost per order. Daily errors are independent and normal with the series' `rmse`.
     What is left at the end of a day costs the holding rate; what is short costs the stockout rate
-    and is made up later. Every day must end in stock with the chance of the service level.
+    and is made up later.
+
+    No order is placed before `today`. A day is `in_reach` once such an order can have arrived, and
+    must then end in stock with the chance of the service level. Earlier days live on the stock on
+    hand, and what they lack is priced.
 
     A day's cost depends only on the supply so far and is convex in it. At service levels of one
     half or more the best supplies never fall from day to day, so together they are the exact
@@ -124,6 +129,8 @@ def optimise_deliveries(plan: DataFrame, counts: DataFrame) -> DataFrame:
     days = _expect_shortage(days, F.col("_lower") + 1)
     saving = (holding_rate + stockout_rate) * (F.col("_short_if_lower") - F.col("_short"))
     best = F.col("_lower") + (saving > holding_rate + NOISE).cast("int")
+    days = days.withColumn("in_reach", F.datediff("date", today) >= F.col("lead_time_days"))
+    best = F.when(F.col("in_reach"), best).otherwise(F.col("on_hand"))
 
     days = _expect_shortage(_deliver(days, F.max(best).over(_days_so_far())), F.col("_supply"))
     left_over = excess(F.col("_supply") + F.col("_short"), F.col("_used"))
@@ -135,6 +142,7 @@ def optimise_deliveries(plan: DataFrame, counts: DataFrame) -> DataFrame:
         "delivery",
         "closing_stock",
         "order_date",
+        "in_reach",
         "service_level",
         (1 - F.col("_risk")).alias("covered_chance"),
         holding.alias("expected_holding_cost"),

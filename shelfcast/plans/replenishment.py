@@ -56,8 +56,8 @@ def delivery_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_day_cost_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries for the whole horizon with the lowest expected cost at the service level.
 
-    Items use their own policies, and each series its error over the last 90 days. An order date
-    that has already passed marks a delivery that must be on its way or be rushed.
+    Items use their own policies, and each series its error over the last 90 days. The first
+    orders are placed on the history's last day and arrive a lead time later.
     """
     history = HISTORY.read(spark, data_dir)
     stats = series_error_stats(score_with_lag_mean(time_split(history).where("held_out")))
@@ -67,6 +67,7 @@ def multi_day_cost_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.optimise_deliveries(
         with_item_policies(forecasts, ITEM_POLICIES.read(spark, data_dir)),
         latest_counts(STOCK_COUNTS.read(spark, data_dir)),
+        today=history_end(history),
     )
 
 

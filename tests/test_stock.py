@@ -3,6 +3,7 @@
 import logging
 import math
 import random
+from collections import Counter
 from itertools import combinations_with_replacement
 from statistics import NormalDist, fmean
 
@@ -18,11 +19,14 @@ from shelfcast.operators.inventory import (
     stock_labels,
     with_policy,
 )
+from shelfcast.operators.local_models import fit_intermittent_demand
 from shelfcast.operators.newsvendor import cheapest_stock
-from shelfcast.operators.replenishment import cost_held_stock, optimise_deliveries
+from shelfcast.operators.profiling import classify_demand
+from shelfcast.operators.replenishment import cost_held_stock, match_transfers, optimise_deliveries
 from shelfcast.plans.replenishment import multi_day_cost_optimum
 from shelfcast.settings import ForestSettings, RunSettings, StockPolicy
-from tests.support import day, table, tuples
+from tests.awkward import N_DAYS
+from tests.support import day, history_of, series, table, tuples
 
 DAYS = "store bigint, item bigint, date date"
 
@@ -129,14 +133,19 @@ def test_the_cheapest_stock_is_that_found_by_trying_all(spark):
 
 @pytest.mark.parametrize(
     ("policy", "on_hand"),
-    [(StockPolicy(), 0.0), (StockPolicy(service_level=0.6, stockout_rate=9.0), 7.5)],
+    [
+        (StockPolicy(lead_time_days=1), 0.0),
+        (StockPolicy(lead_time_days=1, service_level=0.6, stockout_rate=9.0), 7.5),
+        (StockPolicy(lead_time_days=3), 1.0),
+    ],
 )
 def test_no_other_deliveries_cost_less_over_the_horizon(spark, policy, on_hand):
     forecasts, rmse = [2.3, 0.0, 4.1, 1.0], 1.2
 
     def cost_of_day(number, supply):
         demand = NormalDist(sum(forecasts[: number + 1]), rmse * math.sqrt(number + 1))
-        if demand.cdf(supply) < policy.service_level:
+        in_reach = number + 1 >= policy.lead_time_days
+        if demand.cdf(supply) < policy.service_level if in_reach else supply > on_hand:
             return math.inf
         margin = supply - demand.mean
         short = demand.variance * demand.pdf(supply) - margin * (1 - demand.cdf(supply))
@@ -150,7 +159,7 @@ def test_no_other_deliveries_cost_less_over_the_horizon(spark, policy, on_hand):
     plan = with_policy(table(spark, f"{DAYS}, predicted_sales double, rmse double", days), policy)
     counted = [(1, 1, day(0), on_hand), (1, 1, day(2), 50.0)]
     counts = table(spark, f"{DAYS}, on_hand double", counted)
-    found = optimise_deliveries(plan, counts).collect()
+    found = optimise_deliveries(plan, counts, today=F.lit(day(-1))).collect()
     assert sum(row.total_expected_cost for row in found) == pytest.approx(lowest, abs=1e-4)
 
 
@@ -159,8 +168,57 @@ def test_optimal_deliveries_are_whole_add_up_and_keep_the_service_level(spark, a
     assert len(plan) > 0 and not plan.drop(columns="order_date").isna().any(axis=None)
     assert (plan.delivery >= 0).all() and (plan.delivery % 1 == 0).all()
     assert (plan.order_date.notna() == (plan.delivery > 0)).all()
-    assert (plan.covered_chance >= plan.service_level - 1e-6).all()
+    assert (plan.covered_chance >= plan.service_level - 1e-6)[plan.in_reach].all()
+    assert plan.order_date.dropna().min() >= day(N_DAYS - 1)
+    assert plan.expected_stockout_cost[~plan.in_reach].max() > 1
     used = plan.opening_stock + plan.delivery - plan.closing_stock
     assert list(used) == pytest.approx(list(plan.predicted_sales.clip(lower=0)), abs=1e-5)
     carried = plan.groupby(["store", "item"]).closing_stock.shift().dropna()
     assert list(plan.opening_stock[carried.index]) == pytest.approx(list(carried))
+
+
+def transfers_between(spark, stores):
+    """`stores` holds each one's item, stock on hand and reorder point."""
+    rows = [(n, *store, float(max(math.ceil(store[2] - store[1]), 0))) for n, store in enumerate(stores)]
+    schema = "store bigint, item bigint, on_hand double, reorder_point double, order_units double"
+    return tuples(match_transfers(table(spark, schema, rows)))
+
+
+def test_the_largest_surplus_fills_the_largest_order_first(spark):
+    stores = [(1, 15.5, 10.0), (1, 13.0, 10.0), (1, 4.0, 10.0), (1, 6.0, 10.0), (2, 0.0, 9.0)]
+    assert transfers_between(spark, stores) == [(1, 0, 2, 5), (1, 1, 2, 1), (1, 1, 3, 2)]
+
+
+def test_no_store_gives_more_than_its_surplus_or_takes_more_than_its_order(spark):
+    dice = random.Random(1)
+    stores = [(dice.randrange(4), float(dice.randint(0, 20)), 10.0) for _ in range(80)]
+    given, taken, moved = Counter(), Counter(), Counter()
+    for item, giver, taker, units in transfers_between(spark, stores):
+        given[giver] += units
+        taken[taker] += units
+        moved[item] += units
+    assert all(units <= stores[store][1] - 10 for store, units in given.items())
+    assert all(units <= 10 - stores[store][1] for store, units in taken.items())
+    for item in range(4):
+        gaps = [on_hand - 10 for own, on_hand, _ in stores if own == item]
+        assert moved[item] == min(sum(max(sign * gap, 0) for gap in gaps) for sign in (1, -1))
+
+
+def test_each_demand_pattern_by_hand(spark):
+    cases = {
+        "smooth": [4.0, 5.0, 6.0, 5.0],
+        "erratic": [1.0, 1.0, 1.0, 20.0],
+        "intermittent": [0.0, 5.0, 0.0, 5.0],
+        "lumpy": [0.0, 1.0, 0.0, 20.0],
+        "dormant": [0.0, -1.0, 0.0, 0.0],
+    }
+    lines = [line for item, sales in enumerate(cases.values()) for line in series(1, item, sales)]
+    patterns = classify_demand(history_of(spark, lines))
+    assert tuples(patterns, "item", "pattern") == list(enumerate(cases))
+
+
+def test_an_intermittent_forecast_by_hand(spark):
+    fitted = fit_intermittent_demand(history_of(spark, series(1, 1, [0.0, 4.0, 0.0, 0.0, 6.0, 0.0])))
+    size, interval = 0.9 * 4 + 0.1 * 6, 0.9 * 2 + 0.1 * 3
+    expected = (2, size, interval, 0.95 * size / interval)
+    assert tuples(fitted.drop("store", "item")) == [pytest.approx(expected)]
