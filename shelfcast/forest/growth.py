@@ -66,7 +66,12 @@ class Budget:
         return max(1, min(self.task_rows, n_rows // 2))
 
     def small_nodes(self, n_rows: int, n_partitions: int, max_depth: int) -> np.ndarray:
-        """For each depth, the most rows at which a node is cheaper to move than to measure."""
+        """For each depth, the most rows at which a node is cheaper to move than to measure.
+
+        A set of up to `task_rows` rows is moved early, as the passes' fixed costs outweigh its bytes.
+        """
+        if n_rows <= self.task_rows:
+            return np.full(max_depth + 1, self.bundle_rows(n_rows))
         splits_below = (1 << np.arange(max_depth, -1, -1)) - 1
         return np.clip(_ROWS_PER_REPORT * n_partitions * splits_below, 1, self.bundle_rows(n_rows))
 
