@@ -42,13 +42,11 @@ def utf8(text: Column | str = "text") -> Column:
     return or_empty(text).cast("binary").alias("text")
 
 
-def portions(
-    batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES
-) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Runs of rows that hold about `size` bytes of text, or one longer text, with those texts."""
+def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Runs of rows that hold about `PORTION_BYTES` of text, or one longer text, with the texts."""
     for batch in batches:
         weights = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 256
-        starts = np.flatnonzero(np.diff(np.cumsum(weights) // size, prepend=-1))
+        starts = np.flatnonzero(np.diff(np.cumsum(weights) // PORTION_BYTES, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             rows = batch[start:end]
             yield rows.drop_columns("text"), rows["text"].to_pylist()
@@ -59,7 +57,6 @@ def map_texts(
     work: Callable[[list[bytes]], Mapping[str, Sequence]],
     schema: str,
     carry: Sequence[Column | str] = ("doc_id",),
-    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """The `carry` columns, followed by those that `work` makes of each portion of UTF-8 texts.
 
@@ -70,7 +67,7 @@ def map_texts(
     fields = to_arrow_schema(added)
 
     def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in portions(batches, portion_bytes):
+        for rows, texts in portions(batches):
             made = work(texts)
             rows = rows.take(made["owner"]) if "owner" in made else rows
             columns = [pa.array(made[field.name], field.type) for field in fields]
@@ -97,16 +94,29 @@ def places(counts: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """Several texts' words end to end, as hashes and last two bytes, and how many each text has."""
+    """Several texts' words end to end: their hashes, where they lie in `data`, how many per text."""
 
     hashes: np.ndarray
-    endings: np.ndarray
+    data: bytes
+    starts: np.ndarray
+    ends: np.ndarray
     counts: np.ndarray
 
+    def spelled(self, chosen: np.ndarray) -> list[str]:
+        spans = zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())
+        return [self.data[start:end].decode(errors="replace") for start, end in spans]
 
-def hash_words(texts: Sequence[bytes]) -> Words:
-    """Hash every run of non-blank characters to 64 bits, with A to Z lower-cased."""
-    data = b" ".join([b"", *texts, b" " * 8]).lower()
+    def endings(self) -> np.ndarray:
+        """Each word's last two bytes, or its only one twice, as a number."""
+        codes = np.frombuffer(self.data, np.uint8)
+        last, before = codes[self.ends - 1], codes[np.maximum(self.ends - 2, self.starts)]
+        return last.astype(np.uint64) << 8 | before
+
+
+def hash_words(texts: Sequence[bytes], lower: bool = True) -> Words:
+    """Hash every run of non-blank characters to 64 bits, by default with A to Z lower-cased."""
+    data = b" ".join([b"", *texts, b" " * 8])
+    data = data.lower() if lower else data
     codes = np.frombuffer(data, np.uint8)
     in_word = (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
@@ -122,10 +132,9 @@ def hash_words(texts: Sequence[bytes]) -> Words:
     np.add.at(hashes, word, scramble(scramble(rest) + offset.astype(np.uint64) * SPREAD))
     hashes += lengths.astype(np.uint64) * SPREAD
 
-    n_last = np.minimum(lengths, 2)
-    endings = eights[starts + lengths - n_last] & _LOW_BYTES[n_last]
     text_ends = np.cumsum([len(text) + 1 for text in texts])
-    return Words(hashes, endings, np.diff(np.searchsorted(starts, text_ends), prepend=0))
+    counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
+    return Words(hashes, data, starts, edges[1::2], counts)
 
 
 def tally(arrays: Iterable[np.ndarray], at_least: int = 1) -> Iterator[pa.RecordBatch]:

@@ -110,7 +110,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
 def _word_ids(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words = hash_words(texts)
-    return (words.hashes << 8 | words.endings * SPREAD >> 56).view(np.int64), words.counts
+    return (words.hashes << 8 | words.endings() * SPREAD >> 56).view(np.int64), words.counts
 
 
 def _count_words(texts: DataFrame) -> DataFrame:

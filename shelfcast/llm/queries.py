@@ -119,9 +119,8 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = cut_into_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(digested, SEQUENCE_TOKENS)
+    pieces = cut_into_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS, with_ids=False)
+    return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

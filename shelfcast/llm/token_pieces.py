@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+import os
+import zlib
 from functools import partial
 from itertools import chain
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from shelfcast.llm.batches import map_texts, owners, places, ship
-from shelfcast.llm.word_memo import MEMO_PORTION_BYTES, WordMemo
+from shelfcast.llm.word_memo import Runs, WordMemo
 
 _WORDS_PER_CALL = 256
+_MARKER = "~"
 _BLANKS_PROBE = "  It's one\ttext,  with\r\n\n3 kinds\x0bof\x0cblänk ́. "
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096, with_ids: bool = True
 ) -> DataFrame:
-    """Rows `doc_id, piece, start, length, ids`, with the ids as little-endian 32-bit numbers.
+    """Rows `doc_id, piece, start, length, ids_crc32` and, unless only a layout is wanted, `ids`.
 
+    The ids are little-endian 32-bit numbers, and the checksum is that of their bytes.
     A document is its tokens, with none added by the tokenizer, and then `end_id`. Only one longer
     than `capacity` is cut, into full pieces and a rest. A null or empty text is `end_id` alone.
     `tokenizer_file` is a JSON file of the `tokenizers` library that this process can open.
@@ -30,7 +33,7 @@ def cut_into_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if _ignores_blanks(tokenizer):
-        encode = partial(_word_by_word, WordMemo(partial(_encode_words, tokenizer)))
+        encode = WordMemo(partial(_encode_words, tokenizer))
     else:
         encode = partial(_text_by_text, tokenizer)
     encode = ship(docs.sparkSession, encode)
@@ -41,43 +44,54 @@ def cut_into_pieces(
         n_pieces = counts // capacity + 1
         owner, piece = owners(n_pieces), places(n_pieces)
         lengths = np.minimum(counts[owner] + 1 - piece * capacity, capacity)
+        parts = np.split(ids, np.cumsum(lengths)[:-1])
         return {
             "owner": owner,
             "piece": piece,
             "start": piece * capacity,
             "length": lengths,
-            "ids": [part.tobytes() for part in np.split(ids, np.cumsum(lengths)[:-1])],
+            "ids_crc32": list(map(zlib.crc32, parts)),
+            "ids": (part.tobytes() for part in parts),
         }
 
-    schema = "piece int, start bigint, length bigint, ids binary"
-    return map_texts(docs, cut, schema, portion_bytes=MEMO_PORTION_BYTES)
+    schema = "piece int, start bigint, length bigint, ids_crc32 bigint"
+    return map_texts(docs, cut, f"{schema}, ids binary" if with_ids else schema)
 
 
 def _ignores_blanks(tokenizer: Tokenizer) -> bool:
     """Whether blanks only part words, so that a word's ids do not depend on its neighbours."""
     phrases = [t for t in tokenizer.get_added_tokens_decoder().values() if " " in t.content]
-    by_word = _encode_words(tokenizer, _BLANKS_PROBE.split()).values.to_pylist()
-    return not phrases and by_word == tokenizer.encode(_BLANKS_PROBE, add_special_tokens=False).ids
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    by_word = encode(_BLANKS_PROBE.split(), is_pretokenized=True)
+    return not phrases and by_word.ids == encode(_BLANKS_PROBE).ids
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
-    ids, counts = [], [np.zeros(1, np.int64)]
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL]
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids += encoded.ids
-        counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-    offsets = np.cumsum(np.concatenate(counts), dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.uint32()))
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Runs:
+    # A task has one core, so the library's own threads would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    starts = range(0, len(words) + 1, _WORDS_PER_CALL)
+    ids, counts = zip(*[_encode_some(tokenizer, words[n : n + _WORDS_PER_CALL]) for n in starts])
+    return Runs(np.concatenate(ids), np.concatenate(counts))
 
 
-def _word_by_word(memo: WordMemo, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    by_text = memo(texts)
-    by_word = by_text.values
-    borders = by_word.offsets.to_numpy()[by_text.offsets.to_numpy()]
-    return by_word.values.to_numpy(), np.diff(borders).astype(np.int64)
+def _encode_some(tokenizer: Tokenizer, words: list[str]) -> Runs:
+    """The words' ids end to end, and how many each has.
 
-
-def _text_by_text(tokenizer: Tokenizer, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    ids = [tokenizer.encode(t.decode(errors="replace"), add_special_tokens=False).ids for t in texts]
-    return np.fromiter(chain.from_iterable(ids), np.uint32), np.array(list(map(len, ids)))
+    One text with a marker after each word is far quicker to encode than the words one by one, and
+    serves unless a word yields the marker's id too.
+    """
+    texts = [_MARKER, f" {_MARKER} ".join([*words, ""])]
+    marker, marked = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    ids = np.array(marked.ids, np.uint32)
+    ends = np.flatnonzero(np.isin(ids, marker.ids))
+    if len(marker.ids) == 1 and len(ends) == len(words):
+        return Runs(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+    encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+    return Runs(np.array(encoded.ids, np.uint32), counts)
+
+
+def _text_by_text(tokenizer: Tokenizer, texts: list[bytes]) -> Runs:
+    spelled = (text.decode(errors="replace") for text in texts)
+    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in spelled]
+    return Runs(np.fromiter(chain.from_iterable(ids), np.uint32), np.array(list(map(len, ids))))

@@ -16,18 +16,17 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import chain, count, pairwise
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import map_texts, owners, ship
 from shelfcast.llm.gathering import labelled_sample
 from shelfcast.llm.string_kernel import BUCKET_BITS, KernelMachine, SubsequenceKernel, fit_machine
-from shelfcast.llm.word_memo import MEMO_PORTION_BYTES, WordMemo
+from shelfcast.llm.word_memo import Runs, WordMemo
 from shelfcast.sources.scratch import materialize, scratch_scope
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -91,7 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         seen = _evidence(texts, memo.value)
         return {"score": _logistic(seen @ curve), "margin": seen[:, 0]}
 
-    return map_texts(docs, score, "score double, margin double", portion_bytes=MEMO_PORTION_BYTES)
+    return map_texts(docs, score, "score double, margin double")
 
 
 class _Sentences(NamedTuple):
@@ -128,7 +127,9 @@ def _fit(
     blamed = _toxic_sentences(sentences, in_toxic_text, suspicion)
     machine = _fit_on_sentences(sentences, blamed, n_clean, suspicion, n_landmarks, kernel)
 
-    curve = _fit_curve(_evidence(texts, _memo(machine)), toxic)
+    memo = _memo(machine)
+    evidence = [_evidence(texts[n : n + 100], memo) for n in range(0, len(texts), 100)]
+    curve = _fit_curve(np.vstack(evidence), toxic)
     # The sample need not have the corpus's share of toxic texts.
     curve[-1] += prior - _log_odds(toxic.mean())
     return ToxicityModel(machine, curve)
@@ -238,25 +239,22 @@ def _closed_up(text: bytes) -> bytes:
 
 
 def _memo(machine: KernelMachine) -> WordMemo:
-    def worst_margins(words: list[str]) -> pa.Array:
+    def margins(words: list[str]) -> Runs:
         forms = list(map(_forms, words))
-        margins = machine.margins(list(chain.from_iterable(forms)))
         counts = np.array(list(map(len, forms)), np.int64)
-        return pa.array(np.maximum.reduceat(margins, np.cumsum(counts) - counts))
+        return Runs(machine.margins(list(chain.from_iterable(forms))), counts)
 
-    return WordMemo(worst_margins)
+    return WordMemo(margins)
 
 
 def _evidence(texts: Sequence[bytes], memo: WordMemo) -> np.ndarray:
     """Per text: the margins of its worst distinct words, none below -1, its log length, and 1."""
-    by_text = memo(list(map(_closed_up, texts)))
-    margins, borders = by_text.values.to_numpy(), by_text.offsets.to_numpy()
+    margins, counts = memo(list(map(_closed_up, texts)))
     worst = np.full((len(texts), _N_WORST), -1.0)
-    for row, (start, end) in zip(worst, pairwise(borders)):
-        own = margins[start:end]
+    for row, own in zip(worst, np.split(margins, np.cumsum(counts))):
         highest = sorted(set(own[own > -1].tolist()), reverse=True)[:_N_WORST]
         row[: len(highest)] = highest
-    return np.column_stack([worst, np.log10(np.diff(borders) + 100), np.ones(len(texts))])
+    return np.column_stack([worst, np.log10(counts + 100), np.ones(len(texts))])
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:

@@ -3,40 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import numpy as np
 
-# Each call indexes the remembered words anew, which only pays off for this much text.
-MEMO_PORTION_BYTES = 6 << 20
+from shelfcast.llm.batches import hash_words
+
+
+class Runs(NamedTuple):
+    """Runs of values laid end to end, and the length of each."""
+
+    values: np.ndarray
+    counts: np.ndarray
 
 
 class WordMemo:
-    """Applies `compute` to blank-separated words, once for each that it has not met before.
+    """Applies `compute`, which gives a run of values per word, only to words not met lately.
 
-    Shipped in a broadcast, a memo outlives its task and serves the worker's next one. Beyond
-    `max_bytes` it keeps only the words that it met first, among which the frequent ones are.
+    Words are known by their 64-bit hashes. Each has one of `2 ** slot_bits` slots until another
+    word takes it, and beyond four values a slot all is forgotten, so memory has a bound. Shipped
+    in a broadcast, a memo outlives its task and serves the worker's next one.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 64 << 20) -> None:
-        self.compute, self.max_bytes = compute, max_bytes
-        self.words, self.values = pa.array([], pa.binary()), compute([])
-
-    def __call__(self, texts: Sequence[bytes]) -> pa.ListArray:
-        """The values of each text's words. An empty text or an outer blank gives an empty word."""
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        words = split.values.view(pa.binary())
-        places = pc.index_in(words, self.words)
-        unknown = places.is_null()
-        new = words.filter(unknown).dictionary_encode()
-        new_places = pc.add(new.indices, pa.scalar(len(self.words), pa.int32()))
-        places = pc.replace_with_mask(places, unknown, new_places)
-
-        spelled = [word.decode(errors="replace") for word in new.dictionary.to_pylist()]
-        self.values = pa.concat_arrays([self.values, self.compute(spelled)])
-        self.words = pa.concat_arrays([self.words, new.dictionary])
-        values = self.values.take(places)
-        while self.words.nbytes + self.values.nbytes > self.max_bytes:
-            half = len(self.words) // 2
-            self.words, self.values = self.words[:half], self.values[:half]
-        return pa.ListArray.from_arrays(split.offsets, values)
+    def __init__(self, compute: Callable[[list[str]], Runs], slot_bits: int = 22) -> None:
+        self.compute, self.slot_bits = compute, slot_bits
+        self.hashes = self.spans = self.pool = None
+
+    def __call__(self, texts: Sequence[bytes]) -> Runs:
+        """For each text, the values of all its blank-separated words."""
+        if self.pool is None or len(self.pool) > 16 << self.slot_bits:
+            self.hashes = np.zeros(1 << self.slot_bits, np.uint64)
+            self.spans, self.pool = np.zeros((1 << self.slot_bits, 2), np.int32), bytearray()
+        words = hash_words(texts, lower=False)
+        slots = (words.hashes >> (64 - self.slot_bits)).view(np.int64)
+        spans = self.spans.take(slots, axis=0)
+
+        unknown = np.flatnonzero(self.hashes[slots] != words.hashes)
+        _, first, same = np.unique(words.hashes[unknown], return_index=True, return_inverse=True)
+        new = unknown[first]
+        values, counts = self.compute(words.spelled(new))
+        starts = len(self.pool) // values.itemsize + np.cumsum(counts) - counts
+        spans[unknown] = np.column_stack([starts, counts])[same]
+        self.pool += values.tobytes()
+        self.hashes[slots[new]] = words.hashes[new]
+        housed = new[self.hashes[slots[new]] == words.hashes[new]]
+        self.spans[slots[housed]] = spans[housed]
+
+        starts, counts = spans.T
+        borders = np.concatenate([[0], np.cumsum(counts)])
+        in_pool = np.repeat(starts - borders[:-1], counts) + np.arange(borders[-1])
+        per_text = np.diff(borders[np.cumsum(words.counts)], prepend=0)
+        return Runs(np.frombuffer(self.pool, values.dtype)[in_pool], per_text)

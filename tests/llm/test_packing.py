@@ -1,10 +1,10 @@
 import os
+import zlib
 from collections import Counter
 from functools import cache
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from shelfcast.llm.bin_plan import best_fit, plan_bins
 from shelfcast.llm.packing import assemble_sequences, pack_pieces
 from shelfcast.llm.token_pieces import cut_into_pieces
-from shelfcast.llm.word_memo import WordMemo
+from shelfcast.llm.word_memo import Runs, WordMemo
 from tests.llm.corpora import documents, in_order, odd_rows, prose, with_clashing_columns
 from tests.support import table, tuples
 
@@ -69,7 +69,7 @@ def test_best_fit_on_counts_equals_best_fit_item_by_item(items):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_hold_every_token_of_every_document(spark, name):
-    tricky = "It's <|endoftext|>x <|ENDOFTEXT|> e\u0301 \u0301 ΣΑΣ 12 a\x1cb\x85c\u2003d  ''s "
+    tricky = "It's <|endoftext|>x <|ENDOFTEXT|> e\u0301 \u0301 ΣΑΣ 12 a\x1cb\x85c\u2003d  ''s ~ x~ "
     rows = [(n, prose(n, n % 45)) for n in range(150)] + [(200, tricky), (201, "a " * 63)]
     rows += odd_rows()
     docs = with_clashing_columns(documents(spark, rows), "length", "piece")
@@ -79,6 +79,7 @@ def test_sequences_hold_every_token_of_every_document(spark, name):
 
     def stored(row):
         ids = np.frombuffer(sequences[row.sequence_id], "<u4")[row.offset :][: row.length]
+        assert zlib.crc32(ids) == row.ids_crc32
         return row.doc_id, row.piece, row.start, ids.tolist()
 
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(name)), []
@@ -104,9 +105,13 @@ def test_pieces_that_fit_no_sequence_are_refused(spark, length):
         pack_pieces(table(spark, PIECES, [(1, 0, length)]), capacity=64)
 
 
-def test_a_full_memo_still_gives_the_right_values():
-    memo = WordMemo(lambda words: pa.array(map(len, words), pa.int64()), max_bytes=500)
-    for seed in range(4):
-        text = prose(seed, 200)
-        assert memo([text.encode()]).to_pylist() == [list(map(len, text.split()))]
-        assert 0 < len(memo.words) < 50
+def test_a_crowded_memo_still_gives_the_right_values():
+    def letters(words):
+        codes = np.array(list(map(ord, "".join(words))), np.uint32)
+        return Runs(codes, np.array(list(map(len, words)), np.int64))
+
+    memo = WordMemo(letters, slot_bits=7)
+    for seed in range(8):
+        texts = [prose(seed, 60), "", prose(seed, 9).upper()]
+        found, expected = memo([t.encode() for t in texts]), letters([t.replace(" ", "") for t in texts])
+        assert all(map(np.array_equal, found, expected))
