@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import zlib
-from functools import partial
-from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from shelfcast.llm.batches import map_texts, owners, places, ship
-from shelfcast.llm.word_memo import Runs, WordMemo
-
-_WORDS_PER_CALL = 256
-_MARKER = "~"
-_BLANKS_PROBE = "  It's one\ttext,  with\r\n\n3 kinds\x0bof\x0cblänk ́. "
+from shelfcast.llm.word_ids import text_encoder
 
 
 def cut_into_pieces(
@@ -32,11 +25,7 @@ def cut_into_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if _ignores_blanks(tokenizer):
-        encode = WordMemo(partial(_encode_words, tokenizer))
-    else:
-        encode = partial(_text_by_text, tokenizer)
-    encode = ship(docs.sparkSession, encode)
+    encode = ship(docs.sparkSession, text_encoder(tokenizer))
 
     def cut(texts: list[bytes]) -> dict:
         ids, counts = encode.value(texts)
@@ -56,42 +45,3 @@ def cut_into_pieces(
 
     schema = "piece int, start bigint, length bigint, ids_crc32 bigint"
     return map_texts(docs, cut, f"{schema}, ids binary" if with_ids else schema)
-
-
-def _ignores_blanks(tokenizer: Tokenizer) -> bool:
-    """Whether blanks only part words, so that a word's ids do not depend on its neighbours."""
-    phrases = [t for t in tokenizer.get_added_tokens_decoder().values() if " " in t.content]
-    encode = partial(tokenizer.encode, add_special_tokens=False)
-    by_word = encode(_BLANKS_PROBE.split(), is_pretokenized=True)
-    return not phrases and by_word.ids == encode(_BLANKS_PROBE).ids
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Runs:
-    # A task has one core, so the library's own threads would only get in each other's way.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    starts = range(0, len(words) + 1, _WORDS_PER_CALL)
-    ids, counts = zip(*[_encode_some(tokenizer, words[n : n + _WORDS_PER_CALL]) for n in starts])
-    return Runs(np.concatenate(ids), np.concatenate(counts))
-
-
-def _encode_some(tokenizer: Tokenizer, words: list[str]) -> Runs:
-    """The words' ids end to end, and how many each has.
-
-    One text with a marker after each word is far quicker to encode than the words one by one, and
-    serves unless a word yields the marker's id too.
-    """
-    texts = [_MARKER, f" {_MARKER} ".join([*words, ""])]
-    marker, marked = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    ids = np.array(marked.ids, np.uint32)
-    ends = np.flatnonzero(np.isin(ids, marker.ids))
-    if len(marker.ids) == 1 and len(ends) == len(words):
-        return Runs(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
-    encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-    return Runs(np.array(encoded.ids, np.uint32), counts)
-
-
-def _text_by_text(tokenizer: Tokenizer, texts: list[bytes]) -> Runs:
-    spelled = (text.decode(errors="replace") for text in texts)
-    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in spelled]
-    return Runs(np.fromiter(chain.from_iterable(ids), np.uint32), np.array(list(map(len, ids))))

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import Counter
 from functools import cache
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 from shelfcast.llm.bin_plan import best_fit, plan_bins
 from shelfcast.llm.packing import assemble_sequences, pack_pieces
 from shelfcast.llm.token_pieces import cut_into_pieces
+from shelfcast.llm.word_ids import text_encoder
 from shelfcast.llm.word_memo import Runs, WordMemo
 from tests.llm.corpora import documents, in_order, odd_rows, prose, with_clashing_columns
 from tests.support import table, tuples
@@ -95,6 +97,15 @@ def test_sequences_hold_every_token_of_every_document(spark, name):
     assert len(sequences) <= 1.01 * n_tokens / 64
 
 
+def test_word_by_word_ids_equal_the_tokenizers_own():
+    tokenizer, dice = Tokenizer.from_file(tokenizer_file()), random.Random(1)
+    parts = [*"aAJsStx1.,.,'~é\u030cİΣ中  \n\x1c\xa0", "ll", "The", "</w>", "<|endoftext|>", "<|ENDofTEXT|>"]
+    texts = ["".join(dice.choices(parts, k=dice.randrange(14))) for _ in range(20_000)]
+    ids, counts = text_encoder(tokenizer)([text.encode() for text in texts])
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_no_documents_give_no_sequences(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_file(), end_id=1)).isEmpty()
 
