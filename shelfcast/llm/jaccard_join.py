@@ -28,6 +28,7 @@ from shelfcast.llm.gathering import most_frequent
 from shelfcast.llm.shingles import Similarity, signature
 from shelfcast.llm.text import boxed, row_key
 from shelfcast.llm.tiles import connect_groups, size_band
+from shelfcast.operators.joins import sift
 from shelfcast.sources.scratch import materialize, releasing_scratch
 
 _PRINT = ["print_high", "print_low"]
@@ -88,8 +89,8 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     classes = near_copy_classes(docs, similarity)
     verdicts = classes.groupBy("key", "is_representative").count()
     surplus = materialize(verdicts.where(~F.col("is_representative") | (F.col("count") > 1)))
-    rows = boxed(docs, row_key())
-    kept = rows.join(surplus, "key", "anti")
+    rows, unaffected = sift(boxed(docs, row_key()), surplus, ["key"])
+    kept = rows.join(surplus, "key", "anti").unionByName(unaffected)
     repeated = surplus.where("is_representative")
     if not repeated.isEmpty():
         kept = kept.union(rows.join(repeated, "key", "semi").dropDuplicates(["key"]))
@@ -120,7 +121,9 @@ def _shingles_of(docs: DataFrame, keys: DataFrame, similarity: Similarity) -> Da
             "shingles": [shingles.tobytes() for shingles in sets],
         }
 
-    wanted = docs.select(row_key(), "text").join(materialize(keys), "key", "semi")
+    keys = materialize(keys)
+    likely, _ = sift(docs.select(row_key(), "text"), keys, ["key"])
+    wanted = likely.join(keys, "key", "semi")
     schema = "size bigint, signature binary, shingles binary"
     return map_texts(wanted.dropDuplicates(["key"]), spell_out, schema, carry=["key"])
 

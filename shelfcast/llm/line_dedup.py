@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.text import BLANKS, WORD, ascii_lower, boxed, evaluated_once, or_empty, row_key
+from shelfcast.operators.joins import sift
 from shelfcast.sources.scratch import materialize, releasing_scratch
 
 _HASH = ["hash_high", "hash_low"]
@@ -69,9 +70,11 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     unpacked = F.transform(
         blocks, lambda block: F.coalesce(F.try_element_at("keep", block), F.lit(_KEEP_ALL))
     )
+    # Only texts that may lose a line are shuffled to their bitmaps.
+    likely, untouched = sift(boxed(docs, row_key()), bitmaps, ["key"])
     marked = evaluated_once(
-        boxed(docs, row_key())
-        .join(bitmaps, "key", "left")
+        likely.join(bitmaps, "key", "left")
+        .unionByName(untouched, allowMissingColumns=True)
         .select("row", "keep", lines.alias("lines"))
         .select("row", "lines", unpacked.alias("bits"))
     )
