@@ -26,7 +26,7 @@ from shelfcast.llm.batches import map_texts, owners, places, portions, ship, tal
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.gathering import most_frequent
 from shelfcast.llm.shingles import Similarity, signature
-from shelfcast.llm.text import boxed, row_key
+from shelfcast.llm.text import boxed, join_by_key, row_key
 from shelfcast.llm.tiles import connect_groups, size_band
 from shelfcast.operators.joins import sift
 from shelfcast.sources.scratch import materialize, releasing_scratch
@@ -90,7 +90,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     verdicts = classes.groupBy("key", "is_representative").count()
     surplus = materialize(verdicts.where(~F.col("is_representative") | (F.col("count") > 1)))
     rows, unaffected = sift(boxed(docs, row_key()), surplus, ["key"])
-    kept = rows.join(surplus, "key", "anti").unionByName(unaffected)
+    kept = join_by_key(rows, surplus, "anti").unionByName(unaffected)
     repeated = surplus.where("is_representative")
     if not repeated.isEmpty():
         kept = kept.union(rows.join(repeated, "key", "semi").dropDuplicates(["key"]))

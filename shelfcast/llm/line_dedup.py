@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text import BLANKS, WORD, ascii_lower, boxed, evaluated_once, or_empty, row_key
+from shelfcast.llm.text import (
+    BLANKS,
+    WORD,
+    ascii_lower,
+    boxed,
+    evaluated_once,
+    join_by_key,
+    or_empty,
+    row_key,
+)
 from shelfcast.operators.joins import sift
 from shelfcast.sources.scratch import materialize, releasing_scratch
 
@@ -73,7 +82,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     # Only texts that may lose a line are shuffled to their bitmaps.
     likely, untouched = sift(boxed(docs, row_key()), bitmaps, ["key"])
     marked = evaluated_once(
-        likely.join(bitmaps, "key", "left")
+        join_by_key(likely, bitmaps, "left")
         .unionByName(untouched, allowMissingColumns=True)
         .select("row", "keep", lines.alias("lines"))
         .select("row", "lines", unpacked.alias("bits"))

@@ -37,6 +37,15 @@ def boxed(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *columns)
 
 
+def join_by_key(texts: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    """Join rows that hold texts to a narrow lookup with one row per `key`, alike at every size.
+
+    The lookup grows with the corpus, so it is never broadcast. Each task hashes its share of it,
+    and the texts stream past without being sorted or spilled.
+    """
+    return texts.join(lookup.hint("shuffle_hash"), "key", how)
+
+
 def evaluated_once(rows: DataFrame) -> DataFrame:
     """The same rows behind a generator, which the optimiser does not look through.
 
