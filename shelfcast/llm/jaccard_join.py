@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import map_texts, owners, places, portions, ship, tally, utf8
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.gathering import most_frequent
-from shelfcast.llm.shingles import Similarity, signature
+from shelfcast.llm.shingles import Similarity
 from shelfcast.llm.text import boxed, join_by_key, row_key
 from shelfcast.llm.tiles import connect_groups, size_band
 from shelfcast.operators.joins import sift
@@ -102,11 +102,14 @@ def _fingerprints(sets: list[np.ndarray]) -> np.ndarray:
     return np.frombuffer(digests, "<i8").reshape(-1, 2).T
 
 
+def _measures(sets: list[np.ndarray], similarity: Similarity) -> dict:
+    return {"size": list(map(len, sets)), "signature": list(map(similarity.signature, sets))}
+
+
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def profile(texts: list[bytes]) -> dict:
         sets = list(similarity.shingle_sets(texts))
-        measures = {"size": list(map(len, sets)), "signature": list(map(signature, sets))}
-        return dict(zip(_PRINT, _fingerprints(sets))) | measures
+        return dict(zip(_PRINT, _fingerprints(sets))) | _measures(sets, similarity)
 
     schema = "print_high bigint, print_low bigint, size bigint, signature binary"
     return map_texts(docs, profile, schema, carry=[row_key()])
@@ -115,11 +118,7 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _shingles_of(docs: DataFrame, keys: DataFrame, similarity: Similarity) -> DataFrame:
     def spell_out(texts: list[bytes]) -> dict:
         sets = list(similarity.shingle_sets(texts))
-        return {
-            "size": list(map(len, sets)),
-            "signature": list(map(signature, sets)),
-            "shingles": [shingles.tobytes() for shingles in sets],
-        }
+        return _measures(sets, similarity) | {"shingles": [own.tobytes() for own in sets]}
 
     keys = materialize(keys)
     likely, _ = sift(docs.select(row_key(), "text"), keys, ["key"])

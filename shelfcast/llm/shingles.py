@@ -9,6 +9,9 @@ import numpy as np
 
 from shelfcast.llm.batches import SPREAD, hash_words, scramble
 
+# In fewer bits, too many flips of short texts would cancel by chance.
+_MIN_SIGNATURE_BITS = 256
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -40,15 +43,17 @@ class Similarity:
                 own = np.sort(shingles[end - count : end - self.width + 1])
                 yield own[np.concatenate(([True], own[1:] != own[:-1]))]
 
-
-def signature(shingles: np.ndarray) -> bytes:
-    """A bitmap of two to four bits per shingle, in which every shingle flips one bit.
-
-    Two sets differ in at least as many shingles as their signatures differ in bits.
-    """
-    n_bits = max(64, 2 << len(shingles).bit_length())
-    flips = np.bincount(shingles.view(np.int64) & (n_bits - 1), minlength=n_bits)
-    return np.packbits(flips.astype(np.uint8) & 1).tobytes()
+    def signature(self, shingles: np.ndarray) -> bytes:
+        """A bitmap in which every shingle flips one bit.
+
+        Two sets differ in at least as many shingles as their signatures differ in bits. To rule a
+        pair out, a bitmap need only count past the difference that a link allows, so it has four
+        to eight bits for each shingle of that difference.
+        """
+        allowed = len(shingles) * min(100 - self.percent, self.percent) // self.percent
+        n_bits = max(_MIN_SIGNATURE_BITS, 4 << allowed.bit_length())
+        flips = np.bincount(shingles.view(np.int64) & (n_bits - 1), minlength=n_bits)
+        return np.packbits(flips.astype(np.uint8) & 1).tobytes()
 
 
 def stack_signatures(signatures: Sequence[bytes]) -> np.ndarray:

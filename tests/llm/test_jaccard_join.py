@@ -100,14 +100,27 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 hash_sets = st.sets(st.integers(0, 2**64 - 1) | st.integers(0, 300), min_size=1, max_size=200)
 
 
-@given(hash_sets, hash_sets, hash_sets)
-def test_bit_counts_never_understate_an_overlap(shared, left, right):
+@given(hash_sets, hash_sets, hash_sets, st.integers(1, 100))
+def test_bit_counts_never_understate_an_overlap(shared, left, right, percent):
     sets = [np.array(sorted(shared | own), np.uint64) for own in (left, right)]
-    bitmaps = shingles.stack_signatures([shingles.signature(own) for own in sets])
+    bitmaps = shingles.stack_signatures([Similarity(5, percent).signature(own) for own in sets])
     (bound,) = shingles.overlap_bounds(bitmaps, np.array(list(map(len, sets))), 0, np.array([1]))
     assert bound >= shingles.overlap(*sets) == len((shared | left) & (shared | right))
 
 
+@pytest.mark.parametrize("size", [60, 255, 1023, 1024, 20_000])
+def test_narrow_signatures_keep_links_and_rule_out_half_shared_texts(size):
+    similarity = Similarity(5, 80)
+    pool = np.random.default_rng(size).integers(0, 2**64, 2 * size, np.uint64)
+    sets = [pool[:size], pool[: size * 5 // 4], pool[size // 3 :][:size]]
+    signatures = [similarity.signature(own) for own in sets]
+    sizes = np.array(list(map(len, sets)))
+    bitmaps = shingles.stack_signatures(signatures)
+    bounds = shingles.overlap_bounds(bitmaps, sizes, 0, np.array([1, 2]))
+    assert similarity.links(bounds, size, sizes[1:]).tolist() == [True, False]
+    assert 8 * len(signatures[0]) <= max(256, 2 * size)
+
+
 @given(st.lists(st.text("aAb\x00é \n", max_size=40), min_size=1))
 def test_words_hash_alike_exactly_if_they_are_alike(texts):
     words = [blank_separated(ascii_lower(text)) for text in texts]
