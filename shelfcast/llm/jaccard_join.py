@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, reported as classes of near copies.
+"""An exact Jaccard self-join on word shingles, reported as classes of near copies and link counts.
 
 1. Texts with the same set of shingles collapse into one, so copies cost nothing further.
 2. Linked sets share one of their rarest shingles (prefix filtering) and a size band. That puts the
@@ -7,6 +7,7 @@
    the overlap from above (Sandes et al., "Bitmap Filter", 2020).
 4. Only sets that survive get their sorted shingles, and are intersected exactly, again in tiles.
 5. The tiles' spanning forests are merged into connected components.
+6. Where links are to be counted, the sets of each component go through tiles once more.
 
 No step samples or caps candidates. Shingles are compared by 64-bit hashes and sets by 128-bit ones.
 """
@@ -19,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import map_texts, owners, places, portions, ship, tally, utf8
@@ -27,8 +28,8 @@ from shelfcast.llm.components import connected_components
 from shelfcast.llm.gathering import most_frequent
 from shelfcast.llm.shingles import Similarity
 from shelfcast.llm.text import boxed, join_by_key, row_key
-from shelfcast.llm.tiles import connect_groups, size_band
-from shelfcast.operators.joins import sift
+from shelfcast.llm.tiles import bands_to_visit, connect_groups, count_partners
+from shelfcast.operators.joins import attach, sift
 from shelfcast.sources.scratch import materialize, releasing_scratch
 
 _PRINT = ["print_high", "print_low"]
@@ -50,18 +51,76 @@ def near_copy_classes(
     The last two arguments steer the cost and never the result: how many frequent shingles are
     broadcast so as to keep them out of prefixes, and how many sets make one side of a tile.
     """
+    rows = _memberships(docs, similarity, max_common_shingles, block_sets)
+    is_representative = (F.col("root") == F.col("key")).alias("is_representative")
+    return rows.select(*_class_columns(), "key", is_representative)
+
+
+@releasing_scratch
+def count_links(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    max_common_shingles: int = 1 << 18,
+    block_sets: int = 256,
+) -> DataFrame:
+    """For each input row: `doc_id, n_shingles, component_id` as by `near_copy_classes`, `n_links`.
+
+    `n_links` is the exact number of other rows that a row links with, copies and repeats of itself
+    included; 0 for a row without words or an id. It tells a class's core from its fringe. Copies
+    are counted and never compared, but the different sets of a class all meet, so the time for a
+    class grows with the square of their number.
+    """
+    rows = materialize(_memberships(docs, similarity, max_common_shingles, block_sets))
+    copies = [F.min("key").alias("key"), F.count("*").alias("weight")]
+    sets = materialize(rows.where(_can_link()).groupBy(*_PRINT, "size", "root").agg(*copies))
+
+    mixed_classes = sets.where("key != root").select("root").distinct()
+    varied = materialize(attach(sets, mixed_classes, ["root"], "semi"))
+    label = F.xxhash64("root").alias("label")
+    members = varied.select(label, bands_to_visit(similarity), "key", "weight")
+    spelled_out = materialize(_shingles_of(docs, varied.select("key"), similarity))
+    partners = count_partners(members, spelled_out, similarity, block_sets)
+
+    n_links = F.col("weight") - 1 + F.coalesce("n_partners", F.lit(0))
+    per_set = sets.join(partners, "key", "left").select(*_PRINT, n_links.alias("n_links"))
+    per_row = F.when(_can_link(), F.col("n_links")).otherwise(0).alias("n_links")
+    return attach(rows, per_set, _PRINT).select(*_class_columns(), per_row)
+
+
+def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of every class of `near_copy_classes`: its representative, once even if repeated."""
+    classes = near_copy_classes(docs, similarity)
+    verdicts = classes.groupBy("key", "is_representative").count()
+    surplus = materialize(verdicts.where(~F.col("is_representative") | (F.col("count") > 1)))
+    rows, unaffected = sift(boxed(docs, row_key()), surplus, ["key"])
+    kept = join_by_key(rows, surplus, "anti").unionByName(unaffected)
+    repeated = surplus.where("is_representative")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, "key", "semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
+
+
+def _can_link() -> Column:
+    return (F.col("size") > 0) & F.col("key.doc_id").isNotNull()
+
+
+def _class_columns() -> list[Column]:
+    names = {"key.doc_id": "doc_id", "size": "n_shingles", "root.doc_id": "component_id"}
+    return [F.col(source).alias(name) for source, name in names.items()]
+
+
+def _memberships(
+    docs: DataFrame, similarity: Similarity, max_common: int, block_sets: int
+) -> DataFrame:
+    """For each input row: its `key`, its set's fingerprint and `size`, and its class's `root`."""
     profiles = materialize(_profiles(docs, similarity))
-    can_link = (F.col("size") > 0) & F.col("key.doc_id").isNotNull()
     first = [F.min("key").alias("key"), *[F.first(n).alias(n) for n in ("size", "signature")]]
-    sets = materialize(profiles.where(can_link).groupBy(*_PRINT).agg(*first))
+    sets = materialize(profiles.where(_can_link()).groupBy(*_PRINT).agg(*first))
 
-    # A pair meets in the band of its smaller set.
-    smallest_partner = F.expr(f"(size * {similarity.percent} + 99) DIV 100")
-    bands = F.sequence(size_band(smallest_partner), size_band(F.col("size")))
     members = (
-        _prefix_labels(docs, similarity, max_common_shingles)
+        _prefix_labels(docs, similarity, max_common)
         .join(sets, "print_high")
-        .select("label", F.explode(bands).alias("band"), "key")
+        .select("label", bands_to_visit(similarity), "key")
     )
     possible = connect_groups(members, sets.drop(*_PRINT), similarity, block_sets)
 
@@ -74,27 +133,8 @@ def near_copy_classes(
     roots = sets.join(components, "key", "left").select(
         *_PRINT, F.coalesce("root", "key").alias("root")
     )
-    root = F.when(can_link, F.col("root")).otherwise(F.col("key"))
-    return profiles.join(roots, _PRINT, "left").select(
-        "key.doc_id",
-        F.col("size").alias("n_shingles"),
-        root["doc_id"].alias("component_id"),
-        "key",
-        (root == F.col("key")).alias("is_representative"),
-    )
-
-
-def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of every class of `near_copy_classes`: its representative, once even if repeated."""
-    classes = near_copy_classes(docs, similarity)
-    verdicts = classes.groupBy("key", "is_representative").count()
-    surplus = materialize(verdicts.where(~F.col("is_representative") | (F.col("count") > 1)))
-    rows, unaffected = sift(boxed(docs, row_key()), surplus, ["key"])
-    kept = join_by_key(rows, surplus, "anti").unionByName(unaffected)
-    repeated = surplus.where("is_representative")
-    if not repeated.isEmpty():
-        kept = kept.union(rows.join(repeated, "key", "semi").dropDuplicates(["key"]))
-    return kept.select("row.*")
+    root = F.when(_can_link(), F.col("root")).otherwise(F.col("key")).alias("root")
+    return profiles.join(roots, _PRINT, "left").select("key", *_PRINT, "size", root)
 
 
 def _fingerprints(sets: list[np.ndarray]) -> np.ndarray:

@@ -80,6 +80,13 @@ def overlap(left: np.ndarray, right: np.ndarray) -> int:
     return np.count_nonzero(right.take(np.searchsorted(right, left), mode="clip") == left)
 
 
+def overlaps(one: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
+    """The `overlap` of one set with each of at least one other, in a single search."""
+    laid_out = np.concatenate(others)
+    shared = one.take(np.searchsorted(one, laid_out), mode="clip") == laid_out
+    return np.add.reduceat(shared, np.cumsum([0, *map(len, others[:-1])]), dtype=np.int64)
+
+
 def _windows(hashes: np.ndarray, width: int) -> np.ndarray:
     count = max(len(hashes) - width + 1, 0)
     combined = np.ones(count, np.uint64)

@@ -7,6 +7,8 @@ A group too large for one tile takes two steps. First each block of it is search
 the group's pivot. Sets that are now connected to the pivot are settled and need not meet each
 other, so a crowd of near copies costs time in proportion to its size. Then each block of the
 remaining sets meets every other block, so that no link is missed.
+
+Counting links allows no such short cut: every two blocks meet, and a tile returns a sum per set.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.shingles import Similarity, overlap, overlap_bounds, stack_signatures
+from shelfcast.llm.shingles import Similarity, overlap, overlap_bounds, overlaps, stack_signatures
 from shelfcast.sources.scratch import materialize
 
 GROUP = ["label", "band"]
@@ -33,6 +35,16 @@ def size_band(size: Column) -> Column:
     return F.length(F.bin(size))
 
 
+def bands_to_visit(similarity: Similarity) -> Column:
+    """A row for each `band` in which a set of some `size` may find a partner.
+
+    A pair meets in the band of its smaller set.
+    """
+    smallest_partner = F.expr(f"(size * {similarity.percent} + 99) DIV 100")
+    bands = F.sequence(size_band(smallest_partner), size_band(F.col("size")))
+    return F.explode(bands).alias("band")
+
+
 def connect_groups(
     members: DataFrame, sets: DataFrame, similarity: Similarity, block_sets: int
 ) -> DataFrame:
@@ -42,10 +54,7 @@ def connect_groups(
     `sets` has `key, size, signature`. If `sets` also has `shingles`, links are verified. Otherwise
     every pair that the signatures cannot rule out counts as a link.
     """
-    # Long texts get smaller blocks, so that a tile's memory has a bound too.
-    fitting = F.floor(_BLOCK_SHINGLES / F.pow(F.lit(2), "band"))
-    block_size = F.greatest(F.lit(2), F.least(F.lit(block_sets), fitting))
-
+    block_size = _block_size(block_sets)
     members = members.distinct()
     groups = members.groupBy(*GROUP).agg(F.count("*").alias("n_sets"), F.min("key").alias("pivot"))
     placed = materialize(members.join(groups.where("n_sets > 1"), GROUP))
@@ -64,6 +73,44 @@ def connect_groups(
     return found.union(_search(_block_by_block(crowds.join(sets, "key"), block_size), similarity))
 
 
+def count_partners(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, block_sets: int
+) -> DataFrame:
+    """Rows `key, n_partners`: the total `weight` of the other sets that a set links with, if any.
+
+    `members` has `label, band, key, weight`, with one label for each set, and `sets` has `key,
+    size, signature, shingles`.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, borders in _whole_tiles(batches):
+            sums = np.zeros(len(rows), np.int64)
+            for start, end in pairwise(borders):
+                sums[start:end] = _partner_weights(rows[start:end], similarity)
+            yield rows.select(["key"]).append_column("n_partners", pa.array(sums)).filter(sums > 0)
+
+    groups = materialize(members.groupBy(*GROUP).agg(F.count("*").alias("n_sets")))
+    placed = materialize(members.join(groups.where("n_sets > 1"), GROUP)).join(sets, "key")
+    n_blocks = F.ceil(F.col("n_sets") / _block_size(block_sets))
+    own = _one_of(n_blocks)
+    in_order = (
+        placed.withColumn("met", F.explode(_all_of(n_blocks)))
+        .withColumns({"block": F.least(own, "met"), "other_block": F.greatest(own, "met")})
+        .withColumn("is_guest", own > F.col("met"))
+        .select(*_TILE, "is_guest", "key", "weight", "size", "signature", "shingles")
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, "is_guest")
+    )
+    sums = in_order.mapInArrow(count, members.selectExpr("key", "weight AS n_partners").schema)
+    return sums.groupBy("key").agg(F.sum("n_partners").alias("n_partners"))
+
+
+def _block_size(block_sets: int) -> Column:
+    """Long texts get smaller blocks, so that a tile's memory has a bound too."""
+    fitting = F.floor(_BLOCK_SHINGLES / F.pow(F.lit(2), "band"))
+    return F.greatest(F.lit(2), F.least(F.lit(block_sets), fitting))
+
+
 def _one_of(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("key"), n_blocks)
 
@@ -161,3 +208,28 @@ def _roots(
                 roots[roots == high] = low
                 possible = possible[roots[possible] != low]
     return roots
+
+
+def _partner_weights(tile: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
+    """For each set of one tile, the weight of its partners there.
+
+    Guests are the sets of the tile's second block. They come last and meet only the first block.
+    """
+    sizes, weights = tile["size"].to_numpy(), tile["weight"].to_numpy()
+    bitmaps = stack_signatures(tile["signature"].to_pylist())
+    shingles = [np.frombuffer(own, np.uint64) for own in tile["shingles"].to_pylist()]
+    in_band = sizes >> tile["band"][0].as_py() == 0
+    n_hosts = tile["is_guest"].false_count
+    first = 1 if tile["block"][0] == tile["other_block"][0] else n_hosts
+
+    sums = np.zeros(len(tile), np.int64)
+    for one in range(first, len(tile)):
+        others = np.flatnonzero(in_band[: min(one, n_hosts)] | in_band[one])
+        bounds = overlap_bounds(bitmaps, sizes, one, others)
+        others = others[similarity.links(bounds, sizes[one], sizes[others])]
+        if len(others):
+            shared = overlaps(shingles[one], [shingles[other] for other in others])
+            linked = others[similarity.links(shared, sizes[one], sizes[others])]
+            sums[one] += weights[linked].sum()
+            sums[linked] += weights[one]
+    return sums

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from shelfcast.llm import shingles
 from shelfcast.llm.batches import hash_words
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.jaccard_join import drop_near_copies, near_copy_classes
+from shelfcast.llm.jaccard_join import count_links, drop_near_copies, near_copy_classes
 from shelfcast.llm.shingles import Similarity
 from tests.llm.corpora import (
     ascii_lower,
@@ -23,7 +23,9 @@ from tests.llm.corpora import (
 from tests.support import table, tuples
 
 
-def classes_by_hand(rows, similarity):
+def join_by_hand(rows, similarity):
+    """For each row: its id, the size of its set, its class and its number of links."""
+
     def shingle_set(text):
         words = tuple(blank_separated(ascii_lower(text or "")))
         starts = range(max(len(words) - similarity.width, 0) + 1 if words else 0)
@@ -31,15 +33,18 @@ def classes_by_hand(rows, similarity):
 
     sets = [shingle_set(text) for _, text in rows]
     classes = [{n} for n in range(len(rows))]
+    n_links = [0] * len(rows)
     linkable = [n for n, (doc_id, _) in enumerate(rows) if sets[n] and doc_id is not None]
     for a, b in combinations(linkable, 2):
         shared = len(sets[a] & sets[b])
         if 100 * shared >= similarity.percent * (len(sets[a]) + len(sets[b]) - shared):
+            n_links[a] += 1
+            n_links[b] += 1
             merged = classes[a] | classes[b]
             for n in merged:
                 classes[n] = merged
-    for (doc_id, _), own, members in zip(rows, sets, classes):
-        yield doc_id, len(own), min(rows[n][0] for n in members)
+    for (doc_id, _), own, members, count in zip(rows, sets, classes, n_links):
+        yield doc_id, len(own), min(rows[n][0] for n in members), count
 
 
 def edited(text, dice, n_edits):
@@ -72,10 +77,18 @@ def test_classes_equal_a_comparison_of_all_pairs(spark, similarity, max_common,
     rows = tangled_corpus()
     docs = with_clashing_columns(documents(spark, rows), "component_id", "signature")
     classes = near_copy_classes(docs, similarity, max_common, block_sets)
-    expected = in_order(classes_by_hand(rows, similarity))
+    expected = in_order(row[:3] for row in join_by_hand(rows, similarity))
     assert tuples(classes, "doc_id", "n_shingles", "component_id") == expected
 
 
+@pytest.mark.parametrize("similarity, block_sets", [(Similarity(), 8), (Similarity(2, 40), 256)])
+def test_link_counts_equal_a_comparison_of_all_pairs(spark, similarity, block_sets):
+    rows = tangled_corpus()
+    docs = with_clashing_columns(documents(spark, rows), "n_links", "weight", "root")
+    counted = count_links(docs, similarity, block_sets=block_sets)
+    assert tuples(counted) == in_order(join_by_hand(rows, similarity))
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     words = prose(1, 14).split()
     ten, eight, six = (" ".join(words[: n + 4]) for n in (10, 8, 6))
@@ -88,6 +101,7 @@ def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
 
 def test_no_documents_give_no_classes(spark):
     assert drop_near_copies(documents(spark, [])).isEmpty()
+    assert count_links(documents(spark, [])).isEmpty()
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
