@@ -5,8 +5,9 @@ ASCII characters but digits only separate. A window is so many consecutive words
 of a shorter item. A document's word is hit if it lies in an occurrence of a window.
 
 Each window covers one of the pieces that an item falls into when it is cut every half window. The
-automaton holds just these pieces, so it is no larger than the benchmark, and each match is widened
-by comparing the words around it. Documents are scanned where they lie, with no shuffle.
+automaton holds just these pieces, so it is no larger than the benchmark. A match is confirmed by
+looking up the few windows that would cover it, which takes the same time however many items share
+the piece. Documents are scanned where they lie, with no shuffle.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 
 import ahocorasick
 import pyarrow as pa
@@ -78,62 +80,62 @@ def drop_contaminated(
 
 
 class _Matcher:
-    """The automaton over some items' pieces, each with the words around it and who holds them."""
+    """The automaton over some items' pieces, and the items that hold each window."""
 
     def __init__(self, items: Iterable[tuple[str, bytes]], window: int) -> None:
-        surroundings = defaultdict(lambda: defaultdict(set))
+        self.window, self.piece_words = window, (window + 1) // 2
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        holders = defaultdict(list)
         for item_id, text in items:
-            words = tuple(_normal_words(text))
+            words = _normal_words(text)
             if not words:
                 continue
-            length = (window + 1) // 2 if len(words) >= window else len(words)
-            lacking = min(window, len(words)) - length
+            width = min(window, len(words))
+            for first in range(len(words) - width + 1):
+                holders[b" ".join(words[first : first + width])].append(item_id)
+            length = self.piece_words if width == window else width
             for end in range(length, len(words) + 1, length):
-                start = end - length
-                before = words[max(0, start - lacking) : start][::-1]
-                around = (before, words[end : end + lacking], lacking)
-                surroundings[words[start:end]][around].add(item_id)
-
-        self.window = window
-        self.pieces = [(len(piece), dict(around)) for piece, around in surroundings.items()]
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, piece in enumerate(surroundings):
-            self.automaton.add_word(_spelled(piece), number)
+                self.automaton.add_word(_spelled(words[end - length : end]), length)
         self.automaton.make_automaton()
+        # Windows with the same holders share one set.
+        shared = cache(frozenset)
+        self.holders = {passage: shared(tuple(ids)) for passage, ids in holders.items()}
 
-    def matches(self, words: list[bytes]) -> Iterator[tuple[int, int, set[str]]]:
-        """Runs of words, perhaps overlapping, that consist of windows, with the windows' items."""
-        if not self.pieces:
+    def matches(self, words: list[bytes]) -> Iterator[tuple[int, int, frozenset[str]]]:
+        """Where each occurrence of a window starts and ends among the words, with its items."""
+        if not self.holders:
             return
         text = _spelled(words)
         counted_to = end = 0
-        for last_space, number in self.automaton.iter(text):
+        for last_space, length in self.automaton.iter(text):
             end += text.count(" ", counted_to, last_space)
             counted_to = last_space
-            length, surroundings = self.pieces[number]
-            start = end - length
-            behind = words[max(0, start - self.window) : start][::-1]
-            ahead = words[end : end + self.window]
-            for (before, after, lacking), item_ids in surroundings.items():
-                back, forth = _agreeing(before, behind), _agreeing(after, ahead)
-                if back + forth >= lacking:
-                    yield start - back, end + forth, item_ids
+            for first, stop in self._runs_around(end - length, end, len(words)):
+                if item_ids := self.holders.get(b" ".join(words[first:stop])):
+                    yield first, stop, item_ids
+
+    def _runs_around(self, start: int, end: int, n_words: int) -> Iterator[tuple[int, int]]:
+        """A matched piece, which may be a whole item, and each full window that would cover it."""
+        yield start, end
+        if end - start == self.piece_words:
+            for first in range(max(0, end - self.window), min(start, n_words - self.window) + 1):
+                yield first, first + self.window
 
     def findings(self, text: bytes, earlier: dict | None) -> dict:
         """A row of `_FINDINGS`, merged with what earlier passes found in the same text."""
         words = _normal_words(text)
-        runs, item_ids = [], set()
+        runs, holder_sets = [], set()
         if earlier:
             runs = [(span["first_word"], span["end_word"]) for span in earlier["spans"]]
-            item_ids.update(earlier["item_ids"])
+            holder_sets.add(frozenset(earlier["item_ids"]))
         for first, end, holders in self.matches(words):
             runs.append((first, end))
-            item_ids |= holders
+            holder_sets.add(holders)
         runs = _merged(runs)
         return {
             "n_words": len(words),
             "n_hit": sum(end - first for first, end in runs),
-            "item_ids": sorted(item_ids),
+            "item_ids": sorted(set().union(*holder_sets)),
             "spans": _with_offsets(runs, text) if runs else [],
         }
 
@@ -198,12 +200,6 @@ def _spelled(words: Sequence[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _agreeing(wanted: Sequence[bytes], found: Sequence[bytes]) -> int:
-    """How many words two sequences share from their start."""
-    differing = (n for n, (a, b) in enumerate(zip(wanted, found)) if a != b)
-    return next(differing, min(len(wanted), len(found)))
-
-
 def _merged(runs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     merged = []
     for first, end in sorted(runs):

@@ -78,3 +78,11 @@ def test_empty_tables(spark):
     some, none = table(spark, BENCHMARK, [(1, "a b")]), table(spark, BENCHMARK, [])
     assert find_contamination(documents(spark, []), some).isEmpty()
     assert tuples(find_contamination(documents(spark, [(1, "a b")]), none), "n_hit") == [(0,)]
+
+
+def test_an_opening_that_all_items_share_is_no_hit_by_itself(spark):
+    opening = "which of the following is the best"
+    items = [(n, f"{opening} {n} {prose(n, 6)}") for n in range(5000)]
+    rows = [(1, f"{opening} way to go " * 5000), (2, f"so {items[77][1]}")]
+    found = find_contamination(documents(spark, rows), table(spark, BENCHMARK, items))
+    assert tuples(found, "doc_id", "n_hit", "item_ids") == [(1, 0, []), (2, 14, ["77"])]
