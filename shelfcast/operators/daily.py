@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import DAY, LAGS, REPORT_ORDER, SERIES, lag_name
 from shelfcast.functions.numeric import all_present, excess
 from shelfcast.operators.joins import keep_latest
-from shelfcast.operators.series import long_series
+from shelfcast.operators.series import has_long_series
 
 
 def is_usable(figure: str = "sales") -> Column:
@@ -33,7 +33,7 @@ def daily_series(history: DataFrame) -> DataFrame:
     If no series is overlong, one shuffle by series serves both the de-duplication and that work.
     Otherwise repeats are collapsed first, at the price of a second shuffle.
     """
-    if long_series(history).isEmpty():
+    if not has_long_series(history):
         history = history.repartition(*SERIES)
     return daily_sales(history)
 

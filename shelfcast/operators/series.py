@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from shelfcast.operators.ordering import ascending, row_position, sort_and_numbe
 # Series with more rows are cut into pieces of this size. Thirteen years of daily figures fit.
 PIECE_ROWS = 5_000
 
+# The longest series of each history that is still in use, by the names of its keys.
+_LONGEST: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], int]] = WeakKeyDictionary()
+
 
 class _Pieces(NamedTuple):
     """Series rows in groups of bounded size.
@@ -41,15 +45,26 @@ def long_series(
     return series_sizes(history, panel).where(F.col("n_rows") > piece_rows).select(*panel.keys)
 
 
+def has_long_series(history: DataFrame, panel: Panel = SALES, piece_rows: int = PIECE_ROWS) -> bool:
+    """Whether there are any `long_series`. This only ever picks a plan, never a result.
+
+    The answer is remembered as long as the DataFrame lives, so a job's operators share one scan.
+    """
+    longest, keys = _LONGEST.setdefault(history, {}), tuple(panel.keys)
+    if keys not in longest:
+        longest[keys] = series_sizes(history, panel).agg(F.max("n_rows")).first()[0] or 0
+    return longest[keys] > piece_rows
+
+
 def _cut_long_series(history: DataFrame, overlap: int, panel: Panel, piece_rows: int) -> _Pieces:
     """Cut overlong series into pieces that each start with `overlap` rows of the piece before."""
     keys = list(panel.keys)
     piece_rows = max(piece_rows, overlap)
     rows = history.where(all_present(keys))
-    too_long = long_series(history, panel, piece_rows)
-    if too_long.isEmpty():
+    if not has_long_series(history, panel, piece_rows):
         return _Pieces(rows, keys, is_own=F.lit(True), rows_before=F.lit(0))
 
+    too_long = long_series(history, panel, piece_rows)
     marked = attach(rows, too_long.withColumn("_long", F.lit(True)), keys)
     short_rows = marked.where(F.col("_long").isNull())
     long_rows = row_position(

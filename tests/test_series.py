@@ -14,6 +14,7 @@ from shelfcast.operators.accuracy import (
     series_error_stats,
 )
 from shelfcast.operators.baseline import summarise_series
+from shelfcast.operators.daily import daily_series
 from shelfcast.operators.features import (
     calendar_features,
     examples,
@@ -22,7 +23,13 @@ from shelfcast.operators.features import (
 )
 from shelfcast.operators.holdout import positional_split, training_size
 from shelfcast.operators.quantiles import global_median
-from shelfcast.operators.series import history_tail, lag_features, series_history, series_lags
+from shelfcast.operators.series import (
+    has_long_series,
+    history_tail,
+    lag_features,
+    series_history,
+    series_lags,
+)
 from shelfcast.sources.tables import HISTORY
 from tests.support import assert_same_rows, day, history_of, series, table, tuples
 
@@ -122,3 +129,13 @@ def test_errors_per_series_pooled_and_as_fallback(spark):
     assert tuples(pooled_errors(scored)) == [pytest.approx((5, 2.366432, 2))]
     assert tuples(pool_series_errors(stats)) == [pytest.approx((5, 2, 2.366432, 2))]
     assert fallback_errors(stats) == pytest.approx({"rmse": 2.267767, "mae": 2.25})
+
+
+def test_a_history_is_scanned_for_long_series_once(spark, monkeypatch):
+    history = history_of(spark, series(1, 1, [1.0, 2.0, 3.0]))
+    assert has_long_series(history, piece_rows=2)
+    assert not has_long_series(history.limit(0), piece_rows=2)
+
+    monkeypatch.delattr("shelfcast.operators.series.series_sizes")
+    assert not has_long_series(history, piece_rows=3)
+    assert lag_features(history).count() == daily_series(history).count() == 3
