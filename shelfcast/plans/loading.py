@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.ordering import number_rows
+from shelfcast.session import side_by_side
 from shelfcast.sources import folders, uploads
 from shelfcast.sources.scratch import materialize, output_path, temporary_folder
 from shelfcast.sources.stored import replace_table
@@ -87,5 +88,10 @@ def _lines(spark: SparkSession, upload_dir: str) -> DataFrame:
 
 
 def _store(judged: DataFrame, table_dir: str) -> DataFrame:
-    replace_table(uploads.rejected_lines(judged), folders.join(table_dir, "quarantine"))
-    return replace_table(uploads.accepted_rows(judged), folders.join(table_dir, "accepted"))
+    accepted, rejected = uploads.accepted_rows(judged), uploads.rejected_lines(judged)
+    stored, _ = side_by_side(
+        judged.sparkSession,
+        lambda: replace_table(accepted, folders.join(table_dir, "accepted")),
+        lambda: replace_table(rejected, folders.join(table_dir, "quarantine")),
+    )
+    return stored

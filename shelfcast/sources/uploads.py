@@ -89,7 +89,7 @@ def form_problem() -> Column:
 
 
 def bind_layout(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Read a layout's columns by header name. A line with a `problem` gets no values at all."""
+    """Read a layout's columns by header name. A line has its values, or a `problem` and its text."""
     places = {name: F.array_position("names", name).cast("int") for name in layout}
     texts = {name: value_text(F.get("fields", place - 1)) for name, place in places.items()}
     lacks_name = any_of(place == 0 for place in places.values())
@@ -103,13 +103,18 @@ def bind_layout(lines: DataFrame, layout: Layout) -> DataFrame:
     unreadable = any_of(F.col(f"_{name}").isNotNull() & F.col(name).isNull() for name in layout)
     judged = bound.withColumn("problem", F.coalesce("problem", F.when(unreadable, "value")))
     values = [F.when(is_accepted(), F.col(name)).alias(name) for name in layout]
-    return judged.select(*LINE, *values, "problem", "line")
+    return judged.select(*LINE, *values, "problem", _rejected_text().alias("line"))
 
 
 def is_accepted() -> Column:
     return F.col("problem").isNull()
 
 
+def _rejected_text() -> Column:
+    """Only the quarantine needs a line's text, so no other line takes it through later steps."""
+    return F.when(~is_accepted(), F.col("line"))
+
+
 def accepted_rows(judged: DataFrame) -> DataFrame:
     return judged.where(is_accepted()).drop("problem", "line")
 
@@ -120,7 +125,7 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 def bind_template(lines: DataFrame) -> DataFrame:
     """Keep all fields as text, add an empty label if there is none, and number each file's rows."""
-    judged = lines.withColumn("problem", form_problem())
+    judged = lines.withColumn("problem", form_problem()).withColumn("line", _rejected_text())
     numbered = number_rows(judged, LINE, skip=~is_accepted()).rows
     starts = numbered.groupBy("upload_id").agg(F.min("row_pos").alias("_start"))
     has_label = F.array_contains("names", "label")
