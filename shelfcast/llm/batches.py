@@ -94,7 +94,7 @@ def places(counts: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """Several texts' words end to end: their hashes, where they lie in `data`, how many per text."""
+    """Several texts' words end to end: their hashes, their places in `data`, how many per text."""
 
     hashes: np.ndarray
     data: bytes

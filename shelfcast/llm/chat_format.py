@@ -75,15 +75,16 @@ def expand_examples(
     keep_unanswered: bool = True,
     examples_per_task: int = 32,
 ) -> DataFrame:
-    """Rows `conv_id, example, is_last, text, loss_start, loss_length` from `conv_id, turn, role, text`.
+    """Rows `conv_id, example, is_last, text, loss_start, loss_length`, one for each reply.
 
     The loss mask is the span of `loss_length` code points from `loss_start`, counted from 0. With
     `keep_unanswered`, a conversation that does not end in a reply gets one more example with an
     empty mask, so that no turn is lost.
 
-    Every row is a turn, repeated ones too. They follow `turn`, with nulls last and ties by role
-    and text. A null role or text is empty, rows without `conv_id` form one conversation, other
-    columns are ignored, and an empty table gives no examples.
+    Every row of `conv_id, turn, role, text` is a turn, repeated ones too. They follow `turn`, with
+    nulls last and ties by role and text. A null role or text is empty, and a long one is never cut.
+    Rows without `conv_id` form one conversation, other columns are ignored, and an empty table
+    gives no examples.
     """
     whole = _rendered(conversations, template, keep_unanswered)
     n_examples = F.size("targets")

@@ -55,7 +55,9 @@ def find_contamination(
 
     `item_ids` are sorted as strings. `spans` are the runs of hit words, both as word numbers and
     as code point offsets into the original text, from 0 and with the end excluded. A document is
-    contaminated if at least `min_hit_percent` of its words, and at least one, are hit.
+    contaminated if at least `min_hit_percent` of its words, and at least one, are hit. A null or
+    empty text has no words, and a long one is scanned whole. Other columns are ignored. No
+    documents give no rows, and an empty benchmark no hits.
 
     `benchmark` has `item_id` and `text`. Rows that share an id, like a question and its answer, are
     one item; a null id reads as an empty string; rows without words match nothing. A benchmark

@@ -46,7 +46,9 @@ def near_copy_classes(
 
     `component_id` is the smallest id that links lead to, and that document represents the class.
     Words are runs of non-blank characters with A to Z lower-cased. A text without words, like a
-    row without an id, links with nothing. Rows that share an id are judged apart.
+    row without an id, links with nothing. Rows that share an id are judged apart, and repeated rows
+    get the same class. All shingles of a long text count, other columns are ignored, and an empty
+    table gives no rows.
 
     The last two arguments steer the cost and never the result: how many frequent shingles are
     broadcast so as to keep them out of prefixes, and how many sets make one side of a tile.

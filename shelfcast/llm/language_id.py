@@ -42,7 +42,7 @@ class LanguageCodes:
     sharpness: float = 1.0
 
     def chances(self, margins: np.ndarray) -> np.ndarray:
-        """Texts by languages, from texts by bits: the lower a codeword's loss, the likelier it is."""
+        """Texts by languages, from texts by bits: a codeword with a lower loss is likelier."""
         ones, zeros = self.trust * (self.codewords > 0), self.trust * (self.codewords < 0)
         losses = np.exp(-margins) @ ones.T + np.exp(margins) @ zeros.T
         closeness = np.exp(self.sharpness * (losses.min(axis=1, keepdims=True) - losses))
@@ -70,7 +70,7 @@ def fit_language_codes(
     The sample holds at most `max_docs` distinct texts and `max_bytes`, shared equally among the
     languages. With nothing to learn from, the model calls every text undetermined.
     """
-    examples = docs.where(F.col("text").rlike(r"\p{L}")).select("text", F.col("lang").alias("label"))
+    examples = docs.where(F.col("text").rlike(r"\p{L}")).selectExpr("text", "lang AS label")
     texts, labels = labelled_sample(examples, max_docs, max_bytes)
     if not texts:
         return LanguageCodes((), *[np.zeros((0, 0))] * 3)
@@ -96,6 +96,8 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, min_lead: float =
 
     A text is ambiguous if its chance leads the runner-up's by less than `min_lead`; a tie goes to
     the first language in sorted order. A null text, or one without a letter, is `und` with score 0.
+    All of a long text counts, a repeated row is named again, other columns are ignored, and an
+    empty table gives no rows.
     """
     shared = ship(docs.sparkSession, model)
     letter = regex.compile(r"\p{L}")
@@ -139,7 +141,7 @@ def _excerpt(text: bytes, number: int) -> bytes:
 
 
 def _fit_bits(features: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least-squares classifiers, and the margins that each example would get if it were left out."""
+    """Least-squares classifiers, and the margins that each example would get if left out."""
     gram = features @ features.T
     gram[np.diag_indices_from(gram)] += _RIDGE
     inverse = np.linalg.inv(gram)

@@ -72,7 +72,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """For each input row: the struct `row` that holds it, `n_lines`, `n_dropped` and `kept_text`.
 
-    A null or empty text is one empty line. A text that loses every line becomes empty.
+    A null or empty text is one empty line. A text that loses every line becomes empty. A text may
+    have any number of lines, repeated rows lose the same ones, and an empty table gives no rows.
     """
     lines = F.split(or_empty("row.text"), "\n")
     blocks = F.sequence(F.lit(0), _block(F.size("lines")))

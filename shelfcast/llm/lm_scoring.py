@@ -53,7 +53,7 @@ class MaskedModel:
     log_shares: np.ndarray
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, ...]:
-        """All texts' symbols with margins between them; each word's position, text and log share."""
+        """All texts' symbols, parted by margins, and each word's position, text and log share."""
         ids, counts = _word_ids(texts)
         entries = self.listed.get_indexer(ids)
         entries = np.where(entries < 0, len(self.listed) + (ids & (_N_ENDINGS - 1)), entries)
@@ -91,7 +91,9 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """For each input row: `doc_id, n_tokens, pseudo_log_likelihood` and `pseudo_perplexity`.
 
     Tokens are runs of non-blank characters with A to Z lower-cased, and logarithms are natural.
-    A text without tokens has a log-likelihood of 0 and a null perplexity.
+    A null or empty text has a log-likelihood of 0 and a null perplexity, and every token of a long
+    one is scored. Equal texts score alike whatever their ids, other columns are ignored, and an
+    empty table gives no rows.
     """
     shared = ship(docs.sparkSession, model)
 

@@ -32,7 +32,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     `pieces` has `doc_id`, `piece` and a `length` of 1 to `capacity`; any other length is refused.
     Further columns are carried along, except that the three new ones replace their namesakes.
     Sequences are numbered and filled from 0 without gaps. Pieces of one length take their slots in
-    the order of `doc_id` and `piece`, with nulls last, and repeated rows get a slot each.
+    the order of `doc_id` and `piece`, with nulls last, and repeated rows get a slot each. No pieces
+    give no rows.
     """
     order = ["length", "doc_id", "piece"]
     pieces = materialize(boxed(pieces.drop("sequence_id", "offset", "by_reduction"), *order))
@@ -58,12 +59,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence from packed pieces with `ids`: its `ids`, `doc_ids` and `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

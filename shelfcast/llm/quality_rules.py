@@ -73,6 +73,7 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     Words are runs of non-blank characters, and only lines with a word count. `n_dup_lines` are
     lines equal to an earlier one, and `n_repeat_words` lie in a three-word window that the text
     holds more than once. A null or empty text measures 0 throughout and fails `too_short` alone.
+    A long one is measured whole. Other columns are ignored, and an empty table gives no rows.
     """
     return _ledger(docs.select("doc_id", or_empty("text").alias("text")), "doc_id")
 

@@ -51,7 +51,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every document's measurements and failure bits, and judge them by the current policy."""
+    """Store each document's measurements and failure bits, and judge it by the current policy."""
     docs = read_table(spark, data_dir, "documents")
     ledger = quality_rules.store_ledger(docs, output_path(spark, output_dir, "quality_ledger"))
     return quality_rules.apply_policy(ledger).select(
@@ -132,7 +132,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every document's language with a model that never saw a third of them."""
     docs = read_table(spark, data_dir, "documents")
     held_out = _held_out(fold=1, n_folds=3)
-    named = language_id.identify_languages(docs, language_id.fit_language_codes(docs.where(~held_out)))
+    model = language_id.fit_language_codes(docs.where(~held_out))
+    named = language_id.identify_languages(docs, model)
     return named.select("doc_id", held_out.alias("held_out"), *named.columns[1:])
 
 

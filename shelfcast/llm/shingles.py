@@ -15,7 +15,7 @@ _MIN_SIGNATURE_BITS = 256
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts link if their sets of `width`-word shingles have a Jaccard index of `percent` or more."""
+    """Texts link if their sets of `width`-word shingles reach a Jaccard index of `percent`."""
 
     width: int = 5
     percent: int = 80
@@ -33,7 +33,7 @@ class Similarity:
         return size * (100 - self.percent) // 100 + 1
 
     def shingle_sets(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
-        """Each text's distinct shingle hashes, sorted. Fewer words than `width` make one shingle."""
+        """Each text's distinct shingle hashes, sorted. Under `width` words make one shingle."""
         words = hash_words(texts)
         shingles = _windows(words.hashes, self.width)
         for end, count in zip(np.cumsum(words.counts).tolist(), words.counts.tolist()):

@@ -1,4 +1,4 @@
-"""A support vector machine over words, with a gap-weighted subsequence kernel and Nyström landmarks.
+"""A support vector machine over words: a gap-weighted subsequence kernel with Nyström landmarks.
 
 Two words are alike to the degree that they share subsequences of characters, each weighed down by
 the characters that it skips (Lodhi et al., "Text classification using string kernels", 2002). A
@@ -31,7 +31,7 @@ class SubsequenceKernel:
     decay: float = 0.6
 
     def occurrences(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """For each pattern of gaps: the words that its subsequences lie in, their hashes, its gaps."""
+        """Per pattern of gaps: the words that its subsequences lie in, their hashes, its gaps."""
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
         framed = ("\x02" + "\x03\x02".join(words) + "\x03").encode("utf-32-le")
         codes = np.frombuffer(framed, "<u4").astype(np.uint64)
@@ -51,7 +51,7 @@ class SubsequenceKernel:
         return grown(np.arange(len(owner)), np.ones(len(owner), np.uint64), 1, 0)
 
     def features(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sparse vectors of length 1, as (word, bucket, value). A word too short for any has none."""
+        """Sparse vectors of length 1, as (word, bucket, value). Too short a word has none."""
         packed = [
             (word << BUCKET_BITS | bucket) << 8 | gaps
             for word, bucket, gaps in self.occurrences(words)

@@ -82,7 +82,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each input row: `doc_id`, a `score` from 0 to 1, and its worst word's `margin`.
 
-    A null or empty text scores like a text of one harmless word.
+    A null or empty text scores like a text of one harmless word, and every word of a long one is
+    weighed. Equal texts score alike whatever their ids, other columns are ignored, and an empty
+    table gives no rows.
     """
     memo, curve = ship(docs.sparkSession, _memo(model.machine)), model.curve
 
@@ -94,7 +96,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 class _Sentences(NamedTuple):
-    """The sample's words in order, each with its place in `vocabulary`, its sentence and its text."""
+    """The sample's words in order, each with its place in `vocabulary`, its sentence and text."""
 
     vocabulary: np.ndarray
     word: np.ndarray
@@ -228,7 +230,7 @@ def _highest(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
 
 
 def _forms(word: str) -> list[str]:
-    """A word's letters in lower case; in overlapping stretches if they are too many for one word."""
+    """A word's letters in lower case; in overlapping stretches if too many for one word."""
     letters = _NOT_LETTERS.sub("", word).casefold()
     half = _LONGEST_WORD // 2
     return [letters[n : n + _LONGEST_WORD] for n in range(0, max(len(letters) - half, 1), half)]

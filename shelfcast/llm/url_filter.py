@@ -107,7 +107,8 @@ def segment_urls(pages: DataFrame, segmenter: Segmenter) -> DataFrame:
     """For each input row: `page_id, host, path`, and `tokens` such as `host:free` or `path:en`.
 
     The host follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased, and the path
-    goes on up to `?` or `#`. Both are empty for a null URL or one without `://`.
+    goes on up to `?` or `#`. Both are empty for a null URL or one without `://`. A long URL is
+    split whole, repeated rows stay, other columns are ignored, and no pages give no rows.
     """
     shared = ship(pages.sparkSession, segmenter)
 
@@ -173,7 +174,8 @@ def judge_urls(segmented: DataFrame, rules: Iterable[Rule], model: NaiveBayes) -
     def judge(host: str, path: str, tokens: list[str]) -> tuple:
         by_host, model = shared.value
         labels, log_odds = host.rsplit(".", most_labels), model.log_odds(tokens)
-        listed = (rule for n in range(len(labels)) for rule in by_host.get(".".join(labels[n:]), ()))
+        domains = (".".join(labels[n:]) for n in range(len(labels)))
+        listed = (rule for domain in domains for rule in by_host.get(domain, ()))
         if fitting := [rule for rule in listed if path.startswith(rule.path)]:
             rule = max(fitting, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict))
             return rule.host + rule.path, rule.verdict, log_odds
@@ -184,7 +186,7 @@ def judge_urls(segmented: DataFrame, rules: Iterable[Rule], model: NaiveBayes) -
 
 
 def _extend(rows: DataFrame, start_task: Callable[[], Callable], schema: str) -> DataFrame:
-    """Add what a function, made anew for each task, returns for each row's columns but the first."""
+    """Add what a function, made anew per task, returns for each row's columns but the first."""
     added = StructType.fromDDL(schema)
     record = pa.struct(to_arrow_schema(added))
 

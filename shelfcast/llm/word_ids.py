@@ -55,7 +55,7 @@ class _WordEncoder:
         return self.memo(list(map(self.folded, texts)))
 
     def folded(self, text: bytes) -> bytes:
-        """A text with the same ids and fewer distinct words: in lower case, with its stops apart."""
+        """A text with the same ids and fewer distinct words: in lower case, its stops apart."""
         lowered = text.lower()
         if any(part in lowered for part in self.delicate):
             return text
@@ -87,7 +87,8 @@ class _WordEncoder:
 
 def _in_calls(encode: Callable[[list[str]], Runs], words: list[str]) -> Runs:
     starts = range(0, len(words) + 1, _WORDS_PER_CALL)
-    return Runs(*map(np.concatenate, zip(*[encode(words[n : n + _WORDS_PER_CALL]) for n in starts])))
+    parts = [encode(words[n : n + _WORDS_PER_CALL]) for n in starts]
+    return Runs(*map(np.concatenate, zip(*parts)))
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
