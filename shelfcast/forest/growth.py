@@ -68,7 +68,7 @@ class Budget:
     def small_nodes(self, n_rows: int, n_partitions: int, max_depth: int) -> np.ndarray:
         """For each depth, the most rows at which a node is cheaper to move than to measure.
 
-        A set of up to `task_rows` rows is moved early, as the passes' fixed costs outweigh its bytes.
+        A set of up to `task_rows` rows is moved early: the passes would cost more than its bytes.
         """
         if n_rows <= self.task_rows:
             return np.full(max_depth + 1, self.bundle_rows(n_rows))

@@ -17,7 +17,7 @@ def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
     """The day that `text` names, or null unless it is a real day in exactly that format.
 
     The format is a Spark datetime pattern of numbers and English month names; a time of day is
-    dropped. Checking the shape first keeps other text away from the parser, whose failures are slow.
+    dropped. Checking the shape first keeps other text from the parser, whose failures are slow.
     """
 
     def field_shape(field: re.Match) -> str:

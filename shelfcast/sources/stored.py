@@ -132,7 +132,9 @@ class KeyedTable:
         if newest:
             unaffected.append(rows_in(newest.values()))
         # A key has at most one row per merge, so there is nothing to combine before the shuffle.
-        winners = keep_latest(rivals.repartition(*self.keys), self.keys, [*self.newest_by, "_version"])
+        winners = keep_latest(
+            rivals.repartition(*self.keys), self.keys, [*self.newest_by, "_version"]
+        )
         return reduce(DataFrame.unionByName, unaffected, winners)
 
     @property

@@ -89,7 +89,7 @@ def form_problem() -> Column:
 
 
 def bind_layout(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Read a layout's columns by header name. A line has its values, or a `problem` and its text."""
+    """Read a layout's columns by header name. A line has values, or a `problem` and its text."""
     places = {name: F.array_position("names", name).cast("int") for name in layout}
     texts = {name: value_text(F.get("fields", place - 1)) for name, place in places.items()}
     lacks_name = any_of(place == 0 for place in places.values())
