@@ -27,6 +27,11 @@ def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return counts.where(wanted).toArrow().sort_by(order)
 
 
+def less_frequent(counts: DataFrame, top: pa.Table) -> DataFrame:
+    """The rows that stayed behind when `most_frequent` gave `top`, those tied at the cut too."""
+    return counts.where(F.col("n") < top["n"][-1].as_py()) if len(top) else counts
+
+
 def labelled_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> tuple[list[bytes], list]:
     """Distinct whole texts and their labels, from rows `text, label`, within both bounds.
 

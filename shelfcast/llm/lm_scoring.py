@@ -6,7 +6,8 @@ language model scoring", 2020).
 
 The network knows the commonest words as symbols of their own, and all others by their ending. The
 corpus counts share such a symbol's probability among its words, so that scores are true
-log-probabilities of words and a rare word costs more than a common one.
+log-probabilities of words and a rare word costs more than a common one. Every word keeps its own
+count: the commonest counts are broadcast, and the others stay in a table that documents join.
 """
 
 from __future__ import annotations
@@ -32,34 +33,46 @@ from shelfcast.llm.batches import (
     tally,
     utf8,
 )
-from shelfcast.llm.gathering import most_frequent
-from shelfcast.sources.scratch import materialize, scratch_scope
+from shelfcast.llm.gathering import less_frequent, most_frequent
+from shelfcast.sources.scratch import materialize
 
 # The first symbols stand for endings. A word's id names its ending in its lowest eight bits.
 _N_ENDINGS = 256
 _N_OWN_SYMBOLS = network.N_SYMBOLS - _N_ENDINGS
 
+# Logarithms are summed as whole multiples of this, so that the order of rows cannot sway a score.
+_LOG_UNIT = 2.0**-27
+
 
 @dataclass(frozen=True)
 class MaskedModel:
     """The network's parameters, and the symbol and log share of it that each word has.
 
-    `symbols` and `log_shares` follow `listed`, and end with an entry per ending for other words.
+    `symbols` and `log_shares` follow `listed`, and end with the share of one occurrence per ending.
+    Any other word has that share times its count in `rare_counts` (`hash, n`), or once if unseen.
     """
 
     parameters: np.ndarray
     listed: pd.Index
     symbols: np.ndarray
     log_shares: np.ndarray
+    rare_counts: DataFrame | None
+
+    def head(self) -> MaskedModel:
+        """The part that can be broadcast."""
+        return replace(self, rare_counts=None)
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, ...]:
         """All texts' symbols, parted by margins, and each word's position, text and log share."""
         ids, counts = _word_ids(texts)
-        entries = self.listed.get_indexer(ids)
+        return self.lay_out(ids, counts, self.listed.get_indexer(ids))
+
+    def lay_out(self, ids: np.ndarray, counts: np.ndarray, entries: np.ndarray) -> tuple:
+        """Like `encode`, from word ids, their number per text and their places in `listed`."""
         entries = np.where(entries < 0, len(self.listed) + (ids & (_N_ENDINGS - 1)), entries)
         text = owners(counts)
         positions = np.arange(len(ids)) + network.REACH * (text + 1)
-        symbols = np.full(len(ids) + network.REACH * (len(texts) + 1), network.OUTSIDE, np.int16)
+        symbols = np.full(len(ids) + network.REACH * (len(counts) + 1), network.OUTSIDE, np.int16)
         symbols[positions] = self.symbols[entries]
         return symbols, positions, text, self.log_shares[entries]
 
@@ -77,10 +90,10 @@ def fit_masked_model(
     An epoch takes the texts in `n_merges` shares. Each task trains a copy of the network on its
     part of a share, and the copies are averaged before the next, so the weights depend a little on
     how the input is split. Only `max_words` counts and the weights ever leave the executors.
+    The other counts lie in a scratch table, so the model lasts as long as the `scratch_scope`.
     """
     texts = docs.select(utf8())
-    with scratch_scope():
-        model = _untrained(_count_words(texts), max_words, seed)
+    model = _untrained(_count_words(texts), max_words, seed)
     for merge in range(n_epochs * n_merges):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(n_merges)) == merge % n_merges)
         model = replace(model, parameters=_train_and_average(share, model, learning_rate))
@@ -95,19 +108,43 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     one is scored. Equal texts score alike whatever their ids, other columns are ignored, and an
     empty table gives no rows.
     """
-    shared = ship(docs.sparkSession, model)
+    shared = ship(docs.sparkSession, model.head())
 
     def score(texts: list[bytes]) -> dict:
-        symbols, positions, text, log_shares = shared.value.encode(texts)
+        ids, counts = _word_ids(texts)
+        entries = shared.value.listed.get_indexer(ids)
+        symbols, positions, text, log_shares = shared.value.lay_out(ids, counts, entries)
         log_chances = network.log_chances(shared.value.parameters, symbols, positions) + log_shares
+        borders = np.searchsorted(text[entries < 0], np.arange(len(texts) + 1))
         return {
-            "n_tokens": np.bincount(text, minlength=len(texts)),
+            "n_tokens": counts,
             "pseudo_log_likelihood": np.bincount(text, log_chances, len(texts)),
+            "unlisted": pa.ListArray.from_arrays(borders, ids[entries < 0]),
         }
 
-    scored = map_texts(docs, score, "n_tokens bigint, pseudo_log_likelihood double")
+    schema = "n_tokens bigint, pseudo_log_likelihood double, unlisted array<bigint>"
+    scored = map_texts(docs, score, schema)
+    if model.rare_counts is not None:
+        scored = _add_log_counts(scored, model.rare_counts)
     per_token = F.try_divide("pseudo_log_likelihood", "n_tokens")
-    return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
+    return scored.drop("unlisted").withColumn("pseudo_perplexity", F.exp(-per_token))
+
+
+def _add_log_counts(scored: DataFrame, counts: DataFrame) -> DataFrame:
+    """Raise each `unlisted` word from the share of one occurrence to that of its own count."""
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    # A count of 1 has a logarithm of 0, and so has nothing to add.
+    units = F.rint(F.log("n") / _LOG_UNIT).cast("bigint").alias("units")
+    logs = counts.where(F.col("n") > 1).select("hash", units)
+    gains = (
+        scored.select("row", F.explode("unlisted").alias("hash"))
+        .join(logs.hint("shuffle_hash"), "hash")
+        .groupBy("row")
+        .agg((F.sum("units") * _LOG_UNIT).alias("gain"))
+    )
+    total = F.col("pseudo_log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    joined = scored.join(gains.hint("shuffle_hash"), "row", "left")
+    return joined.select("doc_id", "n_tokens", total.alias("pseudo_log_likelihood"))
 
 
 def _word_ids(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -128,25 +165,24 @@ def _untrained(counts: DataFrame, max_words: int, seed: int) -> MaskedModel:
     ids, n = top["hash"].to_numpy(), top["n"].to_numpy()
     endings = ids & (_N_ENDINGS - 1)
 
-    # Unlisted words share their ending's remaining count evenly, with one share for unseen words.
+    # An ending holds the occurrences of its unlisted words, and one more for unseen words.
     tokens_left = 1.0 - np.bincount(endings, n, _N_ENDINGS)
-    words_left = 1.0 - np.bincount(endings, minlength=_N_ENDINGS)
-    by_ending = counts.groupBy(F.pmod("hash", F.lit(_N_ENDINGS))).agg(F.sum("n"), F.count("*"))
-    for ending, n_tokens, n_words in by_ending.collect():
+    by_ending = counts.groupBy(F.pmod("hash", F.lit(_N_ENDINGS))).agg(F.sum("n"))
+    for ending, n_tokens in by_ending.collect():
         tokens_left[ending] += n_tokens
-        words_left[ending] += n_words
 
     rank = np.arange(len(ids))
     symbols = np.where(rank < _N_OWN_SYMBOLS, _N_ENDINGS + rank, endings)
     symbols = np.concatenate([symbols, np.arange(_N_ENDINGS)]).astype(np.int16)
     totals = np.bincount(symbols, np.concatenate([n, tokens_left]), network.N_SYMBOLS)
-    shares = np.concatenate([n, tokens_left / words_left]) / totals[symbols]
+    shares = np.concatenate([n, np.ones(_N_ENDINGS)]) / totals[symbols]
     parameters = network.initial_parameters(totals + 1e-3, seed)
-    return MaskedModel(parameters, pd.Index(ids), symbols, np.log(shares).astype(np.float32))
+    rare = less_frequent(counts, top) if tokens_left.max() > 1 else None
+    return MaskedModel(parameters, pd.Index(ids), symbols, np.log(shares).astype(np.float32), rare)
 
 
 def _train_and_average(texts: DataFrame, model: MaskedModel, rate: float) -> np.ndarray:
-    shared = ship(texts.sparkSession, model)
+    shared = ship(texts.sparkSession, model.head())
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = (shared.value.encode(portion)[:2] for _, portion in portions(batches))

@@ -74,10 +74,25 @@ def test_a_score_sums_over_all_tokens_whatever_lies_beside_the_text(spark, model
         assert perplexity == (pytest.approx(math.exp(-total / n_tokens), 1e-3) if n_tokens else None)
 
 
-def test_words_beyond_the_listed_ones_share_their_symbols_count(spark):
+def test_words_beyond_the_listed_ones_share_their_symbol_by_their_own_counts(spark):
     docs = documents(spark, [(1, "the " * 9 + "aing bing bing cing"), (2, None)])
     few = fit_masked_model(docs, max_words=1, n_merges=1)
-    assert np.exp(few.encode([b"THE aing unseening"])[3]) == pytest.approx([1, 1 / 4, 1 / 4])
+    shares = {"THE": 1, "aing": 1 / 5, "bing": 2 / 5, "unseening": 1 / 5, "bing the BING": 4 / 25}
+    scored = score_documents(documents(spark, enumerate(shares)), few)
+    for (_, _, total, _), (text, share) in zip(tuples(scored), shares.items(), strict=True):
+        of_symbols = network.log_chances(few.parameters, *few.encode([text.encode()])[:2]).sum()
+        assert math.exp(total - of_symbols) == pytest.approx(share)
+
+
+def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark):
+    rows = [(n, f"common{n} " * 9 + f"rare{n} " * (1 + n % 7)) for n in range(800)]
+    docs = documents(spark, rows)
+    few, whole = (fit_masked_model(docs, max_words=n, n_epochs=0) for n in (850, 1600))
+    asked = documents(spark, [*rows, rows[3], (3, rows[5][1]), (None, rows[6][1]), *odd_rows()])
+    found, expected = (tuples(score_documents(asked, model)) for model in (few, whole))
+    assert len(few.listed) == 800
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    np.testing.assert_allclose(np.array(found, float), np.array(expected, float), rtol=1e-5)
 
 
 def test_an_empty_corpus_gives_a_model_that_still_scores(spark):
