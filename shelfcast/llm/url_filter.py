@@ -2,11 +2,12 @@
 
 Names such as `freecasinobonus` are split by a Viterbi search under a unigram model that is counted
 on the pages themselves. Multinomial naive Bayes then scores the words. Both models are counted
-over all rows and cut to a stated size before they are broadcast; URLs are judged where they lie.
+over all rows. Their commonest entries are broadcast, and URLs get the others by a join.
 """
 
 from __future__ import annotations
 
+import copy
 import functools
 import math
 import re
@@ -14,15 +15,16 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.batches import ship
-from shelfcast.llm.gathering import most_frequent
+from shelfcast.llm.gathering import less_frequent, most_frequent
 from shelfcast.llm.text import ascii_lower, or_empty
-from shelfcast.sources.scratch import materialize, scratch_scope
+from shelfcast.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -51,22 +53,40 @@ class Rule(NamedTuple):
 
 
 class Segmenter:
-    """Splits runs of letters into their likeliest words, given how often words occur."""
+    """Splits runs of letters into their likeliest words, given how often words occur.
 
-    def __init__(self, counts: Mapping[str, float]) -> None:
-        self.log_total = math.log(sum(counts.values()) + 1)
+    Words beyond `counts` may lie in the table `rare_counts` (`word, n`), `n_rare` times in all.
+    """
+
+    def __init__(
+        self, counts: Mapping[str, float], rare_counts: DataFrame | None = None, n_rare: int = 0
+    ) -> None:
+        self.log_total = math.log(math.fsum([*counts.values(), n_rare, 1]))
         self.costs = {word: self.log_total - math.log(n) for word, n in counts.items()}
+        self.rare_counts = rare_counts
+
+    def head(self) -> Segmenter:
+        """The part that can be broadcast."""
+        head = copy.copy(self)
+        head.rare_counts = None
+        return head
 
     def cost(self, word: str) -> float:
         """The negative log-probability. An unknown word gets ten times rarer with each letter."""
         return self.costs.get(word) or self.log_total + len(word) * math.log(10)
 
-    def split(self, letters: str) -> list[str]:
+    def split(self, letters: str, rare: Iterable[tuple[str, int]] = ()) -> list[str]:
+        """The likeliest words, given the rows of `rare_counts` whose words occur in the letters."""
+        rare_costs = {word: self.log_total - math.log(n) for word, n in rare}
+
+        def cost(word: str) -> float:
+            return rare_costs.get(word) or self.cost(word)
+
         # For each place: the least cost of the letters before it, and where their last word starts.
         best = [(0.0, 0)]
         for end in range(1, len(letters) + 1):
             starts = range(max(0, end - _LONGEST_WORD), end)
-            best.append(min((best[n][0] + self.cost(letters[n:end]), n) for n in starts))
+            best.append(min((best[n][0] + cost(letters[n:end]), n) for n in starts))
         words, end = [], len(letters)
         while end:
             words.append(letters[best[end][1] : end])
@@ -75,13 +95,18 @@ class Segmenter:
 
 
 class NaiveBayes(NamedTuple):
-    """The log odds of blocking: `prior`, plus a weight for each occurrence of a known token."""
+    """The log odds of blocking: `prior`, plus a weight for each occurrence of a known token.
+
+    Tokens beyond `weights` may lie in the table `rare_weights` (`token, weight`).
+    """
 
     prior: float
     weights: dict[str, float]
+    rare_weights: DataFrame | None = None
 
-    def log_odds(self, tokens: Iterable[str]) -> float:
-        return self.prior + sum(self.weights.get(token, 0.0) for token in tokens)
+    def log_odds(self, tokens: Iterable[str], rare: Iterable[tuple[str, float]] = ()) -> float:
+        others = dict(rare)
+        return self.prior + sum(self.weights.get(t, others.get(t, 0.0)) for t in tokens)
 
 
 def fit_segmenter(
@@ -89,18 +114,22 @@ def fit_segmenter(
     known_words: Sequence[str] = (*UNWANTED_WORDS, *SITE_WORDS),
     max_words: int = 200_000,
 ) -> Segmenter:
-    """Count the words outside the tags of all `html`, and keep the `max_words` commonest.
+    """Count the words outside the tags of all `html`, and gather the `max_words` commonest.
 
+    The others stay in a scratch table, so the segmenter lasts as long as the `scratch_scope`.
     `known_words` count as at least one word in ten thousand.
     """
     letters = F.split(F.lower("html"), r"<[^<>]*>|[^\p{L}<]+|<")
     words = pages.select(F.explode(letters).alias("word"))
     counts = words.where(F.length("word").between(1, _LONGEST_WORD)).groupBy("word").count()
-    with scratch_scope():
-        top = most_frequent(materialize(counts.toDF("word", "n")), max_words)
+    counts = materialize(counts.toDF("word", "n"))
+    top, is_known = most_frequent(counts, max_words), F.col("word").isin(list(known_words))
     found = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
-    least = sum(found.values()) / 10_000 + 1
-    return Segmenter(found | {word: max(found.get(word, 0), least) for word in known_words})
+    found |= dict(counts.where(is_known).collect())
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    n_rare, least = total - sum(found.values()), total / 10_000 + 1
+    found |= {word: max(found.get(word, 0), least) for word in known_words}
+    return Segmenter(found, less_frequent(counts, top).where(~is_known) if n_rare else None, n_rare)
 
 
 def segment_urls(pages: DataFrame, segmenter: Segmenter) -> DataFrame:
@@ -110,20 +139,25 @@ def segment_urls(pages: DataFrame, segmenter: Segmenter) -> DataFrame:
     goes on up to `?` or `#`. Both are empty for a null URL or one without `://`. A long URL is
     split whole, repeated rows stay, other columns are ignored, and no pages give no rows.
     """
-    shared = ship(pages.sparkSession, segmenter)
+    shared = ship(pages.sparkSession, segmenter.head())
 
     def start_task() -> Callable:
         split = functools.lru_cache(1 << 16)(shared.value.split)
 
-        def tokens(kind: str, text: str) -> list[str]:
-            runs = _LETTERS.findall(text.lower())
-            return [f"{kind}:{word}" for letters in runs for word in split(letters)]
+        def segment(host: str, path: str, rare: list | None = None) -> tuple:
+            by_run, tokens = dict(rare or ()), []
+            for kind, text in (("host", host), ("path", path)):
+                for run in _runs(text):
+                    tokens += [f"{kind}:{word}" for word in split(run, tuple(by_run.get(run, ())))]
+            return (tokens,)
 
-        return lambda host, path: (tokens("host", host) + tokens("path", path),)
+        return segment
 
     host, path = (F.regexp_extract(or_empty("url"), "://([^/?#]*)([^?#]*)", n) for n in (1, 2))
     parts = pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"))
-    return _extend(parts, start_task, "tokens array<string>")
+    if segmenter.rare_counts is not None:
+        parts = _attach_rare_words(parts, segmenter.rare_counts, shared)
+    return _extend(parts, start_task, "tokens array<string>").drop("rare")
 
 
 def has_unwanted_name(words: Sequence[str] = UNWANTED_WORDS) -> Column:
@@ -134,8 +168,9 @@ def has_unwanted_name(words: Sequence[str] = UNWANTED_WORDS) -> Column:
 def fit_naive_bayes(
     segmented: DataFrame, blocked: Column, max_tokens: int = 500_000, smoothing: float = 10.0
 ) -> NaiveBayes:
-    """Count over all rows where `blocked` is not null, and keep the `max_tokens` commonest tokens.
+    """Count over all rows where `blocked` is not null, and gather the `max_tokens` commonest.
 
+    The other tokens stay in a scratch table, so the model lasts as long as the `scratch_scope`.
     A host counts once for each of its tokens, so a site with a third of the pages weighs as one.
     Each class is smoothed with `smoothing` tokens drawn from both, so that a small class is not
     mistaken for one that likes rare tokens.
@@ -144,19 +179,20 @@ def fit_naive_bayes(
     by_class = [F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked")]
     n_hosts, n_blocked_hosts = labelled.drop("tokens").distinct().agg(*by_class).first()
     uses = labelled.select("host", "blocked", F.explode("tokens").alias("token")).distinct()
-    with scratch_scope():
-        top = most_frequent(materialize(uses.groupBy("token").agg(*by_class)), max_tokens)
-
-    counts = top.to_pylist()
-    total, total_blocked = (sum(row[name] for row in counts) for name in ("n", "n_blocked"))
-
-    def weight(n: int, n_blocked: int) -> float:
-        lent = smoothing * n / total
-        if_blocked = (n_blocked + lent) / (total_blocked + smoothing)
-        return math.log(if_blocked * (total - total_blocked + smoothing) / (n - n_blocked + lent))
-
+    counts = materialize(uses.groupBy("token").agg(*by_class))
+    n_rows, total, total_blocked = counts.agg(F.count("*"), F.sum("n"), F.sum("n_blocked")).first()
     prior = math.log((n_blocked_hosts + 0.5) / (n_hosts - n_blocked_hosts + 0.5))
-    return NaiveBayes(prior, {row["token"]: weight(row["n"], row["n_blocked"]) for row in counts})
+    if not n_rows:
+        return NaiveBayes(prior, {})
+
+    n, n_blocked = F.col("n"), F.col("n_blocked")
+    lent = smoothing * n / total
+    if_blocked = (n_blocked + lent) / (total_blocked + smoothing)
+    weight = F.log(if_blocked * (total - total_blocked + smoothing) / (n - n_blocked + lent))
+    weighed = counts.select("token", "n", weight.alias("weight"))
+    top = most_frequent(weighed, max_tokens)
+    rare = less_frequent(weighed, top).drop("n") if len(top) < n_rows else None
+    return NaiveBayes(prior, dict(zip(top["token"].to_pylist(), top["weight"].to_pylist())), rare)
 
 
 def judge_urls(segmented: DataFrame, rules: Iterable[Rule], model: NaiveBayes) -> DataFrame:
@@ -169,11 +205,11 @@ def judge_urls(segmented: DataFrame, rules: Iterable[Rule], model: NaiveBayes) -
     for rule in rules:
         by_host.setdefault(rule.host, []).append(rule)
     most_labels = max((host.count(".") + 1 for host in by_host), default=0)
-    shared = ship(segmented.sparkSession, (by_host, model))
+    shared = ship(segmented.sparkSession, (by_host, model._replace(rare_weights=None)))
 
-    def judge(host: str, path: str, tokens: list[str]) -> tuple:
+    def judge(host: str, path: str, tokens: list[str], rare: list | None = None) -> tuple:
         by_host, model = shared.value
-        labels, log_odds = host.rsplit(".", most_labels), model.log_odds(tokens)
+        labels, log_odds = host.rsplit(".", most_labels), model.log_odds(tokens, rare or ())
         domains = (".".join(labels[n:]) for n in range(len(labels)))
         listed = (rule for domain in domains for rule in by_host.get(domain, ()))
         if fitting := [rule for rule in listed if path.startswith(rule.path)]:
@@ -182,7 +218,50 @@ def judge_urls(segmented: DataFrame, rules: Iterable[Rule], model: NaiveBayes) -
         return None, BLOCK if log_odds > 0 else ALLOW, log_odds
 
     urls = segmented.select("page_id", "host", "path", "tokens")
-    return _extend(urls, lambda: judge, "rule string, verdict string, log_odds double")
+    if model.rare_weights is not None:
+        urls = _look_up(urls, "tokens", model.rare_weights)
+    return _extend(urls, lambda: judge, "rule string, verdict string, log_odds double").drop("rare")
+
+
+def _runs(text: str) -> list[str]:
+    return _LETTERS.findall(text.lower())
+
+
+def _attach_rare_words(parts: DataFrame, counts: DataFrame, head: Broadcast) -> DataFrame:
+    """Add `rare`: for each run of letters in the host and path, the words of `counts` within it."""
+
+    def both_runs(host: str, path: str) -> tuple:
+        return (_runs(host) + _runs(path),)
+
+    def unlisted(run: str) -> tuple:
+        sizes, listed = range(1, _LONGEST_WORD + 1), head.value.costs
+        words = {run[n : n + size] for size in sizes for n in range(len(run) - size + 1)}
+        return ([word for word in words if word not in listed],)
+
+    parts = materialize(_extend(parts, lambda: both_runs, "runs array<string>"))
+    runs = parts.select(F.explode("runs").alias("run")).distinct()
+    # Substrings carry a hash, as a run may be long. A collision only brings words that go unused.
+    runs = runs.select(F.xxhash64("run").alias("hash"), "run")
+    found = (
+        _extend(runs, lambda: unlisted, "words array<string>")
+        .select("hash", F.explode("words").alias("word"))
+        .join(counts.hint("shuffle_hash"), "word")
+        .groupBy("hash")
+        .agg(F.map_from_entries(F.collect_set(F.struct("word", "n"))).alias("words"))
+    )
+    return _look_up(parts, "runs", materialize(runs.join(found, "hash").drop("hash"))).drop("runs")
+
+
+def _look_up(rows: DataFrame, keys: str, entries: DataFrame) -> DataFrame:
+    """Add `rare`: a map of the `entries` (key, value) that a row's array `keys` names, or null."""
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    found = (
+        rows.select("row", F.explode(F.array_distinct(keys)).alias("key"))
+        .join(entries.toDF("key", "value").hint("shuffle_hash"), "key")
+        .groupBy("row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("rare"))
+    )
+    return rows.join(found, "row", "left").drop("row")
 
 
 def _extend(rows: DataFrame, start_task: Callable[[], Callable], schema: str) -> DataFrame:

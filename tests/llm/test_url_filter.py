@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from shelfcast.llm import url_filter
 from shelfcast.llm.queries import URL_RULES
 from shelfcast.llm.url_filter import ALLOW, BLOCK, NaiveBayes, Rule, Segmenter
+from shelfcast.sources.scratch import materialize
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import table, tuples
 
@@ -81,6 +82,24 @@ def test_weights_are_smoothed_ratios_with_one_count_per_host(spark):
     assert model.weights == pytest.approx({"x": math.log(0.4 / 0.25), "y": math.log(0.6 / 0.75)})
 
 
+@pytest.mark.parametrize("limit", [0, 3])
+def test_results_do_not_depend_on_how_much_of_the_models_is_broadcast(spark, limit):
+    urls = ["http://essexcasino.test/gardenalphabets", "http://downloadsgarden.test/essex/essex"]
+    pages = pages_at(spark, [None, *urls, "http://é.test/" + "essexgarden" * 9])
+    pages = pages.union(pages)
+
+    def judged(size):
+        segmenter = url_filter.fit_segmenter(pages, ["casino", "alphabets"], max_words=size)
+        segmented = materialize(url_filter.segment_urls(pages, segmenter))
+        model = url_filter.fit_naive_bayes(segmented, url_filter.has_unwanted_name(), size)
+        verdicts = url_filter.judge_urls(segmented, [], model)
+        return tuples(verdicts, "page_id", "tokens", "verdict", "log_odds")
+
+    found = judged(limit)
+    assert found[2][1] == "host:essex host:casino host:test path:garden path:alphabets".split()
+    assert found == judged(1000)
+
+
 def test_no_pages_give_no_verdicts(spark):
     pages = pages_at(spark, [])
     segmented = url_filter.segment_urls(pages, url_filter.fit_segmenter(pages))
