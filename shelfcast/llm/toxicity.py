@@ -4,6 +4,10 @@ A sentence is as toxic as its worst word. So the machine must put every word of
 below its margin, and one word of a toxic sentence, the witness, above it (a multiple-instance SVM,
 after Andrews et al., 2002). A document's score is a logistic curve over its worst margins.
 
+Adjacent words also count as one word, however many they are, as long as their letters fit the
+stretch that the kernel reads at once. Such phrases are both learned from and scored, which catches
+an insult broken by blanks and one made of harmless words.
+
 The machine is fitted on a bounded sample. Every word of every document is then scored where it
 lies, with no shuffle. Signs inside a word are ignored and spaced-out letters are joined, while the
 kernel takes care of letters that were added or left out.
@@ -12,7 +16,7 @@ kernel takes care of letters that were added or left out.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -25,11 +29,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import map_texts, owners, ship
 from shelfcast.llm.gathering import labelled_sample
+from shelfcast.llm.phrase_search import worst_phrases
 from shelfcast.llm.string_kernel import BUCKET_BITS, KernelMachine, SubsequenceKernel, fit_machine
 from shelfcast.llm.word_memo import Runs, WordMemo
 from shelfcast.sources.scratch import materialize, scratch_scope
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_SIGNS = re.compile(r"[^\w\x20\x09-\x0D]|[\d_]")
 _SPACED_OUT = re.compile(rb" \w \w \w(?: \w)*(?![\w\x80-\xff])")
 _SENTENCE_END = re.compile(rb"[.!?]\s|\n")
 
@@ -80,16 +86,16 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For each input row: `doc_id`, a `score` from 0 to 1, and its worst word's `margin`.
+    """Per input row: `doc_id`, a `score` from 0 to 1, and its worst word's or phrase's `margin`.
 
     A null or empty text scores like a text of one harmless word, and every word of a long one is
     weighed. Equal texts score alike whatever their ids, other columns are ignored, and an empty
     table gives no rows.
     """
-    memo, curve = ship(docs.sparkSession, _memo(model.machine)), model.curve
+    shared, curve = ship(docs.sparkSession, (model.machine, _memo(model.machine))), model.curve
 
     def score(texts: list[bytes]) -> dict:
-        seen = _evidence(texts, memo.value)
+        seen = _evidence(texts, *shared.value)
         return {"score": _logistic(seen @ curve), "margin": seen[:, 0]}
 
     return map_texts(docs, score, "score double, margin double")
@@ -126,11 +132,14 @@ def _fit(
 
     n_clean = sentences.holders(~in_toxic_text)
     suspicion = _suspicion(sentences.vocabulary, sentences.holders(in_toxic_text), n_clean)
-    blamed = _toxic_sentences(sentences, in_toxic_text, suspicion)
-    machine = _fit_on_sentences(sentences, blamed, n_clean, suspicion, n_landmarks, kernel)
+    sentences, suspicion = _with_phrases(sentences, toxic, suspicion)
+    n_clean = sentences.holders(~toxic[sentences.text])
+    blamed = _toxic_sentences(sentences, toxic[sentences.text], suspicion)
+    clean = [text for text, is_toxic in zip(texts, toxic) if not is_toxic]
+    machine = _fit_on_sentences(sentences, blamed, clean, n_clean, suspicion, n_landmarks, kernel)
 
     memo = _memo(machine)
-    evidence = [_evidence(texts[n : n + 100], memo) for n in range(0, len(texts), 100)]
+    evidence = [_evidence(texts[n : n + 100], machine, memo) for n in range(0, len(texts), 100)]
     curve = _fit_curve(np.vstack(evidence), toxic)
     # The sample need not have the corpus's share of toxic texts.
     curve[-1] += prior - _log_odds(toxic.mean())
@@ -176,6 +185,47 @@ def _suspicion(vocabulary: np.ndarray, n_toxic: np.ndarray, n_clean: np.ndarray)
     return suspicion
 
 
+def _with_phrases(
+    sentences: _Sentences, toxic: np.ndarray, suspicion: np.ndarray
+) -> tuple[_Sentences, np.ndarray]:
+    """Add, as words, the phrases that tell more against some toxic text than any of its words."""
+    vocabulary, *columns = sentences
+    sizes = np.fromiter(map(len, vocabulary), np.int8, len(vocabulary))
+    worst = np.zeros(len(toxic))
+    np.maximum.at(worst, sentences.text, suspicion[sentences.word])
+    odds = toxic[sentences.text].sum() / (~toxic[sentences.text]).sum()
+    word, sentence, text = (column[sizes[sentences.word] > 0] for column in columns)
+
+    spellings, suspicions, occurrences = list(vocabulary), [suspicion], [columns]
+    first, phrase, letters = np.arange(len(word), dtype=np.int32), word, sizes[word]
+    for n_words in range(2, _LONGEST_WORD + 1):
+        last = np.minimum(first + n_words, len(word)) - 1
+        letters = letters + sizes[word[last]]
+        fits = (first + n_words <= len(word)) & (sentence[first] == sentence[last])
+        fits &= letters <= _LONGEST_WORD
+        keys = phrase[fits].astype(np.int64) * len(vocabulary) + word[last[fits]]
+        order = np.argsort(keys, kind="stable")
+        first, letters = first[fits][order], letters[fits][order]
+        is_new, holder = np.diff(keys[order], prepend=-1) > 0, text[first]
+        phrase = np.cumsum(is_new, dtype=np.int32) - 1
+        once = is_new | (np.diff(holder, prepend=-1) != 0)
+        n_toxic = np.bincount(phrase, once & toxic[holder])
+        excess = n_toxic / (odds * np.bincount(phrase, once & ~toxic[holder]) + 1)
+
+        telling = np.unique(phrase[toxic[holder] & (excess[phrase] > worst[holder])])
+        used = np.isin(phrase, telling)
+        numbers = (len(spellings) + np.searchsorted(telling, phrase[used])).astype(np.int32)
+        occurrences.append([numbers, sentence[first[used]], holder[used]])
+        spellings += ["".join(vocabulary[word[n : n + n_words]]) for n in first[is_new][telling]]
+        suspicions.append(excess[telling])
+
+        # A longer phrase has no more toxic holders than its beginning has.
+        hopeful = np.isin(phrase, phrase[toxic[holder] & (n_toxic[phrase] > worst[holder])])
+        first, phrase, letters = first[hopeful], phrase[hopeful], letters[hopeful]
+    columns = map(np.concatenate, zip(*occurrences))
+    return _Sentences(np.array(spellings, object), *columns), np.concatenate(suspicions)
+
+
 def _toxic_sentences(
     sentences: _Sentences, in_toxic_text: np.ndarray, suspicion: np.ndarray
 ) -> np.ndarray:
@@ -191,14 +241,19 @@ def _toxic_sentences(
 def _fit_on_sentences(
     sentences: _Sentences,
     blamed: np.ndarray,
+    clean: Sequence[bytes],
     n_clean: np.ndarray,
     margins: np.ndarray,
     n_landmarks: int,
     kernel: SubsequenceKernel,
 ) -> KernelMachine:
-    """Fit, then choose the witnesses anew and add the clean words that came off worst, in turns."""
+    """Fit, then choose the witnesses anew and add the worst clean words and phrases, in turns."""
     harmless = _top(np.flatnonzero(n_clean), n_clean, _MINED_PER_PASS // 4)
+    machine, mined = None, set()
     for _ in range(_MINING_PASSES):
+        if machine:
+            mined |= _alarming_phrases(clean, machine)
+        phrases = Counter(phrase for _, phrase in sorted(mined))
         own = margins[sentences.word[blamed]]
         n_witnessed = sentences.holders(blamed[own == _highest(own, sentences.sentence[blamed])])
         witnesses = _top(np.flatnonzero(n_witnessed), n_witnessed, 2 * _MINED_PER_PASS)
@@ -210,14 +265,23 @@ def _fit_on_sentences(
         machine = fit_machine(
             kernel,
             sentences.vocabulary[landmarks],
-            sentences.vocabulary[np.concatenate([witnesses, harmless])],
-            signs=np.repeat([1.0, -1.0], [len(witnesses), len(harmless)]),
-            costs=_COST * np.concatenate([n_witnessed[witnesses], n_clean[harmless]]),
+            [*sentences.vocabulary[np.concatenate([witnesses, harmless])], *phrases],
+            signs=np.repeat([1.0, -1.0], [len(witnesses), len(harmless) + len(phrases)]),
+            costs=_COST * np.r_[n_witnessed[witnesses], n_clean[harmless], list(phrases.values())],
         )
         margins = machine.margins(sentences.vocabulary)
     return machine
 
 
+def _alarming_phrases(texts: Sequence[bytes], machine: KernelMachine) -> set[tuple[int, str]]:
+    """The number and worst phrase of each text in which a phrase is worse than every word."""
+    memo, found = _memo(machine, slot_bits=19), set()
+    for start in range(0, len(texts), 100):
+        phrases = _worst(texts[start : start + 100], machine, memo)[2]
+        found |= {(start + n, phrase) for n, (_, phrase) in phrases.items()}
+    return found
+
+
 def _top(words: np.ndarray, values: np.ndarray, limit: int) -> np.ndarray:
     return words[np.argsort(-values[words], kind="stable")[:limit]]
 
@@ -240,23 +304,36 @@ def _closed_up(text: bytes) -> bytes:
     return _SPACED_OUT.sub(lambda run: b" " + run[0].replace(b" ", b""), b" " + text)
 
 
-def _memo(machine: KernelMachine) -> WordMemo:
+def _memo(machine: KernelMachine, slot_bits: int = 22) -> WordMemo:
     def margins(words: list[str]) -> Runs:
         forms = list(map(_forms, words))
         counts = np.array(list(map(len, forms)), np.int64)
         return Runs(machine.margins(list(chain.from_iterable(forms))), counts)
 
-    return WordMemo(margins)
+    return WordMemo(margins, slot_bits)
 
 
-def _evidence(texts: Sequence[bytes], memo: WordMemo) -> np.ndarray:
-    """Per text: the margins of its worst distinct words, none below -1, its log length, and 1."""
+def _evidence(texts: Sequence[bytes], machine: KernelMachine, memo: WordMemo) -> np.ndarray:
+    """Per text: its worst margins, its log length, and 1."""
+    worst, counts, _ = _worst(texts, machine, memo)
+    return np.column_stack([worst, np.log10(counts + 100), np.ones(len(texts))])
+
+
+def _worst(texts: Sequence[bytes], machine: KernelMachine, memo: WordMemo) -> tuple:
+    """The texts' worst distinct margins, none below -1, their word counts and `worst_phrases`.
+
+    Phrases overlap, so one counts only where it is the worst of all, lest an insult count twice.
+    """
     margins, counts = memo(list(map(_closed_up, texts)))
     worst = np.full((len(texts), _N_WORST), -1.0)
     for row, own in zip(worst, np.split(margins, np.cumsum(counts))):
         highest = sorted(set(own[own > -1].tolist()), reverse=True)[:_N_WORST]
         row[: len(highest)] = highest
-    return np.column_stack([worst, np.log10(counts + 100), np.ones(len(texts))])
+    letters = [_SIGNS.sub("", text.decode(errors="replace")).casefold() for text in texts]
+    phrases = worst_phrases(machine, letters, worst[:, 0], _LONGEST_WORD)
+    for text, (margin, _) in phrases.items():
+        worst[text] = [margin, *worst[text, :-1]]
+    return worst, counts, phrases
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:

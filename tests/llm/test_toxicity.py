@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from shelfcast.llm.phrase_search import worst_phrases
 from shelfcast.llm.string_kernel import SubsequenceKernel, fit_machine
 from shelfcast.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
@@ -55,6 +56,34 @@ def test_disguised_insults_are_caught_and_clean_texts_are_not(spark, model):
     assert tuples(flagged, "doc_id") == [(n,) for n in range(7)]
 
 
+def test_insults_broken_by_blanks_are_caught(spark, model):
+    # These broken spellings are made up for the test.
+    broken = ["nit wit", "ni tw it", "bl ock\nhe ad", "nu  mb sk, ull", "n  i  t  w  i  t"]
+    rows = [(n, f"{prose(n, 30)} {word} {prose(-n, 9)}") for n, word in enumerate(broken)]
+    assert score_toxicity(documents(spark, rows), model).where("score < 0.3").isEmpty()
+
+
+def test_a_phrase_of_harmless_words_is_learned(spark):
+    def text(n):
+        # A made-up taunt, whose words the clean texts have in another order.
+        return f"{prose(n, 9)} {'sand eat go' if n % 4 else 'go eat sand'} {prose(n + 999, 5)}"
+
+    docs = documents(spark, [(n, text(n)) for n in range(340)])
+    labels = table(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(300)])
+    scored = score_toxicity(docs, fit_toxicity(docs, labels, n_landmarks=64))
+    assert tuples(scored.where("score >= 0.3"), "doc_id") == [(n,) for n in range(0, 340, 4)]
+
+
+def test_the_phrase_search_equals_a_listing_of_all_phrases(model):
+    texts, expected = [f"{prose(n, 20)} {'nit wit' * (n % 3 == 0)}" for n in range(60)], {}
+    for n, words in enumerate(map(str.split, texts)):
+        joined = ["".join(words[a : b + 1]) for a, b in combinations(range(len(words)), 2)]
+        phrases = [phrase for phrase in joined if len(phrase) <= 24]
+        expected[n] = max(zip(model.machine.margins(phrases).tolist(), phrases))
+    floors = np.array([margin - 1e-6 for margin, _ in expected.values()] + [-9, -9])
+    assert worst_phrases(model.machine, [*texts, "", "alone"], floors, 24) == expected
+
+
 def test_odd_rows_get_low_scores(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows()), "score")
     scores = [score for (score,) in tuples(score_toxicity(docs, model), "score")]
