@@ -40,8 +40,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a sequence."""
-    return sequence_layout(docs)
+    """Tokenise the documents and give each piece, with its token `ids`, its place in a sequence.
+
+    `packing.assemble_sequences` makes one row per sequence from this result alone.
+    """
+    return sequence_layout(docs, with_ids=True)
 
 
 STAGES = [

@@ -113,13 +113,16 @@ def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return lm_scoring.score_documents(docs, lm_scoring.fit_masked_model(docs))
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def sequence_layout(
+    docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False
+) -> DataFrame:
     """Where each piece of the documents lies in the packed sequences, with a checksum of its ids.
 
+    `with_ids` adds the `ids` themselves, which `packing.assemble_sequences` needs.
     The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = cut_into_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS, with_ids=False)
+    pieces = cut_into_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS, with_ids)
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
 
 

@@ -1,9 +1,14 @@
+import os
+
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shelfcast.llm.queries import read_table
+from shelfcast.llm.packing import assemble_sequences
+from shelfcast.llm.queries import END_OF_DOCUMENT, TOKENIZER_NAME, read_table
 from shelfcast.sources.scratch import materialize
 from tests.llm.corpora import odd_rows, prose
 from tests.support import arrow_table, tuples
@@ -40,6 +45,20 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert tuples(packed.where("piece = 0"), "doc_id") == tuples(docs, "doc_id")
 
 
+def test_the_result_alone_gives_the_training_sequences(spark, tmp_path):
+    rows = [(1, prose(1, 60)), (2, prose(2, 3000))]
+    packed = corpus_pipeline.run(spark, data_folder(tmp_path, rows))
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    found = {}
+    for piece in packed.orderBy("piece").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")[piece.offset :][: piece.length]
+        found.setdefault(piece.doc_id, []).extend(ids.tolist())
+
+    encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)).encode
+    assert len(sequences) > 1
+    assert found == {n: [*encode(t, add_special_tokens=False).ids, END_OF_DOCUMENT] for n, t in rows}
+
+
 @pytest.mark.parametrize("rows, kept", [([], []), ([(1, prose(1, 60)), (2, prose(1, 60))], [(1,)])])
 def test_a_whole_run(spark, tmp_path, rows, kept):
     assert tuples(corpus_pipeline.run(spark, data_folder(tmp_path, rows)), "doc_id") == kept
