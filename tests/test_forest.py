@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ModelError, TrainingError
-from shelfcast.forest.blocks import partitions_for
+from shelfcast.forest import growth
+from shelfcast.forest.blocks import pack_blocks, partitions_for, profile_rows, unpack
 from shelfcast.forest.codes import Coding
 from shelfcast.forest.growth import Budget
 from shelfcast.forest.inspection import describe_trees, feature_importance, predict_pruned
@@ -136,6 +137,43 @@ def test_neither_row_order_nor_the_division_of_work_changes_the_trees(train, for
     assert_same_rows(fit_extra_trees(shuffled, SMALL, budget=budget).nodes, forest.nodes)
 
 
+def test_a_block_holds_rows_that_are_alike(spark, monkeypatch):
+    monkeypatch.setattr("shelfcast.forest.blocks.BLOCK_ROWS", 500)
+    rows = make_rows(8000)
+    matrix = spark.createDataFrame(rows)
+    packed = pack_blocks(matrix, profile_rows(matrix), most_codes=0).packed.toArrow()["packed"]
+    blocks = unpack(packed, Coding(), len(rows.columns))
+    assert sorted(np.hstack(blocks).T.tolist()) == sorted(rows.to_numpy().tolist())
+    most_split = rows.columns.get_loc("level")
+    assert np.median([block[most_split].std() for block in blocks]) < rows.level.std() / 2
+
+
+@pytest.mark.parametrize(("n_more", "coded_values"), [(0, 10**6), (14, 10)])
+def test_sorted_blocks_give_the_trees_of_a_fit_in_memory(spark, monkeypatch, n_more, coded_values):
+    monkeypatch.setattr("shelfcast.forest.blocks.BLOCK_ROWS", 1000)
+    rows, settings = make_rows(8000), ForestSettings(1, 4)
+    for n in range(n_more):
+        rows.insert(0, f"noise_{n}", np.random.default_rng(n).random(len(rows)))
+    budget = Budget(task_rows=500, coded_values=coded_values)
+    nodes = fit_extra_trees(spark.createDataFrame(rows), settings, budget=budget).nodes
+    expected = grow_in_memory(rows, settings)[["node", "n_rows", "value"]].tolist()
+    assert tuples(nodes, "node", "n_rows", "value") == list(map(pytest.approx, expected))
+
+
+def test_a_pass_measures_no_more_nodes_than_the_budget_allows(train, rows, monkeypatch):
+    sizes, settings = [], ForestSettings(1, 3)
+
+    def counting(blocks, others, wanted, measure=growth._measure):
+        sizes.append(len(wanted))
+        return measure(blocks, others, wanted)
+
+    monkeypatch.setattr(growth, "_measure", counting)
+    nodes = fit_extra_trees(train, settings, budget=Budget(task_rows=1, open_nodes=1)).nodes
+    assert set(sizes) == {1}
+    expected = grow_in_memory(rows, settings)[["node", "n_rows"]].tolist()
+    assert tuples(nodes, "node", "n_rows") == expected
+
+
 def test_another_seed_gives_other_trees(rows):
     first, second = (grow_in_memory(rows, replace(SMALL, seed=seed)) for seed in (1, 2))
     assert set(first["threshold"]) & set(second["threshold"]) == {0}
