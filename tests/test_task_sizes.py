@@ -12,6 +12,7 @@ from tests.support import plan_of
 JOBS = [
     "lag_feature_refresh",
     "request_lags_as_of",
+    "horizon_error_backtest",
 ]
 
 
