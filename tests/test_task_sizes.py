@@ -13,6 +13,7 @@ JOBS = [
     "lag_feature_refresh",
     "request_lags_as_of",
     "horizon_error_backtest",
+    "history_upsert",
 ]
 
 
