@@ -14,6 +14,7 @@ JOBS = [
     "request_lags_as_of",
     "horizon_error_backtest",
     "history_upsert",
+    "stream_history_upsert",
 ]
 
 
