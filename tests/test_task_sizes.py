@@ -15,6 +15,7 @@ JOBS = [
     "horizon_error_backtest",
     "history_upsert",
     "stream_history_upsert",
+    "forecast_refresh",
 ]
 
 
