@@ -16,6 +16,7 @@ JOBS = [
     "history_upsert",
     "stream_history_upsert",
     "forecast_refresh",
+    "calendar_day_lags",
 ]
 
 
