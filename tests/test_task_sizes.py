@@ -17,6 +17,7 @@ JOBS = [
     "stream_history_upsert",
     "forecast_refresh",
     "calendar_day_lags",
+    "daily_gap_fill",
 ]
 
 
