@@ -18,6 +18,7 @@ JOBS = [
     "forecast_refresh",
     "calendar_day_lags",
     "daily_gap_fill",
+    "series_profile",
 ]
 
 
