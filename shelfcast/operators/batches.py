@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY, SERIES
@@ -42,15 +42,16 @@ def map_series(days: DataFrame, work: Callable[[SeriesBatch], Results], schema:
         unfinished = []
         for batch in batches:
             rows = pa.concat_batches([*unfinished, batch])
-            keys = np.array([rows[name].to_numpy() for name in SERIES])
-            starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+            starts = np.flatnonzero(rows["place"].to_numpy() == 1)
             if len(starts) > 1:
                 yield results_for(rows[: starts[-1]], starts[:-1])
             unfinished = [rows[starts[-1] :]]
         for rows in unfinished:
             yield results_for(rows, np.array([0]))
 
-    in_order = days.repartition(*SERIES).sortWithinPartitions(*DAY)
-    return in_order.select(*SERIES, F.unix_date("date").alias("day"), "sales").mapInArrow(
+    # Unlike `repartition`, a window keeps any partitions that already hold whole series.
+    place = F.row_number().over(Window.partitionBy(*SERIES).orderBy("date"))
+    in_order = days.withColumn("place", place).sortWithinPartitions(*DAY)
+    return in_order.select(*SERIES, "place", F.unix_date("date").alias("day"), "sales").mapInArrow(
         work_through, f"store bigint, item bigint, {schema}"
     )

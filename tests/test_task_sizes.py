@@ -19,6 +19,7 @@ JOBS = [
     "calendar_day_lags",
     "daily_gap_fill",
     "series_profile",
+    "smoothing_forecast",
 ]
 
 
