@@ -21,6 +21,7 @@ JOBS = [
     "series_profile",
     "smoothing_forecast",
     "lag_autocorrelation",
+    "stream_series_forecasts",
 ]
 
 
