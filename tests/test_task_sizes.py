@@ -22,6 +22,7 @@ JOBS = [
     "smoothing_forecast",
     "lag_autocorrelation",
     "stream_series_forecasts",
+    "sales_outliers",
 ]
 
 
