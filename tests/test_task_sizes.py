@@ -23,6 +23,7 @@ JOBS = [
     "lag_autocorrelation",
     "stream_series_forecasts",
     "sales_outliers",
+    "lead_time_safety_stock",
 ]
 
 
