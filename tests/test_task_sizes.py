@@ -24,6 +24,7 @@ JOBS = [
     "stream_series_forecasts",
     "sales_outliers",
     "lead_time_safety_stock",
+    "intermittent_demand_forecast",
 ]
 
 
