@@ -1,7 +1,8 @@
 """Loading many small files, all of them made up for the tests."""
 
 from shelfcast.sources import uploads
-from tests.support import table
+from shelfcast.streaming.intake import take_in_sales_files
+from tests.support import table, tuples
 
 N_FILES = 40
 TEXT = "date,store,item,sales\n2024-01-01,1,1,3"
@@ -16,3 +17,17 @@ def test_uploads_are_unpacked_side_by_side(spark, tmp_path):
         "upload_id=2.csv": "\n",
         "upload_id=3.csv": "a\na\n",
     }
+
+
+def test_the_intake_runs_no_task_per_file(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    uploads.unpack_uploads(table(spark, ARCHIVE, [(n, TEXT) for n in range(N_FILES)]), inbox)
+    job = take_in_sales_files(spark, inbox, str(tmp_path / "job"))
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+
+    tracker = spark.sparkContext.statusTracker()
+    ran = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = [tracker.getStageInfo(stage) for info in ran for stage in info.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < N_FILES / 2
+    assert tuples(job.table.read(), "upload_id", "n_accepted") == [(n, 1) for n in range(N_FILES)]
