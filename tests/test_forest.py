@@ -16,7 +16,7 @@ from shelfcast.forest.codes import Coding
 from shelfcast.forest.growth import Budget
 from shelfcast.forest.inspection import describe_trees, feature_importance, predict_pruned
 from shelfcast.forest.model import advance_fit, fit_extra_trees, load_forest
-from shelfcast.forest.quantiles import fit_quantile_forest, predict_quantiles
+from shelfcast.forest.quantiles import _leaf_targets, fit_quantile_forest, predict_quantiles
 from shelfcast.forest.routing import lay_out, node_key, reach_leaves, route_block
 from shelfcast.forest.scoring import Scorer
 from shelfcast.forest.splits import LEAF, Ranges, root_nodes
@@ -276,6 +276,13 @@ def test_quantiles_are_those_of_the_rows_that_share_a_leaf(train, rows):
         assert list(found[name][rows.level]) == pytest.approx(np.mean(per_tree, axis=0))
 
 
+def test_equal_targets_in_a_leaf_leave_their_task_as_one_count(train, forest):
+    (trees,) = Scorer(forest, carry=("tree", "node")).groups
+    counts = _leaf_targets(train.withColumn("sales", F.lit(2.0)).coalesce(1), trees)
+    leaves = forest.nodes.where("feature IS NULL")
+    assert tuples(counts, "tree", "node", "n") == tuples(leaves, "tree", "node", "n_rows")
+
+
 def test_a_stopped_fit_is_resumed_without_redoing_whole_trees(spark, train, forest, tmp_path):
     folder = str(tmp_path)
     stopped = advance_fit(train, SMALL, folder, budget=Budget(batch_trees=2), max_batches=1)
