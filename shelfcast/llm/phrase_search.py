@@ -85,17 +85,22 @@ def _ceilings(machine: KernelMachine, codes: np.ndarray, borders: np.ndarray) ->
 
 
 def _weights(machine: KernelMachine, columns: list[np.ndarray], earliest: int = 0) -> np.ndarray:
-    """Per column from `earliest`: the weight of the subsequences from the first column to it."""
-    kernel, weights = machine.kernel, np.zeros((len(columns), len(columns[0])), np.float32)
-    pending = [(np.uint64(1), 1, 0)]
+    """Per column from `earliest`: the weight, rounded up, of the subsequences from the first."""
+    kernel, (table, step) = machine.kernel, machine.rounded_up
+    steps = np.zeros((len(columns), kernel.max_gaps + 1, len(columns[0])), np.int32)
+    pending, filled = [(np.uint64(1), 1, 0)], set()
     while pending:
         hashes, size, gaps = pending.pop()
         last = size + gaps - 1
-        hashes = (hashes + columns[last]) * SPREAD
+        hashes = hashes + columns[last]
+        hashes *= SPREAD
         if size >= kernel.shortest and last >= earliest:
-            buckets = (hashes >> (64 - BUCKET_BITS)).view(np.int64)
-            weights[last] += kernel.decay**gaps * machine.table.take(buckets)
+            steps[last, gaps] += table.take((hashes >> (64 - BUCKET_BITS)).view(np.int64))
+            filled.add((last, gaps))
         if size < kernel.longest:
             most_gaps = min(kernel.max_gaps, len(columns) - size - 1)
             pending += [(hashes, size + 1, more) for more in range(gaps, most_gaps + 1)]
+    weights = np.zeros((len(columns), len(columns[0])), np.float32)
+    for last, gaps in filled:
+        weights[last] += steps[last, gaps].astype(np.float32) * (step * kernel.decay**gaps)
     return weights

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache, cached_property
 
 import numpy as np
 
 from shelfcast.llm.batches import SPREAD, owners, places
 
 BUCKET_BITS = 21
-_WORDS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -34,21 +35,26 @@ class SubsequenceKernel:
         """Per pattern of gaps: the words that its subsequences lie in, their hashes, its gaps."""
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
         framed = ("\x02" + "\x03\x02".join(words) + "\x03").encode("utf-32-le")
-        codes = np.frombuffer(framed, "<u4").astype(np.uint64)
+        blanks = bytes(4 * (self.longest + self.max_gaps))
+        codes = np.frombuffer(framed + blanks, "<u4").astype(np.uint64)
         owner = owners(lengths)
         room = lengths[owner] - places(lengths)
 
-        def grown(starts: np.ndarray, hashes: np.ndarray, size: int, gaps: int) -> Iterator[tuple]:
-            fits = room[starts] >= size + gaps
-            starts, hashes = starts[fits], hashes[fits]
-            hashes = (hashes + codes[starts + (size + gaps - 1)]) * SPREAD
+        @cache
+        def fitting(span: int) -> tuple[np.ndarray, np.ndarray]:
+            starts = np.flatnonzero(room >= span)
+            return starts, owner.take(starts)
+
+        pending = [(np.uint64(1), 1, 0)]
+        while pending:
+            hashes, size, gaps = pending.pop()
+            hashes = hashes + codes[size + gaps - 1 :][: len(owner)]
+            hashes *= SPREAD
             if size >= self.shortest:
-                yield owner[starts], (hashes >> (64 - BUCKET_BITS)).view(np.int64), gaps
+                starts, word = fitting(size + gaps)
+                yield word, (hashes.take(starts) >> (64 - BUCKET_BITS)).view(np.int64), gaps
             if size < self.longest:
-                for more_gaps in range(gaps, self.max_gaps + 1):
-                    yield from grown(starts, hashes, size + 1, more_gaps)
-
-        return grown(np.arange(len(owner)), np.ones(len(owner), np.uint64), 1, 0)
+                pending += [(hashes, size + 1, more) for more in range(self.max_gaps, gaps - 1, -1)]
 
     def features(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse vectors of length 1, as (word, bucket, value). Too short a word has none."""
@@ -56,11 +62,13 @@ class SubsequenceKernel:
             (word << BUCKET_BITS | bucket) << 8 | gaps
             for word, bucket, gaps in self.occurrences(words)
         ]
-        packed = np.sort(np.concatenate(packed))
-        cells = packed >> 8
-        firsts = np.flatnonzero(np.diff(cells, prepend=-1))
-        value = np.add.reduceat((self.decay ** np.arange(self.max_gaps + 1))[packed & 255], firsts)
-        word, bucket = cells[firsts] >> BUCKET_BITS, cells[firsts] & ((1 << BUCKET_BITS) - 1)
+        packed = np.concatenate(packed)
+        packed.sort()
+        cells, is_first = packed >> 8, np.ones(len(packed), bool)
+        np.not_equal(cells[1:], cells[:-1], out=is_first[1:])
+        weights = (self.decay ** np.arange(self.max_gaps + 1)).take(packed & 255)
+        cells, value = cells[is_first], np.add.reduceat(weights, np.flatnonzero(is_first))
+        word, bucket = cells >> BUCKET_BITS, cells & ((1 << BUCKET_BITS) - 1)
         return word, bucket, value / np.sqrt(np.bincount(word, value * value))[word]
 
     def matrix(self, words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
@@ -92,12 +100,18 @@ class KernelMachine:
     table: np.ndarray
     bias: float
 
+    @cached_property
+    def rounded_up(self) -> tuple[np.ndarray, float]:
+        """The table in whole steps, rounded up, and the step. Bytes fit the processor's cache."""
+        step = float(np.abs(self.table).max()) / 126 or 1.0
+        return np.ceil(self.table.astype(float) / step).astype(np.int8), step
+
     def margins(self, words: Sequence[str]) -> np.ndarray:
         margins = np.full(len(words), self.bias, np.float32)
         for start in range(0, len(words), _WORDS_AT_ONCE):
             block = margins[start : start + _WORDS_AT_ONCE]
             word, bucket, value = self.kernel.features(words[start : start + _WORDS_AT_ONCE])
-            block += np.bincount(word, value * self.table[bucket], len(block))
+            block += np.bincount(word, value * self.table.take(bucket), len(block))
         return margins
 
 

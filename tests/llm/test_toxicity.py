@@ -84,6 +84,12 @@ def test_the_phrase_search_equals_a_listing_of_all_phrases(model):
     assert worst_phrases(model.machine, [*texts, "", "alone"], floors, 24) == expected
 
 
+def test_the_table_of_bytes_lies_at_most_a_step_above_the_weights(model):
+    steps, step = model.machine.rounded_up
+    slack = steps * step - model.machine.table
+    assert steps.itemsize == 1 and -1e-12 <= slack.min() and slack.max() <= step + 1e-12
+
+
 def test_odd_rows_get_low_scores(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows()), "score")
     scores = [score for (score,) in tuples(score_toxicity(docs, model), "score")]
