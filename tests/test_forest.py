@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ModelError, TrainingError
-from shelfcast.forest import growth
+from shelfcast.forest import growth, measuring
 from shelfcast.forest.blocks import pack_blocks, partitions_for, profile_rows, unpack
 from shelfcast.forest.codes import Coding
 from shelfcast.forest.growth import Budget
@@ -160,6 +160,54 @@ def test_sorted_blocks_give_the_trees_of_a_fit_in_memory(spark, monkeypatch, n_m
     assert tuples(nodes, "node", "n_rows", "value") == list(map(pytest.approx, expected))
 
 
+def open_level(spark, rows, depth, coded):
+    """The rows as one block, and all nodes of a depth as open ones, with the rows of each."""
+    nodes = grow_in_memory(rows, replace(SMALL, max_depth=depth + 1))
+    nodes = nodes[nodes["node"] < 2 << depth]
+    is_open = nodes["node"] >= 1 << depth
+    nodes["feature"][is_open] = LEAF
+    here = {(tree, 1): rows.to_numpy() for tree in range(SMALL.n_trees)}
+    for tree, number, feature, threshold, *_ in nodes[nodes["feature"] != LEAF].tolist():
+        own = here[tree, number]
+        left = own[:, feature] <= threshold
+        here[tree, 2 * number], here[tree, 2 * number + 1] = own[left], own[~left]
+
+    matrix, wanted = spark.createDataFrame(rows), nodes[is_open]
+    blocks = pack_blocks(matrix, profile_rows(matrix), most_codes=10**6 if coded else 0)
+    shared = growth._share_frontier(blocks, [nodes[~is_open]], wanted)
+    coding, reaching = Coding(blocks.distinct.value), wanted[["tree", "node"]].tolist()
+    block = np.ascontiguousarray(coding.encode(rows.to_numpy().T))
+    return block, measuring.Frontier(*shared.value), coding, [here[key] for key in reaching]
+
+
+@pytest.mark.parametrize("coded", [True, False])
+@pytest.mark.parametrize("order", ["level", "flat"])
+def test_a_block_is_measured_for_all_trees_in_one_sweep(spark, order, coded):
+    rows = make_rows(5003).sort_values(order)
+    block, frontier, coding, reaching = open_level(spark, rows, 4, coded)
+    draws = frontier.nodes["draws"]
+    ((slots, figures),) = measuring.measure_block(block, frontier, coding.encode(draws.T).T, coding)
+    assert sorted(slots) == list(range(len(reaching)))
+    for slot, (low, high, counts, sums) in zip(slots, figures.swapaxes(0, 1)):
+        here = reaching[slot]
+        left = here <= [*draws[slot], np.inf]
+        varies = np.append(np.ptp(here[:, :-1], axis=0) > 0, True)
+        assert np.array_equal([low, high], [here.min(axis=0), here.max(axis=0)])
+        assert np.array_equal(counts[varies], left.sum(axis=0)[varies])
+        assert sums[varies] == pytest.approx((here[:, -1] @ left)[varies])
+
+
+def test_a_block_that_reaches_many_nodes_is_handed_out_in_lots(spark, monkeypatch):
+    monkeypatch.setattr(measuring, "_MOST_SHARES", 16)
+    block, frontier, coding, reaching = open_level(spark, make_rows(5003), 4, coded=True)
+    found = [[] for _ in reaching]
+    for slots, sizes, rows in measuring.rows_by_node(block, frontier):
+        assert len(slots) < 3 * 16
+        for slot, part in zip(slots, np.split(coding.decode(rows).T, np.cumsum(sizes))):
+            found[slot] += part.tolist()
+    assert list(map(sorted, found)) == [sorted(here.tolist()) for here in reaching]
+
+
 def test_a_pass_measures_no_more_nodes_than_the_budget_allows(train, rows, monkeypatch):
     sizes, settings = [], ForestSettings(1, 3)
 
