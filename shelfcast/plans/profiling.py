@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import profiling, sketches
-from shelfcast.operators.daily import daily_sales, daily_series
+from shelfcast.operators.daily import daily_series
 from shelfcast.sources.tables import HISTORY
 
 
@@ -16,17 +16,17 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which series sell too rarely or unevenly for a safety stock built on normal errors."""
-    return profiling.classify_demand(daily_sales(HISTORY.read(spark, data_dir)))
+    return profiling.classify_demand(daily_series(HISTORY.read(spark, data_dir)))
 
 
 def monthly_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales of each store, each item and the chain, beside the year before."""
-    return profiling.monthly_totals(daily_sales(HISTORY.read(spark, data_dir)))
+    return profiling.monthly_totals(daily_series(HISTORY.read(spark, data_dir)))
 
 
 def seasonal_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's weekday and month pattern: what the calendar features can explain."""
-    return profiling.season_indices(daily_sales(HISTORY.read(spark, data_dir)))
+    return profiling.season_indices(daily_series(HISTORY.read(spark, data_dir)))
 
 
 def lag_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from shelfcast.cli import jobs
-from shelfcast.operators.daily import daily_sales
+from shelfcast.operators import daily
+from shelfcast.operators.daily import daily_sales, daily_series
+from shelfcast.operators.series import PIECE_ROWS
 from shelfcast.sources.tables import HISTORY
-from tests.support import plan_of
+from tests.support import history_of, plan_of, series, tuples
 
 JOBS = [
     "lag_feature_refresh",
@@ -25,6 +27,9 @@ JOBS = [
     "sales_outliers",
     "lead_time_safety_stock",
     "intermittent_demand_forecast",
+    "demand_patterns",
+    "monthly_sales_rollup",
+    "seasonal_indices",
 ]
 
 
@@ -40,3 +45,20 @@ def test_tasks_multiply_with_the_rows(spark, awkward_dir, n_days, written_plans,
     plans = "".join([plan_of(jobs()[name](spark, awkward_dir)), *written_plans])
     counts = re.findall(r"hashpartitioning\(store.*, (\d+)\), REPARTITION", plans)
     assert counts and min(map(int, counts)) >= 4
+
+
+def test_one_overlong_series_leaves_the_others_in_tasks_of_bounded_size(spark, monkeypatch):
+    repeats = [line for turn in range(PIECE_ROWS) for line in series(7, 7, [turn, None, turn + 1])]
+    others = [line for item in range(20) for line in series(1, item, range(50))]
+    history = history_of(spark, [*repeats, *others, *series(1, 3, [9]), *series(None, 3, [9])])
+    expected, unsized = tuples(daily_sales(history)), set()
+
+    def recording(rows, *arguments, keep_latest=daily.keep_latest):
+        if "REPARTITION_BY_NUM" not in plan_of(rows):
+            unsized.update(tuples(rows, "store", "item"))
+        return keep_latest(rows, *arguments)
+
+    monkeypatch.setattr("shelfcast.session.TASK_ROWS", 2000)
+    monkeypatch.setattr(daily, "keep_latest", recording)
+    assert tuples(daily_series(history)) == expected
+    assert unsized == {(7, 7)}
