@@ -53,3 +53,27 @@ def test_sums_under_masks_keep_double_precision(unit):
     groups, flags = dice.integers(0, 6, 2000), dice.random((2000, GROUP_ROWS)) < 0.7
     found = measuring._sum_targets(groups, measuring._as_masks(flags), target.ravel())
     assert found == pytest.approx((target[groups] * flags).sum(axis=1), rel=1e-13, abs=0)
+
+
+@pytest.mark.parametrize("unit", [0.0, 0.25, 1.0])
+def test_whole_and_quarter_units_are_summed_exactly_without_tables(monkeypatch, unit):
+    monkeypatch.setattr(measuring, "_sum_by_tables", None)
+    dice = np.random.default_rng(4)
+    target = unit * dice.integers(-16, 5000, (6, GROUP_ROWS))
+    groups, flags = dice.choice([0, 2, 5], 4000), dice.random((4000, GROUP_ROWS)) < 0.5
+    found = measuring._sum_targets(groups, measuring._as_masks(flags), target.ravel())
+    assert np.array_equal(found, (target[groups] * flags).sum(axis=1))
+
+
+@pytest.mark.parametrize(
+    ("dtype", "top", "n_limits"),
+    [("u1", 255, 256), ("u2", 3000, 1024), ("u2", 900, 100), ("u4", 10**6, 700), ("f8", 500, 63)],
+)
+def test_many_limits_are_tried_without_reading_the_rows_for_each(monkeypatch, dtype, top, n_limits):
+    monkeypatch.setattr(measuring._Groups, "passing", None)
+    dice = np.random.default_rng(6)
+    values = dice.integers(0, top + 1, (16, GROUP_ROWS)).astype(dtype)
+    limits = np.sort(dice.choice(top + 1, n_limits, replace=False)).astype(dtype)
+    groups, which = dice.integers(0, [[16], [n_limits]], (2, 7 * n_limits))
+    found = measuring._Groups(values.reshape(1, -1)).at_most(0, groups, limits, which)
+    assert np.array_equal(found, measuring._as_masks(values[groups] <= limits[which, None]))
