@@ -1,7 +1,9 @@
 """Rows walk the packed routes exactly as they would walk the nodes."""
 
 import numpy as np
+import pytest
 
+from shelfcast.forest import routing
 from shelfcast.forest.routing import lay_out, reach_leaves
 from shelfcast.forest.splits import LEAF
 from shelfcast.settings import ForestSettings
@@ -27,3 +29,15 @@ def test_one_integer_per_node_leads_rows_on_and_beside_thresholds_to_their_leave
                 goes_right = row[node["feature"]] > node["threshold"]
                 node = by_number[tree, 2 * node["node"] + goes_right]
             assert (leaf["tree"], leaf["node"]) == (tree, node["node"])
+
+
+@pytest.mark.parametrize("n_rows", [64, 65, 3001])
+def test_alike_neighbours_reach_their_own_leaves_without_walking_alone(monkeypatch, n_rows):
+    routes = lay_out(grow_in_memory(make_rows(2000), ForestSettings(9, 9)))
+    matrix = make_rows(300).to_numpy()[:, :-1].repeat(11, axis=0)[:n_rows]
+    matrix[::50, 1], matrix[::70, 3] = np.nan, np.inf
+    ranks = routing.rank_rows(routes, matrix)
+    expected = routing.descend(routes, routes["roots"][:, None], ranks, routes["depth"])
+
+    monkeypatch.setattr(routing, "descend", None)
+    assert np.array_equal(list(reach_leaves(routes, matrix)), expected)
