@@ -52,3 +52,8 @@ def test_a_request_that_comes_very_often_is_spread_over_tasks(rows, forest):
     forecasts = planner.forecast_sales(Scorer(forest), materialize(repeated))
     sizes = forecasts.groupBy(F.spark_partition_id()).agg(F.count("predicted_sales")).collect()
     assert sum(size for _, size in sizes) == 3000 and max(size for _, size in sizes) < 1500
+
+
+def test_alike_held_out_rows_are_scored_side_by_side(rows, forest):
+    scored = planner.score_validation(Scorer(forest), rows)
+    assert_scored_in_order(scored, "y_pred", forest, rows.count())
