@@ -1,9 +1,12 @@
 """Rows and trees share work wherever that changes no result."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import planner
+from shelfcast.forest.recursion import extend_by_forest
 from shelfcast.forest.scoring import Scorer
 from shelfcast.operators.features import examples, likeness
 from shelfcast.settings import ForestSettings, RunSettings
@@ -57,3 +60,18 @@ def test_a_request_that_comes_very_often_is_spread_over_tasks(rows, forest):
 def test_alike_held_out_rows_are_scored_side_by_side(rows, forest):
     scored = planner.score_validation(Scorer(forest), rows)
     assert_scored_in_order(scored, "y_pred", forest, rows.count())
+
+
+def test_series_are_extended_by_level_and_each_keeps_its_own_forecasts(spark, forest):
+    values = "transform(sequence(1, 30), n -> double(pmod(hash(id, n), 15))) AS values"
+    series = spark.range(400).selectExpr("id % 2 AS store", "id AS item", values)
+    dates = [datetime.date(2024, 4, day) for day in (10, 11, 12)]
+    found = extend_by_forest(series, Scorer(forest), dates).collect()
+    levels, nodes = [sum(row["values"][:30]) for row in found], by_number(forest.nodes)
+    assert len(found) == 400 and levels == sorted(levels)
+    for store, item, known in found:
+        for place, date in enumerate(dates, 30):
+            calendar = date.year, date.month, date.day, date.weekday()
+            inputs = store, item, *calendar, *(known[place - lag] for lag in (1, 7, 30))
+            expected = prediction(nodes, dict(zip(forest.features, inputs)))
+            assert known[place] == pytest.approx(expected)
