@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import planner
+from shelfcast.forest import growth, model
 from shelfcast.forest.recursion import extend_by_forest
 from shelfcast.forest.scoring import Scorer
 from shelfcast.operators.features import examples, likeness
 from shelfcast.settings import ForestSettings, RunSettings
 from shelfcast.sources.scratch import materialize
 from tests.forests import by_number, prediction
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
+
+SHALLOW = RunSettings(ForestSettings(max_depth=2))
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +39,18 @@ def forest(rows):
     return planner.fit_forest(rows, RunSettings(ForestSettings(4, 6)))
 
 
+@pytest.fixture
+def batch_sizes(monkeypatch):
+    sizes = []
+
+    def counting(blocks, trees, settings, budget):
+        sizes.append(len(trees))
+        return growth.grow_trees(blocks, trees, settings, budget)
+
+    monkeypatch.setattr(model, "grow_trees", counting)
+    return sizes
+
+
 def assert_scored_in_order(scored, name, forest, n_rows):
     found = scored.withColumn("place", likeness(scored, forest.features)).collect()
     places = [(row.weekday, row.place) for row in found]
@@ -75,3 +90,12 @@ def test_series_are_extended_by_level_and_each_keeps_its_own_forecasts(spark, fo
             inputs = store, item, *calendar, *(known[place - lag] for lag in (1, 7, 30))
             expected = prediction(nodes, dict(zip(forest.features, inputs)))
             assert known[place] == pytest.approx(expected)
+
+
+def test_a_fit_without_a_folder_grows_the_same_trees_in_fewer_batches(rows, batch_sizes, tmp_path):
+    passing = planner.fit_forest(rows, SHALLOW)
+    assert batch_sizes == [75, 75]
+    stored = planner.fit_forest(rows, SHALLOW, str(tmp_path))
+    assert sorted(batch_sizes[2:]) == [36, 38, 38, 38]
+    assert_same_rows(passing.nodes, stored.nodes)
+    assert growth.ONE_SITTING.trees_at_once(10**9, 120, ForestSettings()) == 75
