@@ -99,3 +99,9 @@ def test_a_fit_without_a_folder_grows_the_same_trees_in_fewer_batches(rows, batc
     assert sorted(batch_sizes[2:]) == [36, 38, 38, 38]
     assert_same_rows(passing.nodes, stored.nodes)
     assert growth.ONE_SITTING.trees_at_once(10**9, 120, ForestSettings()) == 75
+
+
+def test_a_planner_is_prepared_in_two_batches(spark, history, batch_sizes, tmp_path):
+    planner.prepare_planner(history, str(tmp_path), SHALLOW)
+    assert batch_sizes == [75, 75]
+    assert planner.load_planner(spark, str(tmp_path)).scorer.n_trees == 150
