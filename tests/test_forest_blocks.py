@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.forest.blocks import pack_blocks, profile_rows, unpack
 from shelfcast.forest.codes import Coding
+from shelfcast.forest.likeness import fit_curve
+from tests.test_forest import make_rows
 
 
 def test_neighbouring_blocks_share_a_task_and_tasks_stay_even(spark, monkeypatch):
@@ -20,3 +22,11 @@ def test_neighbouring_blocks_share_a_task_and_tasks_stay_even(spark, monkeypatch
     assert np.count_nonzero(np.diff(in_order)) < len(tasks) / 4
     rows_per_task = np.bincount(tasks, list(map(len, levels)))
     assert rows_per_task.max() < 1.2 * rows_per_task.min()
+
+
+def test_coded_rows_are_ordered_like_their_values():
+    rows = make_rows(3000).to_numpy().T.copy()
+    curve, coding = fit_curve(rows), Coding([np.unique(column) for column in rows])
+    codes = coding.encode(rows)
+    assert np.array_equal(curve.places(codes, coding), curve.places(rows))
+    assert np.array_equal(curve.grouped(codes, coding), curve.grouped(rows))
