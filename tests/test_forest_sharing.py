@@ -10,6 +10,7 @@ from shelfcast.forest import growth, model
 from shelfcast.forest.recursion import extend_by_forest
 from shelfcast.forest.scoring import Scorer
 from shelfcast.operators.features import examples, likeness
+from shelfcast.plans import rivals
 from shelfcast.settings import ForestSettings, RunSettings
 from shelfcast.sources.scratch import materialize
 from tests.forests import by_number, prediction
@@ -105,3 +106,18 @@ def test_a_planner_is_prepared_in_two_batches(spark, history, batch_sizes, tmp_p
     planner.prepare_planner(history, str(tmp_path), SHALLOW)
     assert batch_sizes == [75, 75]
     assert planner.load_planner(spark, str(tmp_path)).scorer.n_trees == 150
+
+
+def test_the_rival_tree_learners_never_hold_their_rows_at_once(rows, monkeypatch):
+    events = []
+
+    def fit(learner, vectors):
+        events.append("start")
+        vectors.count()
+        events.append("end")
+        return learner
+
+    for learner in (rivals.RandomForestRegressor, rivals.GBTRegressor):
+        monkeypatch.setattr(learner, "fit", fit)
+    rivals._fit_regressors(rows, RunSettings())
+    assert events == ["start", "end", "start", "end"]
